@@ -1,0 +1,182 @@
+"""Audits, analyses and estimates."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cellmeter.analytics import areas, audits, estimates, network, phones, sites, usage
+from cellmeter.operators.parsing import extract_totals
+from cellmeter.queries.steps import sum_by_phone
+from cellmeter.sources.tables import flow_records, log_lines, number_blocks, totals_lines
+from cellmeter.storage import publish_table, scratch_path
+
+
+def log_quality_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every line of every delivered log file."""
+    return audits.delivery_quality(log_lines(spark, data_dir))
+
+
+def shifted_measure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, per phone, the traffic that is misread on lines whose status is empty."""
+    return audits.shifted_measures(log_lines(spark, data_dir))
+
+
+def deduplicated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum per phone with repeated lines counted once, beside what the repeats added."""
+    return audits.deduplicated_totals(log_lines(spark, data_dir))
+
+
+def totals_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored reports for bad lines, stale totals, repeated phones and broken order."""
+    return audits.totals_audit(totals_lines(spark, data_dir))
+
+
+def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late and how far out of order each gateway's records arrive."""
+    return audits.delivery_lags(flow_records(spark, data_dir))
+
+
+def report_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each monthly report with the one before: who rose, fell, appeared or vanished."""
+    return phones.rank_changes(extract_totals(totals_lines(spark, data_dir)))
+
+
+def prefix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total traffic and phones by prefix, by prefix bucket and overall."""
+    return phones.prefix_rollup(sum_by_phone(spark, data_dir))
+
+
+def top_phones_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten heaviest phones of each prefix bucket, with ties kept."""
+    return phones.top_phones_per_bucket(sum_by_phone(spark, data_dir))
+
+
+def normalized_phone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum per subscriber, joining the different spellings of one number."""
+    return phones.subscriber_totals(sum_by_phone(spark, data_dir))
+
+
+def usage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give exact percentiles of per-phone traffic in each prefix bucket, for sizing data plans."""
+    return phones.usage_percentiles(sum_by_phone(spark, data_dir))
+
+
+def usage_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the running share of all traffic down the sorted report."""
+    return phones.usage_concentration(sum_by_phone(spark, data_dir))
+
+
+def totals_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route traffic by the prefix register, write it per area, and total it per carrier and area."""
+    by_phone = areas.phone_totals_by_area(flow_records(spark, data_dir), number_blocks(spark, data_dir))
+    return areas.area_totals(areas.publish_by_area(by_phone, scratch_path(spark, "areas")))
+
+
+def rolling_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each phone's daily traffic with its trailing seven-day and month-to-date sums."""
+    return usage.rolling_usage(flow_records(spark, data_dir))
+
+
+def usage_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days on which a phone used far more than is usual for it."""
+    return usage.usage_spikes(flow_records(spark, data_dir))
+
+
+def phone_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut each phone's records into sessions and total the traffic of each."""
+    return usage.phone_sessions(flow_records(spark, data_dir))
+
+
+def phone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile each phone: volume, active days, sites, main category and usual access point."""
+    return usage.phone_profiles(flow_records(spark, data_dir))
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow weekly cohorts of phones: how many stay active and what traffic they bring."""
+    return usage.weekly_retention(flow_records(spark, data_dir))
+
+
+def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total traffic and phones by network, category and status, with all subtotals."""
+    return network.traffic_cube(flow_records(spark, data_dir))
+
+
+def access_point_busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each access point's busiest hour, for capacity planning."""
+    return network.busy_hours(flow_records(spark, data_dir))
+
+
+def gateway_p95_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each gateway's monthly 95th-percentile load, on which links are sized and billed."""
+    return network.gateway_p95_load(flow_records(spark, data_dir))
+
+
+def access_point_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often phones move from one access point to another."""
+    return network.handovers(flow_records(spark, data_dir))
+
+
+def peak_concurrent_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the most phones online at once on each gateway, per day."""
+    return network.peak_concurrent_phones(flow_records(spark, data_dir))
+
+
+def roaming_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group access points into zones within which phones move, and total each zone's traffic."""
+    return network.roaming_zones(flow_records(spark, data_dir))
+
+
+def top_sites_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten sites with the most traffic in each category."""
+    return sites.top_sites_per_category(flow_records(spark, data_dir))
+
+
+def site_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which sites fail, how often, with which status and for how many phones."""
+    return sites.error_rates(flow_records(spark, data_dir))
+
+
+def fill_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total traffic per category after giving uncategorised records their site's usual one."""
+    return sites.filled_category_totals(flow_records(spark, data_dir))
+
+
+def similar_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List, for each site, the five sites whose audience of phones is most alike."""
+    return sites.similar_sites(flow_records(spark, data_dir))
+
+
+def site_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank sites by how central they are in browsing, to choose what to cache or peer with."""
+    return sites.site_rank(flow_records(spark, data_dir))
+
+
+def propagate_site_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer categories for sites that never carry one, from the sites visited before and after."""
+    return sites.propagated_categories(flow_records(spark, data_dir))
+
+
+def approx_active_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate daily and trailing-week phones per gateway from stored sketches."""
+    sketches = estimates.phone_sketches(flow_records(spark, data_dir))
+    return estimates.active_phones(publish_table(sketches, scratch_path(spark, "phone_sketches")))
+
+
+def approx_flow_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the median and tail sizes of single flows in each category."""
+    return estimates.flow_quantiles(flow_records(spark, data_dir))
+
+
+def approx_heavy_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the phones with a large share of all traffic from one small stored summary per collector."""
+    summaries = estimates.heavy_phone_summaries(log_lines(spark, data_dir))
+    return estimates.heavy_phones(publish_table(summaries, scratch_path(spark, "heavy_phones")))
+
+
+def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many phones each two categories have in common."""
+    return estimates.category_overlap(flow_records(spark, data_dir))
+
+
+def traffic_weighted_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample flows in proportion to their size, so that totals can be estimated without bias."""
+    return estimates.weighted_sample(flow_records(spark, data_dir))
