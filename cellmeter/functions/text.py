@@ -34,6 +34,11 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def as_file_opening(text: Column) -> Column:
+    """Prepare text to open a file. Readers drop a leading U+FEFF, so text that has one gets another."""
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
+
+
 def non_empty(text: Column) -> Column:
     """Turn empty text into null."""
     return F.nullif(text, F.lit(""))

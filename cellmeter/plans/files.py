@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellmeter import storage
 from cellmeter.errors import ReconciliationError
 from cellmeter.functions.measures import quotient, total
-from cellmeter.functions.text import TAB, escape_field, unescape_field
+from cellmeter.functions.text import TAB, as_file_opening, escape_field, unescape_field
 from cellmeter.operators.ranking import running_sums
 from cellmeter.session import JOB_SETTINGS, MIB, cached, settings
 from cellmeter.sinks.reports import write_ordered_lines
@@ -17,6 +17,8 @@ MAX_COMPACTED_BYTES = 256 * MIB
 MANIFEST = "_index/manifest"
 DAMAGED_FILES = "_index/damaged_files"
 
+_ROW_IDS_PER_TASK = 2**33
+
 
 def unpack_landing_area(files: DataFrame, out: str) -> DataFrame:
     """Unpack files once into a stored table of blocks, list the damaged ones, and return the blocks."""
@@ -109,7 +111,9 @@ def compact_files(spark: SparkSession, source: str, out: str, max_bytes: int = M
             last_output = places.agg(F.max("output_no")).first()[0] or 0
             outputs = filled.join(places, ["file_path", "block_offset"])
             outputs = outputs.repartitionById(last_output + 1, "output_no")
-            outputs.select("text").write.options(**storage.UNMARKED).text(draft)
+            opens_file = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK == 0
+            text = F.when(opens_file, as_file_opening(F.col("text"))).otherwise(F.col("text"))
+            outputs.select(text).write.options(**storage.UNMARKED).text(draft)
         manifest = storage.save(_manifest(blocks, landing.unread_files(spark, source)), f"{draft}/{MANIFEST}")
         _check_compacted(manifest, draft, max_bytes)
     return out

@@ -151,9 +151,11 @@ def sort_report(
             "reason",
             *[F.when(~is_accepted(), F.col(name)).alias(name) for name in ("file_path", "line")],
             F.lit(1).cast("long").alias("line_count"),
+            # Copies of a line are interchangeable, and a last sort key lets several tasks share them.
+            F.monotonically_increasing_id().alias("read_order"),
         )
         with storage.publishing(spark, sorted_out) as draft, cached(entries):
-            write_totals(tallied_totals(entries), draft, total_order(), single_file=single_file)
+            write_totals(tallied_totals(entries), draft, [*total_order(), F.asc("read_order")], single_file=single_file)
             _quarantine(entries, draft, strict)
     return sorted_out
 

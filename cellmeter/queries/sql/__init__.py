@@ -9,12 +9,16 @@ from importlib.resources import files
 _SHARED_VIEWS = "shared_views.sql"
 
 
+def with_shared_views(select: str) -> str:
+    """Complete a SELECT that uses the shared views."""
+    views = files(__package__).joinpath(_SHARED_VIEWS).read_text(encoding="utf-8")
+    return f"{views}SELECT * FROM (\n{select})"
+
+
 def definitions() -> dict[str, str]:
     """Return a complete statement for each query that SQL can define."""
-    texts = {
-        entry.name: entry.read_text(encoding="utf-8")
-        for entry in files(__package__).iterdir()
-        if entry.name.endswith(".sql")
+    return {
+        entry.name.removesuffix(".sql"): with_shared_views(entry.read_text(encoding="utf-8"))
+        for entry in sorted(files(__package__).iterdir(), key=lambda entry: entry.name)
+        if entry.name.endswith(".sql") and entry.name != _SHARED_VIEWS
     }
-    views = texts.pop(_SHARED_VIEWS)
-    return {name.removesuffix(".sql"): f"{views}SELECT * FROM (\n{text})" for name, text in sorted(texts.items())}

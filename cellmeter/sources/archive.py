@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cellmeter import storage
-from cellmeter.functions.text import BYTE_ORDER_MARK
+from cellmeter.functions.text import BYTE_ORDER_MARK, as_file_opening
 from cellmeter.sources import unpack
 from cellmeter.sources.landing import HIDDEN_NAME
 
@@ -21,13 +21,12 @@ def restore_log(log_lines: DataFrame, folder: str, **options: str | int) -> str:
 
 def restore_reports(totals_lines: DataFrame, folder: str) -> str:
     """Write report lines as text files, in one subfolder per month. Lost lines become blank."""
-    # Readers drop a byte-order mark that opens a file. A line that itself starts with that
-    # character keeps it by getting a file of its own, behind a real mark.
+    # Any line may come to open a file. The rare one for which that matters gets a file of its own.
     is_marked = F.col("line").startswith(BYTE_ORDER_MARK)
     totals_lines.select(
         "report_month",
         F.when(is_marked, F.col("report_line_id").cast("string")).otherwise("main").alias("lines"),
-        F.when(is_marked, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line")).alias("line"),
+        as_file_opening(F.col("line")).alias("line"),
     ).write.options(**storage.UNMARKED).partitionBy("report_month", "lines").text(folder)
     return folder
 

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cellmeter.queries.sql import definitions, with_shared_views
 from tests.odd_tables import SCHEMAS
 
 MONDAY = datetime(2024, 2, 5, tzinfo=timezone.utc)
@@ -42,6 +43,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def over_views(connection: duckdb.DuckDBPyConnection, select: str) -> list[tuple]:
+    return connection.sql(with_shared_views(select)).fetchall()
+
+
 def _as_table(result) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else pa.table(result)
     instant = pa.timestamp("us", "UTC")
@@ -80,6 +85,13 @@ def assert_same_table(actual, expected) -> None:
     assert_same_rows(actual, expected)
 
 
+def assert_as_defined(actual: DataFrame, query: str, data_dir: str) -> None:
+    """Compare with a named query's SQL, on the columns that it defines."""
+    with connect(data_dir) as connection:
+        expected = connection.sql(definitions()[query])
+        assert_same_table(actual.select(*expected.columns), expected)
+
+
 def write_files(folder: Path, files: dict[str, bytes | str]) -> str:
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
