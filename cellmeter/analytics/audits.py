@@ -21,6 +21,7 @@ from cellmeter.operators.parsing import (
 )
 from cellmeter.operators.ranking import sliced_earlier_max
 from cellmeter.operators.totals import with_total
+from cellmeter.storage import materialize
 
 LATE_AFTER = HOUR
 OVERTAKING_MARGIN = 10 * MINUTE
@@ -135,21 +136,29 @@ def delivery_lags(records: DataFrame) -> DataFrame:
     lag = F.unix_micros("received_at") - F.unix_micros("started_at")
     day = ["ip", utc_day("received_at").alias("received_day")]
     records = records.where(known("ip"))
-    daily = records.groupBy(*day).agg(
-        F.count("*").alias("record_count"),
-        F.count_if(F.col("started_at").isNull()).alias("untimed_records"),
-        F.count_if(lag < 0).alias("ahead_records"),
-        F.count_if(lag > LATE_AFTER * MICROS).alias("late_records"),
-        floor_millis(F.max(lag)).alias("max_lag_ms"),
+    arrivals = materialize(
+        records.groupBy("ip", "received_at").agg(
+            F.count("*").alias("record_count"),
+            F.count_if(F.col("started_at").isNull()).alias("untimed_records"),
+            F.count_if(lag < 0).alias("ahead_records"),
+            F.count_if(lag > LATE_AFTER * MICROS).alias("late_records"),
+            F.max(lag).alias("max_lag"),
+            F.max(F.when(lag >= 0, F.col("started_at"))).alias("newest"),
+        )
+    )
+    daily = arrivals.groupBy(*day).agg(
+        *totals("record_count", "untimed_records", "ahead_records", "late_records"),
+        floor_millis(F.max("max_lag")).alias("max_lag_ms"),
     )
-    arrivals = records.where(lag >= 0).groupBy("ip", "received_at").agg(F.max("started_at").alias("newest"))
     frontier = sliced_earlier_max(arrivals, ["ip"], slot("received_at", HOUR), ["received_at"], "newest")
     # Whatever overtakes a record started before that record arrived, so only slow records qualify.
     overtaken = (
         records.where(lag > OVERTAKING_MARGIN * MICROS)
+        .groupBy("ip", "received_at", "started_at")
+        .count()
         .join(frontier, ["ip", "received_at"])
         .where(F.col("earlier_max") > shifted("started_at", OVERTAKING_MARGIN))
         .groupBy(*day)
-        .agg(F.count("*").alias("overtaken_records"))
+        .agg(F.sum("count").alias("overtaken_records"))
     )
     return daily.join(overtaken, ["ip", "received_day"], "left").fillna({"overtaken_records": 0})

@@ -11,9 +11,11 @@ from cellmeter.operators.graph import connected_components
 from cellmeter.operators.ranking import sliced_running_sums
 from cellmeter.operators.timeline import activity_cells, moves
 from cellmeter.operators.totals import with_total
+from cellmeter.storage import materialize
 
 BILLING_SLOT = 5 * MINUTE
 ONLINE_TIME = 5 * MINUTE
+CUBE_DIMENSIONS = {"network": 4, "category": 2, "status": 1}
 
 
 def _at_access_points(records: DataFrame) -> DataFrame:
@@ -23,22 +25,26 @@ def _at_access_points(records: DataFrame) -> DataFrame:
 def traffic_cube(records: DataFrame) -> DataFrame:
     """Total records, phones and traffic for every subset of network, category and status.
 
-    `rolled_up` adds 4, 2 and 1 for the dimensions that are summed over, which tells a subtotal from
-    a null value. Records are reduced per phone before the cube multiplies them by eight.
+    `rolled_up` adds up the `CUBE_DIMENSIONS` that are summed over, which tells a subtotal from a null
+    value. Spark's `cube` would shuffle all eight copies of each row to count phones exactly. Here
+    the reduced rows of a phone are brought together once, and are copied and counted in place.
     """
-    dimensions = ["network", "category", "status"]
-    labelled = records.withColumns({"network": network(), "category": non_empty(F.col("category"))})
-    per_phone = labelled.groupBy(*dimensions, "phone")
+    sums = totals("record_count", "up_flow", "down_flow")
+    cell = ["rolled_up", *CUBE_DIMENSIONS]
+    kept = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in CUBE_DIMENSIONS.items()}
     cube = (
-        per_phone.agg(F.count("*").alias("record_count"), *totals("up_flow", "down_flow"))
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count_distinct("phone").alias("phone_count"),
-            *totals("record_count", "up_flow", "down_flow"),
-        )
+        records.withColumns({"network": network(), "category": non_empty(F.col("category")), "record_count": F.lit(1)})
+        .groupBy(*CUBE_DIMENSIONS, "phone")
+        .agg(*sums)
+        .repartition("phone")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values())))))
+        .withColumns(kept)
+        .groupBy(*cell, "phone")
+        .agg(*sums)
+        .groupBy(*cell)
+        .agg(F.count("phone").alias("phone_count"), *sums)
     )
-    return with_total(cube.select("rolled_up", *dimensions, "record_count", "phone_count", "up_flow", "down_flow"))
+    return with_total(cube.select(*cell, "record_count", "phone_count", "up_flow", "down_flow"))
 
 
 def busy_hours(records: DataFrame) -> DataFrame:
@@ -141,7 +147,7 @@ def roaming_zones(records: DataFrame, min_phones: int = 2) -> DataFrame:
         .where(F.col("phones") >= min_phones)
     )
     components = connected_components(links).withColumnRenamed("node", "access_point")
-    points = (
+    points = materialize(
         _at_access_points(records)
         .groupBy("access_point")
         .agg(F.sum(flow_bytes()).alias("bytes"))

@@ -1,6 +1,6 @@
 """The sites that phones visit: their traffic, errors, categories, audiences and centrality."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.flows import flow_bytes, has_site, is_error, known, site
@@ -51,9 +51,9 @@ def error_rates(records: DataFrame) -> DataFrame:
     )
 
 
-def _usual_categories(counts: DataFrame) -> DataFrame:
-    """Give each site its most frequent category, or null, from `record_count` per site and category."""
-    return counts.groupBy("site").agg(heaviest(F.col("category"), F.col("record_count")).alias("usual"))
+def _usual_category() -> Column:
+    """Aggregate a site's `record_count` per category to its most frequent category, or null."""
+    return heaviest(F.col("category"), F.col("record_count"))
 
 
 def filled_category_totals(records: DataFrame) -> DataFrame:
@@ -61,10 +61,9 @@ def filled_category_totals(records: DataFrame) -> DataFrame:
 
     `origin` tells whether a category was logged, filled in or is still unknown.
     """
-    counts = records.groupBy(site().alias("site"), non_empty(F.col("category")).alias("category")).agg(
-        F.count("*").alias("record_count"), F.sum(flow_bytes()).alias("total_flow")
-    )
-    usual = _usual_categories(counts.where(F.col("site") != ""))
+    by_site = records.groupBy(site().alias("site"), non_empty(F.col("category")).alias("category"))
+    counts = materialize(by_site.agg(F.count("*").alias("record_count"), F.sum(flow_bytes()).alias("total_flow")))
+    usual = counts.where(F.col("site") != "").groupBy("site").agg(_usual_category().alias("usual"))
     origin = F.when(known("category"), "logged").when(known("usual"), "filled").otherwise("unknown")
     return (
         counts.join(usual, "site", "left")
@@ -100,6 +99,7 @@ def site_rank(records: DataFrame) -> DataFrame:
 def propagated_categories(records: DataFrame) -> DataFrame:
     """Give sites that never carry a category the one that prevails among the sites visited next to them."""
     by_site = _visits(records).groupBy(site().alias("site"), non_empty(F.col("category")).alias("category"))
-    sites = materialize(_usual_categories(by_site.agg(F.count("*").alias("record_count"))).toDF("node", "label"))
+    counts = by_site.agg(F.count("*").alias("record_count"))
+    sites = materialize(counts.groupBy(F.col("site").alias("node")).agg(_usual_category().alias("label")))
     labelled = spread_labels(sites.where(known("label")), _browsing_edges(records))
     return sites.select("node").join(labelled, "node", "left").toDF("site", "category", "label_round")

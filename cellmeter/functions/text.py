@@ -26,7 +26,7 @@ def parse_digits(text: Column, width: int) -> Column:
 def tab_fields(line: Column) -> Column:
     """Split on tabs, keeping leading and inner empty fields and dropping trailing ones."""
     # Trimming walks the whole line, so only the few lines that need it pay for it.
-    trimmed = F.when(line.endswith(TAB), F.rtrim(line, F.lit(TAB))).otherwise(line)
+    trimmed = F.when(line.endswith(TAB), F.regexp_replace(line, r"(?<!\t)\t+\z", "")).otherwise(line)
     return F.when(trimmed == "", F.array()).otherwise(F.split(trimmed, TAB))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cellmeter import storage
 from cellmeter.functions.flows import known
 from cellmeter.functions.text import non_empty
-from cellmeter.models.periods import held_out_start, received_day
+from cellmeter.models.periods import held_out_start, received_since
 from cellmeter.operators.versions import latest_versions
 
 COUNTERS = ("up_packets", "down_packets", "up_flow", "down_flow")
@@ -73,18 +73,20 @@ def predict(flows: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
+def counted_flows(records: DataFrame) -> DataFrame:
+    """Keep the latest version of each flow, if all its counters are positive."""
+    versions = records.select("flow_id", "received_at", non_empty(F.col("category")).alias("category"), *COUNTERS)
+    return latest_versions(versions).where(known(*COUNTERS) & (F.least(*COUNTERS) > 0))
+
+
 def classify_held_out(records: DataFrame, out: str) -> DataFrame:
     """Learn from all but the last week and predict that week from the stored model.
 
-    Each flow counts once, by its latest version. `out` receives `MODEL` and `ACCURACY`.
+    `out` receives `MODEL` and `ACCURACY`.
     """
-    is_held_out = received_day() >= held_out_start(records, HELD_OUT_DAYS)
-    versions = records.select("flow_id", "received_at", non_empty(F.col("category")).alias("category"), *COUNTERS)
-    counted = latest_versions(versions).where(known(*COUNTERS) & (F.least(*COUNTERS) > 0))
-    flows = storage.materialize(counted.withColumn("held_out", is_held_out).drop("received_at"))
-
-    model = storage.publish_table(fit(flows.where(~F.col("held_out"))), f"{out}/{MODEL}")
-    predicted = predict(flows.where("held_out"), model)
+    is_held_out = received_since(held_out_start(records, HELD_OUT_DAYS))
+    model = storage.publish_table(fit(counted_flows(records).where(~is_held_out)), f"{out}/{MODEL}")
+    predicted = predict(counted_flows(records.where(is_held_out)), model)
     predictions = storage.materialize(
         predicted.select("flow_id", F.col("category").alias("logged_category"), "predicted_category")
     )

@@ -19,12 +19,20 @@ WEEK_HOURS = 168
 HISTORY_HOURS = 8 * WEEK_HOURS
 # An hour of the week needs this many records before its own rate outweighs the smooth profile.
 PROFILE_PRIOR = 2000
+# An hour counts for at most this multiple of its gateway's 90th percentile.
+FLOOD_FACTOR = 4
 
 
 def _hour_of_week() -> Column:
     return F.pmod("hour", F.lit(WEEK_HOURS)).cast("int")
 
 
+def _without_floods(hourly: DataFrame) -> DataFrame:
+    """Temper freak hours, such as a probe sending one record over and over, which will not recur."""
+    ceilings = hourly.groupBy("ip").agg((FLOOD_FACTOR * F.percentile_approx("records", 0.9)).alias("ceiling"))
+    return hourly.join(ceilings, "ip").withColumn("records", F.least("records", "ceiling"))
+
+
 def _weekly_profile(history: DataFrame) -> np.ndarray:
     """Estimate the relative rate of each hour of the week from `records` per `hour`, all before hour 0."""
     records, first_hour = np.zeros(WEEK_HOURS), -1
@@ -41,7 +49,7 @@ def _weekly_profile(history: DataFrame) -> np.ndarray:
 
 def forecast_week(hourly: DataFrame) -> DataFrame:
     """Forecast hours 0 to 167 of each `ip` from its `records` in negative hours."""
-    past = hourly.where(F.col("hour") < 0)
+    past = _without_floods(hourly.where(F.col("hour") < 0))
     is_recent = F.col("hour") >= -HISTORY_HOURS
     profile = _weekly_profile(past.where(is_recent))
     # Entry n is the profile summed over the last n hours, which is what a gateway of that age has been through.

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.functions.flows import known
 from cellmeter.operators.versions import latest_versions
+from cellmeter.storage import materialize
 
 
 def estimate_missing_bytes(records: DataFrame) -> DataFrame:
@@ -16,15 +18,20 @@ def estimate_missing_bytes(records: DataFrame) -> DataFrame:
     flows = latest_versions(records.select("flow_id", "received_at", category, "down_packets", "down_flow"))
     # Sums of products outgrow 64-bit integers.
     packets = F.col("down_packets").cast("double")
-    moments = (
-        flows.where((F.col("down_packets") > 0) & (F.col("down_flow") >= 0))
-        .groupBy("category")
-        .agg(F.sum(packets * F.col("down_flow")).alias("products"), F.sum(packets * packets).alias("squares"))
+    training_packets = F.when((packets > 0) & (F.col("down_flow") >= 0), packets)
+    # One pass reduces the training flows to sums per category, and keeps each lost flow as its own group.
+    lost = F.when(F.col("down_flow").isNull(), F.struct("flow_id", "down_packets")).alias("lost")
+    groups = materialize(
+        flows.groupBy("category", lost).agg(
+            F.sum(training_packets * F.col("down_flow")).alias("products"),
+            F.sum(training_packets * packets).alias("squares"),
+        )
     )
-    overall = moments.agg(F.sum("products") / F.sum("squares")).scalar()
+    slopes = groups.where(known("squares")).select("category", (F.col("products") / F.col("squares")).alias("slope"))
+    rate = F.coalesce("slope", groups.agg(F.sum("products") / F.sum("squares")).scalar())
     return (
-        flows.where(F.col("down_flow").isNull())
-        .join(moments, "category", "left")
-        .withColumn("bytes_per_packet", F.coalesce(F.col("products") / F.col("squares"), overall))
-        .select("flow_id", "bytes_per_packet", (F.col("bytes_per_packet") * packets).alias("estimated_down_flow"))
+        groups.where(known("lost"))
+        .select("category", "lost.*")
+        .join(slopes, "category", "left")
+        .select("flow_id", rate.alias("bytes_per_packet"), (rate * packets).alias("estimated_down_flow"))
     )

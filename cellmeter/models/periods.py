@@ -11,6 +11,11 @@ def received_day() -> Column:
     return slot("received_at", DAY)
 
 
+def received_since(day: int) -> Column:
+    """True for arrivals on or after a day. As a plain comparison, this reaches the Parquet scan."""
+    return F.col("received_at") >= F.timestamp_seconds(F.lit(day * DAY))
+
+
 def held_out_start(records: DataFrame, days: int) -> int:
     """Return the first of the `days` days that end with the last arrival, as days since the epoch."""
     last_day = records.agg(F.max(received_day())).first()[0] or 0

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cellmeter import storage
 from cellmeter.functions.flows import known
 from cellmeter.functions.measures import total
-from cellmeter.models.periods import held_out_start, received_day
+from cellmeter.models.periods import held_out_start, received_day, received_since
 
 HORIZON_DAYS = 14
 FEATURES = ("idle_days", "recent_records", "earlier_records", "active_days", "missed_records")
@@ -100,7 +100,7 @@ def predict_held_out(records: DataFrame, out: str) -> DataFrame:
     """Predict silence in the last two weeks from what came before. `out` receives `MODEL` and `QUALITY`."""
     spark = records.sparkSession
     today = held_out_start(records, HORIZON_DAYS)
-    activity = storage.materialize(daily_activity(records.where(received_day() >= today - 3 * HORIZON_DAYS)))
+    activity = storage.materialize(daily_activity(records.where(received_since(today - 3 * HORIZON_DAYS))))
     with storage.publishing(spark, out) as draft:
         model = fit(phone_features(activity, today - HORIZON_DAYS))
         model.save(spark, f"{draft}/{MODEL}")

@@ -65,6 +65,16 @@ def is_rejected() -> Column:
     return ~is_accepted() & ~is_skipped()
 
 
+def if_accepted(name: str) -> Column:
+    """The named column on accepted lines, and null on the others."""
+    return F.when(is_accepted(), F.col(name)).alias(name)
+
+
+def unless_accepted(name: str) -> Column:
+    """The named column on lines that are not accepted, and null on the others."""
+    return F.when(~is_accepted(), F.col(name)).alias(name)
+
+
 def log_field(name: str) -> Column:
     """Pick from `fields` by the place that the named field has in a full line."""
     return F.get("fields", LOG_FIELDS.index(name))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.measures import total, totals
-from cellmeter.operators.parsing import is_accepted
+from cellmeter.operators.parsing import if_accepted, is_accepted, unless_accepted
 
 TOTALS_COLUMNS = ("phone", "up_flow", "down_flow", "total_flow")
 TALLIED_REJECTS = "file_path string, line string, reason string, line_count bigint"
@@ -27,17 +27,9 @@ def tally(parsed: DataFrame, *keys: str, also: Sequence[Column] = ()) -> DataFra
     Accepted lines collapse to one row per phone and `keys`. Other lines keep their `file_path`, `line`
     and `reason`. `also` adds aggregates. Take the result apart with `tallied_totals` and `tallied_rejects`.
     """
-    accepted = is_accepted()
-    return parsed.groupBy(
-        F.when(accepted, F.col("phone")).alias("phone"),
-        *keys,
-        "reason",
-        *[F.when(~accepted, F.col(name)).alias(name) for name in ("file_path", "line")],
-    ).agg(
-        F.count("*").alias("line_count"),
-        *[total(F.when(accepted, F.col(name))).alias(name) for name in ("up_flow", "down_flow")],
-        *also,
-    )
+    groups = [if_accepted("phone"), *keys, "reason", unless_accepted("file_path"), unless_accepted("line")]
+    sums = [total(if_accepted(name)).alias(name) for name in ("up_flow", "down_flow")]
+    return parsed.groupBy(*groups).agg(F.count("*").alias("line_count"), *sums, *also)
 
 
 def tallied_totals(tallied: DataFrame) -> DataFrame:

@@ -1,32 +1,30 @@
 """Choose among the versions of a flow that probes have sent."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _one_version(records: DataFrame, pick: Callable[[Column, str], Column], *others: Column) -> DataFrame:
-    version = F.struct(*[name for name in records.columns if name != "flow_id"])
-    chosen = records.groupBy("flow_id").agg(pick(version, "received_at").alias("version"), *others)
-    return chosen.select("flow_id", "version.*", *chosen.columns[2:])
+from cellmeter.operators.ranking import top_rows
 
 
 def first_versions(records: DataFrame) -> DataFrame:
-    """Keep each flow's earliest row. Being an aggregate, this collapses copies before the shuffle."""
-    return _one_version(records, F.min_by)
+    """Keep each flow's earliest row. Each task drops its own copies before the shuffle."""
+    return top_rows(records, ["flow_id"], [F.asc("received_at")], 1, "version").drop("version")
 
 
-def latest_versions(records: DataFrame, *others: Column) -> DataFrame:
-    """Keep each flow's latest row, nulls included, beside any other aggregates over its rows."""
-    return _one_version(records, F.max_by, *others)
+def latest_versions(records: DataFrame) -> DataFrame:
+    """Keep each flow's latest row, nulls included."""
+    return top_rows(records, ["flow_id"], [F.desc("received_at")], 1, "version").drop("version")
 
 
-def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose integer key is not stored yet.
+def within_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow stored rows to the range of a batch's keys, before looking the batch up among them.
 
-    Only the stored key column is read, and only within the range of the new keys. Where keys rise
-    with time, Parquet statistics then skip nearly all of the history.
+    Where keys rise with time, Parquet statistics then skip most of the history.
     """
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    return rows.join(stored.select(key).where(F.col(key).between(low, high)), key, "anti")
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(low, high))
+
+
+def first_arrivals(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Keep the earliest row of each flow of the batch whose `flow_id` has not been seen before."""
+    return first_versions(batch).join(within_keys_of(seen.select("flow_id"), batch, "flow_id"), "flow_id", "anti")

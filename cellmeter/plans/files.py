@@ -21,10 +21,14 @@ _ROW_IDS_PER_TASK = 2**33
 
 
 def unpack_landing_area(files: DataFrame, out: str) -> DataFrame:
-    """Unpack files once into a stored table of blocks, list the damaged ones, and return the blocks."""
+    """Unpack files once into a stored table of blocks, list the damaged ones, and return the blocks.
+
+    Small files are read together, up to 256 MiB to a task. Each block notes its `scan_task`.
+    """
     spark = files.sparkSession
     with settings(spark, JOB_SETTINGS), storage.publishing(spark, out) as draft:
-        blocks = landing.store_blocks(landing.unpack_blocks(files), draft)
+        unpacked = landing.unpack_blocks(files).withColumn("scan_task", F.spark_partition_id())
+        blocks = landing.store_blocks(unpacked, draft)
         landing.damaged_files(blocks).write.parquet(f"{draft}/{DAMAGED_FILES}")
     return spark.read.schema(blocks.schema).parquet(out)
 

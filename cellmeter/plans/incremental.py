@@ -13,7 +13,7 @@ from cellmeter.functions.flows import known
 from cellmeter.functions.measures import totals
 from cellmeter.functions.text import escape_field, unescape_field
 from cellmeter.functions.times import utc_day
-from cellmeter.operators.parsing import extract_records, is_skipped, parse_log, parse_totals
+from cellmeter.operators.parsing import if_accepted, is_skipped, parse_log, parse_totals
 from cellmeter.operators.totals import (
     TALLIED_REJECTS,
     heaviest_first,
@@ -22,10 +22,10 @@ from cellmeter.operators.totals import (
     tally,
     with_total,
 )
-from cellmeter.operators.versions import latest_versions
+from cellmeter.operators.versions import within_keys_of
 from cellmeter.sinks.reports import write_totals
 from cellmeter.sinks.store import PART, Store, Table, by_hash, by_value, by_week
-from cellmeter.sources.tables import FLOW_RECORDS
+from cellmeter.sources.tables import FLOW_COLUMNS, FLOW_RECORDS
 from cellmeter.sources.text import read_report, read_sections
 
 REJECTED_LINES = Table("quarantine", TALLIED_REJECTS)
@@ -113,15 +113,19 @@ class DeliveryTotals:
     def apply(self, log_lines: DataFrame) -> None:
         """Apply whole deliveries, in any order. Those no newer than the one in force are ignored."""
         delivery = ["file_path", "received_at"]
+        # Unusable lines leave a row without a phone, so that a delivery of nothing else still counts.
+        lines = parse_log(log_lines).select(*delivery, *map(if_accepted, ("phone", "up_flow", "down_flow")))
+        sums = [F.count("*").alias("line_count"), *totals("up_flow", "down_flow")]
         in_force = self.in_force()
-        offered = log_lines.groupBy("file_path").agg(F.max("received_at").alias("received_at"))
-        compared = offered.join(in_force.withColumnRenamed("received_at", "replaces"), "file_path", "left")
-        is_newer = F.col("replaces").isNull() | (F.col("received_at") > F.col("replaces"))
         with self.store.change() as change:
-            taken = change.hold(compared.where(is_newer))
-            records = extract_records(log_lines.join(taken, delivery, "semi"))
-            sums = [F.count("*").alias("line_count"), *totals("up_flow", "down_flow")]
-            added = change.hold(records.groupBy(*delivery, "phone").agg(*sums))
+            offered = change.hold(lines.groupBy(*delivery, "phone").agg(*sums))
+            taken = change.hold(
+                offered.groupBy("file_path")
+                .agg(F.max("received_at").alias("received_at"))
+                .join(in_force.withColumnRenamed("received_at", "replaces"), "file_path", "left")
+                .where(F.col("replaces").isNull() | (F.col("received_at") > F.col("replaces")))
+            )
+            added = offered.where(known("phone")).join(taken, delivery, "semi")
 
             replaced = taken.where(known("replaces")).select("file_path", F.col("replaces").alias("received_at"))
             shares = self.store.read(self.SHARES, self.SHARES.parts_of(replaced))
@@ -150,15 +154,20 @@ class CurrentFlows:
 
     def apply(self, records: DataFrame) -> None:
         """Merge flow records, in any order. Only the weeks that hold an affected flow are rewritten."""
-        first_id, last_id = records.agg(F.min("flow_id"), F.max("flow_id")).first()
-        nearby = self.flows().where(F.col("flow_id").between(first_id, last_id))
-        affected = nearby.join(records.select("flow_id").distinct(), "flow_id", "semi")
-        parts = self.FLOWS.parts_of(affected)
-        arrivals = records.withColumn("first_received_at", F.col("received_at"))
-        versions = self.store.read(self.FLOWS, parts).unionByName(arrivals)
-        merged = latest_versions(versions, F.min("first_received_at").alias("first_seen"))
+        nearby = within_keys_of(self.flows(), records, "flow_id")
+        parts = self.FLOWS.parts_of(nearby.join(records.select("flow_id").distinct(), "flow_id", "semi"))
+        arrivals = records.select(*FLOW_COLUMNS, F.col("received_at").alias("first_received_at"))
+        merged = (
+            self.store.read(self.FLOWS, parts)
+            .unionByName(arrivals)
+            .groupBy("flow_id")
+            .agg(
+                F.max_by(F.struct(*FLOW_COLUMNS), "received_at").alias("latest"),
+                F.min("first_received_at").alias("first_received_at"),
+            )
+        )
         with self.store.change() as change:
-            change.replace(self.FLOWS, merged.withColumn("first_received_at", F.col("first_seen")), parts)
+            change.replace(self.FLOWS, merged.select("latest.*", "first_received_at"), parts)
 
 
 class DailyReports:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cellmeter import storage
 from cellmeter.errors import RejectedInputError
 from cellmeter.functions.measures import quotient, totals
-from cellmeter.operators.parsing import is_accepted, is_skipped, parse_log, parse_routed_log, parse_totals
+from cellmeter.operators.parsing import is_skipped, parse_log, parse_routed_log, parse_totals, unless_accepted
 from cellmeter.operators.ranking import running_sums
 from cellmeter.operators.totals import (
     TOTALS_COLUMNS,
@@ -149,7 +149,8 @@ def sort_report(
             "up_flow",
             "down_flow",
             "reason",
-            *[F.when(~is_accepted(), F.col(name)).alias(name) for name in ("file_path", "line")],
+            unless_accepted("file_path"),
+            unless_accepted("line"),
             F.lit(1).cast("long").alias("line_count"),
             # Copies of a line are interchangeable, and a last sort key lets several tasks share them.
             F.monotonically_increasing_id().alias("read_order"),

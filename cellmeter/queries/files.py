@@ -13,10 +13,18 @@ def _archived(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.log_files(spark, data_dir).drop("folder")
 
 
+def _unpacked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plans.unpack_landing_area(restored.landing_files(spark, data_dir), scratch_path(spark, "blocks"))
+
+
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landing area as one table of lines, listing the damaged files beside it."""
-    blocks = plans.unpack_landing_area(restored.landing_files(spark, data_dir), scratch_path(spark, "blocks"))
-    return landing.lines(blocks).select("file_id", "line")
+    return landing.lines(_unpacked(spark, data_dir)).select("file_id", "line")
+
+
+def scan_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landing area with its small files packed into few tasks; `scan_task` tells which."""
+    return landing.lines(_unpacked(spark, data_dir)).select("scan_task", "file_id", "line")
 
 
 def scan_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +34,7 @@ def scan_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_located_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every line of the landing area with its file name and byte offset."""
-    located = landing.located_lines(landing.unpack_blocks(restored.landing_files(spark, data_dir)))
+    located = landing.located_lines(_unpacked(spark, data_dir))
     return located.select("file_id", "file_name", "byte_offset", "line_id", "line")
 
 

@@ -6,21 +6,9 @@ from pyspark.sql import functions as F
 from cellmeter.operators import parsing, totals
 from cellmeter.operators.totals import TOTALS_COLUMNS
 from cellmeter.queries import restored
-from cellmeter.session import JOB_SETTINGS, settings
 from cellmeter.sinks import reports
-from cellmeter.sources import archive, tables, text
-from cellmeter.storage import materialize, scratch_path
-
-SMALL_FILE_LINES = 1000
-
-
-def scan_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the log from many small plain files, packed into few tasks; `scan_task` tells which."""
-    folder = archive.restore_log(
-        tables.log_lines(spark, data_dir), scratch_path(spark, "logs"), maxRecordsPerFile=SMALL_FILE_LINES
-    )
-    with settings(spark, JOB_SETTINGS):
-        return materialize(text.read_lines(spark, folder).select(F.spark_partition_id().alias("scan_task"), "line"))
+from cellmeter.sources import tables, text
+from cellmeter.storage import scratch_path
 
 
 def scan_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,12 @@ JOB_SETTINGS = {
     # A sum beyond 64 bits must fail the job rather than wrap into a wrong bill.
     "spark.sql.ansi.enabled": "true",
 }
+_CACHE_SETTINGS = {
+    # Without this, a cached result keeps every shuffle partition, however few rows it has.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A cache is read only two or three times, which does not repay encoding it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 def build_session(app_name: str = "cellmeter") -> SparkSession:
@@ -41,8 +47,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions inside the block. Lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

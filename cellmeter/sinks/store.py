@@ -42,6 +42,8 @@ class Table:
         return [part for (part,) in rows.select(self.part()).distinct().collect()]
 
     def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return spark.createDataFrame([], self.schema).limit(0)
         return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
 
@@ -103,6 +105,13 @@ class Store:
         storage.write_note(self.spark, draft, json.dumps(manifest))
         storage.rename(self.spark, draft, self._manifest_path(manifest["version"]))
 
+    def compact(self, table: Table, max_folders: int = 16) -> None:
+        """Rewrite the Parquet partitions that appends have scattered over more than `max_folders` folders."""
+        scattered = [part for part, folders in self.folders(table).items() if len(folders) > max_folders]
+        if scattered:
+            with self.change() as change:
+                change.replace(table, self.read(table, scattered), scattered)
+
     def retired_folders(self) -> list[str]:
         """List the folders of which the current tables use nothing.
 

@@ -13,9 +13,9 @@ from cellmeter.sources import unpack
 from cellmeter.sources.landing import HIDDEN_NAME
 
 
-def restore_log(log_lines: DataFrame, folder: str, **options: str | int) -> str:
-    """Write log lines as text files, with any options of Spark's text writer. Lost lines become blank."""
-    log_lines.select("line").write.options(**options).text(folder)
+def restore_log(log_lines: DataFrame, folder: str) -> str:
+    """Write log lines as text files. Lost lines become blank."""
+    log_lines.select("line").write.text(folder)
     return folder
 
 

@@ -26,7 +26,9 @@ from cellmeter.sources import unpack
 CODECS = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate"}
 HIDDEN_NAME = r"\A[_.]"
 # Files above this size are streamed rather than loaded, and their lines are shared among tasks.
-LARGE_FILE_BYTES = 32 * MIB
+LARGE_FILE_BYTES = 16 * MIB
+# For sharing out its lines, an archive is taken to unpack to this multiple of its size.
+ARCHIVE_RATIO = 4
 
 _BLOCK = pa.schema({"file_state": pa.string(), "offsets": pa.list_(pa.int64()), "text": pa.string()})
 _SUMMARY = pa.schema(
@@ -126,8 +128,9 @@ def unpack_blocks(files: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> Data
     start, so its blocks are dealt out to other tasks for everything that follows.
     """
     files = _described(files)
-    is_large = F.col("listed_state").isNull() & (F.col("stored_bytes") > large_bytes)
-    in_ranges = (F.col("codec") == "plain") & F.col("file_bytes").isNull()
+    is_plain = F.col("codec") == "plain"
+    is_large = F.col("stored_bytes") * F.when(is_plain, 1).otherwise(ARCHIVE_RATIO) > large_bytes
+    in_ranges = is_plain & F.col("listed_state").isNull() & F.col("file_bytes").isNull()
     small = _expand(files.where(~is_large), unpack.file_blocks, _BLOCK)
     large = _expand(files.where(is_large & ~in_ranges), unpack.file_blocks, _BLOCK)
     blocks = small.unionByName(large.repartition("file_name", block_offset()))

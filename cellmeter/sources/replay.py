@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter import storage
 from cellmeter.functions.times import DAY, slot
+from cellmeter.session import MIB
 from cellmeter.sources.text import watch_lines
 
 BATCHES = 3
@@ -49,7 +50,9 @@ def replay(
     starts = _batch_starts(rows, batches)
     delivery = sum(((F.unix_seconds("received_at") >= at).cast("int") for at in starts), F.lit(0))
     delivered = rows.select("line" if as_text else "*", delivery.alias("delivery"))
-    delivered.write.partitionBy("delivery").save(waiting, format="text" if as_text else "parquet")
+    # Small row groups let all tasks share a delivery even when it consists of few files.
+    writer = delivered.write.partitionBy("delivery").option("parquet.block.size", 4 * MIB)
+    writer.save(waiting, format="text" if as_text else "parquet")
 
     storage.make_folder(spark, inbox)
     if as_text:

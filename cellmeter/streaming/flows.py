@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.flows import has_site, is_error, known, site
 from cellmeter.functions.times import MINUTE, WEEK, floor_millis, shifted, slot
-from cellmeter.operators.versions import first_versions, unseen
+from cellmeter.operators.versions import first_arrivals
 from cellmeter.sinks.store import Change, Table, by_week
 from cellmeter.sources.tables import FLOW_COLUMNS, FLOW_RECORDS
 from cellmeter.streaming.job import StreamJob
@@ -18,8 +18,7 @@ class FirstArrivals(StreamJob):
     FLOWS = Table("flows", FLOW_RECORDS)
 
     def update(self, batch: DataFrame, change: Change) -> None:
-        arrivals = change.hold(first_versions(batch))
-        change.append(self.FLOWS, unseen(arrivals, self.result(), "flow_id"))
+        change.append(self.FLOWS, first_arrivals(batch, self.result()))
 
     def result(self) -> DataFrame:
         return self.store.read(self.FLOWS)
@@ -50,8 +49,7 @@ class RetryMatches(StreamJob):
         return stream.select("flow_id", "received_at", "phone", visited, "started_at", "status")
 
     def update(self, batch: DataFrame, change: Change) -> None:
-        arrivals = change.hold(first_versions(batch))
-        new = change.hold(unseen(arrivals, self.store.read(self.SEEN), "flow_id"))
+        new = change.hold(first_arrivals(batch, self.store.read(self.SEEN)))
         requests = new.where(known("phone", "site", "started_at", "status"))
         failures, successes = requests.where(is_error()), requests.where(~is_error())
 

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter.functions.flows import flow_bytes, is_error, known
 from cellmeter.functions.measures import totals
 from cellmeter.functions.times import DAY, HOUR, MINUTE, WEEK, shifted, slot
 from cellmeter.operators.timeline import activity_cells, merge_spans
 from cellmeter.operators.totals import with_total
+from cellmeter.session import settings
 from cellmeter.sinks.store import Change, Table, by_week
 from cellmeter.streaming.job import StreamJob
 
@@ -16,10 +18,11 @@ class GatewayLoad(StreamJob):
     """Track each gateway's traffic and errors in one-hour windows that start every 15 minutes.
 
     Spark holds the windows as state, without a watermark, so that every late row counts. That state
-    grows by 96 rows per gateway and day, whatever the traffic.
+    grows by 96 rows per gateway and day, whatever the traffic, so a few partitions hold it.
     """
 
     READS = ("received_at", "started_at", "ip", "status", "up_flow", "down_flow")
+    STATE_PARTITIONS = 8
     WINDOWS = Table(
         "windows",
         "ip string, window_start timestamp, record_count bigint, error_count bigint, up_flow bigint, "
@@ -27,6 +30,10 @@ class GatewayLoad(StreamJob):
         by_week("window_start"),
     )
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        with settings(stream.sparkSession, {"spark.sql.shuffle.partitions": str(self.STATE_PARTITIONS)}):
+            return super().start(stream, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         counts = [F.count("*").alias("record_count"), F.count_if(is_error()).alias("error_count")]
         return (

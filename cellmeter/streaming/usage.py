@@ -39,14 +39,18 @@ class HourlyTotals(StreamJob):
             # This arises only if the feed itself is handed over out of order.
             .when(self._deadline() <= clock, "hour_closed")
         )
-        rows = change.hold(batch.withColumn("hour_start", utc_hour("started_at")).withColumn("reason", reason))
-        change.append(self.SET_ASIDE, rows.where(known("reason")))
-
-        still_open = self.store.read(self.OPEN)
-        on_time = rows.where(~known("reason")).withColumn("record_count", F.lit(1)).select(*still_open.columns)
-        hours = still_open.unionByName(on_time).groupBy("hour_start", "phone").agg(*totals(*self.MEASURES))
-        latest = F.greatest(F.max(F.unix_seconds("received_at")), F.lit(clock))
-        self._advance(change, change.hold(hours), rows.agg(latest).first()[0])
+        rows = batch.withColumn("hour_start", utc_hour("started_at")).withColumn("reason", reason)
+        set_aside = change.append(self.SET_ASIDE, rows.where(known("reason")))
+
+        on_time = rows.where(~known("reason")).withColumn("record_count", F.lit(1))
+        hours = change.hold(
+            on_time.unionByName(self.store.read(self.OPEN), allowMissingColumns=True)
+            .groupBy("hour_start", "phone")
+            .agg(*totals(*self.MEASURES), F.max("received_at").alias("received_at"))
+        )
+        arrivals = hours.select("received_at").union(set_aside.select("received_at"))
+        latest = arrivals.agg(F.greatest(F.max(F.unix_seconds("received_at")), F.lit(clock))).first()[0]
+        self._advance(change, hours, latest)
 
     def close(self) -> None:
         """Publish the hours that are still open, once the feed has ended and the stream is stopped."""

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from cellmeter.queries import files, reports, steps
+from cellmeter.queries import files, reports
 from tests import brute_force
 from tests.support import assert_same_rows
 
@@ -34,11 +34,9 @@ def test_scan_located_lines(spark, data_dir, lines):
     assert_same_rows(files.scan_located_lines(spark, data_dir), expected)
 
 
-def test_scan_small_files(spark, data_dir, duck):
-    # Which lines open a file, and so lose a byte-order mark, depends on how the files were cut.
-    scanned = steps.scan_small_files(spark, data_dir).collect()
-    unmarked = [(row.line.lstrip("\N{ZERO WIDTH NO-BREAK SPACE}"),) for row in scanned]
-    assert_same_rows(unmarked, duck.sql("SELECT ltrim(coalesce(line, ''), chr(65279)) FROM log_lines"))
+def test_scan_small_files(spark, data_dir, lines):
+    scanned = files.scan_small_files(spark, data_dir).collect()
+    assert_same_rows([row[1:] for row in scanned], [(line.file_id, line.unmarked) for line in lines])
     assert len({row.scan_task for row in scanned}) <= spark.sparkContext.defaultParallelism * 2
 
 

@@ -49,6 +49,12 @@ def test_forecast_follows_the_daily_rhythm_and_ignores_the_held_out_week(spark,
     assert (errors.zero_error, errors.last_week_error) == (50**2, 50**2 + 7 * 40**2)
 
 
+def test_forecast_does_not_expect_a_flood_of_copies_to_recur(spark, tmp_path):
+    steady = [{"ip": "a", "received_at": at(hours=hour)} for hour in range(4 * 168)]
+    rows = load_forecast.forecast_held_out(flows(spark, *steady, *steady[:1] * 1000), f"{tmp_path}/errors")
+    assert [row.forecast_records for row in rows.collect()] == pytest.approx([1] * 168, rel=0.25)
+
+
 def test_silence_risks_do_not_depend_on_what_happened_later(spark, tmp_path):
     rng = random.Random(5)
     last_days = {str(no): rng.randrange(10, 70) for no in range(150)}

@@ -38,6 +38,16 @@ def test_readers_see_a_batch_only_once_it_is_whole(spark, store):
     assert len(store.retired_folders()) == 1
 
 
+def test_compaction_gathers_scattered_partitions(spark, store):
+    for value in range(3):
+        with store.change() as change:
+            change.append(DAYS, spark.createDataFrame([(1, "z", value)], DAYS.schema))
+    rows, before = store.read(DAYS).collect(), store.folders(DAYS)
+    store.compact(DAYS, max_folders=2)
+    assert_same_rows(store.read(DAYS), rows)
+    assert len(store.folders(DAYS)["1"]) == 1 and store.folders(DAYS)["2"] == before["2"]
+
+
 def test_a_second_writer_cannot_publish_over_the_first(store):
     with pytest.raises(FileExistsError), store.change() as late:
         late.progress["writer"] = "late"
