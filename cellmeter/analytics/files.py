@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.operators.groups import with_group_figures
 from cellmeter.operators.parsing import extract_records, is_accepted, parse_log
 from cellmeter.operators.ranking import top_rows
 from cellmeter.operators.totals import heaviest_first
@@ -24,12 +25,9 @@ def duplicate_files(files: DataFrame, file_key: str = "file_path") -> DataFrame:
     content = ["digest", "plain_bytes"]
     filled = landing.inspect_files(files).where(F.col("plain_bytes") > 0)
     digests = materialize(filled.select(file_key, "modified_at", *content))
-    groups = digests.groupBy(*content).agg(
-        F.min(F.struct("modified_at", file_key))[file_key].alias("original_id"),
-        F.count("*").alias("group_size"),
-    )
-    copies = digests.join(groups.where(F.col("group_size") > 1), content)
-    return copies.select(file_key, "original_id", "group_size", "plain_bytes")
+    earliest = F.min(F.struct("modified_at", file_key))[file_key]
+    grouped = with_group_figures(digests, content, file_key, original_id=earliest, group_size=F.count("*"))
+    return grouped.where(F.col("group_size") > 1).select(file_key, "original_id", "group_size", "plain_bytes")
 
 
 def rejected_lines(files: DataFrame, file_key: str = "file_path") -> DataFrame:

@@ -8,8 +8,8 @@ from cellmeter.functions.measures import ceiling_quotient, heaviest, total, tota
 from cellmeter.functions.text import non_empty
 from cellmeter.functions.times import DAY, HOUR, MINUTE, shifted, slot, utc_day, utc_hour
 from cellmeter.operators.graph import connected_components
-from cellmeter.operators.ranking import sliced_running_sums
-from cellmeter.operators.timeline import activity_cells, moves
+from cellmeter.operators.groups import with_group_figures
+from cellmeter.operators.timeline import moves
 from cellmeter.operators.totals import with_total
 from cellmeter.storage import materialize
 
@@ -95,34 +95,29 @@ def gateway_p95_load(records: DataFrame) -> DataFrame:
 def peak_concurrent_phones(records: DataFrame) -> DataFrame:
     """Find, per gateway and day, the most phones online when a record starts, and when that first was.
 
-    A record keeps its phone online for five minutes. Each phone's time online is cut into stretches
-    that do not overlap, and their starts and ends are swept hour by hour. The count can only rise at
-    the first record of a phone's cell, and each day's first record opens a cell, so those are the only
-    instants to look at.
+    A record keeps its phone online for five minutes. So within a five-minute slot a phone arrives at
+    most once, with its first record there, and leaves at most once, when the last record of the slot
+    before runs out. Each slot is swept on its own, which spreads a busy gateway over many tasks.
     """
-    cells = activity_cells(records.where(known("ip", "phone", "started_at")), ["ip", "phone"], ONLINE_TIME)
-    online_until = shifted("last_at", ONLINE_TIME)
-    covered_until = F.lag(online_until).over(Window.partitionBy("ip", "phone").orderBy("first_at"))
-    events = [
-        (F.greatest("first_at", "covered_until"), 1, False),
-        (online_until, -1, False),
-        (F.col("first_at"), 0, True),
-    ]
-    structs = [
-        F.struct(at.alias("at"), F.lit(step).alias("step"), F.lit(is_start).alias("is_start"))
-        for at, step, is_start in events
-    ]
-    instants = (
-        cells.withColumn("covered_until", covered_until)
-        .select("ip", F.inline(F.array(*structs)))
-        .groupBy("ip", "at")
-        .agg(F.sum("step").alias("step"), F.max("is_start").alias("is_start"))
-    )
+    started, nothing = F.col("started_at"), F.lit(None).cast("timestamp")
+    marks = F.stack(F.lit(2), started, nothing, nothing, shifted(started, ONLINE_TIME)).alias("start", "end")
+    # A phone that is still online when it arrives leaves at that same instant, so it counts once.
+    leaves = F.when(known("end"), F.least("end", "start"))
+    in_slot = Window.partitionBy("ip", "slot").orderBy("at")
+    whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        sliced_running_sums(instants, ["ip"], slot("at", HOUR), ["at"], online=F.col("step"))
-        .where("is_start")
-        .groupBy("ip", utc_day("at").alias("log_day"))
-        .agg(F.max("online").alias("peak_phones"), heaviest(F.col("at"), F.col("online")).alias("peak_at"))
+        records.where(known("ip", "phone", "started_at"))
+        .select("ip", "phone", marks)
+        .groupBy("ip", "phone", slot(F.coalesce("start", "end"), ONLINE_TIME).alias("slot"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .select("ip", "slot", F.explode(F.create_map(F.lit(1), "start", F.lit(-1), leaves)).alias("step", "at"))
+        .where(known("at"))
+        .withColumn("online", F.count_if(F.col("step") < 0).over(whole_slot) + F.sum("step").over(in_slot))
+        .where(F.col("step") > 0)
+        .groupBy("ip", utc_day("at").alias("log_day"), "online")
+        .agg(F.min("at").alias("at"))
+        .groupBy("ip", "log_day")
+        .agg(F.max("online").alias("peak_phones"), F.max_by("at", "online").alias("peak_at"))
     )
 
 
@@ -154,5 +149,5 @@ def roaming_zones(records: DataFrame, min_phones: int = 2) -> DataFrame:
         .join(components, "access_point", "left")
         .withColumn("zone_name", F.coalesce("component", "access_point"))
     )
-    zones = points.groupBy("zone_name").agg(F.count("*").alias("zone_size"), F.sum("bytes").alias("zone_flow"))
-    return points.join(zones, "zone_name").select("access_point", "zone_name", "zone_size", "zone_flow")
+    zoned = with_group_figures(points, ["zone_name"], "access_point", zone_size=F.count("*"), zone_flow=F.sum("bytes"))
+    return zoned.select("access_point", "zone_name", "zone_size", "zone_flow")

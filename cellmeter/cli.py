@@ -12,12 +12,14 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from cellmeter import storage
+from cellmeter.models import categories, load_forecast, segments, silence
+from cellmeter.operators.totals import sum_by_phone
 from cellmeter.plans import files, incremental, reports
 from cellmeter.plans.ingest import TypedLog
 from cellmeter.queries import catalog
 from cellmeter.session import build_session
 from cellmeter.sources import landing, tables
-from cellmeter.sources.text import read_lines, watch_lines
+from cellmeter.sources.text import read_lines, read_totals, watch_lines
 from cellmeter.streaming import flows, logs, network, usage
 
 SUCCESS, FAILURE, WRONG_ARGUMENTS = 0, 1, -1
@@ -42,6 +44,12 @@ STREAMS = {
     "dedup-records": flows.FirstArrivals,
     "retry-matches": flows.RetryMatches,
 }
+MODELS = {
+    "segments": segments.segment_phones,
+    "categories": categories.classify_held_out,
+    "load-forecast": load_forecast.forecast_held_out,
+    "silence": silence.predict_held_out,
+}
 # The stored tables, and the schema of the batches that each takes.
 BATCH_SCHEMAS = {
     "typed-log": tables.LOG_LINES,
@@ -76,6 +84,11 @@ def merge_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     reports.merge_reports(spark, args.source, args.out, strict=args.strict, single_file=args.single_file)
 
 
+def shard_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the totals at IN to OUT as 16 phone ranges of equal size."""
+    reports.shard_report(sum_by_phone(read_totals(spark, args.source)), args.out)
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the small log files at IN as a few large ones in OUT."""
     files.compact_files(spark, args.source, args.out)
@@ -118,6 +131,13 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(feed, args.every).awaitTermination()
 
 
+def fit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a model to the Parquet flow records at IN. OUT/fit gets the model and its quality, OUT/results its output."""
+    records = spark.read.schema(tables.FLOW_RECORDS).parquet(args.source)
+    with storage.publishing(spark, args.out) as draft:
+        MODELS[args.name](records, f"{draft}/fit").write.parquet(f"{draft}/results")
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over the archive tables at IN, and write its result to OUT as Parquet."""
     storage.publish_table(catalog()[args.name](spark, args.source), args.out)
@@ -142,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     add(sum_report, list(FLAGS))
     add(sort_report, ["strict", "single_file"])
     add(merge_reports, ["strict", "single_file"], sources="+")
+    add(shard_report)
     add(compact)
     add(listing)
     add(open_totals)
@@ -149,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     add(stream, names=list(STREAMS)).add_argument(
         "--every", metavar="INTERVAL", help='keep running, e.g. "5 minutes"; by default stop when caught up'
     )
+    add(fit, names=list(MODELS))
     add(query, names=list(catalog()))
     return parser
 

@@ -5,6 +5,7 @@ Gaussian per category over their logarithms (quadratic discriminant analysis), a
 single aggregation instead of many passes.
 """
 
+import logging
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -17,6 +18,8 @@ from cellmeter.functions.text import non_empty
 from cellmeter.models.periods import held_out_start, received_since
 from cellmeter.operators.versions import latest_versions
 
+log = logging.getLogger(__name__)
+
 COUNTERS = ("up_packets", "down_packets", "up_flow", "down_flow")
 HELD_OUT_DAYS = 7
 # The model tells apart this many of the most frequent categories.
@@ -94,5 +97,5 @@ def classify_held_out(records: DataFrame, out: str) -> DataFrame:
     accuracy = predictions.where(known("logged_category")).agg(
         F.count("*").alias("labelled_flows"), F.avg(is_right.cast("double")).alias("accuracy")
     )
-    storage.publish_table(accuracy, f"{out}/{ACCURACY}")
+    log.info("held-out week: %s", storage.publish_table(accuracy, f"{out}/{ACCURACY}").first().asDict())
     return predictions

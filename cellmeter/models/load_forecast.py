@@ -5,6 +5,8 @@ of the week is much the same everywhere. So a forecast is the gateway's own leve
 profile learnt from all gateways together.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from cellmeter.functions.measures import total
 from cellmeter.functions.times import HOUR, slot
 from cellmeter.models.periods import held_out_start
 
+log = logging.getLogger(__name__)
+
 WEEK_HOURS = 168
 HISTORY_HOURS = 8 * WEEK_HOURS
 # An hour of the week needs this many records before its own rate outweighs the smooth profile.
@@ -79,6 +83,6 @@ def forecast_held_out(records: DataFrame, errors_path: str) -> DataFrame:
     )
     forecasts = {"forecast_error": F.col("forecast_records"), "zero_error": 0, "last_week_error": F.col("before")}
     errors = [F.sum((F.col("actual_records") - value) ** 2).alias(name) for name, value in forecasts.items()]
-    storage.publish_table(compared.agg(*errors), errors_path)
+    log.info("held-out week: %s", storage.publish_table(compared.agg(*errors), errors_path).first().asDict())
     hour_start = F.timestamp_seconds((F.col("hour").cast("long") + first_hour) * HOUR).alias("hour_start")
     return compared.select("ip", hour_start, "actual_records", "forecast_records")

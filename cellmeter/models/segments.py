@@ -75,7 +75,8 @@ def segment_phones(records: DataFrame, centres_path: str, segments: int = SEGMEN
 def assign_phones(records: DataFrame, centres_path: str) -> DataFrame:
     """Put the phones of any records in the stored segment whose centre is nearest."""
     measured = _with_distances(category_mixes(records), records.sparkSession.read.parquet(centres_path))
-    nearest = F.array_min(F.arrays_zip(F.map_values("distances").alias("distance"), F.map_keys("distances").alias("no")))
+    options = F.arrays_zip(F.map_values("distances").alias("distance"), F.map_keys("distances").alias("no"))
+    nearest = F.array_min(options)
     return measured.select(
         "phone", "record_count", nearest["no"].alias("segment"), nearest["distance"].alias("centre_distance")
     )

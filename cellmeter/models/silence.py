@@ -5,6 +5,7 @@ question asked two weeks earlier, whose answer is known by now.
 """
 
 import json
+import logging
 import math
 from dataclasses import asdict, dataclass
 
@@ -19,6 +20,8 @@ from cellmeter.functions.flows import known
 from cellmeter.functions.measures import total
 from cellmeter.models.periods import held_out_start, received_day, received_since
 
+log = logging.getLogger(__name__)
+
 HORIZON_DAYS = 14
 FEATURES = ("idle_days", "recent_records", "earlier_records", "active_days", "missed_records")
 
@@ -106,5 +109,7 @@ def predict_held_out(records: DataFrame, out: str) -> DataFrame:
         model.save(spark, f"{draft}/{MODEL}")
         scored = phone_features(activity, today).select("phone", "went_silent", model.risk().alias("silence_risk"))
         predictions = storage.materialize(scored)
-        storage.write_note(spark, f"{draft}/{QUALITY}", json.dumps(_quality(predictions)))
+        quality = json.dumps(_quality(predictions))
+        storage.write_note(spark, f"{draft}/{QUALITY}", quality)
+    log.info("held-out weeks: %s", quality)
     return predictions

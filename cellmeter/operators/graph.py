@@ -7,12 +7,20 @@ pass is stored, which keeps plans short and limits what a lost executor has to r
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.measures import heaviest, total
+from cellmeter.functions.measures import ceiling_quotient, heaviest, total
+from cellmeter.operators.groups import with_group_figures
 from cellmeter.storage import materialize, materialize_with_figures
 
+# A node with more outgoing edges than this has them shared among several tasks.
+EDGES_PER_SHARD = 20_000
+
+
+def _both_ways(first: str, second: str) -> Column:
+    return F.stack(F.lit(2), first, second, second, first)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return `node` and `component`, the least node it is connected to, for all but those least nodes.
@@ -23,15 +31,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = [F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent")]
     links = materialize(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
     while True:
-        # Large star: point each link past its lesser end, at the least neighbour of that end.
-        beyond = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least"))
-        lifted = links.join(beyond, "parent", "left").select(
-            "node", F.coalesce("least", "parent").alias("parent"), F.col("least").isNotNull().alias("moved")
+        # Large star: tie each node's greater neighbours to the least of the node and its neighbours.
+        sides = links.select(_both_ways("node", "parent").alias("centre", "node"))
+        lifted = (
+            with_group_figures(sides, ["centre"], "node", least=F.min(F.least("centre", "node")))
+            .where(F.col("node") > F.col("centre"))
+            .select("node", F.col("least").alias("parent"), (F.col("least") != F.col("centre")).alias("moved"), "centre")
         )
         # Small star: tie a node and all its lesser neighbours to the least of them.
-        least = lifted.groupBy("node").agg(F.min("parent").alias("least"))
         is_least = F.col("parent") == F.col("least")
-        tied = lifted.join(least, "node").select(
+        tied = with_group_figures(lifted, ["node"], "centre", least=F.min("parent")).select(
             F.when(is_least, F.col("node")).otherwise(F.col("parent")).alias("node"),
             F.col("least").alias("parent"),
             (F.col("moved") | ~is_least).alias("moved"),
@@ -43,6 +52,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = links.drop("moved")
 
 
+def _pagerank_step(scores: DataFrame, shares: DataFrame, bases: DataFrame) -> DataFrame:
+    """Add to each node's row of `bases` what its incoming edges bring."""
+    senders = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), "last_shard")))
+    received = senders.join(shares, ["node", "shard"]).select(
+        F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
+    )
+    carried = [F.max(name).alias(name) for name in ("last_shard", "before")]
+    by_node = bases.unionByName(received, allowMissingColumns=True).groupBy("node")
+    return by_node.agg(F.sum("score").alias("score"), *carried)
+
+
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, steps_per_pass: int = 6
 ) -> DataFrame:
@@ -52,27 +72,28 @@ def pagerank(
     A pass takes several steps with a fixed base and then rescales. Passes go on until one moves the
     scores, which sum to 1, by less than `tolerance` in all.
     """
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
-    shares = materialize(edges.join(outgoing, "source").select(F.col("source").alias("node"), "target", share))
-    flagged = nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left")
-    start = flagged.select("node", F.col("out_weight").isNull().alias("dead_end"), F.lit(1.0).alias("score"))
+    degree = {"out_weight": F.sum("weight"), "shards": ceiling_quotient(F.count("*"), EDGES_PER_SHARD)}
+    shares = materialize(
+        with_group_figures(edges, ["source"], "target", **degree).select(
+            F.col("source").alias("node"),
+            F.pmod(F.xxhash64("target"), "shards").alias("shard"),
+            "target",
+            (damping * F.col("weight") / F.col("out_weight")).alias("share"),
+        )
+    )
+    last_shards = shares.groupBy("node").agg(F.max("shard").alias("last_shard"))
+    start = nodes.join(last_shards, "node", "left").withColumn("score", F.lit(1.0))
 
-    masses = {"mass": total("score"), "stuck": total(F.when(F.col("dead_end"), F.col("score")))}
+    is_dead_end = F.col("last_shard").isNull()
+    masses = {"mass": total("score"), "stuck": total(F.when(is_dead_end, F.col("score")))}
     state, figures = materialize_with_figures(start, nodes=F.count("*"), **masses)
     node_count, change = figures["nodes"], 1.0
     while node_count and change >= tolerance:
         base = (1 - damping + damping * figures["stuck"] / figures["mass"]) / node_count
-        scores = state.select("node", "dead_end", (F.col("score") / figures["mass"]).alias("score"))
+        scores = state.select("node", "last_shard", (F.col("score") / figures["mass"]).alias("score"))
         bases = scores.withColumnRenamed("score", "before").withColumn("score", F.lit(base))
         for _ in range(steps_per_pass):
-            passed = (F.col("score") * F.col("share")).alias("score")
-            received = shares.join(scores, "node").select(F.col("target").alias("node"), passed)
-            scores = (
-                bases.unionByName(received, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.sum("score").alias("score"), *[F.max(name).alias(name) for name in ("dead_end", "before")])
-            )
+            scores = _pagerank_step(scores, shares, bases)
         moved = F.sum(F.abs(F.col("score") - F.col("before")))
         state, figures = materialize_with_figures(scores, change=moved, **masses)
         change = figures["change"]
@@ -85,11 +106,8 @@ def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     In each wave, unlabelled nodes take the label with the greatest summed `weight` among their
     labelled neighbours, ties to the least. Returns `node`, `label` and `wave`, which is 0 for seeds.
     """
-    both_ways = F.array(
-        F.struct(F.col("source").alias("voter"), F.col("target").alias("node")),
-        F.struct(F.col("target").alias("voter"), F.col("source").alias("node")),
-    )
-    open_links = materialize(edges.select(F.inline(both_ways), "weight").join(seeds, "node", "anti"))
+    links = edges.select(_both_ways("source", "target").alias("voter", "node"), "weight")
+    open_links = materialize(links.join(seeds, "node", "anti"))
     waves = [seeds.select("node", "label", F.lit(0).alias("wave"))]
     for wave_no in count(1):
         # Only the last wave has unlabelled neighbours, and its labelled ones lie in the last two.

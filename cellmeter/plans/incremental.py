@@ -38,6 +38,7 @@ class LifetimeTotals:
         "totals",
         "phone string, opening_flow bigint, up_flow bigint, down_flow bigint, last_received_at timestamp",
         by_hash("phone"),
+        regroup=True,
     )
 
     def __init__(self, spark: SparkSession, root: str):
@@ -95,7 +96,7 @@ class DeliveryTotals:
 
     MEASURES = ("line_count", "up_flow", "down_flow")
     TOTALS = Table(
-        "totals", "phone string, line_count bigint, up_flow bigint, down_flow bigint", by_hash("phone")
+        "totals", "phone string, line_count bigint, up_flow bigint, down_flow bigint", by_hash("phone"), regroup=True
     )
     IN_FORCE = Table("in_force", "file_path string, received_at timestamp")
     SHARES = Table("shares", f"{IN_FORCE.schema}, {TOTALS.schema}", by_week("received_at"))

@@ -22,6 +22,7 @@ RECORDS = Table(
     "host string, category string, up_packets bigint, down_packets bigint, up_flow bigint, "
     "down_flow bigint, status int",
     by_value("log_day"),
+    regroup=True,
 )
 QUARANTINE = Table("quarantine", "entry_id bigint, reason string, line string")
 

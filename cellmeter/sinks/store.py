@@ -26,11 +26,16 @@ WHOLE_TABLE = "all"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL, and the expression that divides it, if any."""
+    """A table's name, its columns as DDL, and the expression that divides it, if any.
+
+    Set `regroup` where one batch reaches many partitions. Rows are then shuffled before they are
+    written, so that a small partition gets one file while a large one is still shared among tasks.
+    """
 
     name: str
     schema: str
     partition: Callable[[], Column] | None = None
+    regroup: bool = False
 
     def part(self) -> Column:
         """The label of the partition that a row belongs to."""
@@ -162,9 +167,8 @@ class Change:
         if table.partition is None:
             writer = rows.select(*columns).write
         else:
-            # Rebalancing gives a small partition one file and shares a large one among tasks.
             labelled = rows.select(*columns, table.part().alias(PART))
-            writer = labelled.hint("rebalance", PART).write.partitionBy(PART)
+            writer = (labelled.hint("rebalance", PART) if table.regroup else labelled).write.partitionBy(PART)
         path = self.add_files(table, writer.options(**storage.UNMARKED).parquet, parts)
         return table.read(self.store.spark, [path])
 

@@ -90,7 +90,7 @@ class RetryMatches(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        wait = F.unix_micros("retry.started_at") - F.unix_micros("started_at")
+        wait = floor_millis(F.unix_micros("retry.started_at") - F.unix_micros("started_at"))
         return self.store.read(self.FAILURES).select(
-            "flow_id", "phone", "site", F.col("retry.flow_id").alias("retry_flow_id"), floor_millis(wait).alias("wait_ms")
+            "flow_id", "phone", "site", F.col("retry.flow_id").alias("retry_flow_id"), wait.alias("wait_ms")
         )

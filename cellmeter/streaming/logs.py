@@ -16,7 +16,9 @@ class PhoneTotals(StreamJob):
     """Keep per-phone totals current from a stream of `file_path` and `line`."""
 
     READS = ("file_path", "line")
-    TOTALS = Table("totals", "phone string, line_count bigint, up_flow bigint, down_flow bigint", by_hash("phone"))
+    TOTALS = Table(
+        "totals", "phone string, line_count bigint, up_flow bigint, down_flow bigint", by_hash("phone"), regroup=True
+    )
     QUARANTINE = Table("quarantine", TALLIED_REJECTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

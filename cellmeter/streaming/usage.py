@@ -81,7 +81,7 @@ class DailyLeaders(StreamJob):
 
     READS = ("received_at", "started_at", "phone", "up_flow", "down_flow")
     PLACES = 10
-    TOTALS = Table("totals", "log_day date, phone string, total_flow bigint", by_value("log_day"))
+    TOTALS = Table("totals", "log_day date, phone string, total_flow bigint", by_value("log_day"), regroup=True)
     BOARDS = Table("boards", "log_day date, day_rank int, phone string, total_flow bigint", by_value("log_day"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -89,8 +89,8 @@ def _log_lines(rng: random.Random) -> list[dict]:
     rows = [{"entry_id": 7 * no - 100, "line": line} | rng.choice(deliveries) for no, line in enumerate(lines)]
     # A file whose only phone vanishes when a delivery without a usable line replaces it.
     for no, line in enumerate(["1\t13999999999\t5\t5\t200", None]):
-        arrival = START + timedelta(days=9 * no)
-        rows.append({"entry_id": 10**12 + no, "collector": "gw1", "file_path": "lost", "received_at": arrival, "line": line})
+        delivery = {"collector": "gw1", "file_path": "lost", "received_at": START + timedelta(days=9 * no)}
+        rows.append({"entry_id": 10**12 + no, "line": line} | delivery)
     return rows
 
 
@@ -114,7 +114,8 @@ def _log_files(rng: random.Random) -> list[dict]:
             ("plain" + suffix, bodies[1]),
             ("none" + suffix, b""),
         ]
-    files += [("_hidden.dat", bodies[2]), (".hidden.gz", bodies[2]), ("_a=b", bodies[2]), ("null.dat", None), ("_null", None)]
+    files += [(name, bodies[2]) for name in ("_hidden.dat", ".hidden.gz", "_a=b")]
+    files += [("null.dat", None), ("_null", None)]
     return [
         {
             "file_id": 9 - 3 * no if no % 2 else 10**no % 10**15 + no,

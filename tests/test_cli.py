@@ -36,7 +36,8 @@ def test_reports_give_zero_on_success_and_one_on_failure(run, logs, tmp_path):
     assert run("sum-report", logs, out) == 1
     assert run("sort-report", out, out, "--single-file") == 0
     assert run("merge-reports", f"{out}_sort", f"{out}_sorted", tmp_path / "merged") == 0
-    assert written_lines(tmp_path / "merged") == ["130\t2\t4\t6"]
+    assert run("shard-report", tmp_path / "merged", tmp_path / "shards") == 0
+    assert written_lines(tmp_path / "merged") == written_lines(tmp_path / "shards/shard=0") == ["130\t2\t4\t6"]
 
 
 @pytest.mark.parametrize("command", ["compact", "listing"])
@@ -50,6 +51,12 @@ def test_query_writes_its_result(spark, run, awkward_dir, tmp_path):
     assert_as_defined(spark.read.parquet(f"{tmp_path}/out"), "prefix_rollup", awkward_dir)
 
 
+@pytest.mark.parametrize("name", cli.MODELS)
+def test_fit_keeps_the_model_beside_its_results(spark, run, awkward_dir, tmp_path, name):
+    assert run("fit", name, f"{awkward_dir}/flow_records.parquet", tmp_path / "out") == 0
+    assert list(tmp_path.glob("out/fit/*")) and spark.read.parquet(f"{tmp_path}/out/results").count()
+
+
 @pytest.mark.parametrize("name", cli.BATCH_SCHEMAS)
 def test_update_publishes_a_batch(run, awkward_dir, tmp_path, name):
     table = "log_lines" if "line" in cli.BATCH_SCHEMAS[name] else "flow_records"

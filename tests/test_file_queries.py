@@ -61,7 +61,8 @@ def test_file_inventory(spark, data_dir, unpacked):
     for file in unpacked:
         stored, plain = file["file_bytes"], file["plain"]
         content = (None, None) if plain is None else (len(plain), len(brute_force.split_lines(plain)))
-        expected.append((file["file_id"], file["codec"], file["state"], None if stored is None else len(stored), *content))
+        stored_bytes = None if stored is None else len(stored)
+        expected.append((file["file_id"], file["codec"], file["state"], stored_bytes, *content))
     assert_same_rows(files.file_inventory(spark, data_dir), expected)
 
 

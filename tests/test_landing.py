@@ -44,7 +44,8 @@ def test_byte_ranges_give_every_line_once(content, range_bytes, block_bytes):
     cuts = [*range(0, len(content), range_bytes), len(content)]
     with patch.object(unpack, "BLOCK_BYTES", block_bytes):
         ranges = [stored(content) | {"range_start": start, "range_end": end} for start, end in pairwise(cuts)]
-        assert [line for file in ranges for line in located(unpack.range_blocks(file))] == brute_force.split_lines(content)
+        lines = [line for file in ranges for line in located(unpack.range_blocks(file))]
+    assert lines == brute_force.split_lines(content)
 
 
 @pytest.mark.parametrize("suffix", landing.CODECS)
@@ -106,7 +107,8 @@ def test_compaction_fills_its_files_and_accounts_for_every_source(spark, tmp_pat
     assert sorted(written_lines(out)) == sorted(sum(lines.values(), []))
     sizes = [path.stat().st_size for path in sorted(tmp_path.glob("out/part-*"))]
     assert len(sizes) > 3 and max(sizes) <= 8 * MIB and min(sizes[:-1]) >= 4 * MIB
-    assert_same_rows(files.read_compacted(spark, out).select("output_no").distinct(), [(no,) for no in range(len(sizes))])
+    output_nos = files.read_compacted(spark, out).select("output_no").distinct()
+    assert_same_rows(output_nos, [(no,) for no in range(len(sizes))])
     manifest = spark.read.parquet(f"{out}/{files.MANIFEST}")
     assert_same_rows(
         manifest.selectExpr("substring_index(file_path, '/in/', -1)", "file_state", "taken", "line_count"),

@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, at, flows
 
 def test_stored_centres_place_new_phones(spark, tmp_path):
     def phones(names):
-        return flows(spark, *[{"phone": name, "category": name[0] if no else "x"} for name in names for no in range(10)])
+        rows = [{"phone": name, "category": name[0] if no else "x"} for name in names for no in range(10)]
+        return flows(spark, *rows)
 
     known = [f"{taste}{no}" for taste in "abcdef" for no in range(4)]
     fitted = {row.phone: row.segment for row in segments.segment_phones(phones(known), f"{tmp_path}/centres").collect()}
@@ -27,7 +28,8 @@ def counted_flow(day: int, category: str | None, down_flow: int) -> dict:
 
 
 def test_classifier_learns_from_earlier_days_only_and_reports_its_accuracy(spark, tmp_path):
-    training = [counted_flow(0, name, size + no) for name, size in [("chat", 900), ("video", 14_000)] for no in range(5)]
+    sizes = {"chat": 900, "video": 14_000}
+    training = [counted_flow(0, name, size + no) for name, size in sizes.items() for no in range(5)]
     held_out = [counted_flow(9, "chat", 950), counted_flow(9, "new", 13_000), counted_flow(9, "", 13_000)]
     predictions = categories.classify_held_out(flows(spark, *training, *held_out), f"{tmp_path}/out")
     assert_same_rows(predictions, [(10, "chat", "chat"), (11, "new", "video"), (12, None, "video")])
@@ -57,8 +59,8 @@ def test_forecast_does_not_expect_a_flood_of_copies_to_recur(spark, tmp_path):
 
 def test_silence_risks_do_not_depend_on_what_happened_later(spark, tmp_path):
     rng = random.Random(5)
-    last_days = {str(no): rng.randrange(10, 70) for no in range(150)}
-    rows = [{"phone": phone, "received_at": at(days=day)} for phone, last in last_days.items() for day in range(min(last, 56))]
+    last_days = {str(no): min(rng.randrange(10, 70), 56) for no in range(150)}
+    rows = [{"phone": phone, "received_at": at(days=day)} for phone, last in last_days.items() for day in range(last)]
     predictions = silence.predict_held_out(flows(spark, *rows), f"{tmp_path}/out")
     other_future = [row for row in rows if row["received_at"] < at(days=42)] + [{"received_at": at(days=55)}]
     blind = silence.predict_held_out(flows(spark, *other_future), f"{tmp_path}/blind")
@@ -66,14 +68,16 @@ def test_silence_risks_do_not_depend_on_what_happened_later(spark, tmp_path):
     assert json.loads((tmp_path / "out" / silence.QUALITY).read_text())["area_under_roc"] > 0.7
 
     stored = silence.SilenceModel.load(spark, f"{tmp_path}/out/{silence.MODEL}")
-    features = silence.phone_features(silence.daily_activity(flows(spark, *rows)), int(at(days=42).timestamp()) // 86_400)
+    today = int(at(days=42).timestamp()) // 86_400
+    features = silence.phone_features(silence.daily_activity(flows(spark, *rows)), today)
     assert_same_rows(features.select("phone", stored.risk()), predictions.drop("went_silent"))
 
 
 def test_anomalies_name_the_signal_that_stands_out(spark):
     def phone(name, **varied):
         usual = {"phone": name, "host": "s", "access_point": "p", "up_flow": 10, "down_flow": 900, "status": 200}
-        return [usual | {"started_at": at(days=no)} | {key: value(no) for key, value in varied.items()} for no in range(20)]
+        days = [usual | {"started_at": at(days=no)} for no in range(20)]
+        return [day | {key: value(no) for key, value in varied.items()} for no, day in enumerate(days)]
 
     rows = [row for no in range(60) for row in phone(str(no))]
     rows += phone("roamer", access_point=str) + phone("prober", status=lambda _: 404)

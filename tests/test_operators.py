@@ -21,21 +21,27 @@ def test_running_sums_carry_over_from_slice_to_slice(spark):
     rng = random.Random(1)
     groups = {"hot": [rng.randrange(-5, 9) for _ in range(500)], "one": [3], "two": [0, -1]}
     rows = [(key, no, value) for key, values in groups.items() for no, value in enumerate(values)]
-    summed = ranking.running_sums(spark.createDataFrame(rows, ["key", "no", "value"]), ["key"], ["no"], sum=F.col("value"))
-    expected = [(key, no, so_far, sum(values)) for key, values in groups.items() for no, so_far in enumerate(accumulate(values))]
+    table = spark.createDataFrame(rows, ["key", "no", "value"])
+    summed = ranking.running_sums(table, ["key"], ["no"], sum=F.col("value"))
+    expected = [
+        (key, no, so_far, sum(values)) for key, values in groups.items() for no, so_far in enumerate(accumulate(values))
+    ]
     assert_same_rows(summed.select("key", "no", "sum", "sum_overall"), expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(2).sample(range(300), 300)
-    edges = [*pairwise(chain), *[(1099, leaf) for leaf in range(1000, 1099)], (2000, 2001), (2001, 2002), (2002, 2000), (7, 7)]
+    hub = [(1099, leaf) for leaf in range(1000, 1099)]
+    edges = [*pairwise(chain), *hub, *pairwise([2000, 2001, 2002, 2000]), (7, 7)]
     components = graph.connected_components(spark.createDataFrame(edges, "source long, target long"))
     expected = [(node, node // 1000 * 1000) for node in {end for edge in edges for end in edge} if node % 1000]
     assert_same_rows(components, expected)
 
 
-def test_pagerank_converges_with_cycles_traps_and_dead_ends(spark):
+def test_pagerank_converges_with_cycles_traps_dead_ends_and_a_sharded_hub(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_SHARD", 2)
     edges = [(0, 1, 1), (1, 0, 5), (2, 0, 1), (2, 3, 3), (4, 5, 1), (5, 6, 1), (6, 4, 1), (7, 4, 2)]
+    edges += [(7, target, 1) for target in (0, 1, 2, 3, 5, 6)]
     scores = graph.pagerank(spark.range(9).toDF("node"), spark.createDataFrame(edges, EDGES))
     assert_same_rows(scores, list(brute_force.pagerank(list(range(9)), edges).items()), tolerance=1e-8)
 
@@ -44,7 +50,8 @@ def test_labels_spread_in_waves(spark):
     rng = random.Random(3)
     edges = [(rng.randrange(120), rng.randrange(120), rng.randrange(1, 3)) for _ in range(170)]
     seeds = {0: "b", 1: "a", 2: "c", 3: "a", 500: "alone"}
-    spread = graph.spread_labels(spark.createDataFrame(seeds.items(), ["node", "label"]), spark.createDataFrame(edges, EDGES))
+    labelled_nodes = spark.createDataFrame(seeds.items(), ["node", "label"])
+    spread = graph.spread_labels(labelled_nodes, spark.createDataFrame(edges, EDGES))
     expected = brute_force.spread_labels(seeds, edges)
     assert max(wave for _, wave in expected.values()) >= 4
     assert_same_rows(spread, [(node, *labelled) for node, labelled in expected.items()])
@@ -63,6 +70,7 @@ def test_most_similar_sets_are_exact_however_many_hubs_there_are(spark, hub_widt
             for other, others in sets.items()
             if other != owner and len(members & others) >= 3
         )
-        expected += [(owner, other, no, shared, -negated) for no, (negated, other, shared) in enumerate(partners[:5], 1)]
+        for place, (negated_similarity, other, shared) in enumerate(partners[:5], 1):
+            expected.append((owner, other, place, shared, -negated_similarity))
     rows = [(owner, member) for owner, members in sets.items() for member in members]
     assert_same_rows(most_similar_sets(spark.createDataFrame(rows * 2, ["owner", "member"]), 5, 3, hub_width), expected)

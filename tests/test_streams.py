@@ -78,7 +78,8 @@ def test_router_does_not_repeat_a_batch_whose_commit_was_lost(spark, tmp_path, r
     feed(router, frame(spark, "log_lines", rows[:4]))
     for commit in tmp_path.glob("job/checkpoint/commits/*"):
         commit.unlink()
-    assert_same_rows(feed(router, frame(spark, "log_lines", rows[4:])), [(0, 0, "130", 1, 2, 3), (4, 2, "189", 3, 4, 7)])
+    records = feed(router, frame(spark, "log_lines", rows[4:]))
+    assert_same_rows(records, [(0, 0, "130", 1, 2, 3), (4, 2, "189", 3, 4, 7)])
     assert_same_rows(router.quarantine(), [(1, "bad_prefix", lines[1]), (2, "bad_up", lines[2])])
 
 
@@ -93,7 +94,8 @@ def test_an_hour_closes_by_the_receivers_clock_and_is_never_revised(spark, root,
     assert_same_rows(feed(job, flows(spark, record(0, 1), {"phone": "a"}, {})), first_hour)
     job.close()
     assert_same_rows(job.result(), [*first_hour, (at(hours=50), "a", 1, 1, 0, 1)])
-    assert sorted(row.reason for row in job.set_aside().collect()) == ["hour_closed", "late", "no_phone", "no_start_time"]
+    reasons = sorted(row.reason for row in job.set_aside().collect())
+    assert reasons == ["hour_closed", "late", "no_phone", "no_start_time"]
 
 
 def test_a_correction_brings_a_phone_back_on_the_board(spark, root, feed):
@@ -117,7 +119,8 @@ def test_an_alert_is_neither_withdrawn_nor_repeated(spark, root, feed):
 
 def test_a_late_record_joins_two_visits_across_a_partition_boundary(spark, root, feed):
     def batch(*minutes):
-        return flows(spark, *[{"phone": "a", "access_point": "p", "started_at": at(days=3, minutes=m)} for m in minutes])
+        starts = [at(days=3, minutes=minute) for minute in minutes]
+        return flows(spark, *[{"phone": "a", "access_point": "p", "started_at": start} for start in starts])
 
     job = AccessPointVisits(spark, root)
     assert feed(job, batch(-15, 5)).count() == len(job.store.folders(job.VISITS)) == 2
