@@ -19,26 +19,31 @@ def _periods_in_force(number_blocks: DataFrame) -> DataFrame:
     return listings.withColumn("valid_until", valid_until)
 
 
+def _look_up(days: DataFrame, periods: DataFrame, length: int) -> DataFrame:
+    """Give rows without a `holder` that of the listing in force for the first `length` characters of their phone."""
+    matches = (
+        (F.substring("phone", 1, length) == F.col("prefix"))
+        & (F.col("valid_from") <= F.col("day"))
+        & (F.col("valid_until").isNull() | (F.col("day") < F.col("valid_until")))
+    )
+    looked_up = days.join(periods.withColumnRenamed("holder", "listed"), matches, "left")
+    return looked_up.withColumn("holder", F.coalesce("holder", "listed")).select(*days.columns)
+
+
 def phone_totals_by_area(records: DataFrame, number_blocks: DataFrame) -> DataFrame:
     """Sum records per carrier, area and phone, by the longest prefix in force on each record's day.
 
     Records are first reduced to one row per phone and day. That row looks up each prefix length of
-    the register by equality, and finds at most one listing per length.
+    the register by equality, longest first, and finds at most one listing each time. The register is
+    stored first, so Spark knows its size and broadcasts it only while it is small.
     """
+    periods = storage.materialize(_periods_in_force(number_blocks))
+    (lengths,) = periods.agg(F.collect_set(F.length("prefix"))).first()
     day = utc_day(F.coalesce("started_at", "received_at")).alias("day")
     daily = records.groupBy("phone", day).agg(F.count("*").alias("record_count"), *totals("up_flow", "down_flow"))
-    lengths = number_blocks.agg(F.collect_set(F.length("prefix"))).scalar()
-    probes = daily.withColumn("length", F.explode_outer(lengths))
-    matches = (
-        (F.substring("phone", 1, F.col("length")) == F.col("prefix"))
-        & (F.col("valid_from") <= F.col("day"))
-        & (F.col("valid_until").isNull() | (F.col("day") < F.col("valid_until")))
-    )
-    routed = (
-        probes.join(_periods_in_force(number_blocks), matches, "left")
-        .groupBy(*daily.columns)
-        .agg(F.max_by("holder", F.length("prefix")).alias("holder"))
-    )
+    routed = daily.withColumn("holder", F.lit(None).cast(periods.schema["holder"].dataType))
+    for length in sorted(lengths, reverse=True):
+        routed = _look_up(routed, periods, length)
     places = [F.coalesce(F.col("holder")[name], F.lit(UNLISTED)).alias(name) for name in ("carrier", "area")]
     return with_total(routed.groupBy(*places, "phone").agg(*totals("record_count", "up_flow", "down_flow")))
 
@@ -48,7 +53,7 @@ def publish_by_area(phone_totals: DataFrame, out: str) -> DataFrame:
     spark = phone_totals.sparkSession
     with storage.publishing(spark, out) as draft:
         named = phone_totals.withColumn("area_name", F.url_encode("area")).hint("rebalance", "area_name")
-        named.write.options(**storage.UNMARKED).partitionBy("area_name").parquet(draft)
+        storage.write_parquet(named, draft, split_by=["area_name"])
     return spark.read.schema(phone_totals.schema).parquet(out, recursiveFileLookup=True)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.flows import known
 from cellmeter.functions.measures import total, totals
-from cellmeter.functions.text import TAB, parse_long, without_byte_order_mark
+from cellmeter.functions.text import TAB, parse_long, salvage_long, without_byte_order_mark
 from cellmeter.functions.times import HOUR, MICROS, MINUTE, floor_millis, shifted, slot, utc_day
 from cellmeter.operators.parsing import (
     LOG_FIELDS,
@@ -15,6 +15,7 @@ from cellmeter.operators.parsing import (
     is_rejected,
     is_skipped,
     log_field,
+    log_field_from_end,
     parse_log,
     parse_totals,
     split_fields,
@@ -63,6 +64,22 @@ def shifted_measures(log_lines: DataFrame) -> DataFrame:
     )
 
 
+def recoverable_traffic(log_lines: DataFrame) -> DataFrame:
+    """Show, per phone, the rejected lines whose byte counts are merely misspelt, and the traffic on them."""
+    up, down = (salvage_long(log_field_from_end(name)) for name in ("up_flow", "down_flow"))
+    return (
+        parse_log(log_lines)
+        .where(is_rejected())
+        .select("phone", F.try_add(up, down).alias("salvaged"))
+        .groupBy("phone")
+        .agg(
+            F.count("*").alias("rejected_lines"),
+            F.count("salvaged").alias("recoverable_lines"),
+            total("salvaged").alias("recoverable_flow"),
+        )
+    )
+
+
 def deduplicated_totals(log_lines: DataFrame) -> DataFrame:
     """Sum per phone with equal lines counted once, beside the traffic that the repeats add.
 
@@ -85,6 +102,45 @@ def deduplicated_totals(log_lines: DataFrame) -> DataFrame:
     )
 
 
+def _redeliveries(log_lines: DataFrame) -> DataFrame:
+    """List the deliveries that take part in a comparison, as its later (`sign` 1) or earlier (-1) side."""
+    previous_at = F.lag("compared_at").over(Window.partitionBy("file_path").orderBy("compared_at"))
+    sides = F.stack(F.lit(2), "compared_at", F.lit(1), "previous_at", F.lit(-1)).alias("received_at", "sign")
+    return (
+        log_lines.select("file_path", F.col("received_at").alias("compared_at"))
+        .distinct()
+        .withColumn("previous_at", previous_at)
+        .where(known("previous_at"))
+        .select("*", sides)
+    )
+
+
+def redelivery_changes(log_lines: DataFrame) -> DataFrame:
+    """Compare every repeated delivery of a file, line by line, with the delivery before it.
+
+    Only the lines of such files are parsed. They are netted by their SHA-256, so order does not matter,
+    repeats do, and no task sees a whole file.
+    """
+    comparison = ["file_path", "compared_at", "previous_at"]
+    compared = parse_log(log_lines.join(materialize(_redeliveries(log_lines)), ["file_path", "received_at"]))
+    traffic = F.when(is_accepted(), F.col("up_flow") + F.col("down_flow"))
+    netted = compared.groupBy(*comparison, F.unhex(F.sha2("line", 256))).agg(
+        F.sum("sign").alias("surplus"), total(F.col("sign") * traffic).alias("flow_change")
+    )
+    gained, lost = F.col("added_lines") > 0, F.col("removed_lines") > 0
+    change = F.when(gained & lost, "rewritten").when(gained, "extended").when(lost, "shortened").otherwise("same")
+    return (
+        netted.groupBy(*comparison)
+        .agg(
+            F.sum(F.greatest("surplus", F.lit(0))).alias("added_lines"),
+            F.sum(F.greatest(-F.col("surplus"), F.lit(0))).alias("removed_lines"),
+            *totals("flow_change"),
+        )
+        .withColumn("change", change)
+        .withColumnRenamed("compared_at", "received_at")
+    )
+
+
 def _order_breaks(entries: DataFrame, lines_per_slice: int) -> DataFrame:
     """Count descents within slices of each file, and then those between neighbouring slices."""
     file = ["report_month", "file_path"]

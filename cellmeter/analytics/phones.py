@@ -1,11 +1,13 @@
-"""Views of the per-phone totals: by prefix, by subscriber, by rank and from month to month."""
+"""Views of the per-phone totals: by prefix, by subscriber, by feed, by rank and from month to month."""
 
+from functools import reduce
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellmeter.functions.flows import flow_bytes, known
 from cellmeter.functions.measures import ceiling_quotient, totals
 from cellmeter.functions.phones import NO_BUCKET, clean_phone, phone_prefix
 from cellmeter.operators.parsing import with_prefix_bucket
@@ -52,6 +54,17 @@ def subscriber_totals(phone_totals: DataFrame) -> DataFrame:
     return with_total(by_number.agg(F.count("*").alias("spellings"), *totals("up_flow", "down_flow")))
 
 
+def feed_totals(**feeds: DataFrame) -> DataFrame:
+    """Sum per phone over several feeds of `phone`, `up_flow` and `down_flow`, in one shuffle.
+
+    Each feed's share is a column named after its keyword, and `total_flow` is the sum of them all.
+    """
+    parts = [rows.select("phone", flow_bytes().alias(name)) for name, rows in feeds.items()]
+    together = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
+    by_phone = together.where(known("phone")).groupBy("phone").agg(*totals(*feeds))
+    return by_phone.withColumn("total_flow", sum(map(F.col, feeds)))
+
+
 def usage_percentiles(phone_totals: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Give exact, uninterpolated percentiles of the phones' totals in each bucket."""
     levels = _bucketed(phone_totals).groupBy("bucket", "total_flow").count()

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cellmeter.functions.flows import flow_bytes, has_site, is_error, known, site
 from cellmeter.functions.measures import heaviest, total, totals
 from cellmeter.functions.text import non_empty
-from cellmeter.operators.graph import pagerank, spread_labels
+from cellmeter.operators.graph import spread_labels
+from cellmeter.operators.pagerank import pagerank
 from cellmeter.operators.ranking import top_rows
 from cellmeter.operators.similarity import most_similar_sets
 from cellmeter.operators.timeline import moves

@@ -6,15 +6,19 @@ Exit codes: 0 on success, 1 if the job fails, -1 on wrong arguments.
 import argparse
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import fields
+from inspect import getdoc, getmodule
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import storage
+from cellmeter.analytics import files as file_audits
 from cellmeter.models import categories, load_forecast, segments, silence
 from cellmeter.operators.totals import sum_by_phone
-from cellmeter.plans import files, incremental, reports
+from cellmeter.plans import files, reports
+from cellmeter.plans.incremental import CurrentFlows, DailyReports, DeliveryTotals, LifetimeTotals
 from cellmeter.plans.ingest import TypedLog
 from cellmeter.queries import catalog
 from cellmeter.session import build_session
@@ -26,12 +30,34 @@ SUCCESS, FAILURE, WRONG_ARGUMENTS = 0, 1, -1
 
 log = logging.getLogger("cellmeter")
 
+
+class StoredTable(NamedTuple):
+    """The class that keeps a table, the schema of the batches it takes, and the method that reads it."""
+
+    keeper: type
+    batch_schema: str
+    read: Callable[..., DataFrame]
+
+
 FLAGS = {
     "strict": "fail on unusable input instead of quarantining it",
     "single_file": "write each output as one file",
     "by_prefix": "split the totals into one folder per group of phone prefixes",
     "check_archives": "set damaged archives aside instead of failing on them",
 }
+INSPECTIONS = {
+    "inventory": (landing.read_all_files, file_audits.file_inventory),
+    "duplicates": (landing.read_files, file_audits.duplicate_files),
+    "rejected-lines": (landing.read_files, file_audits.rejected_lines),
+    "evidence": (landing.read_files, file_audits.top_phone_evidence),
+}
+STORED_TABLES = {
+    "typed-log": StoredTable(TypedLog, tables.LOG_LINES, TypedLog.records),
+    "lifetime-totals": StoredTable(LifetimeTotals, tables.LOG_LINES, LifetimeTotals.totals),
+    "delivery-totals": StoredTable(DeliveryTotals, tables.LOG_LINES, DeliveryTotals.totals),
+    "current-flows": StoredTable(CurrentFlows, tables.FLOW_RECORDS, CurrentFlows.flows),
+    "daily-reports": StoredTable(DailyReports, tables.FLOW_RECORDS, DailyReports.lines),
+}
 STREAMS = {
     "phone-totals": logs.PhoneTotals,
     "route-by-prefix": logs.PrefixRouter,
@@ -50,20 +76,23 @@ MODELS = {
     "load-forecast": load_forecast.forecast_held_out,
     "silence": silence.predict_held_out,
 }
-# The stored tables, and the schema of the batches that each takes.
-BATCH_SCHEMAS = {
-    "typed-log": tables.LOG_LINES,
-    "lifetime-totals": tables.LOG_LINES,
-    "delivery-totals": tables.LOG_LINES,
-    "current-flows": tables.FLOW_RECORDS,
-    "daily-reports": tables.FLOW_RECORDS,
+SCORERS = {
+    "segments": segments.assign_phones,
+    "categories": categories.classify,
+    "silence": silence.predict_coming_weeks,
 }
+# The parts of the output of `fit`.
+FITTED, RESULTS = "fit", "results"
 
 
 def _report_options(args: argparse.Namespace) -> reports.ReportOptions:
     return reports.ReportOptions(**{field.name: getattr(args, field.name) for field in fields(reports.ReportOptions)})
 
 
+def _flow_records(spark: SparkSession, source: str) -> DataFrame:
+    return spark.read.schema(tables.FLOW_RECORDS).parquet(source)
+
+
 def traffic_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sum the logs at IN per phone into OUT, then sort them, heaviest first, into OUT_sorted."""
     reports.traffic_report(spark, args.source, args.out, _report_options(args))
@@ -85,8 +114,8 @@ def merge_reports(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def shard_report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the totals at IN to OUT as 16 phone ranges of equal size."""
-    reports.shard_report(sum_by_phone(read_totals(spark, args.source)), args.out)
+    """Write the totals at IN to OUT as phone ranges of equal size."""
+    reports.shard_report(sum_by_phone(read_totals(spark, args.source)), args.out, args.shards)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,43 +128,71 @@ def listing(spark: SparkSession, args: argparse.Namespace) -> None:
     files.write_listing(landing.read_files(spark, args.source), args.out)
 
 
-def update(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply the Parquet batch at IN to the stored table at OUT."""
-    batch = spark.read.schema(BATCH_SCHEMAS[args.name]).parquet(args.source)
-    match args.name:
-        case "typed-log":
-            log.info("%s", TypedLog(spark, args.out).load(batch))
-        case "lifetime-totals":
-            incremental.LifetimeTotals(spark, args.out).merge_days(batch)
-        case "delivery-totals":
-            incremental.DeliveryTotals(spark, args.out).apply(batch)
-        case "current-flows":
-            incremental.CurrentFlows(spark, args.out).apply(batch)
-        case "daily-reports":
-            incremental.DailyReports(spark, args.out).apply(storage.qualified(spark, args.source), batch)
+def inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Examine the log files at IN, and write the findings to OUT as Parquet."""
+    read, examine = INSPECTIONS[args.name]
+    storage.publish_table(examine(read(spark, args.source)), args.out)
 
 
 def open_totals(spark: SparkSession, args: argparse.Namespace) -> None:
     """Open the lifetime totals at OUT from the old text reports at IN."""
-    incremental.LifetimeTotals(spark, args.out).open(read_lines(spark, args.source))
+    LifetimeTotals(spark, args.out).open(read_lines(spark, args.source))
+
+
+def update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the Parquet batch at IN to the stored table at OUT."""
+    stored = STORED_TABLES[args.name]
+    batch = spark.read.schema(stored.batch_schema).parquet(args.source)
+    match table := stored.keeper(spark, args.out):
+        case TypedLog():
+            log.info("%s", table.load(batch))
+        case LifetimeTotals():
+            log.info("merged days: %s", table.merge_days(batch))
+        case DailyReports():
+            log.info("redone days: %s", table.apply(storage.qualified(spark, args.source), batch))
+        case _:
+            table.apply(batch)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch the folder IN and keep the tables at OUT current. Files are Parquet, or text for phone-totals."""
     job = STREAMS[args.name](spark, args.out)
+    options = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
     if isinstance(job, logs.PhoneTotals):
-        feed = watch_lines(spark, args.source)
+        feed = watch_lines(spark, args.source, **options)
     else:
         schema = tables.LOG_LINES if isinstance(job, logs.PrefixRouter) else tables.FLOW_RECORDS
-        feed = spark.readStream.schema(schema).parquet(args.source, recursiveFileLookup=True)
+        feed = spark.readStream.schema(schema).options(**options).parquet(args.source, recursiveFileLookup=True)
     job.start(feed, args.every).awaitTermination()
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the current result of the stored table or stream at IN to OUT as plain Parquet."""
+    if not storage.exists(spark, args.source):
+        raise FileNotFoundError(f"nothing is stored at {args.source}")
+    if args.name in STREAMS:
+        rows = STREAMS[args.name](spark, args.source).result()
+    else:
+        stored = STORED_TABLES[args.name]
+        rows = stored.read(stored.keeper(spark, args.source))
+    storage.publish_table(rows, args.out)
+
+
 def fit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit a model to the Parquet flow records at IN. OUT/fit gets the model and its quality, OUT/results its output."""
-    records = spark.read.schema(tables.FLOW_RECORDS).parquet(args.source)
     with storage.publishing(spark, args.out) as draft:
-        MODELS[args.name](records, f"{draft}/fit").write.parquet(f"{draft}/results")
+        results = MODELS[args.name](_flow_records(spark, args.source), f"{draft}/{FITTED}")
+        storage.write_parquet(results, f"{draft}/{RESULTS}")
+
+
+def score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a fitted model to the Parquet flow records at IN, and write its output to OUT."""
+    storage.publish_table(SCORERS[args.name](_flow_records(spark, args.source), f"{args.model}/{FITTED}"), args.out)
+
+
+def forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Forecast each gateway's hourly records for the week after the Parquet flow records at IN."""
+    storage.publish_table(load_forecast.forecast_coming_week(_flow_records(spark, args.source)), args.out)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,47 +200,66 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     storage.publish_table(catalog()[args.name](spark, args.source), args.out)
 
 
+def describe(name: str | None) -> str:
+    """List the named queries, or explain one."""
+    queries = catalog()
+    if name:
+        return f"{getdoc(queries[name])}\n\n{getdoc(getmodule(queries[name]))}"
+    width = max(map(len, queries))
+    return "\n".join(f"{name:{width}}  {getdoc(function).splitlines()[0]}" for name, function in queries.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cellmeter", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands = parser.add_subparsers(required=True, dest="command", metavar="COMMAND")
 
-    def add(run: Callable, flags: Sequence[str] = (), names: Sequence[str] = (), sources: str | None = None):
+    def add(run: Callable, flags: Iterable[str] = (), names: Iterable[str] = (), sources: str | None = None):
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         if names:
-            command.add_argument("name", metavar="NAME", choices=names, help="one of: %(choices)s")
+            command.add_argument("name", metavar="NAME", choices=list(names), help="one of: %(choices)s")
         command.add_argument("source", metavar="IN", nargs=sources)
         command.add_argument("out", metavar="OUT")
         for flag in flags:
             command.add_argument("--" + flag.replace("_", "-"), action="store_true", help=FLAGS[flag])
         return command
 
-    add(traffic_report, list(FLAGS))
-    add(sum_report, list(FLAGS))
+    add(traffic_report, FLAGS)
+    add(sum_report, FLAGS)
     add(sort_report, ["strict", "single_file"])
     add(merge_reports, ["strict", "single_file"], sources="+")
-    add(shard_report)
+    add(shard_report).add_argument("--shards", type=int, default=reports.SHARDS, help="default: %(default)s")
     add(compact)
     add(listing)
+    add(inspect, names=INSPECTIONS)
     add(open_totals)
-    add(update, names=list(BATCH_SCHEMAS))
-    add(stream, names=list(STREAMS)).add_argument(
-        "--every", metavar="INTERVAL", help='keep running, e.g. "5 minutes"; by default stop when caught up'
-    )
-    add(fit, names=list(MODELS))
-    add(query, names=list(catalog()))
+    add(update, names=STORED_TABLES)
+    watching = add(stream, names=STREAMS)
+    watching.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "1 hour", instead of stopping')
+    watching.add_argument("--batch-bytes", type=int, metavar="N", help="work off a backlog in batches of this size")
+    add(export, names=STORED_TABLES | STREAMS)
+    add(fit, names=MODELS)
+    add(score, names=SCORERS).add_argument("--model", required=True, help="the OUT of the fit command")
+    add(forecast)
+    add(query, names=catalog())
+    describing = commands.add_parser("describe", help=describe.__doc__, description=describe.__doc__)
+    describing.add_argument("name", metavar="NAME", nargs="?", choices=list(catalog()))
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     try:
         args = _parser().parse_args(argv)
     except SystemExit as stop:
         return WRONG_ARGUMENTS if stop.code else SUCCESS
+    if args.command == "describe":
+        print(describe(args.name))
+        return SUCCESS
     logging.basicConfig(stream=sys.stderr, format="%(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(build_session(f"cellmeter {args.run.__name__}"), args)
+        args.run(build_session(f"cellmeter {args.command}"), args)
     except Exception:
         log.exception("the job failed")
         return FAILURE

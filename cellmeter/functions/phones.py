@@ -1,9 +1,11 @@
 """Phone numbers. A phone is opaque text unless one of these functions is applied to it."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellmeter.functions.text import parse_long
+from cellmeter.functions.text import FULL_WIDTH_DIGITS, parse_long
 
 # Inclusive ranges of three-digit prefixes and the bucket each is routed to.
 PREFIX_RANGES = {0: (130, 139), 1: (150, 159), 2: (180, 189)}
@@ -11,9 +13,12 @@ OTHER_BUCKET = 3
 # Stands for phones without a usable prefix in summaries that must account for every phone.
 NO_BUCKET = -1
 PREFIX_LENGTH = 3
+# Characters that are written into numbers without being part of them.
+PUNCTUATION = ' -"'
 
 
 def phone_prefix(phone: Column) -> Column:
+    """The phone's first three characters, or all of a shorter one."""
     return F.substring(phone, 1, PREFIX_LENGTH)
 
 
@@ -28,6 +33,6 @@ def prefix_bucket(phone: Column) -> Column:
 
 def clean_phone(phone: Column) -> Column:
     """Reduce a phone to its national digits; text that is no number stays as it is."""
-    bare = F.translate(phone, '０１２３４５６７８９ -"', "0123456789")
+    bare = F.translate(phone, FULL_WIDTH_DIGITS + PUNCTUATION, string.digits)
     national = F.regexp_replace(bare, r"\A(?:\+86|0086)", "")
     return F.when(national.rlike(r"\A[0-9]+\z"), national).otherwise(phone)

@@ -1,10 +1,13 @@
 """Fields and numbers in tab-separated text."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TAB = "\t"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 
 # Characters that a field of a text line cannot hold safely, and how they are written instead.
 _ESCAPES = {"%": "%25", TAB: "%09", "\n": "%0A", "\r": "%0D", BYTE_ORDER_MARK: "%EF%BB%BF"}
@@ -18,6 +21,12 @@ def parse_long(text: Column) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("long"))
 
 
+def salvage_long(text: Column) -> Column:
+    """Like `parse_long`, but forgive full-width digits, surrounding spaces and a fraction of zeros."""
+    plain = F.trim(F.translate(text, FULL_WIDTH_DIGITS, string.digits))
+    return parse_long(F.regexp_replace(plain, r"\.0*\z", ""))
+
+
 def parse_digits(text: Column, width: int) -> Column:
     """Read exactly `width` ASCII digits as a number; anything else gives null."""
     return F.when(text.rlike(rf"\A[0-9]{{{width}}}\z"), text.try_cast("long"))
@@ -31,6 +40,7 @@ def tab_fields(line: Column) -> Column:
 
 
 def without_byte_order_mark(text: Column) -> Column:
+    """Drop one U+FEFF from the start of a text."""
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 

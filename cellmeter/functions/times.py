@@ -1,5 +1,7 @@
 """UTC calendar arithmetic on instants. None of it depends on the session's time zone."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,10 +27,17 @@ def utc_hour(instant: Column | str) -> Column:
 
 
 def utc_day(instant: Column | str) -> Column:
+    """Return the instant's date."""
     return F.date_from_unix_date(slot(instant, DAY).cast("int"))
 
 
+def on_days(day: Column, days: Iterable[str]) -> Column:
+    """True if a date is among those given as text."""
+    return day.isin([F.lit(text).cast("date") for text in days])
+
+
 def shifted(instant: Column | str, seconds: int) -> Column:
+    """Move an instant by a fixed duration."""
     return F.timestamp_micros(F.unix_micros(instant) + seconds * MICROS)
 
 

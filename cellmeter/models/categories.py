@@ -6,9 +6,9 @@ single aggregation instead of many passes.
 """
 
 import logging
-from itertools import combinations_with_replacement
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -22,8 +22,8 @@ log = logging.getLogger(__name__)
 
 COUNTERS = ("up_packets", "down_packets", "up_flow", "down_flow")
 HELD_OUT_DAYS = 7
-# The model tells apart this many of the most frequent categories.
-MAX_CATEGORIES = 100
+# Tasks are sent this many categories at a time. A model with more takes several passes over the flows.
+CATEGORIES_PER_PASS = 2000
 # Added to every variance, so that a category with few flows is still a proper Gaussian.
 VARIANCE_FLOOR = 1e-3
 
@@ -51,29 +51,41 @@ def fit(flows: DataFrame) -> DataFrame:
     )
 
 
-def _log_likelihood(gaussian: Row) -> Column:
-    """Expand a category's weighted log density into a polynomial in the features."""
-    covariance = np.array(gaussian.covariance) + VARIANCE_FLOOR * np.eye(len(_FEATURES))
-    precision, mean = np.linalg.inv(covariance), np.array(gaussian.mean)
-    constant = np.log(gaussian.flows) - (np.linalg.slogdet(covariance)[1] + mean @ precision @ mean) / 2
-    terms = {"1": constant, **dict(zip(_FEATURES, precision @ mean))}
-    for i, j in combinations_with_replacement(range(len(_FEATURES)), 2):
-        terms[f"{_FEATURES[i]} * {_FEATURES[j]}"] = -precision[i, j] / (2 if i == j else 1)
-    return F.expr(" + ".join(f"{weight:.17e} * ({term})" for term, weight in terms.items()))
+def _likeliest(gaussians: list[Row]) -> Column:
+    """Find which of some categories explains a flow best, as its `misfit` and its `category`.
+
+    The misfit is twice the negative logarithm of the category's weighted density, less a constant.
+    """
+    names = np.array([gaussian.category for gaussian in gaussians], dtype=object)
+    means = np.array([gaussian.mean for gaussian in gaussians])
+    covariances = np.array([gaussian.covariance for gaussian in gaussians]) + VARIANCE_FLOOR * np.eye(len(_FEATURES))
+    precisions = np.linalg.inv(covariances)
+    offsets = np.linalg.slogdet(covariances)[1] - 2 * np.log([gaussian.flows for gaussian in gaussians])
+
+    @F.pandas_udf("misfit double, category string")
+    def likeliest(features: pd.DataFrame) -> pd.DataFrame:
+        points = features.to_numpy().T
+        least, chosen = np.full(len(features), np.inf), np.zeros(len(features), dtype=int)
+        for no, (mean, precision, offset) in enumerate(zip(means, precisions, offsets)):
+            centred = points - mean[:, None]
+            # A matrix product may round by a row's place in the batch, and so tell equal flows apart.
+            misfit = offset + sum(weight * centred[i] * centred[j] for (i, j), weight in np.ndenumerate(precision))
+            chosen[misfit < least] = no
+            least = np.minimum(least, misfit)
+        return pd.DataFrame({"misfit": least, "category": names[chosen]})
+
+    return likeliest(F.struct(*_FEATURES))
 
 
 def predict(flows: DataFrame, model: DataFrame) -> DataFrame:
     """Add `predicted_category` to flows whose counters are all positive; null if the model is empty."""
-    gaussians = model.orderBy(F.desc("flows"), "category").limit(MAX_CATEGORIES).collect()
-    names = F.lit([gaussian.category for gaussian in gaussians]).cast("array<string>")
-    scores = F.array(*map(_log_likelihood, gaussians)).cast("array<double>")
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
-    return (
-        _with_features(flows)
-        .withColumn("scores", scores)
-        .withColumn("predicted_category", F.element_at(names, best))
-        .drop("scores", *_FEATURES)
-    )
+    scored = _with_features(flows).withColumn("best", F.lit(None).cast("struct<misfit: double, category: string>"))
+    while gaussians := model.orderBy("category").head(CATEGORIES_PER_PASS):
+        scored = scored.withColumn("best", F.least("best", _likeliest(gaussians)))
+        if len(gaussians) < CATEGORIES_PER_PASS:
+            break
+        scored, model = storage.materialize(scored), model.where(F.col("category") > gaussians[-1].category)
+    return scored.withColumn("predicted_category", F.col("best.category")).drop("best", *_FEATURES)
 
 
 def counted_flows(records: DataFrame) -> DataFrame:
@@ -82,17 +94,20 @@ def counted_flows(records: DataFrame) -> DataFrame:
     return latest_versions(versions).where(known(*COUNTERS) & (F.least(*COUNTERS) > 0))
 
 
+def classify(records: DataFrame, fitted: str) -> DataFrame:
+    """Predict the category of each counted flow from the model that `classify_held_out` stored in `fitted`."""
+    predicted = predict(counted_flows(records), records.sparkSession.read.parquet(f"{fitted}/{MODEL}"))
+    return predicted.select("flow_id", F.col("category").alias("logged_category"), "predicted_category")
+
+
 def classify_held_out(records: DataFrame, out: str) -> DataFrame:
     """Learn from all but the last week and predict that week from the stored model.
 
     `out` receives `MODEL` and `ACCURACY`.
     """
     is_held_out = received_since(held_out_start(records, HELD_OUT_DAYS))
-    model = storage.publish_table(fit(counted_flows(records).where(~is_held_out)), f"{out}/{MODEL}")
-    predicted = predict(counted_flows(records.where(is_held_out)), model)
-    predictions = storage.materialize(
-        predicted.select("flow_id", F.col("category").alias("logged_category"), "predicted_category")
-    )
+    storage.publish_table(fit(counted_flows(records).where(~is_held_out)), f"{out}/{MODEL}")
+    predictions = storage.materialize(classify(records.where(is_held_out), out))
     is_right = F.col("logged_category").eqNullSafe(F.col("predicted_category"))
     accuracy = predictions.where(known("logged_category")).agg(
         F.count("*").alias("labelled_flows"), F.avg(is_right.cast("double")).alias("accuracy")

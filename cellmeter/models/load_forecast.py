@@ -15,7 +15,7 @@ from cellmeter import storage
 from cellmeter.functions.flows import known
 from cellmeter.functions.measures import total
 from cellmeter.functions.times import HOUR, slot
-from cellmeter.models.periods import held_out_start
+from cellmeter.models.periods import day_after, held_out_start
 
 log = logging.getLogger(__name__)
 
@@ -65,15 +65,30 @@ def forecast_week(hourly: DataFrame) -> DataFrame:
     return week.select("ip", "hour", (F.col("level") * F.col("rate")).alias("forecast_records"))
 
 
+def _hourly_records(records: DataFrame, first_day: int) -> DataFrame:
+    """Count each gateway's `records` per `hour` of arrival, numbered from the start of `first_day`."""
+    hour = (slot("received_at", HOUR) - first_day * 24).alias("hour")
+    return storage.materialize(records.where(known("ip")).groupBy("ip", hour).agg(F.count("*").alias("records")))
+
+
+def _hour_start(first_day: int) -> Column:
+    return F.timestamp_seconds((F.col("hour").cast("long") + first_day * 24) * HOUR).alias("hour_start")
+
+
+def forecast_coming_week(records: DataFrame) -> DataFrame:
+    """Forecast the seven days that follow the day of the last arrival."""
+    first_day = day_after(records)
+    return forecast_week(_hourly_records(records, first_day)).select("ip", _hour_start(first_day), "forecast_records")
+
+
 def forecast_held_out(records: DataFrame, errors_path: str) -> DataFrame:
     """Forecast the last week of arrivals from the weeks before, beside what actually came.
 
     `errors_path` receives the summed squared error, and those of forecasting 0 and of repeating the
     previous week.
     """
-    first_hour = held_out_start(records, 7) * 24
-    by_hour = records.where(known("ip")).groupBy("ip", (slot("received_at", HOUR) - first_hour).alias("hour"))
-    hourly = storage.materialize(by_hour.agg(F.count("*").alias("records")))
+    first_day = held_out_start(records, 7)
+    hourly = _hourly_records(records, first_day)
     week_before = hourly.select("ip", (F.col("hour") + WEEK_HOURS).alias("hour"), F.col("records").alias("before"))
     compared = (
         forecast_week(hourly)
@@ -84,5 +99,4 @@ def forecast_held_out(records: DataFrame, errors_path: str) -> DataFrame:
     forecasts = {"forecast_error": F.col("forecast_records"), "zero_error": 0, "last_week_error": F.col("before")}
     errors = [F.sum((F.col("actual_records") - value) ** 2).alias(name) for name, value in forecasts.items()]
     log.info("held-out week: %s", storage.publish_table(compared.agg(*errors), errors_path).first().asDict())
-    hour_start = F.timestamp_seconds((F.col("hour").cast("long") + first_hour) * HOUR).alias("hour_start")
-    return compared.select("ip", hour_start, "actual_records", "forecast_records")
+    return compared.select("ip", _hour_start(first_day), "actual_records", "forecast_records")

@@ -1,4 +1,4 @@
-"""The held-out period on which a model is evaluated."""
+"""The periods that a model predicts: the last days of the records, to try it, or the days after them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,12 @@ def received_since(day: int) -> Column:
     return F.col("received_at") >= F.timestamp_seconds(F.lit(day * DAY))
 
 
+def day_after(records: DataFrame) -> int:
+    """Return the day that follows the last arrival, as days since the epoch."""
+    (last_day,) = records.agg(F.max(received_day())).first()
+    return (last_day or 0) + 1
+
+
 def held_out_start(records: DataFrame, days: int) -> int:
     """Return the first of the `days` days that end with the last arrival, as days since the epoch."""
-    last_day = records.agg(F.max(received_day())).first()[0] or 0
-    return last_day - days + 1
+    return day_after(records) - days

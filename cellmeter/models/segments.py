@@ -1,8 +1,11 @@
 """Segments of phones with a similar mix of site categories, found by k-means."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter import storage
@@ -11,9 +14,12 @@ from cellmeter.session import cached
 
 SEGMENTS = 6
 MIN_RECORDS = 10
-# While clustering, categories beyond this many share one axis. Centres and distances use them all.
-MAX_AXES = 255
+# K-means works on dense vectors, in which categories beyond this many share an axis. Where there are
+# that many, its result is only the start for `_settle`, which tells them all apart.
+DENSE_AXES = 255
 SEEDS = (1, 2, 3)
+# Segments have settled when at most this share of the phones changes segment in a step.
+SETTLED_SHARE = 0.005
 
 
 def category_mixes(records: DataFrame, min_records: int = MIN_RECORDS) -> DataFrame:
@@ -25,20 +31,60 @@ def category_mixes(records: DataFrame, min_records: int = MIN_RECORDS) -> DataFr
     )
 
 
-def _cluster(mixes: DataFrame, segments: int) -> DataFrame:
-    """Give each phone the `segment` it has in the best of a few k-means runs."""
-    by_weight = mixes.groupBy("category").agg(F.sum("share").alias("weight")).orderBy(F.desc("weight"), "category")
-    axes = [row.category for row in by_weight.limit(MAX_AXES).collect()]
-    if not axes:
-        return mixes.select("phone", F.lit(0).alias("segment"))
+def _vectors(mixes: DataFrame, axes: list[str]) -> DataFrame:
+    """Turn each phone's mix into `features`. Position 0 holds the categories that are not among `axes`."""
     on_axes = mixes.groupBy("phone", F.array_position(F.lit(axes), F.col("category")).alias("axis"))
     shares = F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares")
     dense = F.transform(F.sequence(F.lit(0), F.lit(len(axes))), lambda axis: F.zeroifnull(F.col("shares")[axis]))
     points = on_axes.agg(F.sum("share").alias("share")).groupBy("phone").agg(shares)
-    with cached(points.select("phone", array_to_vector(dense).alias("features"))) as vectors:
-        runs = [KMeans(k=segments, seed=seed, maxIter=60, predictionCol="segment").fit(vectors) for seed in SEEDS]
-        best = min(runs, key=lambda model: model.summary.trainingCost)
-        return storage.materialize(best.transform(vectors).select("phone", "segment"))
+    return points.select("phone", array_to_vector(dense).alias("features"))
+
+
+def _best_k_means(vectors: DataFrame, segments: int) -> KMeansModel:
+    """Run k-means from several starts side by side, since a single one can stall in a poor optimum."""
+
+    def run(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=60, predictionCol="segment").fit(vectors)
+
+    with ThreadPoolExecutor(len(SEEDS)) as pool:
+        runs = [pool.submit(inheritable_thread_target(vectors.sparkSession)(run), seed) for seed in SEEDS]
+        return min((future.result() for future in runs), key=lambda model: model.summary.trainingCost)
+
+
+def _cluster(mixes: DataFrame, segments: int) -> DataFrame:
+    """Give each phone its `segment`."""
+    by_weight = mixes.groupBy("category").agg(F.sum("share").alias("weight")).orderBy(F.desc("weight"), "category")
+    axes = [row.category for row in by_weight.head(DENSE_AXES)]
+    if not axes:
+        return mixes.select("phone", F.lit(0).alias("segment"))
+    with cached(_vectors(mixes, axes)) as vectors:
+        members = storage.materialize(_best_k_means(vectors, segments).transform(vectors).select("phone", "segment"))
+    return _settle(mixes, members) if len(axes) == DENSE_AXES else members
+
+
+def _settle(mixes: DataFrame, members: DataFrame) -> DataFrame:
+    """Go on with the steps of k-means on the sparse mixes, however many categories they have."""
+    while True:
+        measured = _with_distances(mixes, storage.materialize(_centres(mixes, members))).join(members, "phone")
+        moves = _nearest()["distance"] < _own_distance() - 1e-9
+        members, figures = storage.materialize_with_figures(
+            measured.select("phone", _nearest()["segment"].alias("segment"), moves.alias("moved")),
+            phones=F.count("*"),
+            moved=F.count_if("moved"),
+        )
+        if figures["moved"] <= SETTLED_SHARE * figures["phones"]:
+            return members
+
+
+def _centres(mixes: DataFrame, members: DataFrame) -> DataFrame:
+    """Return each segment's mean `share` of every category."""
+    return (
+        mixes.join(members, "phone")
+        .groupBy("segment", "category")
+        .agg(F.sum("share").alias("share"))
+        .join(members.groupBy("segment").count(), "segment")
+        .select("segment", "category", (F.col("share") / F.col("count")).alias("share"))
+    )
 
 
 def _with_distances(mixes: DataFrame, centres: DataFrame) -> DataFrame:
@@ -56,27 +102,28 @@ def _with_distances(mixes: DataFrame, centres: DataFrame) -> DataFrame:
     return phones.agg(F.create_map(*distances).alias("distances"))
 
 
+def _own_distance() -> Column:
+    return F.col("distances")[F.col("segment")]
+
+
+def _nearest() -> Column:
+    """The least of a phone's `distances`, as `distance` and `segment`."""
+    distances, segments = F.map_values("distances").alias("distance"), F.map_keys("distances").alias("segment")
+    return F.array_min(F.arrays_zip(distances, segments))
+
+
 def segment_phones(records: DataFrame, centres_path: str, segments: int = SEGMENTS) -> DataFrame:
     """Cluster the phones, store each segment's mean mix, and give each phone its distance from it."""
     mixes = storage.materialize(category_mixes(records))
     members = _cluster(mixes, segments)
-    centres = (
-        mixes.join(members, "phone")
-        .groupBy("segment", "category")
-        .agg(F.sum("share").alias("share"))
-        .join(members.groupBy("segment").count(), "segment")
-        .select("segment", "category", (F.col("share") / F.col("count")).alias("share"))
-    )
-    measured = _with_distances(mixes, storage.publish_table(centres, centres_path)).join(members, "phone")
-    own_distance = F.col("distances")[F.col("segment")].alias("centre_distance")
-    return measured.select("phone", "record_count", "segment", own_distance)
+    centres = storage.publish_table(_centres(mixes, members), centres_path)
+    measured = _with_distances(mixes, centres).join(members, "phone")
+    return measured.select("phone", "record_count", "segment", _own_distance().alias("centre_distance"))
 
 
 def assign_phones(records: DataFrame, centres_path: str) -> DataFrame:
     """Put the phones of any records in the stored segment whose centre is nearest."""
     measured = _with_distances(category_mixes(records), records.sparkSession.read.parquet(centres_path))
-    options = F.arrays_zip(F.map_values("distances").alias("distance"), F.map_keys("distances").alias("no"))
-    nearest = F.array_min(options)
     return measured.select(
-        "phone", "record_count", nearest["no"].alias("segment"), nearest["distance"].alias("centre_distance")
+        "phone", "record_count", _nearest()["segment"].alias("segment"), _nearest()["distance"].alias("centre_distance")
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cellmeter import storage
 from cellmeter.functions.flows import known
 from cellmeter.functions.measures import total
-from cellmeter.models.periods import held_out_start, received_day, received_since
+from cellmeter.models.periods import day_after, held_out_start, received_day, received_since
 
 log = logging.getLogger(__name__)
 
@@ -99,6 +99,14 @@ def _quality(predictions: DataFrame) -> dict:
     return {"silent_phones": silent, "active_phones": active, "area_under_roc": area}
 
 
+def predict_coming_weeks(records: DataFrame, fitted: str) -> DataFrame:
+    """Predict silence after the last arrival, from the model that `predict_held_out` stored in `fitted`."""
+    model = SilenceModel.load(records.sparkSession, f"{fitted}/{MODEL}")
+    today = day_after(records)
+    activity = daily_activity(records.where(received_since(today - 2 * HORIZON_DAYS)))
+    return phone_features(activity, today).select("phone", model.risk().alias("silence_risk"))
+
+
 def predict_held_out(records: DataFrame, out: str) -> DataFrame:
     """Predict silence in the last two weeks from what came before. `out` receives `MODEL` and `QUALITY`."""
     spark = records.sparkSession

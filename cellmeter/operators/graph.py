@@ -10,13 +10,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.measures import ceiling_quotient, heaviest, total
+from cellmeter.functions.measures import heaviest
 from cellmeter.operators.groups import with_group_figures
 from cellmeter.storage import materialize, materialize_with_figures
 
-# A node with more outgoing edges than this has them shared among several tasks.
-EDGES_PER_SHARD = 20_000
-
 
 def _both_ways(first: str, second: str) -> Column:
     return F.stack(F.lit(2), first, second, second, first)
@@ -52,54 +49,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = links.drop("moved")
 
 
-def _pagerank_step(scores: DataFrame, shares: DataFrame, bases: DataFrame) -> DataFrame:
-    """Add to each node's row of `bases` what its incoming edges bring."""
-    senders = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), "last_shard")))
-    received = senders.join(shares, ["node", "shard"]).select(
-        F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
-    )
-    carried = [F.max(name).alias(name) for name in ("last_shard", "before")]
-    by_node = bases.unionByName(received, allowMissingColumns=True).groupBy("node")
-    return by_node.agg(F.sum("score").alias("score"), *carried)
-
-
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, steps_per_pass: int = 6
-) -> DataFrame:
-    """Return the converged PageRank `score` of each `node`, following edges in proportion to `weight`.
-
-    Jumps and steps from dead ends go to all nodes alike, so they add the same base score to each.
-    A pass takes several steps with a fixed base and then rescales. Passes go on until one moves the
-    scores, which sum to 1, by less than `tolerance` in all.
-    """
-    degree = {"out_weight": F.sum("weight"), "shards": ceiling_quotient(F.count("*"), EDGES_PER_SHARD)}
-    shares = materialize(
-        with_group_figures(edges, ["source"], "target", **degree).select(
-            F.col("source").alias("node"),
-            F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-            "target",
-            (damping * F.col("weight") / F.col("out_weight")).alias("share"),
-        )
-    )
-    last_shards = shares.groupBy("node").agg(F.max("shard").alias("last_shard"))
-    start = nodes.join(last_shards, "node", "left").withColumn("score", F.lit(1.0))
-
-    is_dead_end = F.col("last_shard").isNull()
-    masses = {"mass": total("score"), "stuck": total(F.when(is_dead_end, F.col("score")))}
-    state, figures = materialize_with_figures(start, nodes=F.count("*"), **masses)
-    node_count, change = figures["nodes"], 1.0
-    while node_count and change >= tolerance:
-        base = (1 - damping + damping * figures["stuck"] / figures["mass"]) / node_count
-        scores = state.select("node", "last_shard", (F.col("score") / figures["mass"]).alias("score"))
-        bases = scores.withColumnRenamed("score", "before").withColumn("score", F.lit(base))
-        for _ in range(steps_per_pass):
-            scores = _pagerank_step(scores, shares, bases)
-        moved = F.sum(F.abs(F.col("score") - F.col("before")))
-        state, figures = materialize_with_figures(scores, change=moved, **masses)
-        change = figures["change"]
-    return state.select("node", (F.col("score") / (figures["mass"] or 1.0)).alias("score"))
-
-
 def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Spread the `label` of seed nodes over undirected, weighted edges until no node is left to reach.
 

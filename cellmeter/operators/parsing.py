@@ -52,6 +52,7 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def is_accepted() -> Column:
+    """True for parsed lines that count."""
     return F.col("reason").isNull()
 
 
@@ -80,7 +81,8 @@ def log_field(name: str) -> Column:
     return F.get("fields", LOG_FIELDS.index(name))
 
 
-def _log_field_from_end(name: str) -> Column:
+def log_field_from_end(name: str) -> Column:
+    """Like `log_field`, counting from the end of the line."""
     return F.try_element_at("fields", F.lit(LOG_FIELDS.index(name) - len(LOG_FIELDS)))
 
 
@@ -118,8 +120,8 @@ def parse_log(lines: DataFrame) -> DataFrame:
     parsed = computed_once(
         split_fields(lines),
         phone=log_field("phone"),
-        up_flow=parse_long(_log_field_from_end("up_flow")),
-        down_flow=parse_long(_log_field_from_end("down_flow")),
+        up_flow=parse_long(log_field_from_end("up_flow")),
+        down_flow=parse_long(log_field_from_end("down_flow")),
     )
     return parsed.withColumn("reason", _reason(MIN_LOG_FIELDS))
 
@@ -146,7 +148,7 @@ def with_typed_fields(parsed: DataFrame) -> DataFrame:
     epoch_millis = parse_digits(without_byte_order_mark(log_field("started_at")), 13)
     return (
         parsed.withColumns({name: F.when(is_full, value) for name, value in (texts | counters).items()})
-        .withColumn("status", parse_digits(_log_field_from_end("status"), 3).cast("int"))
+        .withColumn("status", parse_digits(log_field_from_end("status"), 3).cast("int"))
         .withColumn("started_at", F.timestamp_millis(epoch_millis))
         .withColumn("log_day", utc_day("started_at"))
     )

@@ -9,10 +9,14 @@ from cellmeter.functions.measures import total, totals
 from cellmeter.operators.parsing import if_accepted, is_accepted, unless_accepted
 
 TOTALS_COLUMNS = ("phone", "up_flow", "down_flow", "total_flow")
+# Totals that also count the lines behind them.
+COUNTED_MEASURES = ("line_count", "up_flow", "down_flow")
+COUNTED_TOTALS = "phone string, line_count bigint, up_flow bigint, down_flow bigint"
 TALLIED_REJECTS = "file_path string, line string, reason string, line_count bigint"
 
 
 def with_total(rows: DataFrame) -> DataFrame:
+    """Add `total_flow`, the traffic in both directions."""
     return rows.withColumn("total_flow", F.col("up_flow") + F.col("down_flow"))
 
 
@@ -21,6 +25,11 @@ def sum_by_phone(records: DataFrame) -> DataFrame:
     return with_total(records.groupBy("phone").agg(*totals("up_flow", "down_flow")))
 
 
+def add_counted_totals(rows: DataFrame) -> DataFrame:
+    """Add up rows of `COUNTED_TOTALS` to one per phone."""
+    return rows.groupBy("phone").agg(*totals(*COUNTED_MEASURES))
+
+
 def tally(parsed: DataFrame, *keys: str, also: Sequence[Column] = ()) -> DataFrame:
     """Sum accepted lines and gather the others in a single pass over the input.
 
@@ -33,10 +42,12 @@ def tally(parsed: DataFrame, *keys: str, also: Sequence[Column] = ()) -> DataFra
 
 
 def tallied_totals(tallied: DataFrame) -> DataFrame:
+    """The totals in the result of `tally`."""
     return with_total(tallied.where(is_accepted()).drop("reason", "file_path", "line"))
 
 
 def tallied_rejects(tallied: DataFrame) -> DataFrame:
+    """The lines that `tally` could not count, as `TALLIED_REJECTS`. Equal lines of a file share a row."""
     return tallied.where(~is_accepted()).select("file_path", "line", "reason", "line_count")
 
 
@@ -56,8 +67,10 @@ def total_order() -> list[Column]:
 
 
 def sort_by_phone(rows: DataFrame) -> DataFrame:
+    """Sort totals in `phone_order`."""
     return rows.orderBy(*phone_order())
 
 
 def sort_by_total(rows: DataFrame) -> DataFrame:
+    """Sort totals in `total_order`, keeping all tied rows."""
     return rows.orderBy(*total_order())

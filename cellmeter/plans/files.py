@@ -29,7 +29,7 @@ def unpack_landing_area(files: DataFrame, out: str) -> DataFrame:
     with settings(spark, JOB_SETTINGS), storage.publishing(spark, out) as draft:
         unpacked = landing.unpack_blocks(files).withColumn("scan_task", F.spark_partition_id())
         blocks = landing.store_blocks(unpacked, draft)
-        landing.damaged_files(blocks).write.parquet(f"{draft}/{DAMAGED_FILES}")
+        storage.write_parquet(landing.damaged_files(blocks), f"{draft}/{DAMAGED_FILES}")
     return spark.read.schema(blocks.schema).parquet(out)
 
 

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from cellmeter.functions.flows import known
 from cellmeter.functions.measures import totals
 from cellmeter.functions.text import escape_field, unescape_field
-from cellmeter.functions.times import utc_day
+from cellmeter.functions.times import on_days, utc_day
 from cellmeter.operators.parsing import if_accepted, is_skipped, parse_log, parse_totals
 from cellmeter.operators.totals import (
+    COUNTED_MEASURES,
+    COUNTED_TOTALS,
     TALLIED_REJECTS,
+    add_counted_totals,
     heaviest_first,
     tallied_rejects,
     tallied_totals,
@@ -24,27 +27,32 @@ from cellmeter.operators.totals import (
 )
 from cellmeter.operators.versions import within_keys_of
 from cellmeter.sinks.reports import write_totals
-from cellmeter.sinks.store import PART, Store, Table, by_hash, by_value, by_week
+from cellmeter.sinks.store import PART, Store, Table, by_value, by_week
 from cellmeter.sources.tables import FLOW_COLUMNS, FLOW_RECORDS
 from cellmeter.sources.text import read_report, read_sections
 
 REJECTED_LINES = Table("quarantine", TALLIED_REJECTS)
 
 
+def _add_lifetimes(rows: DataFrame) -> DataFrame:
+    latest = F.max("last_received_at").alias("last_received_at")
+    return rows.groupBy("phone").agg(*totals("opening_flow", "up_flow", "down_flow"), latest)
+
+
 class LifetimeTotals:
     """Each phone's traffic since records began: opened from old reports, then fed the logs by day."""
 
     TOTALS = Table(
         "totals",
         "phone string, opening_flow bigint, up_flow bigint, down_flow bigint, last_received_at timestamp",
-        by_hash("phone"),
-        regroup=True,
+        combine=_add_lifetimes,
     )
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root)
 
     def totals(self) -> DataFrame:
+        """One row per phone. `opening_flow` is the part of `total_flow` that comes from the old reports."""
         return with_total(self.store.read(self.TOTALS)).select(
             "phone", "opening_flow", "up_flow", "down_flow", "total_flow", "last_received_at"
         )
@@ -61,7 +69,7 @@ class LifetimeTotals:
             opening = tallied_totals(tallied).withColumns(
                 {"opening_flow": F.col("total_flow"), "last_received_at": F.lit(None).cast("timestamp")}
             )
-            change.merge(self.TOTALS, opening, self._combine)
+            change.merge(self.TOTALS, opening)
             change.append(REJECTED_LINES, tallied_rejects(tallied))
             change.progress["opened"] = True
 
@@ -73,19 +81,18 @@ class LifetimeTotals:
         days = sorted({row.day for row in offered.collect()}.difference(merged))
         if not days:
             return days
-        parsed = parse_log(log_lines.where(day.isin([F.lit(text).cast("date") for text in days])))
+        parsed = parse_log(log_lines.where(on_days(day, days)))
         with self.store.change() as change:
             latest = F.max("received_at").alias("last_received_at")
             tallied = change.hold(tally(parsed.where(~is_skipped()), also=[latest]))
-            change.merge(self.TOTALS, tallied_totals(tallied).withColumn("opening_flow", F.lit(0)), self._combine)
+            change.merge(self.TOTALS, tallied_totals(tallied).withColumn("opening_flow", F.lit(0)))
             change.append(REJECTED_LINES, tallied_rejects(tallied))
             change.progress["days"] = merged + days
         return days
 
-    @staticmethod
-    def _combine(rows: DataFrame) -> DataFrame:
-        latest = F.max("last_received_at").alias("last_received_at")
-        return rows.groupBy("phone").agg(*totals("opening_flow", "up_flow", "down_flow"), latest)
+
+def _latest_deliveries(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("file_path").agg(F.max("received_at").alias("received_at"))
 
 
 class DeliveryTotals:
@@ -94,18 +101,17 @@ class DeliveryTotals:
     What each delivery added is kept per phone, so it can be withdrawn without the old log.
     """
 
-    MEASURES = ("line_count", "up_flow", "down_flow")
-    TOTALS = Table(
-        "totals", "phone string, line_count bigint, up_flow bigint, down_flow bigint", by_hash("phone"), regroup=True
-    )
-    IN_FORCE = Table("in_force", "file_path string, received_at timestamp")
-    SHARES = Table("shares", f"{IN_FORCE.schema}, {TOTALS.schema}", by_week("received_at"))
+    DELIVERY = ("file_path", "received_at")
+    TOTALS = Table("totals", COUNTED_TOTALS, combine=add_counted_totals)
+    IN_FORCE = Table("in_force", "file_path string, received_at timestamp", combine=_latest_deliveries)
+    SHARES = Table("shares", f"{IN_FORCE.schema}, {COUNTED_TOTALS}", by_week("received_at"))
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root)
 
     def totals(self) -> DataFrame:
-        return with_total(self.store.read(self.TOTALS))
+        """One row per phone that has a line in a delivery in force."""
+        return with_total(self.store.read(self.TOTALS).where(F.col("line_count") > 0))
 
     def in_force(self) -> DataFrame:
         """The `received_at` of the delivery that counts for each `file_path`."""
@@ -113,33 +119,26 @@ class DeliveryTotals:
 
     def apply(self, log_lines: DataFrame) -> None:
         """Apply whole deliveries, in any order. Those no newer than the one in force are ignored."""
-        delivery = ["file_path", "received_at"]
         # Unusable lines leave a row without a phone, so that a delivery of nothing else still counts.
-        lines = parse_log(log_lines).select(*delivery, *map(if_accepted, ("phone", "up_flow", "down_flow")))
+        lines = parse_log(log_lines).select(*self.DELIVERY, *map(if_accepted, ("phone", "up_flow", "down_flow")))
         sums = [F.count("*").alias("line_count"), *totals("up_flow", "down_flow")]
-        in_force = self.in_force()
         with self.store.change() as change:
-            offered = change.hold(lines.groupBy(*delivery, "phone").agg(*sums))
+            offered = change.hold(lines.groupBy(*self.DELIVERY, "phone").agg(*sums))
             taken = change.hold(
-                offered.groupBy("file_path")
-                .agg(F.max("received_at").alias("received_at"))
-                .join(in_force.withColumnRenamed("received_at", "replaces"), "file_path", "left")
+                _latest_deliveries(offered)
+                .join(self.in_force().withColumnRenamed("received_at", "replaces"), "file_path", "left")
                 .where(F.col("replaces").isNull() | (F.col("received_at") > F.col("replaces")))
             )
-            added = offered.where(known("phone")).join(taken, delivery, "semi")
+            change.merge(self.IN_FORCE, taken)
+            added = change.append(self.SHARES, offered.where(known("phone")).join(taken, list(self.DELIVERY), "semi"))
+            change.merge(self.TOTALS, change.hold(add_counted_totals(added.unionByName(self._withdrawals(taken)))))
 
-            replaced = taken.where(known("replaces")).select("file_path", F.col("replaces").alias("received_at"))
-            shares = self.store.read(self.SHARES, self.SHARES.parts_of(replaced))
-            negated = {name: -F.col(name) for name in self.MEASURES}
-            withdrawn = shares.join(replaced, delivery, "semi").withColumns(negated)
-
-            change.merge(self.TOTALS, added.unionByName(withdrawn), self._combine)
-            change.append(self.SHARES, added)
-            unaffected = in_force.join(taken, "file_path", "anti")
-            change.replace(self.IN_FORCE, unaffected.unionByName(taken.select(*delivery)))
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("phone").agg(*totals(*self.MEASURES)).where(F.col("line_count") > 0)
+    def _withdrawals(self, taken: DataFrame) -> DataFrame:
+        """The stored shares of the deliveries that are replaced, with their signs turned."""
+        replaced = taken.where(known("replaces")).select("file_path", F.col("replaces").alias("received_at"))
+        shares = self.store.read(self.SHARES, self.SHARES.parts_of(replaced))
+        negated = {name: -F.col(name) for name in COUNTED_MEASURES}
+        return shares.join(replaced, list(self.DELIVERY), "semi").withColumns(negated)
 
 
 class CurrentFlows:
@@ -151,15 +150,15 @@ class CurrentFlows:
         self.store = Store(spark, root)
 
     def flows(self) -> DataFrame:
+        """One row per `flow_id`, with all columns of its latest record and `first_received_at`."""
         return self.store.read(self.FLOWS)
 
     def apply(self, records: DataFrame) -> None:
         """Merge flow records, in any order. Only the weeks that hold an affected flow are rewritten."""
-        nearby = within_keys_of(self.flows(), records, "flow_id")
-        parts = self.FLOWS.parts_of(nearby.join(records.select("flow_id").distinct(), "flow_id", "semi"))
+        weeks = self._weeks_holding(records)
         arrivals = records.select(*FLOW_COLUMNS, F.col("received_at").alias("first_received_at"))
         merged = (
-            self.store.read(self.FLOWS, parts)
+            self.store.read(self.FLOWS, weeks)
             .unionByName(arrivals)
             .groupBy("flow_id")
             .agg(
@@ -168,7 +167,13 @@ class CurrentFlows:
             )
         )
         with self.store.change() as change:
-            change.replace(self.FLOWS, merged.select("latest.*", "first_received_at"), parts)
+            change.replace(self.FLOWS, merged.select("latest.*", "first_received_at"), weeks)
+
+    def _weeks_holding(self, records: DataFrame) -> list[str]:
+        if not self.store.folders(self.FLOWS):
+            return []
+        nearby = within_keys_of(self.flows(), records, "flow_id")
+        return self.FLOWS.parts_of(nearby.join(records.select("flow_id").distinct(), "flow_id", "semi"))
 
 
 class DailyReports:
@@ -183,13 +188,13 @@ class DailyReports:
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root)
 
-    def folders(self) -> dict[str, str]:
-        """The folder of each day's current report."""
-        return {day: folder for day, (folder,) in self.store.folders(self.REPORTS).items()}
+    def folders(self, days: list[str] | None = None) -> dict[str, str]:
+        """The folder of the current report of each day, or of each of the given ones."""
+        return {day: folder for day, (folder,) in self.store.folders(self.REPORTS, days).items()}
 
     def lines(self) -> DataFrame:
         """The lines of all current reports, each with its `log_day` and `line_pos`."""
-        lines = self._by_day(read_report(self.store.spark, self.store.paths(self.REPORTS)))
+        lines = self._by_day(read_report(self.store.spark, list(self.folders().values())))
         return lines.select("log_day", "phone", "up_flow", "down_flow", "total_flow", "line_pos")
 
     def quarantine(self) -> DataFrame:
@@ -205,7 +210,7 @@ class DailyReports:
         with self.store.change() as change:
             added = change.hold(self._sum(records.where(usable).withColumn("log_day", utc_day("started_at"))))
             days = sorted(self.REPORTS.parts_of(added))
-            reported = self._by_day(read_sections(self.store.spark, self.store.paths(self.REPORTS, days)))
+            reported = self._by_day(read_sections(self.store.spark, list(self.folders(days).values())))
             redone = with_total(self._sum(reported.select(*added.columns).unionByName(added)))
             write = partial(
                 write_totals,
@@ -214,7 +219,7 @@ class DailyReports:
                 split_by=PART,
                 phone_text=escape_field(F.col("phone")),
             )
-            change.add_files(self.REPORTS, write, replacing=days)
+            change.replace_files(self.REPORTS, write, days)
             change.append(self.QUARANTINE, records.where(~usable).withColumn("reason", reason))
             change.progress["batches"] = [*applied, batch_name]
         return days

@@ -1,30 +1,40 @@
 """Load raw log lines into a typed table that is divided by day."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.errors import ReconciliationError
 from cellmeter.operators.parsing import (
     LOG_FIELDS,
+    if_accepted,
     is_accepted,
     is_rejected,
     is_skipped,
     parse_log,
     with_typed_fields,
 )
-from cellmeter.sinks.store import Store, Table, by_value
+from cellmeter.sinks.store import Store, Table
 
-RECORDS = Table(
-    "records",
+QUARANTINE = "quarantine"
+# Holds the skipped lines of the latest load only, so that every outcome is counted from what was written.
+SKIPPED = "skipped"
+
+
+def _day_or_fault() -> Column:
+    return F.when(is_accepted(), F.col("log_day").cast("string")).when(is_skipped(), SKIPPED).otherwise(QUARANTINE)
+
+
+# Lines that are no records get partitions of their own, so that one pass parses and writes a load.
+LINES = Table(
+    "lines",
     "entry_id bigint, log_day date, started_at timestamp, phone string, access_point string, ip string, "
     "host string, category string, up_packets bigint, down_packets bigint, up_flow bigint, "
-    "down_flow bigint, status int",
-    by_value("log_day"),
+    "down_flow bigint, status int, reason string, line string",
+    _day_or_fault,
     regroup=True,
 )
-QUARANTINE = Table("quarantine", "entry_id bigint, reason string, line string")
 
 
 @dataclass(frozen=True)
@@ -43,28 +53,29 @@ class TypedLog:
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root)
 
-    def records(self) -> DataFrame:
-        """The accepted lines. Those without a usable start time have a null `log_day`."""
-        return self.store.read(RECORDS)
+    def records(self, days: list[str] | None = None) -> DataFrame:
+        """The accepted lines, or those of some days. Lines without a usable start have a null `log_day`."""
+        return self.store.read(LINES, days, without=(QUARANTINE, SKIPPED)).drop("reason", "line")
 
     def quarantine(self) -> DataFrame:
-        return self.store.read(QUARANTINE)
+        return self.store.read(LINES, [QUARANTINE]).select("entry_id", "reason", "line")
 
     def load(self, log_lines: DataFrame) -> LoadCounts:
         """Add the lines that are new. Nothing is published unless every line is accounted for."""
         line_count, first_id, last_id = log_lines.agg(F.count("*"), F.min("entry_id"), F.max("entry_id")).first()
-        stored = self.records().select("entry_id").union(self.quarantine().select("entry_id"))
-        stored = stored.where(F.col("entry_id").between(first_id, last_id)).withColumn("known", F.lit(True))
-        typed = with_typed_fields(parse_log(log_lines)).select(
-            "entry_id", "log_day", *LOG_FIELDS, "reason", F.when(is_rejected(), F.col("line")).alias("line")
+        stored = self.store.read(LINES, without=[SKIPPED]).where(F.col("entry_id").between(first_id, last_id))
+        known = 0 if stored.isEmpty() else log_lines.join(stored, "entry_id", "semi").count()
+        new_lines = log_lines.join(stored, "entry_id", "anti") if known else log_lines
+        typed = with_typed_fields(parse_log(new_lines)).select(
+            "entry_id",
+            *map(if_accepted, ("log_day", *LOG_FIELDS)),
+            "reason",
+            F.when(is_rejected(), F.col("line")).alias("line"),
         )
         with self.store.change() as change:
-            lines = change.hold(typed.join(stored, "entry_id", "left"))
-            skipped, known = lines.agg(F.count_if(is_skipped()), F.count("known")).first()
-            new = lines.where(F.col("known").isNull())
-            accepted = change.append(RECORDS, new.where(is_accepted())).count()
-            rejected = change.append(QUARANTINE, new.where(is_rejected())).count()
-            counts = LoadCounts(accepted, rejected, skipped, known)
-            if accepted + rejected + skipped + known != line_count:
+            written = change.replace(LINES, typed, [SKIPPED])
+            outcomes = written.agg(F.count_if(is_accepted()), F.count_if(is_rejected()), F.count_if(is_skipped()))
+            counts = LoadCounts(*outcomes.first(), known)
+            if sum(astuple(counts)) != line_count:
                 raise ReconciliationError(f"{counts} does not add up to {line_count} lines")
         return counts

@@ -15,18 +15,10 @@ from pyspark.sql import functions as F
 
 from cellmeter import storage
 from cellmeter.errors import RejectedInputError
-from cellmeter.functions.measures import quotient, totals
+from cellmeter.functions.measures import quotient
 from cellmeter.operators.parsing import is_skipped, parse_log, parse_routed_log, parse_totals, unless_accepted
 from cellmeter.operators.ranking import running_sums
-from cellmeter.operators.totals import (
-    TOTALS_COLUMNS,
-    phone_order,
-    tallied_rejects,
-    tallied_totals,
-    tally,
-    total_order,
-    with_total,
-)
+from cellmeter.operators.totals import TOTALS_COLUMNS, phone_order, tallied_rejects, tallied_totals, tally, total_order
 from cellmeter.session import JOB_SETTINGS, cached, settings
 from cellmeter.sinks.reports import write_totals
 from cellmeter.sources import landing
@@ -43,6 +35,7 @@ SHARD_INDEX = "_index/shards"
 RUN_NOTE = "_RUN"
 
 DAMAGED_FILE = "damaged_file"
+SHARDS = 16
 
 
 @dataclass(frozen=True)
@@ -65,7 +58,7 @@ class ReportOptions:
 def _quarantine(tallied: DataFrame, draft: str, strict: bool) -> None:
     rejects = tallied_rejects(tallied)
     if not strict:
-        rejects.write.options(**storage.UNMARKED).parquet(f"{draft}/{QUARANTINE}")
+        storage.write_parquet(rejects, f"{draft}/{QUARANTINE}")
     elif example := rejects.first():
         raise RejectedInputError(f"{example.reason} in {example.file_path}: {example.line!r}")
 
@@ -173,30 +166,33 @@ def merge_reports(
         raise ValueError("there are no reports to merge")
     with settings(spark, JOB_SETTINGS):
         reports = [read_lines(spark, path).withColumn("report", F.lit(no)) for no, path in enumerate(sources)]
-        tallied = tally(parse_totals(reduce(DataFrame.unionByName, reports)), "report")
-        sums = [*totals("up_flow", "down_flow"), F.count("*").cast("int").alias("report_count")]
-        merged = with_total(tallied_totals(tallied).groupBy("phone").agg(*sums))
+        report_count = F.count_distinct("report").cast("int").alias("report_count")
+        tallied = tally(parse_totals(reduce(DataFrame.unionByName, reports)), also=[report_count])
         with storage.publishing(spark, out) as draft, cached(tallied):
+            merged = tallied_totals(tallied)
             write_totals(merged, draft, total_order(), single_file=single_file)
             _quarantine(tallied, draft, strict)
-            merged.select("phone", "report_count").write.parquet(f"{draft}/{REPORT_COUNTS}")
+            storage.write_parquet(merged.select("phone", "report_count"), f"{draft}/{REPORT_COUNTS}")
     return out
 
 
-def shard_report(phone_totals: DataFrame, out: str, shards: int = 16) -> str:
+def shard_report(phone_totals: DataFrame, out: str, shards: int = SHARDS) -> str:
     """Write totals as `shard=N` folders of consecutive phones whose sizes differ by at most one phone.
 
     Prefix buckets are very uneven; shards suit consumers that work in parallel. `SHARD_INDEX` gives
     each shard's first and last phone. Returns `out`.
     """
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
     with storage.publishing(phone_totals.sparkSession, out) as draft:
         placed = running_sums(phone_totals, [], phone_order(), place=F.lit(1))
         shard = quotient((F.col("place") - 1) * shards, F.col("place_overall")).cast("int")
         with cached(placed.select(shard.alias("shard"), *TOTALS_COLUMNS)) as sharded:
             write_totals(sharded, draft, split_by="shard")
-            sharded.groupBy("shard").agg(
+            index = sharded.groupBy("shard").agg(
                 F.min("phone").alias("first_phone"),
                 F.max("phone").alias("last_phone"),
                 F.count("*").alias("phone_count"),
-            ).write.parquet(f"{draft}/{SHARD_INDEX}")
+            )
+            storage.write_parquet(index, f"{draft}/{SHARD_INDEX}")
     return out

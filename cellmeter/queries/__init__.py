@@ -1,8 +1,16 @@
 """Named queries: every job and analysis, ready to run over a folder of archive tables.
 
-A query is a function of `(spark, data_dir)` that returns a DataFrame. Where a job reads files or a
-stream, its query restores or replays the whole table for it, lets it write to a scratch folder under
-`spark.checkpoint.dir`, and returns what was written.
+A query is a function of `(spark, data_dir)` that returns a DataFrame, and its docstring says what the
+rows mean. Where a job reads files or a stream, its query restores or replays the whole table for it,
+lets it write to a scratch folder under `spark.checkpoint.dir`, and returns what was written.
+
+Unless a query says otherwise:
+
+* Traffic is in bytes. A lost counter counts as 0, and negative corrections count as they are.
+* Repeated lines and records all count.
+* Text is compared exactly and sorted by UTF-8 bytes. The empty phone is a phone like any other.
+* Records are left out if they lack a phone, time or gateway by which the query groups or orders.
+* Hours, days, weeks and months are UTC, whatever the session's time zone.
 """
 
 import inspect
@@ -10,16 +18,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellmeter.queries import analyses, files, incremental, models, reports, steps, streams
+from cellmeter.queries import (
+    audits,
+    estimates,
+    files,
+    incremental,
+    models,
+    network,
+    phones,
+    reports,
+    sites,
+    steps,
+    streams,
+    usage,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+TOPICS = (reports, steps, files, audits, incremental, phones, usage, network, sites, estimates, streams, models)
+
 
 def catalog() -> dict[str, Query]:
-    """Return all queries by name."""
+    """Return all queries by name: the public functions of the `TOPICS`."""
     return {
         name: function
-        for module in (reports, steps, files, incremental, analyses, streams, models)
+        for module in TOPICS
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,4 +1,8 @@
-"""Queries over the landing area of small log files."""
+"""The landing area of small log files.
+
+A file's suffix picks its codec. Files that are hidden, missing or do not unpack completely give no
+lines. LF, CR and CRLF end a line, and invalid UTF-8 becomes U+FFFD.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,54 +22,97 @@ def _unpacked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the landing area as one table of lines, listing the damaged files beside it."""
+    """Read the landing area as one table of lines, listing the damaged files beside it.
+
+    One row per `line`, blank ones included, with its `file_id`. The byte-order mark that may open a file
+    is dropped.
+    """
     return landing.lines(_unpacked(spark, data_dir)).select("file_id", "line")
 
 
 def scan_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the landing area with its small files packed into few tasks; `scan_task` tells which."""
+    """Read the landing area with its small files packed into few tasks; `scan_task` tells which.
+
+    The rows of `scan_lines`. A task takes up to 256 MiB of files, or less where that would leave cores
+    idle.
+    """
     return landing.lines(_unpacked(spark, data_dir)).select("scan_task", "file_id", "line")
 
 
 def scan_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack plain and compressed files together, showing the codec that each line came through."""
+    """Unpack plain and compressed files together, showing the codec that each line came through.
+
+    The rows of `scan_lines`, with a `codec` of "plain", "gzip", "bzip2" or "deflate".
+    """
     return landing.lines(landing.unpack_blocks(_archived(spark, data_dir))).select("file_id", "codec", "line")
 
 
 def scan_located_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag every line of the landing area with its file name and byte offset."""
+    """Tag every line of the landing area with its file name and byte offset.
+
+    This lets any figure be traced to its source. One row per `file_id` and `byte_offset`, which counts
+    the unpacked bytes before the `line`. `file_name` has no codec suffix, and `line_id` joins name and
+    offset with a hyphen. A byte-order mark stays in its line.
+    """
     located = landing.located_lines(_unpacked(spark, data_dir))
     return located.select("file_id", "file_name", "byte_offset", "line_id", "line")
 
 
 def sort_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all files into one listing ordered by file name and byte offset."""
+    """Merge all files into one listing ordered by file name and byte offset.
+
+    One row per line, read back from the listing, with its `line_pos` there. Files of the same `file_name`
+    interleave, and `file_id` decides between equal offsets.
+    """
     listing = plans.write_listing(_archived(spark, data_dir), scratch_path(spark, "listing"), "file_id")
     lines = plans.read_listing(spark, listing)
     return lines.select("line_pos", lines.file_key.cast("long").alias("file_id"), "file_name", "byte_offset")
 
 
 def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the landing area as a few large plain files, losing no line."""
+    """Rewrite the landing area as a few large plain files, losing no line.
+
+    Later jobs then open few files instead of millions. All new files but the last hold 128 to 256 MiB,
+    and a manifest lists each source as taken or skipped. One row per `line` read back, with the
+    `output_no` of its new file.
+    """
     out = plans.compact_files(spark, restored.landing_folder(spark, data_dir), scratch_path(spark, "compacted"))
     return plans.read_compacted(spark, out)
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every file with its codec, health, sizes and line count."""
+    """List every file with its codec, health, sizes and line count.
+
+    One row per `file_id`. `file_state` is "hidden", "missing", "empty", "damaged" or "ok". `stored_bytes`
+    is the size on storage. `plain_bytes` and `line_count` describe the unpacked content, and are null
+    where that is not read.
+    """
     return analytics.file_inventory(_archived(spark, data_dir), "file_id")
 
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find files that are stored more than once and would double the traffic reported."""
+    """Find files that are stored more than once and would double the traffic reported.
+
+    Files are copies if their unpacked bytes are equal and not empty, whatever their names and codecs. One
+    row per file in a group of `group_size` copies, each of `plain_bytes`. `original_id` is the group's
+    oldest file, ties to the least id.
+    """
     return analytics.duplicate_files(_archived(spark, data_dir), "file_id")
 
 
 def rejected_lines_located(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point to every line that the reports cannot use, by file and byte offset."""
+    """Point to every line that the reports cannot use, by file and byte offset.
+
+    One row per such line, located as in `scan_located_lines`. `reason` is "short", "bad_up" or
+    "bad_down", whichever applies first.
+    """
     return analytics.rejected_lines(_archived(spark, data_dir), "file_id")
 
 
 def top_phone_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the hundred heaviest phones back to their three largest lines, to settle disputes."""
+    """Trace the hundred heaviest phones back to their three largest lines, to settle disputes.
+
+    One row per `phone_rank` and `line_rank`, with the phone's `total_flow`, and the `line_flow`,
+    `file_id` and `byte_offset` of the line. Ties go to the first phone, file and offset.
+    """
     return analytics.top_phone_evidence(_archived(spark, data_dir), "file_id")

@@ -10,14 +10,23 @@ from cellmeter.storage import scratch_path
 
 
 def ingest_typed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw log into a typed table with all eleven fields, stored by day."""
+    """Load the raw log into a typed table with all eleven fields, stored by day.
+
+    Analyses can then skip parsing. One row per accepted line, by `entry_id`. A field that is malformed is
+    null, as are the six middle fields of a line of odd width. `log_day` is the date of `started_at`.
+    Rejected lines are quarantined, and loading a line again adds nothing.
+    """
     typed = TypedLog(spark, scratch_path(spark, "typed_log"))
     typed.load(tables.log_lines(spark, data_dir))
     return typed.records()
 
 
 def upsert_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep lifetime totals per phone: open them from the old reports, then merge in the logs by day."""
+    """Keep lifetime totals per phone: open them from the old reports, then merge in the logs by day.
+
+    One row per phone from either source. `opening_flow` is the part of its traffic that comes from the
+    old reports, and `last_received_at` is when its latest log line came, or null if none did.
+    """
     lifetime = LifetimeTotals(spark, scratch_path(spark, "lifetime_totals"))
     lifetime.open(tables.totals_lines(spark, data_dir))
     for batch in daily_batches(tables.log_lines(spark, data_dir)):
@@ -26,7 +35,11 @@ def upsert_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep per-phone totals right when a file is delivered again and replaces its earlier version."""
+    """Keep per-phone totals right when a file is delivered again and replaces its earlier version.
+
+    Only the latest delivery of each `file_path` counts, in whatever order deliveries are applied. One row
+    per phone that is in such a delivery, with its `line_count` and traffic.
+    """
     delivered = DeliveryTotals(spark, scratch_path(spark, "delivery_totals"))
     for batch in daily_batches(tables.log_lines(spark, data_dir)):
         delivered.apply(batch)
@@ -34,7 +47,11 @@ def replace_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the current version of each flow as records are repeated, sent again and amended."""
+    """Keep the current version of each flow as records are repeated, sent again and amended.
+
+    One row per `flow_id`, with the values of the record received last, nulls included.
+    `first_received_at` is when the flow first came.
+    """
     current = CurrentFlows(spark, scratch_path(spark, "current_flows"))
     for batch in daily_batches(tables.flow_records(spark, data_dir)):
         current.apply(batch)
@@ -44,7 +61,12 @@ def upsert_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_reports_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one sorted report per day, redoing only the days that late records touch."""
+    """Publish one sorted report per day, redoing only the days that late records touch.
+
+    One row per `log_day` and phone, read back from the day's report, where it stands at `line_pos`,
+    heaviest first. A record counts on the day it started, however late it came. Those without a phone or
+    start are quarantined.
+    """
     daily = DailyReports(spark, scratch_path(spark, "daily_reports"))
     for no, batch in enumerate(daily_batches(tables.flow_records(spark, data_dir))):
         daily.apply(f"batch-{no}", batch)

@@ -8,30 +8,60 @@ from cellmeter.storage import scratch_path
 
 
 def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group phones into six segments by the kinds of site they use."""
+    """Group phones into six segments by the kinds of site they use.
+
+    A phone's mix is the share of its records in each category. One row per phone whose `record_count` of
+    categorised records is at least ten, with its `segment`, 0 to 5, and `centre_distance` from that
+    segment's mean mix. The centres are stored, so that new phones can be placed.
+    """
     return segments.segment_phones(flow_records(spark, data_dir), scratch_path(spark, "centres"))
 
 
 def classify_flow_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell the category of last week's flows from their packet and byte counters."""
+    """Tell the category of last week's flows from their packet and byte counters.
+
+    This serves traffic whose host is unknown. The model learns from the earlier weeks and is stored with
+    its accuracy. One row per flow of the last seven days of arrivals whose latest version has four
+    positive counters, with its `logged_category`, if any, and its `predicted_category`.
+    """
     return categories.classify_held_out(flow_records(spark, data_dir), scratch_path(spark, "classifier"))
 
 
 def estimate_missing_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate lost download byte counts from packet counts."""
+    """Estimate lost download byte counts from packet counts.
+
+    Without this, totals are understated. One row per flow whose latest version has no `down_flow`.
+    `bytes_per_packet` is the rate fitted to its category, and `estimated_down_flow` is that times its
+    download packets.
+    """
     return missing_bytes.estimate_missing_bytes(flow_records(spark, data_dir))
 
 
 def forecast_gateway_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each gateway's records per hour for the last week, from the weeks before."""
+    """Forecast each gateway's records per hour for the last week, from the weeks before.
+
+    One row per `ip` seen before that week and `hour_start` within it, with `forecast_records` beside
+    `actual_records`. The squared error is stored beside those of two naive forecasts: nothing, and the
+    week before again.
+    """
     return load_forecast.forecast_held_out(flow_records(spark, data_dir), scratch_path(spark, "errors"))
 
 
 def predict_silent_phones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict which recently active phones cause no traffic in the last two weeks."""
+    """Predict which recently active phones cause no traffic in the last two weeks.
+
+    These are the subscribers at risk of leaving. One row per phone seen in the two weeks before.
+    `silence_risk` is the predicted chance, from earlier records only, and `went_silent` is what happened.
+    The model is stored with its quality.
+    """
     return silence.predict_held_out(flow_records(spark, data_dir), scratch_path(spark, "silence"))
 
 
 def anomalous_phones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score phones for unusual volume, timing, sites and access points."""
+    """Score phones for unusual volume, timing, sites and access points.
+
+    High scores point to pooled numbers, tethering and abuse. One row per phone. `anomaly_score` tells how
+    far its signals lie above those of the median phone, in usual spreads, and `is_anomalous` flags a
+    score over 4. `main_signal` names the one that stands out most, and the signals themselves follow.
+    """
     return anomalies.score_phones(flow_records(spark, data_dir))

@@ -1,4 +1,8 @@
-"""The report jobs. Each result is read back from the written files; `line_pos` is the written order."""
+"""The report jobs.
+
+Each result is read back from the written text. `line_pos` is a line's place there, counted from 1
+through the files in name order.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,39 +18,64 @@ from cellmeter.storage import list_entries, scratch_path
 
 
 def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the logs into per-phone totals and a report with the heaviest phones first."""
+    """Turn the logs into per-phone totals and a report with the heaviest phones first.
+
+    This is the main job. It reads the logs once, quarantines the lines with bad numbers, and publishes
+    the totals twice: in phone order, and then sorted. The result is the sorted report, one row per phone
+    with `up_flow`, `down_flow` and `total_flow`. Ties go by phone.
+    """
     report = reports.traffic_report(spark, restored.log_folder(spark, data_dir), scratch_path(spark, "totals"))
     return read_report(spark, report).select(*TOTALS_COLUMNS, "line_pos")
 
 
 def sum_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each phone's upload, download and total traffic as a text report in phone order."""
+    """Write each phone's upload, download and total traffic as a text report in phone order.
+
+    One row per phone. `report_line` is the line as written: phone, up, down and total, joined by tabs.
+    """
     report = reports.sum_report(spark, restored.log_folder(spark, data_dir), scratch_path(spark, "totals"))
     return read_report(spark, report).select("phone", F.col("line").alias("report_line"), "line_pos")
 
 
 def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the lines of all stored totals reports into one report, heaviest first."""
+    """Sort the lines of all stored totals reports into one report, heaviest first.
+
+    One row per readable line, so a phone recurs as often as it is listed. `total_flow` is computed
+    afresh, since a stored total may be stale. Ties go by phone and then by `up_flow`.
+    """
     report = reports.sort_report(spark, restored.report_folder(spark, data_dir), scratch_path(spark, "totals"))
     return read_report(spark, report).select("line_pos", *TOTALS_COLUMNS)
 
 
 def traffic_report_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job with one totals output per group of phone prefixes."""
+    """Run the main job with one totals output per group of phone prefixes.
+
+    One row per phone, from the output of its `bucket`: 0 for prefixes 130-139, 1 for 150-159, 2 for
+    180-189 and 3 for any other number. `line_pos` counts within the bucket, in phone order. Lines whose
+    phone does not start with a three-character number are quarantined.
+    """
     out = scratch_path(spark, "totals")
     reports.traffic_report(spark, restored.log_folder(spark, data_dir), out, ReportOptions(by_prefix=True))
     return read_report(spark, out).select(F.col("section").cast("int").alias("bucket"), *TOTALS_COLUMNS, "line_pos")
 
 
 def traffic_report_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job over the landing area's small files, plain, compressed and damaged together."""
+    """Run the main job over the landing area's small files, plain, compressed and damaged together.
+
+    The result has the form of `traffic_report`. A file that does not unpack completely is quarantined and
+    none of its lines count. Hidden files are ignored, and copies of a file all count.
+    """
     source, out = restored.landing_folder(spark, data_dir), scratch_path(spark, "totals")
     report = reports.traffic_report(spark, source, out, ReportOptions(check_archives=True))
     return read_report(spark, report).select(*TOTALS_COLUMNS, "line_pos")
 
 
 def merge_totals_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the monthly totals reports into one sorted report for the whole period."""
+    """Merge the monthly totals reports into one sorted report for the whole period.
+
+    One row per phone, heaviest first, with its traffic over all months and the `month_count` of reports
+    that list it.
+    """
     folder = restored.report_folder(spark, data_dir)
     months = [f"{folder}/{name}" for name in list_entries(spark, folder)]
     report = reports.merge_reports(spark, months or [folder], scratch_path(spark, "merged"))
@@ -55,7 +84,12 @@ def merge_totals_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_phone_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the totals as 16 phone ranges of equal size."""
+    """Write the totals as 16 phone ranges of equal size.
+
+    Most phones share one prefix bucket, which leaves parallel consumers idle. Shards differ by at most
+    one phone, and an index names the first and last of each. One row per phone, with its `shard`, 0 to
+    15, and its traffic.
+    """
     totals = sum_by_phone(extract_records(tables.log_lines(spark, data_dir)))
     report = reports.shard_report(totals, scratch_path(spark, "shards"))
     return read_sections(spark, report).select(F.col("section").cast("int").alias("shard"), *TOTALS_COLUMNS)

@@ -12,18 +12,28 @@ from cellmeter.storage import scratch_path
 
 
 def scan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the valid lines of the stored totals reports, computing each total afresh."""
+    """Read the valid lines of the stored totals reports, computing each total afresh.
+
+    One row per line whose first three fields are a `phone`, an `up_flow` and a `down_flow`.
+    """
     return text.read_totals(spark, restored.report_folder(spark, data_dir))
 
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every log line into its fields, one row each, dropping trailing empty ones."""
+    """Split every log line into its fields, one row each, dropping trailing empty ones.
+
+    `entry_id` names the line, and `field_no` counts its fields from 0. Leading and inner empty fields
+    stay.
+    """
     split = parsing.split_fields(tables.log_lines(spark, data_dir))
     return split.select("entry_id", F.posexplode("fields").alias("field_no", "field"))
 
 
 def drop_short_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the log lines that have enough fields to be a record."""
+    """Keep the log lines that have enough fields to be a record.
+
+    One row per line with a `field_count` of five or more. The reports pass over shorter lines in silence.
+    """
     wide = parsing.drop_short_lines(parsing.split_fields(tables.log_lines(spark, data_dir)))
     return wide.select("entry_id", "field_count", "line")
 
@@ -33,45 +43,72 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn log lines of any width into traffic records with their total and prefix bucket."""
+    """Turn log lines of any width into traffic records with their total and prefix bucket.
+
+    One row per accepted line, by `entry_id`. Of its `field_count` fields, `phone` is the second,
+    `up_flow` the third from the end and `down_flow` the second from the end. `bucket` is null if the
+    phone does not start with a three-character number.
+    """
     records = parsing.with_prefix_bucket(_records(spark, data_dir))
     return records.select("entry_id", "field_count", *TOTALS_COLUMNS, "bucket")
 
 
 def with_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every accepted log line the sum of its two byte counts."""
+    """Give every accepted log line the sum of its two byte counts.
+
+    One row per `entry_id`, with `up_flow`, `down_flow` and `total_flow`.
+    """
     return _records(spark, data_dir).select("entry_id", "up_flow", "down_flow", "total_flow")
 
 
 def sum_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the log's traffic per phone."""
+    """Sum the log's traffic per phone.
+
+    One row per phone with an accepted line, with `up_flow`, `down_flow` and `total_flow`. Nothing is
+    written.
+    """
     return totals.sum_by_phone(_records(spark, data_dir))
 
 
 def with_prefix_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every phone's totals its prefix bucket, or null if it has none."""
+    """Give every phone's totals its prefix bucket, or null if it has none.
+
+    The rows of `sum_by_phone`, with the `bucket` that `traffic_report_by_prefix` would route them to.
+    """
     return parsing.with_prefix_bucket(sum_by_phone(spark, data_dir))
 
 
 def sort_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the per-phone totals heaviest first."""
+    """Order the per-phone totals heaviest first.
+
+    The rows of `sum_by_phone`, by falling `total_flow` and then by phone.
+    """
     return totals.sort_by_total(sum_by_phone(spark, data_dir))
 
 
 def sort_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the per-phone totals by phone, as text."""
+    """Order the per-phone totals by phone, as text.
+
+    The rows of `sum_by_phone`, in an order in which "10" precedes "9".
+    """
     return totals.sort_by_phone(sum_by_phone(spark, data_dir))
 
 
 def write_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the per-phone totals as text, and return the written lines."""
+    """Write the per-phone totals as text, and return the written lines.
+
+    One row per `line`, with its `line_pos` in the files taken in name order.
+    """
     out = scratch_path(spark, "totals")
     reports.write_totals(sum_by_phone(spark, data_dir), out)
     return text.read_numbered_lines(spark, out).select("line_pos", "line")
 
 
 def write_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the totals of routable phones to one output per bucket, and return what each holds."""
+    """Write the totals of routable phones to one output per bucket, and return what each holds.
+
+    One row per phone, with its traffic and the `bucket` of the folder that it was read back from.
+    """
     out = scratch_path(spark, "totals")
     routable = with_prefix_bucket(spark, data_dir).where(F.col("bucket").isNotNull())
     reports.write_totals(routable, out, split_by="bucket")

@@ -20,55 +20,99 @@ def _over_flow_records(job_type: type[StreamJob], spark: SparkSession, data_dir:
 
 
 def stream_phone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep per-phone totals current as log files arrive."""
+    """Keep per-phone totals current as log files arrive.
+
+    One row per phone, with its `line_count` and traffic, equal to what the batch report gives. Rejected
+    lines are quarantined.
+    """
     job = PhoneTotals(spark, scratch_path(spark, "stream"))
     replay(tables.log_lines(spark, data_dir), job.start, as_text=True)
     return job.result()
 
 
 def stream_route_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each arriving record to the output of its prefix bucket, exactly once."""
+    """Append each arriving record to the output of its prefix bucket, exactly once.
+
+    One row per accepted line, by `entry_id`, with the `bucket` of the output that holds it. Lines with a
+    bad number or prefix go to a quarantine beside the buckets.
+    """
     router = PrefixRouter(spark, scratch_path(spark, "stream"))
     replay(tables.log_lines(spark, data_dir).select("entry_id", "received_at", "line"), router.start)
     return router.result()
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish final hourly totals per phone two hours after each hour ends."""
+    """Publish final hourly totals per phone two hours after each hour ends.
+
+    A published hour is never revised, so it can be billed. One row per `hour_start` and phone, with the
+    `record_count` and traffic of the records that came in time. The others are set aside with a reason.
+    """
     return _over_flow_records(HourlyTotals, spark, data_dir)
 
 
 def stream_gateway_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each gateway's traffic and errors over a sliding hour."""
+    """Track each gateway's traffic and errors over a sliding hour.
+
+    One row per `ip` and `window_start`, which falls on every quarter hour, with `record_count`,
+    `error_count` (status 400 or above) and traffic. Late records correct their windows.
+    """
     return _over_flow_records(GatewayLoad, spark, data_dir)
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each flow downstream exactly once, although probes send records again."""
+    """Pass each flow downstream exactly once, although probes send records again.
+
+    One row per `flow_id`, as it first arrived. Later records of the flow are dropped even if they are
+    amended, and however long after they come.
+    """
     flows = _over_flow_records(FirstArrivals, spark, data_dir)
     return flows.select("flow_id", "phone", "started_at", "up_flow", "down_flow", "received_at")
 
 
 def stream_daily_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live board of each day's ten heaviest phones."""
+    """Keep a live board of each day's ten heaviest phones.
+
+    One row per `log_day` and `day_rank` from 1 to 10, with the `phone` and its `total_flow`. Ties go by
+    phone. Late records and corrections revise the board of the day on which they started.
+    """
     return _over_flow_records(DailyLeaders, spark, data_dir)
 
 
 def stream_cap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert once when a phone's monthly traffic reaches 80 and 100 percent of the cap."""
+    """Alert once when a phone's monthly traffic reaches 80 and 100 percent of the cap.
+
+    The cap is 10,000,000 bytes per month of arrival. One row per phone, `usage_month` and `cap_percent`
+    that was reached: at `reached_at`, when usage stood at `used_flow`. Records that arrive together count
+    together.
+    """
     return _over_flow_records(CapAlerts, spark, data_dir)
 
 
 def stream_access_point_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the visits of phones to access points, with their times and traffic."""
+    """Build the visits of phones to access points, with their times and traffic.
+
+    A visit lasts while a phone's records at one access point start at most ten minutes apart, so a late
+    record can join two visits. One row per visit, with `first_at`, `last_at`, `record_count` and
+    `total_flow`.
+    """
     return _over_flow_records(AccessPointVisits, spark, data_dir)
 
 
 def stream_retry_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each failed request to the successful retry that followed, if any."""
+    """Match each failed request to the successful retry that followed, if any.
+
+    One row per flow that first arrived with status 400 or above. `retry_flow_id` is the next success of
+    the same `phone` and `site` within 60 seconds, after `wait_ms`. Both are null if there was none, which
+    marks the failures that users noticed.
+    """
     return _over_flow_records(RetryMatches, spark, data_dir)
 
 
 def stream_gateway_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect the stretches in which a gateway logged nothing."""
+    """Detect the stretches in which a gateway logged nothing.
+
+    These are the holes in the reports. One row per `ip` and pause of more than six hours between starts,
+    from `silent_from` to `silent_until`, which is null while the pause lasts. Starts more than 30 days
+    from their arrival are ignored.
+    """
     return _over_flow_records(GatewayOutages, spark, data_dir)

@@ -1,7 +1,7 @@
 """Spark sessions and the settings that the jobs run under."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,8 @@ JOB_SETTINGS = {
     # A sum beyond 64 bits must fail the job rather than wrap into a wrong bill.
     "spark.sql.ansi.enabled": "true",
 }
+# How many narrow rows are worth a task of their own.
+ROWS_PER_TASK = 50_000
 _CACHE_SETTINGS = {
     # Without this, a cached result keeps every shuffle partition, however few rows it has.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -44,6 +46,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def fixed_plans(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Plan the actions inside the block once, with shuffles sized for a known number of rows.
+
+    Adaptive execution plans anew after every stage and does not keep a cache's partitioning. Both
+    are costly in a long chain of equal steps, and gain nothing where hot keys are already split.
+    """
+    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(most_tasks, rows // ROWS_PER_TASK + 1)
+    return settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions inside the block. Lineage is kept, so lost blocks are recomputed."""

@@ -1,16 +1,18 @@
-"""Stored tables that a job updates batch by batch.
+"""Parquet tables that a job updates batch by batch.
 
-A batch writes the partitions that it changes to new folders, and then publishes one numbered
-manifest that names the current folders of all the job's tables, together with the job's progress.
-So readers see a batch whole or not at all, a stopped batch leaves no trace in the tables, and
-untouched partitions are neither read nor written. A store has one writer at a time.
+A batch writes what it changes to new folders, and then publishes one numbered manifest that names
+the current folders of all the job's tables, together with the job's progress. So readers see a batch
+whole or not at all, a stopped batch leaves no trace in the tables, and untouched partitions are
+neither read nor written. A store has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +24,29 @@ from cellmeter.session import cached
 
 PART = "part"
 WHOLE_TABLE = "all"
+# A merge rewrites a stored folder only if that is at most this many times the size of what it brings.
+MERGE_RATIO = 4
+# This many appended folders of a partition are gathered into one, and so on for the gathered ones.
+GATHER_COUNT = 16
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL, and the expression that divides it, if any.
-
-    Set `regroup` where one batch reaches many partitions. Rows are then shuffled before they are
-    written, so that a small partition gets one file while a large one is still shared among tasks.
+    """A stored table.
+
+    schema: its columns, as DDL.
+    partition: the expression that divides it, if any.
+    regroup: shuffle rows before writing them. Where a batch reaches many partitions, this gives a
+        small partition one file, while a large one is still shared among tasks.
+    combine: for a table that is kept by `Change.merge`, the aggregation that reduces its rows to one
+        per key. The result must not depend on how the rows are batched.
     """
 
     name: str
     schema: str
     partition: Callable[[], Column] | None = None
     regroup: bool = False
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     def part(self) -> Column:
         """The label of the partition that a row belongs to."""
@@ -44,6 +55,7 @@ class Table:
         return F.coalesce(self.partition().cast("string"), F.lit("none"))
 
     def parts_of(self, rows: DataFrame) -> list[str]:
+        """The labels of the partitions that the rows fall in."""
         return [part for (part,) in rows.select(self.part()).distinct().collect()]
 
     def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -60,44 +72,46 @@ def by_week(instant: str) -> Callable[[], Column]:
     return lambda: slot(instant, WEEK)
 
 
-def by_hash(key: str, buckets: int = 16) -> Callable[[], Column]:
-    return lambda: F.pmod(F.xxhash64(key), F.lit(buckets))
-
-
 class Store:
     """The tables of one job, under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._version = 0
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010d}.json"
 
     def _manifest(self) -> dict:
-        version = storage.count_entries(self.spark, f"{self.root}/manifests")
-        if not version:
+        """Read the latest manifest. Its `tables` map a table, partition and folder to the folder's weight.
+
+        The weight tells how much went into the folder: rows for a merge, and batches otherwise.
+        """
+        self._version = self._version or storage.count_entries(self.spark, f"{self.root}/manifests")
+        while storage.exists(self.spark, self._manifest_path(self._version + 1)):
+            self._version += 1
+        if not self._version:
             return {"version": 0, "progress": {}, "tables": {}}
-        return json.loads(storage.read_note(self.spark, self._manifest_path(version)))
+        return json.loads(storage.read_note(self.spark, self._manifest_path(self._version)))
 
     @property
     def progress(self) -> dict:
         """What the job has noted with its published batches."""
         return self._manifest()["progress"]
 
-    def folders(self, table: Table) -> dict[str, list[str]]:
-        """The folders that hold each of the table's partitions now."""
-        parts = self._manifest()["tables"].get(table.name, {})
-        return {part: [f"{self.root}/{folder}" for folder in folders] for part, folders in parts.items()}
+    def folders(self, table: Table, parts: Iterable[str] | None = None) -> dict[str, list[str]]:
+        """The folders that now hold each of the table's partitions, or each of the given ones."""
+        stored = self._manifest()["tables"].get(table.name, {})
+        wanted = stored.keys() if parts is None else stored.keys() & set(parts)
+        return {part: [f"{self.root}/{folder}" for folder in stored[part]] for part in sorted(wanted)}
 
-    def paths(self, table: Table, parts: Iterable[str] | None = None) -> list[str]:
-        folders = self.folders(table)
-        wanted = folders.keys() if parts is None else folders.keys() & set(parts)
-        return [path for part in sorted(wanted) for path in folders[part]]
-
-    def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
-        """Read the table, or some of its partitions, as of the last published batch."""
-        return table.read(self.spark, self.paths(table, parts))
+    def read(self, table: Table, parts: Iterable[str] | None = None, *, without: Iterable[str] = ()) -> DataFrame:
+        """Read the table as of the last published batch: whole, some `parts`, or `without` some."""
+        wanted = [paths for part, paths in self.folders(table, parts).items() if part not in without]
+        rows = table.read(self.spark, [path for paths in wanted for path in paths])
+        has_waiting_rows = table.combine and any(len(paths) > 1 for paths in wanted)
+        return table.combine(rows) if has_waiting_rows else rows
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
@@ -110,12 +124,10 @@ class Store:
         storage.write_note(self.spark, draft, json.dumps(manifest))
         storage.rename(self.spark, draft, self._manifest_path(manifest["version"]))
 
-    def compact(self, table: Table, max_folders: int = 16) -> None:
-        """Rewrite the Parquet partitions that appends have scattered over more than `max_folders` folders."""
-        scattered = [part for part, folders in self.folders(table).items() if len(folders) > max_folders]
-        if scattered:
-            with self.change() as change:
-                change.replace(table, self.read(table, scattered), scattered)
+    def compact(self, table: Table, max_folders: int = 1) -> None:
+        """Rewrite as one folder each Parquet partition that has more than `max_folders`, for faster reading."""
+        with self.change() as change:
+            change.gather(table, lambda folders: list(folders) if len(folders) > max_folders else [])
 
     def retired_folders(self) -> list[str]:
         """List the folders of which the current tables use nothing.
@@ -129,11 +141,14 @@ class Store:
         return [f"{self.root}/data/{name}" for name in written if name not in used]
 
 
-class Change:
-    """The unpublished writes of one batch. Entries put in `progress` are published with them.
+def _many_alike(folders: Mapping[str, int]) -> list[str]:
+    """Pick the folders whose weight occurs `GATHER_COUNT` times."""
+    counts = Counter(folders.values())
+    return [folder for folder, weight in folders.items() if counts[weight] >= GATHER_COUNT]
 
-    Each write returns the rows that it wrote, read from their files.
-    """
+
+class Change:
+    """The unpublished writes of one batch. Entries put in `progress` are published with them."""
 
     def __init__(self, store: Store, tables: dict, progress: dict, caches: ExitStack):
         self.store = store
@@ -145,44 +160,89 @@ class Change:
         """Cache rows until the batch ends."""
         return self._caches.enter_context(cached(rows))
 
-    def add_files(self, table: Table, write: Callable[[str], None], replacing: Iterable[str] = ()) -> str:
-        """Let `write` fill a new folder, in `part=LABEL` subfolders if the table is divided. Returns it."""
-        folder = f"data/{table.name}-{uuid.uuid4().hex}"
-        path = f"{self.store.root}/{folder}"
-        write(path)
-        written = {WHOLE_TABLE: folder}
-        if table.partition is not None:
-            names = [name for name in storage.list_entries(self.store.spark, path) if name.startswith(PART)]
-            written = {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in names}
-        parts = self._tables.setdefault(table.name, {})
-        for part in replacing:
-            parts.pop(part, None)
-        for part, location in written.items():
-            parts.setdefault(part, []).append(location)
-        return path
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to the table, and return them as read from their files."""
+        return self.replace(table, rows, parts=())
 
     def replace(self, table: Table, rows: DataFrame, parts: Iterable[str] = (WHOLE_TABLE,)) -> DataFrame:
-        """Put `rows` in the place of the given partitions, or of an undivided table."""
-        columns = StructType.fromDDL(table.schema).names
-        if table.partition is None:
-            writer = rows.select(*columns).write
-        else:
-            labelled = rows.select(*columns, table.part().alias(PART))
-            writer = (labelled.hint("rebalance", PART) if table.regroup else labelled).write.partitionBy(PART)
-        path = self.add_files(table, writer.options(**storage.UNMARKED).parquet, parts)
+        """Like `append`, but first drop the given partitions, or all of an undivided table."""
+        self._drop(table, parts)
+        path = self._write(table, rows)
+        self.gather(table, _many_alike)
         return table.read(self.store.spark, [path])
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self.replace(table, rows, parts=())
+    def replace_files(self, table: Table, write: Callable[[str], None], parts: Iterable[str]) -> None:
+        """Like `replace`, for other formats: `write` fills a new folder with `part=LABEL` subfolders."""
+        self._drop(table, parts)
+        self._add_folder(table, write)
 
-    def upsert(self, table: Table, rows: DataFrame, keys: list[str]) -> DataFrame:
+    def upsert(self, table: Table, rows: DataFrame, keys: list[str]) -> None:
         """Insert rows, each in the place of any stored row with the same keys."""
         parts = table.parts_of(rows)
         unchanged = self.store.read(table, parts).join(rows, keys, "anti")
-        return self.replace(table, unchanged.unionByName(rows), parts)
+        self.replace(table, unchanged.unionByName(rows), parts)
 
-    def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Rewrite the partitions that `rows` fall in as `combine` of their stored and their new rows."""
-        parts = table.parts_of(rows)
-        stored = self.store.read(table, parts)
-        return self.replace(table, combine(stored.unionByName(rows.select(*stored.columns))), parts)
+    def merge(self, table: Table, rows: DataFrame) -> list[str]:
+        """Combine rows, one per key, with the stored ones: known keys are updated and new ones inserted.
+
+        A small batch must not pay for rewriting a large table. So rows are combined with the newest
+        folders only while those are within `MERGE_RATIO` of them in size. What is left waits in its
+        own folder, and `Store.read` takes it into account, until enough has built up behind it.
+        Returns the partitions that the rows fall in.
+        """
+        weights = dict(rows.groupBy(table.part()).count().collect())
+        taken = []
+        for part in weights:
+            folders = self._parts(table).get(part, {})
+            for folder in reversed(list(folders)):
+                if folders[folder] > MERGE_RATIO * weights[part]:
+                    break
+                weights[part] += folders.pop(folder)
+                taken.append(folder)
+        stored = self._read(table, taken)
+        rows = stored.unionByName(rows.select(*stored.columns))
+        if weights:
+            self._write(table, table.combine(rows) if taken else rows, weights)
+        return list(weights)
+
+    def gather(self, table: Table, pick: Callable[[Mapping[str, int]], list[str]]) -> None:
+        """Rewrite as one the folders that `pick` chooses from each partition's folders and weights."""
+        weights, taken = Counter(), []
+        for part, folders in self._parts(table).items():
+            for folder in pick(folders):
+                weights[part] += folders.pop(folder)
+                taken.append(folder)
+        if taken:
+            rows = self._read(table, taken)
+            self._write(table, table.combine(rows) if table.combine else rows, weights)
+
+    def _parts(self, table: Table) -> dict[str, dict[str, int]]:
+        return self._tables.setdefault(table.name, {})
+
+    def _drop(self, table: Table, parts: Iterable[str]) -> None:
+        for part in parts:
+            self._parts(table).pop(part, None)
+
+    def _read(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        return table.read(self.store.spark, [f"{self.store.root}/{folder}" for folder in folders])
+
+    def _write(self, table: Table, rows: DataFrame, weights: Mapping[str, int] | None = None) -> str:
+        columns = StructType.fromDDL(table.schema).names
+        if table.partition is None:
+            return self._add_folder(table, partial(storage.write_parquet, rows.select(*columns)), weights)
+        labelled = rows.select(*columns, table.part().alias(PART))
+        if table.regroup:
+            labelled = labelled.hint("rebalance", PART)
+        return self._add_folder(table, partial(storage.write_parquet, labelled, split_by=[PART]), weights)
+
+    def _add_folder(self, table: Table, write: Callable[[str], None], weights: Mapping[str, int] | None = None) -> str:
+        folder = f"data/{table.name}-{uuid.uuid4().hex}"
+        path = f"{self.store.root}/{folder}"
+        write(path)
+        written = {WHOLE_TABLE: folder}
+        if table.partition is not None:
+            names = [name for name in storage.list_entries(self.store.spark, path) if name.startswith(PART)]
+            written = {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in names}
+        for part, location in written.items():
+            self._parts(table).setdefault(part, {})[location] = weights[part] if weights else 1
+        return path

@@ -88,6 +88,13 @@ def unread_files(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def read_all_files(spark: SparkSession, source: str) -> DataFrame:
+    """Like `read_files`, but also list the hidden and empty files, for an inventory. They are not opened."""
+    name = unescape_field(F.substring_index("file_path", "/", -1))
+    unread = unread_files(spark, source).withColumnRenamed("file_state", "listed_state").withColumn("file_name", name)
+    return read_files(spark, source).unionByName(unread, allowMissingColumns=True)
+
+
 def _codec() -> Column:
     matches = [F.when(F.col("file_name").endswith(suffix), codec) for suffix, codec in CODECS.items()]
     return F.coalesce(*matches, F.lit("plain"))
@@ -102,6 +109,8 @@ def _described(files: DataFrame) -> DataFrame:
         .when(F.col("stored_bytes").isNull(), "missing")
         .when(F.col("stored_bytes") == 0, "empty")
     )
+    if "listed_state" in files.columns:
+        listed_state = F.coalesce("listed_state", listed_state)
     return files.withColumns({"codec": _codec(), "listed_state": listed_state})
 
 
@@ -162,6 +171,7 @@ def block_text() -> Column:
 
 
 def damaged_files(blocks: DataFrame) -> DataFrame:
+    """Return one row for each file that did not unpack completely."""
     return blocks.where(F.col("file_state") == "damaged").drop(*_BLOCK.names)
 
 

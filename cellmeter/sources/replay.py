@@ -16,9 +16,15 @@ BATCHES = 3
 
 def _batch_starts(rows: DataFrame, batches: int) -> list[int]:
     """Find UTC midnights, as epoch seconds, that cut the rows into batches of similar size."""
-    shares = [no / batches for no in range(batches)]
-    days = rows.agg(F.percentile_approx(slot("received_at", DAY), shares, 100)).first()[0]
-    return [day * DAY for day in sorted(set(days or []))[1:]]
+    days = sorted(rows.groupBy(slot("received_at", DAY)).count().collect())
+    starts, taken, left = [], 0, sum(size for _, size in days)
+    for day, size in days:
+        # A day opens the next batch if most of it would lie beyond this batch's share of the rest.
+        if taken and taken + size / 2 > left / (batches - len(starts)):
+            starts.append(day * DAY)
+            taken, left = 0, left - taken
+        taken += size
+    return starts
 
 
 def daily_batches(rows: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
@@ -50,14 +56,13 @@ def replay(
     starts = _batch_starts(rows, batches)
     delivery = sum(((F.unix_seconds("received_at") >= at).cast("int") for at in starts), F.lit(0))
     delivered = rows.select("line" if as_text else "*", delivery.alias("delivery"))
-    # Small row groups let all tasks share a delivery even when it consists of few files.
-    writer = delivered.write.partitionBy("delivery").option("parquet.block.size", 4 * MIB)
-    writer.save(waiting, format="text" if as_text else "parquet")
-
     storage.make_folder(spark, inbox)
     if as_text:
+        delivered.write.partitionBy("delivery").text(waiting)
         stream = watch_lines(spark, inbox)
     else:
+        # Small row groups let all tasks share a delivery even when it consists of few files.
+        storage.write_parquet(delivered, waiting, ["delivery"], {"parquet.block.size": 4 * MIB})
         stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
     for no in range(len(starts) + 1):
         if storage.exists(spark, f"{waiting}/delivery={no}"):

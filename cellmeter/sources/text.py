@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     return _as_lines(spark.read.text(source, recursiveFileLookup=True))
 
 
-def watch_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def watch_lines(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """Like `read_lines`, as a stream of the files that appear in a folder."""
     return _as_lines(spark.readStream.options(**options).text(folder, recursiveFileLookup=True))
 

@@ -6,14 +6,18 @@ Paths are resolved by the session's Hadoop file systems, so anything Spark can w
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from cellmeter.session import settings
+
 SUCCESS_MARKER = "_SUCCESS"
 # Writer options for folders whose completion is marked by something other than the write itself.
 UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Spark's default encoding of instants is deprecated, and has no statistics that let readers skip data.
+_STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -142,16 +146,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{folder}/{name}"
 
 
+def write_parquet(rows: DataFrame, path: str, split_by: Sequence[str] = (), options: dict | None = None) -> None:
+    """Write rows to a new folder as Parquet, with a `name=value` subfolder per value of `split_by`."""
+    with settings(rows.sparkSession, _STANDARD_TIMESTAMPS):
+        rows.write.options(**UNMARKED, **options or {}).partitionBy(*split_by).parquet(path)
+
+
 def save(rows: DataFrame, path: str, options: dict | None = None) -> DataFrame:
     """Write rows as a new Parquet table and return that table."""
-    rows.write.options(**UNMARKED, **options or {}).parquet(path)
+    write_parquet(rows, path, options=options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def publish_table(rows: DataFrame, out: str) -> DataFrame:
     """Publish rows as a new Parquet table and return that table."""
     with publishing(rows.sparkSession, out) as draft:
-        rows.write.options(**UNMARKED).parquet(draft)
+        write_parquet(rows, draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(out)
 
 
@@ -164,7 +174,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with_figures(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and also return aggregates of the rows that were taken in the same pass."""
+    """Like `materialize`, and also return aggregates of the rows that were taken in the same pass.
+
+    They are taken in the stage that writes, where Spark counts a task once however often it is retried.
+    """
     observation = Observation()
     table = materialize(rows.observe(observation, *[value.alias(name) for name, value in figures.items()]))
     return table, observation.get

@@ -33,7 +33,8 @@ class RetryMatches(StreamJob):
     READS = ("received_at", "flow_id", "started_at", "phone", "host", "status")
     RETRY_WITHIN = MINUTE
     # The requests of one phone and site are matched in pieces of this length, by separate tasks.
-    PIECE = 30 * MINUTE
+    PIECE = 10 * MINUTE
+    PIECE_KEY = ("phone", "site", "piece")
     SEEN = Table("seen", "flow_id bigint")
     SUCCESSES = Table(
         "successes", "flow_id bigint, phone string, site string, started_at timestamp", by_week("started_at")
@@ -52,32 +53,37 @@ class RetryMatches(StreamJob):
         new = change.hold(first_arrivals(batch, self.store.read(self.SEEN)))
         requests = new.where(known("phone", "site", "started_at", "status"))
         failures, successes = requests.where(is_error()), requests.where(~is_error())
+        weeks = self._weeks_in_reach(requests)
 
-        reach = [slot(shifted("started_at", sign * self.RETRY_WITHIN), WEEK).cast("string") for sign in (-1, 1)]
-        weeks = [week for (week,) in requests.select(F.explode(F.array(*reach))).distinct().collect()]
         # Stored failures have met the stored successes already, so only new failures need those.
-        earlier_successes = self.store.read(self.SUCCESSES, weeks).join(
-            failures.select("phone", "site").distinct(), ["phone", "site"], "semi"
-        )
+        asked = self._asking(failures).select(*self.PIECE_KEY).distinct()
+        earlier_offers = self._offers(self.store.read(self.SUCCESSES, weeks)).join(asked, list(self.PIECE_KEY), "semi")
         matched = self._match(
-            self.store.read(self.FAILURES, weeks).unionByName(failures, allowMissingColumns=True),
-            earlier_successes.unionByName(successes, allowMissingColumns=True),
+            self._asking(self.store.read(self.FAILURES, weeks).unionByName(failures, allowMissingColumns=True)),
+            earlier_offers.unionByName(self._offers(successes)),
         )
         change.replace(self.FAILURES, matched, weeks)
         change.append(self.SUCCESSES, successes)
         change.append(self.SEEN, new)
 
-    def _match(self, failures: DataFrame, successes: DataFrame) -> DataFrame:
-        """Improve each failure's `retry` by an as-of join, in one backward sweep that forms no pairs.
+    def _weeks_in_reach(self, requests: DataFrame) -> list[str]:
+        reach = [slot(shifted("started_at", sign * self.RETRY_WITHIN), WEEK).cast("string") for sign in (-1, 1)]
+        return [week for (week,) in requests.select(F.explode(F.array(*reach))).distinct().collect()]
 
-        A success in the first minute of a piece is also lent to the piece before.
-        """
+    def _asking(self, failures: DataFrame) -> DataFrame:
+        return failures.withColumn("piece", slot("started_at", self.PIECE))
+
+    def _offers(self, successes: DataFrame) -> DataFrame:
+        """Offer each success to its piece. One in the first minute of a piece also serves the piece before."""
         pieces = F.sequence(slot(shifted("started_at", -self.RETRY_WITHIN), self.PIECE), slot("started_at", self.PIECE))
-        offers = successes.withColumn("offer", F.struct("started_at", "flow_id")).withColumn("piece", F.explode(pieces))
-        asking = failures.withColumn("piece", slot("started_at", self.PIECE))
+        offer = F.struct("started_at", "flow_id").alias("offer")
+        return successes.select("phone", "site", "started_at", offer, F.explode(pieces).alias("piece"))
+
+    def _match(self, asking: DataFrame, offers: DataFrame) -> DataFrame:
+        """Improve each failure's `retry` by an as-of join, in one backward sweep that forms no pairs."""
         # At equal times failures come first, since a retry must start strictly later.
         from_the_end = (
-            Window.partitionBy("phone", "site", "piece")
+            Window.partitionBy(*self.PIECE_KEY)
             .orderBy(F.desc("started_at"), F.col("offer").isNotNull())
             .rowsBetween(Window.unboundedPreceding, 0)
         )

@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter import storage
-from cellmeter.functions.measures import totals
 from cellmeter.operators.parsing import is_accepted, is_skipped, parse_log, parse_routed_log
-from cellmeter.operators.totals import TALLIED_REJECTS, tallied_rejects, tallied_totals, tally, with_total
-from cellmeter.sinks.store import Change, Table, by_hash
+from cellmeter.operators.totals import (
+    COUNTED_TOTALS,
+    TALLIED_REJECTS,
+    add_counted_totals,
+    tallied_rejects,
+    tallied_totals,
+    tally,
+    with_total,
+)
+from cellmeter.sinks.store import Change, Table
 from cellmeter.streaming.job import StreamJob, checkpointed
 
 
@@ -16,9 +23,7 @@ class PhoneTotals(StreamJob):
     """Keep per-phone totals current from a stream of `file_path` and `line`."""
 
     READS = ("file_path", "line")
-    TOTALS = Table(
-        "totals", "phone string, line_count bigint, up_flow bigint, down_flow bigint", by_hash("phone"), regroup=True
-    )
+    TOTALS = Table("totals", COUNTED_TOTALS, combine=add_counted_totals)
     QUARANTINE = Table("quarantine", TALLIED_REJECTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -27,8 +32,7 @@ class PhoneTotals(StreamJob):
 
     def update(self, batch: DataFrame, change: Change) -> None:
         tallied = change.hold(tally(batch))
-        sums = totals("line_count", "up_flow", "down_flow")
-        change.merge(self.TOTALS, tallied_totals(tallied), lambda rows: rows.groupBy("phone").agg(*sums))
+        change.merge(self.TOTALS, tallied_totals(tallied))
         change.append(self.QUARANTINE, tallied_rejects(tallied))
 
     def result(self) -> DataFrame:

@@ -4,27 +4,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.functions.flows import flow_bytes, known
-from cellmeter.functions.measures import totals
-from cellmeter.functions.times import DAY, HOUR, slot, utc_day, utc_hour
+from cellmeter.functions.measures import total, totals
+from cellmeter.functions.times import HOUR, WEEK, on_days, slot, utc_day, utc_hour
 from cellmeter.operators.ranking import sliced_running_sums, top_rows
 from cellmeter.operators.totals import heaviest_first, with_total
-from cellmeter.sinks.store import Change, Table, by_value, by_week
+from cellmeter.sinks.store import Change, Table, by_value
 from cellmeter.sources.tables import FLOW_COLUMNS, FLOW_RECORDS
 from cellmeter.streaming.job import StreamJob
 
+_OPEN_HOURS = "open"
+
+
+def _open_or_week() -> Column:
+    return F.when(F.col("is_closed"), slot("hour_start", WEEK).cast("string")).otherwise(_OPEN_HOURS)
+
 
 class HourlyTotals(StreamJob):
     """Append each phone's hourly totals once, two hours after the hour ends, and never revise them.
 
     Hours are closed by the receiver's clock, the greatest `received_at` so far, so a probe whose
-    clock runs ahead cannot close an hour early. Rows that cannot count go to `set_aside`.
+    clock runs ahead cannot close an hour early. Open hours wait in a partition of their own, the only
+    one that a batch reads or replaces. Rows that cannot count go to `set_aside`.
     """
 
     READS = FLOW_COLUMNS
     CLOSES_AFTER = 3 * HOUR
-    MEASURES = ("record_count", "up_flow", "down_flow")
-    OPEN = Table("open", "hour_start timestamp, phone string, record_count bigint, up_flow bigint, down_flow bigint")
-    CLOSED = Table("closed", OPEN.schema, by_week("hour_start"))
+    HOURS = Table(
+        "hours",
+        "hour_start timestamp, phone string, record_count bigint, up_flow bigint, down_flow bigint, is_closed boolean",
+        _open_or_week,
+    )
     SET_ASIDE = Table("set_aside", f"{FLOW_RECORDS}, reason string")
 
     def _deadline(self) -> Column:
@@ -40,35 +49,34 @@ class HourlyTotals(StreamJob):
             .when(self._deadline() <= clock, "hour_closed")
         )
         rows = batch.withColumn("hour_start", utc_hour("started_at")).withColumn("reason", reason)
-        set_aside = change.append(self.SET_ASIDE, rows.where(known("reason")))
-
-        on_time = rows.where(~known("reason")).withColumn("record_count", F.lit(1))
-        hours = change.hold(
-            on_time.unionByName(self.store.read(self.OPEN), allowMissingColumns=True)
+        change.append(self.SET_ASIDE, rows.where(known("reason")))
+        hours = (
+            rows.where(~known("reason"))
+            .withColumn("record_count", F.lit(1))
+            .unionByName(self.store.read(self.HOURS, [_OPEN_HOURS]), allowMissingColumns=True)
             .groupBy("hour_start", "phone")
-            .agg(*totals(*self.MEASURES), F.max("received_at").alias("received_at"))
+            .agg(*totals("record_count", "up_flow", "down_flow"))
         )
-        arrivals = hours.select("received_at").union(set_aside.select("received_at"))
-        latest = arrivals.agg(F.greatest(F.max(F.unix_seconds("received_at")), F.lit(clock))).first()[0]
+        (latest,) = batch.agg(F.greatest(F.unix_seconds(F.max("received_at")), F.lit(clock))).first()
         self._advance(change, hours, latest)
 
     def close(self) -> None:
         """Publish the hours that are still open, once the feed has ended and the stream is stopped."""
-        hours = self.store.read(self.OPEN)
-        last_deadline = hours.agg(F.max(self._deadline())).first()[0]
+        hours = self.store.read(self.HOURS, [_OPEN_HOURS])
+        (last_deadline,) = hours.agg(F.max(self._deadline())).first()
         if last_deadline is not None:
             with self.store.change() as change:
                 self._advance(change, hours, last_deadline)
 
     def _advance(self, change: Change, hours: DataFrame, clock: int | None) -> None:
-        change.append(self.CLOSED, hours.where(self._deadline() <= clock))
-        change.replace(self.OPEN, hours.where(self._deadline() > clock))
+        change.replace(self.HOURS, hours.withColumn("is_closed", self._deadline() <= clock), [_OPEN_HOURS])
         change.progress["clock"] = clock
 
     def result(self) -> DataFrame:
-        return with_total(self.store.read(self.CLOSED))
+        return with_total(self.store.read(self.HOURS, without=[_OPEN_HOURS]).drop("is_closed"))
 
     def set_aside(self) -> DataFrame:
+        """The records that count in no hour, each with its `reason`."""
         return self.store.read(self.SET_ASIDE)
 
 
@@ -82,72 +90,100 @@ class DailyLeaders(StreamJob):
     READS = ("received_at", "started_at", "phone", "up_flow", "down_flow")
     PLACES = 10
     TOTALS = Table("totals", "log_day date, phone string, total_flow bigint", by_value("log_day"), regroup=True)
-    BOARDS = Table("boards", "log_day date, day_rank int, phone string, total_flow bigint", by_value("log_day"))
+    BOARDS = Table("boards", "log_day date, day_rank int, phone string, total_flow bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         usable = stream.where(known("phone", "started_at"))
         return usable.select(utc_day("started_at").alias("log_day"), "phone", flow_bytes().alias("total_flow"))
 
     def update(self, batch: DataFrame, change: Change) -> None:
-        added = change.hold(self._sum(batch))
-        days = self.TOTALS.parts_of(added)
-        merged = change.hold(self._sum(self.store.read(self.TOTALS, days).unionByName(added)))
-        change.replace(self.TOTALS, merged, days)
-        change.replace(self.BOARDS, top_rows(merged, ["log_day"], heaviest_first(), self.PLACES, "day_rank"), days)
-
-    @staticmethod
-    def _sum(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("log_day", "phone").agg(*totals("total_flow"))
+        days = self.TOTALS.parts_of(batch)
+        by_phone = self.store.read(self.TOTALS, days).unionByName(batch).groupBy("log_day", "phone")
+        merged = change.replace(self.TOTALS, by_phone.agg(*totals("total_flow")), days)
+        boards = top_rows(merged, ["log_day"], heaviest_first(), self.PLACES, "day_rank")
+        change.replace(self.BOARDS, self.result().where(~on_days(F.col("log_day"), days)).unionByName(boards))
 
     def result(self) -> DataFrame:
         return self.store.read(self.BOARDS)
 
 
+_ACCOUNT = ["phone", "usage_month"]
+
+
+def _add_usage(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_ACCOUNT).agg(*totals("used_flow"))
+
+
 class CapAlerts(StreamJob):
     """Alert once when a phone's traffic in a calendar month of arrival reaches a share of the cap.
 
-    The feed must come in `received_at` order, with the rows of one instant in the same batch. The
-    month's peak usage is kept, so corrections neither withdraw an alert nor let it fire again.
+    The feed must come in `received_at` order, with the rows of one instant in the same batch.
+    Corrections neither withdraw an alert nor let it fire again. Most phones are merely summed: only
+    those that may reach a new limit within a batch have their records put in order, to find the instant.
     """
 
     READS = ("received_at", "phone", "up_flow", "down_flow")
     USAGE = Table(
-        "usage", "phone string, usage_month date, used_flow bigint, peak_flow bigint", by_value("usage_month")
+        "usage", "phone string, usage_month date, used_flow bigint", by_value("usage_month"), combine=_add_usage
+    )
+    ALERTS = Table(
+        "alerts",
+        "phone string, usage_month date, cap_percent int, reached_at timestamp, used_flow bigint",
+        by_value("usage_month"),
     )
-    ALERTS = Table("alerts", "phone string, usage_month date, cap_percent int, reached_at timestamp, used_flow bigint")
 
     def __init__(self, spark: SparkSession, root: str, cap: int = 10_000_000, percents: tuple[int, ...] = (80, 100)):
         super().__init__(spark, root)
-        self.limits = {percent: -(-cap * percent // 100) for percent in percents}
+        self.cap = cap
+        self.percents = percents
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         month = F.trunc(utc_day("received_at"), "month").alias("usage_month")
         return stream.where(known("phone")).select("phone", month, "received_at", flow_bytes().alias("bytes"))
 
     def update(self, batch: DataFrame, change: Change) -> None:
-        account = ["phone", "usage_month"]
-        instants = change.hold(batch.groupBy(*account, "received_at").agg(*totals("bytes")))
-        months = self.USAGE.parts_of(instants)
-        # Usage so far enters as a step without a time, on the day before the month.
-        opening = self.store.read(self.USAGE, months).withColumnRenamed("used_flow", "bytes")
-        day = F.coalesce(slot("received_at", DAY), F.unix_date("usage_month") - 1)
-        steps = instants.unionByName(opening, allowMissingColumns=True)
-        running = sliced_running_sums(steps, account, day, ["received_at"], used_flow=F.col("bytes"))
-        accounts = change.hold(
-            running.groupBy(*account).agg(
-                F.sum("bytes").alias("used_flow"),
-                F.greatest(F.max("peak_flow"), F.max("used_flow")).alias("peak_flow"),
-                F.array(*map(self._new_alert, self.limits)).alias("alerts"),
+        rise = F.sum(F.greatest("bytes", F.lit(0))).alias("rise")
+        added = change.hold(batch.groupBy(*_ACCOUNT).agg(F.sum("bytes").alias("used_flow"), rise))
+        months = change.merge(self.USAGE, added)
+        at_risk = change.hold(self._at_risk(added, months))
+        # Counting also tells the optimizer whether the accounts are few enough to broadcast.
+        if at_risk.count():
+            change.append(self.ALERTS, self._crossings(batch, at_risk))
+
+    def _at_risk(self, added: DataFrame, months: list[str]) -> DataFrame:
+        """Find the accounts that would reach a new limit if the batch held no corrections."""
+        return (
+            added.drop("used_flow")
+            .unionByName(self.store.read(self.USAGE, months), allowMissingColumns=True)
+            .unionByName(self.store.read(self.ALERTS, months).drop("used_flow"), allowMissingColumns=True)
+            .groupBy(*_ACCOUNT)
+            .agg(
+                total("used_flow").alias("used_before"),
+                F.zeroifnull(F.max("cap_percent")).alias("alerted_percent"),
+                *totals("rise"),
             )
+            .where(F.array_size(self._new_percents(F.col("used_before") + F.col("rise"))) > 0)
+            .drop("rise")
+        )
+
+    def _new_percents(self, usage: Column) -> Column:
+        """List the shares of the cap that a usage reaches and that have not been alerted yet."""
+        reached = [
+            F.when((usage >= -(-self.cap * percent // 100)) & (F.col("alerted_percent") < percent), percent)
+            for percent in self.percents
+        ]
+        return F.array_compact(F.array(*reached))
+
+    def _crossings(self, batch: DataFrame, accounts: DataFrame) -> DataFrame:
+        """Follow the accounts' usage through the batch, to the first instant at which it reaches each limit."""
+        steps = batch.join(accounts, _ACCOUNT).groupBy(*accounts.columns, "received_at").agg(*totals("bytes"))
+        return (
+            sliced_running_sums(steps, _ACCOUNT, slot("received_at", HOUR), ["received_at"], so_far=F.col("bytes"))
+            .withColumn("used_flow", F.col("used_before") + F.col("so_far"))
+            .withColumn("cap_percent", F.explode(self._new_percents(F.col("used_flow"))))
+            .groupBy(*_ACCOUNT, "cap_percent")
+            .agg(F.min("received_at").alias("reached_at"), F.min_by("used_flow", "received_at").alias("used_flow"))
         )
-        change.replace(self.USAGE, accounts, months)
-        change.append(self.ALERTS, accounts.select(*account, F.inline(F.array_compact("alerts"))))
-
-    def _new_alert(self, percent: int) -> Column:
-        """Aggregate an account's steps to its first crossing of a limit that it had not reached before."""
-        limit = self.limits[percent]
-        alert = F.struct(F.lit(percent).alias("cap_percent"), F.col("received_at").alias("reached_at"), "used_flow")
-        return F.when(F.zeroifnull(F.max("peak_flow")) < limit, F.min(F.when(F.col("used_flow") >= limit, alert)))
 
     def result(self) -> DataFrame:
         return self.store.read(self.ALERTS)

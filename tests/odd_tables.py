@@ -44,7 +44,7 @@ PHONES = [
     *['"13000000001"', "１３０００００００01", "unknown", "UNKNOWN", "1 3", "a%41+b\\", "\N{GRINNING FACE}"],
     *["\N{FULLWIDTH TILDE}", f"{BOM}130", f"13{SEPARATOR}"],
 ]
-BAD_NUMBERS = ["", " 5", "5 ", "1.5", "1e3", "many", "１２", "+", "9223372036854775808", f"7{SEPARATOR}", "0x1F"]
+BAD_NUMBERS = ["", " 5", "5 ", "1.5", "2.00", "1e3", "many", "１２", "+", str(2**63), f"7{SEPARATOR}", "0x1F"]
 # A Wednesday, so that the days that follow cross a week, a leap day and a month.
 START = datetime(2024, 2, 28, tzinfo=timezone.utc)
 PACKERS = {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress, ".deflate": zlib.compress}

@@ -7,6 +7,7 @@ import pytest
 
 from cellmeter import cli
 from cellmeter.plans.incremental import LifetimeTotals
+from cellmeter.queries import catalog
 from cellmeter.sinks.store import Store
 from tests.support import assert_as_defined, assert_same_rows, frame, log_line, write_files, written_lines
 
@@ -52,16 +53,55 @@ def test_query_writes_its_result(spark, run, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize("name", cli.MODELS)
-def test_fit_keeps_the_model_beside_its_results(spark, run, awkward_dir, tmp_path, name):
-    assert run("fit", name, f"{awkward_dir}/flow_records.parquet", tmp_path / "out") == 0
+def test_fit_keeps_a_model_that_can_be_applied_later(spark, run, awkward_dir, tmp_path, name):
+    records = f"{awkward_dir}/flow_records.parquet"
+    assert run("fit", name, records, tmp_path / "out") == 0
     assert list(tmp_path.glob("out/fit/*")) and spark.read.parquet(f"{tmp_path}/out/results").count()
-
-
-@pytest.mark.parametrize("name", cli.BATCH_SCHEMAS)
-def test_update_publishes_a_batch(run, awkward_dir, tmp_path, name):
-    table = "log_lines" if "line" in cli.BATCH_SCHEMAS[name] else "flow_records"
-    assert run("update", name, f"{awkward_dir}/{table}.parquet", tmp_path) == 0
-    assert len(list(tmp_path.glob("manifests/*.json"))) == 1
+    apply = ["score", "--model", tmp_path / "out", name] if name in cli.SCORERS else ["forecast"]
+    assert run(*apply, records, tmp_path / "applied") == 0
+    assert spark.read.parquet(f"{tmp_path}/applied").count()
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "query"),
+    [
+        ("typed-log", "log_lines", "ingest_typed_log"),
+        ("lifetime-totals", "log_lines", "sum_by_phone"),
+        ("delivery-totals", "log_lines", "replace_redelivered_files"),
+        ("current-flows", "flow_records", "upsert_latest_records"),
+        ("daily-reports", "flow_records", "daily_reports_backfill"),
+    ],
+)
+def test_update_publishes_a_batch_that_can_be_exported(spark, run, awkward_dir, tmp_path, name, table, query):
+    assert run("export", name, tmp_path / "store", tmp_path / "out") == 1
+    assert run("update", name, f"{awkward_dir}/{table}.parquet", tmp_path / "store") == 0
+    assert len(list(tmp_path.glob("store/manifests/*.json"))) == 1
+    assert run("export", name, tmp_path / "store", tmp_path / "out") == 0
+    assert_as_defined(spark.read.parquet(f"{tmp_path}/out"), query, awkward_dir)
+
+
+def test_inspect_examines_the_files_of_a_folder(spark, run, logs, tmp_path):
+    # The damaged archive is made up for the test.
+    others = {"copy": Path(logs, "a.dat").read_bytes(), "_staging/b.gz": "x", "empty": "", "bad.gz": "x"}
+    write_files(Path(logs), others)
+
+    def findings(name, *columns):
+        assert run("inspect", name, logs, tmp_path / name) == 0
+        return spark.read.parquet(f"{tmp_path}/{name}").selectExpr("substring_index(file_path, '/in/', -1)", *columns)
+
+    unread = [("_staging/b.gz", "hidden", None), ("empty", "empty", 0), ("bad.gz", "damaged", None)]
+    read = [("a.dat", "ok", 2), ("copy", "ok", 2)]
+    assert_same_rows(findings("inventory", "file_state", "line_count"), read + unread)
+    assert_same_rows(findings("duplicates", "group_size"), [("a.dat", 2), ("copy", 2)])
+    assert_same_rows(findings("rejected-lines", "reason"), [("a.dat", "bad_up"), ("copy", "bad_up")])
+    assert_same_rows(findings("evidence", "total_flow", "line_flow"), [("a.dat", 6, 3), ("copy", 6, 3)])
+
+
+def test_describe_explains_every_query(run, capsys):
+    assert run("describe") == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())
+    for name, query in catalog().items():
+        assert "\n\n" in query.__doc__ and cli.describe(name).startswith(query.__doc__.splitlines()[0])
 
 
 def test_lifetime_totals_open_from_text_reports(spark, run, tmp_path):
@@ -77,6 +117,14 @@ def test_stream_catches_up_and_stops(spark, run, logs, tmp_path, name):
     assert Store(spark, f"{tmp_path}/out").progress == {"batch_no": 0}
 
 
+def test_stream_works_off_a_backlog_in_batches(spark, run, logs, tmp_path):
+    write_files(Path(logs), {"b.dat": log_line("130", 10, 20)})
+    assert run("stream", "phone-totals", logs, tmp_path / "store", "--batch-bytes", 1) == 0
+    assert Store(spark, f"{tmp_path}/store").progress == {"batch_no": 1}
+    assert run("export", "phone-totals", tmp_path / "store", tmp_path / "out") == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [("130", 2, 11, 22, 33)])
+
+
 def test_the_package_runs_as_a_program(logs, tmp_path):
     command = [sys.executable, "-m", "cellmeter", "traffic-report", logs, f"{tmp_path}/out", "--check-archives"]
     environment = os.environ | {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"}

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmeter.analytics import estimates
-from cellmeter.queries import analyses
+from cellmeter.queries import estimates as queries
 from cellmeter.sources import tables
 from tests.support import assert_same_rows, over_views, rows_of
 
@@ -24,7 +24,7 @@ def test_active_phones(spark, data_dir, duck):
     usable = "WHERE ip IS NOT NULL AND phone IS NOT NULL AND started_at IS NOT NULL"
     for ip, day, phone in over_views(duck, f"SELECT ip, started_at::DATE, phone FROM flows {usable}"):
         phones[ip, day].append(phone)
-    rows = analyses.approx_active_phones(spark, data_dir).collect()
+    rows = queries.approx_active_phones(spark, data_dir).collect()
     assert_same_rows([row[:3] for row in rows], [(*key, len(seen)) for key, seen in phones.items()])
     for row in rows:
         days = [set(phones[row.ip, row.log_day - timedelta(back)]) for back in range(7)]
@@ -39,7 +39,7 @@ def test_flow_quantiles(spark, data_dir, duck):
                WHERE up_flow + down_flow IS NOT NULL GROUP BY 1"""
         ).fetchall()
     )
-    rows = analyses.approx_flow_quantiles(spark, data_dir).collect()
+    rows = queries.approx_flow_quantiles(spark, data_dir).collect()
     expected = [(category, pct, len(values)) for category, values in sizes.items() for pct in (50, 90, 99)]
     assert_same_rows([row[:3] for row in rows], expected)
     for category, pct, count, estimate in rows:
@@ -61,7 +61,7 @@ def assert_heavy_phones(rows, weights: dict[str, int]) -> None:
 
 def test_heavy_phones(spark, data_dir, duck):
     weights = dict(over_views(duck, "SELECT phone, sum(greatest(total_flow, 0)) FROM log_records GROUP BY 1"))
-    assert_heavy_phones(analyses.approx_heavy_phones(spark, data_dir).collect(), weights)
+    assert_heavy_phones(queries.approx_heavy_phones(spark, data_dir).collect(), weights)
 
 
 def test_heavy_phone_summaries_stay_small_among_many_phones(spark):
@@ -83,7 +83,7 @@ def test_heavy_phone_summaries_stay_small_among_many_phones(spark):
 def test_category_overlap(spark, data_dir, duck):
     listed = "SELECT category, list(phone) FROM flow_records WHERE category <> '' AND phone IS NOT NULL GROUP BY 1"
     audiences = {category: set(phones) for category, phones in duck.sql(listed).fetchall()}
-    rows = analyses.approx_category_overlap(spark, data_dir).collect()
+    rows = queries.approx_category_overlap(spark, data_dir).collect()
     assert_same_rows([row[:2] for row in rows], list(combinations(sorted(audiences), 2)))
     for first, second, either, both in rows:
         union = len(audiences[first] | audiences[second])
@@ -111,7 +111,7 @@ def test_weighted_sample(spark, data_dir, duck):
     threshold = estimates.SAMPLE_THRESHOLD
     columns = f"flow_id, received_at::TIMESTAMPTZ, phone, bytes, greatest(bytes, {threshold})"
     population = set(over_views(duck, f"SELECT {columns} FROM flows WHERE bytes > 0"))
-    sample = rows_of(analyses.traffic_weighted_sample(spark, data_dir))
+    sample = rows_of(queries.traffic_weighted_sample(spark, data_dir))
     assert len(set(sample)) == len(sample)
     assert population >= set(sample) >= {row for row in population if row[3] >= threshold}
     small = sum(row[3] for row in population if row[3] < threshold)

@@ -4,9 +4,9 @@ from collections import defaultdict
 
 import pytest
 
-from cellmeter.queries import files, reports
+from cellmeter.queries import files, phones, reports
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, over_views
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +56,17 @@ def test_traffic_report_compressed(spark, data_dir, lines):
     assert_same_rows(reports.traffic_report_compressed(spark, data_dir), expected)
 
 
+def test_combined_feed_totals(spark, data_dir, duck, lines):
+    feeds = [
+        dict(over_views(duck, "SELECT phone, sum(bytes) FROM latest_versions WHERE phone IS NOT NULL GROUP BY phone")),
+        dict(over_views(duck, "SELECT phone, total_flow FROM phone_totals")),
+        {phone: total for phone, _, _, total in brute_force.sorted_totals(line.text for line in lines)},
+    ]
+    shares = {phone: [feed.get(phone, 0) for feed in feeds] for phone in set().union(*feeds)}
+    expected = [(phone, *flows, sum(flows)) for phone, flows in shares.items()]
+    assert_same_rows(phones.combined_feed_totals(spark, data_dir), expected)
+
+
 def test_file_inventory(spark, data_dir, unpacked):
     expected = []
     for file in unpacked:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cellmeter.queries import analyses
+from cellmeter.queries.sites import propagate_site_categories, site_rank
 from tests import brute_force
 from tests.support import assert_same_rows, over_views
 
@@ -36,7 +36,7 @@ def test_site_rank(spark, data_dir, sites, edges):
     for _, target, weight in edges:
         in_weights[target] += weight
     expected = [(site, score, in_weights[site]) for site, score in brute_force.pagerank(sites, edges).items()]
-    assert_same_rows(analyses.site_rank(spark, data_dir), expected, tolerance=1e-8)
+    assert_same_rows(site_rank(spark, data_dir), expected, tolerance=1e-8)
 
 
 def test_propagate_site_categories(spark, data_dir, duck, sites, edges):
@@ -50,4 +50,4 @@ def test_propagate_site_categories(spark, data_dir, duck, sites, edges):
     )
     labelled = brute_force.spread_labels(dict(seeds), edges)
     expected = [(site, *labelled.get(site, (None, None))) for site in sites]
-    assert_same_rows(analyses.propagate_site_categories(spark, data_dir), expected)
+    assert_same_rows(propagate_site_categories(spark, data_dir), expected)

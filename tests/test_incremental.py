@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmeter.plans.incremental import CurrentFlows, DailyReports, DeliveryTotals, LifetimeTotals
-from cellmeter.plans.ingest import RECORDS, LoadCounts, TypedLog
+from cellmeter.plans.ingest import LINES, LoadCounts, TypedLog
 from cellmeter.sources import tables
 from cellmeter.sources.replay import daily_batches
 from tests.support import assert_as_defined, assert_same_rows, at, flows, frame, log_line, written_lines
@@ -22,6 +22,14 @@ def apply_roughly(apply, batches) -> None:
         apply(no, batch)
 
 
+@pytest.mark.parametrize(
+    ("sizes", "cut"), [([1] * 9, [3, 3, 3]), ([50, 1, 1, 1, 1], [50, 2, 2]), ([1, 1, 50], [2, 50]), ([4], [4])]
+)
+def test_batches_are_whole_days_and_as_even_as_those_allow(spark, sizes, cut):
+    rows = flows(spark, *[{"received_at": at(days=day)} for day, size in enumerate(sizes) for _ in range(size)])
+    assert [batch.count() for batch in daily_batches(rows)] == cut
+
+
 def test_lifetime_totals(spark, awkward_dir, tmp_path):
     lifetime, log_lines = LifetimeTotals(spark, str(tmp_path)), tables.log_lines(spark, awkward_dir)
     for _ in range(2):
@@ -75,4 +83,5 @@ def test_typed_log_takes_each_line_once(spark, tmp_path):
     assert typed.load(frame(spark, "log_lines", rows)) == LoadCounts(accepted=0, rejected=0, skipped=2, known=3)
     assert_same_rows(typed.records().select("entry_id", "phone"), [(0, "130"), (4, "131")])
     assert_same_rows(typed.quarantine(), [(1, "bad_up", lines[1])])
-    assert set(typed.store.folders(RECORDS)) == {"2024-02-05", "none"}
+    assert set(typed.store.folders(LINES)) == {"2024-02-05", "none", "quarantine", "skipped"}
+    assert_same_rows(typed.records(["2024-02-05"]).select("entry_id"), [(0,)])

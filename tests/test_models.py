@@ -22,6 +22,15 @@ def test_stored_centres_place_new_phones(spark, tmp_path):
     assert placed.centre_distance == pytest.approx(0, abs=1e-7)
 
 
+def test_segments_tell_apart_categories_that_share_a_dense_axis(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "DENSE_AXES", 2)
+    rng = random.Random(6)
+    tastes = {str(no): ["x", "y", "x", "y", *rng.choice("abcdef") * 5] for no in range(90)}
+    rows = [{"phone": phone, "category": rng.choice(taste)} for phone, taste in tastes.items() for _ in range(20)]
+    fitted = segments.segment_phones(flows(spark, *rows), f"{tmp_path}/centres")
+    assert_same_rows(fitted, segments.assign_phones(flows(spark, *rows), f"{tmp_path}/centres"))
+
+
 def counted_flow(day: int, category: str | None, down_flow: int) -> dict:
     counters = {"up_packets": 5, "down_packets": 10, "up_flow": 500, "down_flow": down_flow}
     return {"received_at": at(days=day), "category": category} | counters
@@ -36,6 +45,14 @@ def test_classifier_learns_from_earlier_days_only_and_reports_its_accuracy(spark
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/{categories.ACCURACY}"), [(2, 0.5)])
 
 
+@pytest.mark.parametrize("per_pass", [2, 3, 100])
+def test_classifier_considers_every_category_however_many_passes_that_takes(spark, tmp_path, monkeypatch, per_pass):
+    monkeypatch.setattr(categories, "CATEGORIES_PER_PASS", per_pass)
+    rows = [counted_flow(day, name, 2**no) for day in (0, 9) for no, name in enumerate("fbdace")]
+    predictions = categories.classify_held_out(flows(spark, *rows), f"{tmp_path}/out")
+    assert_same_rows(predictions, [(no, name, name) for no, name in enumerate("fbdace", 6)])
+
+
 def test_classifier_predicts_nothing_without_training_flows(spark, tmp_path):
     predictions = categories.classify_held_out(flows(spark, counted_flow(0, "chat", 900)), f"{tmp_path}/out")
     assert_same_rows(predictions, [(0, "chat", None)])
@@ -49,6 +66,7 @@ def test_forecast_follows_the_daily_rhythm_and_ignores_the_held_out_week(spark,
     assert forecasts == pytest.approx([40 * (hour % 24 == 12) for hour in range(168)], rel=0.2, abs=0.5)
     errors = spark.read.parquet(f"{tmp_path}/errors").first()
     assert (errors.zero_error, errors.last_week_error) == (50**2, 50**2 + 7 * 40**2)
+    assert_same_rows(load_forecast.forecast_coming_week(flows(spark, *history)), rows.drop("actual_records"))
 
 
 def test_forecast_does_not_expect_a_flood_of_copies_to_recur(spark, tmp_path):
@@ -71,6 +89,8 @@ def test_silence_risks_do_not_depend_on_what_happened_later(spark, tmp_path):
     today = int(at(days=42).timestamp()) // 86_400
     features = silence.phone_features(silence.daily_activity(flows(spark, *rows)), today)
     assert_same_rows(features.select("phone", stored.risk()), predictions.drop("went_silent"))
+    ahead = silence.predict_coming_weeks(flows(spark, *other_future[:-1]), f"{tmp_path}/out")
+    assert_same_rows(ahead, predictions.drop("went_silent"))
 
 
 def test_anomalies_name_the_signal_that_stands_out(spark):

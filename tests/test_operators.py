@@ -7,7 +7,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from cellmeter.operators import graph, ranking
+from cellmeter.operators import graph, pagerank, ranking
 from cellmeter.operators.similarity import most_similar_sets
 from tests import brute_force
 from tests.support import assert_same_rows
@@ -39,13 +39,19 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 
 
 def test_pagerank_converges_with_cycles_traps_dead_ends_and_a_sharded_hub(spark, monkeypatch):
-    monkeypatch.setattr(graph, "EDGES_PER_SHARD", 2)
+    monkeypatch.setattr(pagerank, "EDGES_PER_RELAY", 2)
     edges = [(0, 1, 1), (1, 0, 5), (2, 0, 1), (2, 3, 3), (4, 5, 1), (5, 6, 1), (6, 4, 1), (7, 4, 2)]
     edges += [(7, target, 1) for target in (0, 1, 2, 3, 5, 6)]
-    scores = graph.pagerank(spark.range(9).toDF("node"), spark.createDataFrame(edges, EDGES))
+    scores = pagerank.pagerank(spark.range(9).toDF("node"), spark.createDataFrame(edges, EDGES))
     assert_same_rows(scores, list(brute_force.pagerank(list(range(9)), edges).items()), tolerance=1e-8)
 
 
+def test_pagerank_converges_along_a_chain_longer_than_a_pass(spark):
+    edges = [(node, node + 1, 1) for node in range(20)] + [(node, 0, 1) for node in range(21, 200)]
+    scores = pagerank.pagerank(spark.range(200).toDF("node"), spark.createDataFrame(edges, EDGES))
+    assert_same_rows(scores, list(brute_force.pagerank(list(range(200)), edges).items()), tolerance=1e-8)
+
+
 def test_labels_spread_in_waves(spark):
     rng = random.Random(3)
     edges = [(rng.randrange(120), rng.randrange(120), rng.randrange(1, 3)) for _ in range(170)]

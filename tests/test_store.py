@@ -1,6 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellmeter import storage
 from cellmeter.sinks.store import Store, Table, by_value
@@ -10,6 +11,19 @@ DAYS = Table("days", "day int, key string, value int", by_value("day"))
 NOTES = Table("notes", "key string")
 
 
+def add_values(rows):
+    return rows.groupBy("day", "key").agg(F.sum("value").alias("value"))
+
+
+SUMS = Table("sums", "day int, key bigint, value bigint", by_value("day"), combine=add_values)
+
+
+def add_one(store, keys: range, day: int = 1) -> None:
+    ones = store.spark.range(keys.start, keys.stop).selectExpr(f"{day} AS day", "id AS key", "1L AS value")
+    with store.change() as change:
+        change.merge(SUMS, ones)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     store = Store(spark, str(tmp_path))
@@ -48,6 +62,55 @@ def test_compaction_gathers_scattered_partitions(spark, store):
     assert len(store.folders(DAYS)["1"]) == 1 and store.folders(DAYS)["2"] == before["2"]
 
 
+def test_a_merge_of_similar_size_updates_and_inserts_in_the_stored_files(store):
+    add_one(store, range(4), day=2)
+    add_one(store, range(4))
+    before = store.folders(SUMS)
+    add_one(store, range(3, 5))
+    after = store.folders(SUMS)
+    assert after["2"] == before["2"]
+    assert_same_rows(SUMS.read(store.spark, after["1"]), [(1, key, 1 + (key == 3)) for key in range(5)])
+
+
+def test_small_merges_leave_a_large_table_alone_until_they_have_built_up(store):
+    add_one(store, range(100))
+    (large,) = store.folders(SUMS)["1"]
+    for batches in (1, 2):
+        add_one(store, range(95, 105))
+        assert store.folders(SUMS)["1"][:-1] == [large]
+        assert_same_rows(store.read(SUMS), [(1, key, (key < 100) + batches * (key >= 95)) for key in range(105)])
+    add_one(store, range(95, 105))
+    (folder,) = store.folders(SUMS)["1"]
+    assert_same_rows(SUMS.read(store.spark, [folder]), [(1, key, (key < 100) + 3 * (key >= 95)) for key in range(105)])
+
+
+def test_compaction_combines_waiting_rows(store):
+    add_one(store, range(10))
+    add_one(store, range(1))
+    store.compact(SUMS)
+    assert_same_rows(SUMS.read(store.spark, store.folders(SUMS)["1"]), [(1, key, 1 + (key == 0)) for key in range(10)])
+
+
+def test_appended_folders_are_gathered_as_they_pile_up(spark, store, monkeypatch):
+    monkeypatch.setattr("cellmeter.sinks.store.GATHER_COUNT", 3)
+    folder_counts = []
+    for no in range(10):
+        with store.change() as change:
+            change.append(NOTES, spark.range(no, no + 1, numPartitions=1).selectExpr("string(id) AS key"))
+        folder_counts.append(len(store.folders(NOTES)["all"]))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 3, 2]
+    assert_same_rows(store.read(NOTES), [(str(no),) for no in range(10)])
+
+
+def test_a_reader_follows_the_batches_of_another_writer(spark, store):
+    reader = Store(spark, store.root)
+    assert reader.progress == {}
+    for step in range(2):
+        with store.change() as change:
+            change.progress["step"] = step
+    assert reader.progress == {"step": 1}
+
+
 def test_a_second_writer_cannot_publish_over_the_first(store):
     with pytest.raises(FileExistsError), store.change() as late:
         late.progress["writer"] = "late"
