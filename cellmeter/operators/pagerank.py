@@ -1,98 +1,64 @@
 """PageRank over a table of weighted edges.
 
 Jumps and steps from dead ends go to all nodes alike. So the scores are proportional to what the nodes
-collect if each is paid one unit and passes on a damped share of whatever it receives. The state is
-each node's `score` so far and the amount still `due` to it, which shrinks towards zero.
+collect if all are paid the same amount and each passes on a damped share of whatever it receives. The
+state is each node's `score` so far and the amount still `due` to it, which shrinks towards zero.
 
 The edges are shuffled and sorted once. After that a step is one shuffle of pre-aggregated sums, and
 several steps make a pass, which is stored so that a lost executor costs no more than that pass.
 """
 
-from itertools import combinations_with_replacement
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.measures import quotient, total
+from cellmeter.functions.measures import ceiling_quotient, total
 from cellmeter.operators.groups import with_group_figures
 from cellmeter.session import cached, fixed_plans
 from cellmeter.storage import materialize_with_figures
 
-# A hub passes its score on through one relay per this many edges, so that several tasks share them.
+# A node with more edges than this pays them through several relays, so that several tasks share them.
 EDGES_PER_RELAY = 20_000
-STEPS_PER_PASS = 8
+STEPS_PER_PASS = 10
 
 # Identifies a node, whose relay number is 0, or one of its relays.
 _SENDER = ["node", "relay"]
-# What is due before each step of a pass, and after the last.
-_DUES = [f"due_{step}" for step in range(STEPS_PER_PASS + 1)]
 
 
 def _payments(edges: DataFrame, damping: float) -> DataFrame:
     """Give each edge its sender and the `share` of that sender's receipts that it carries."""
-    degree = {"out_weight": F.sum("weight"), "relays": quotient(F.count("*"), EDGES_PER_RELAY)}
-    relay = F.when(F.col("relays") > 0, F.pmod(F.xxhash64("target"), "relays") + 1).otherwise(0)
+    degree = {"out_weight": F.sum("weight"), "relays": ceiling_quotient(F.count("*"), EDGES_PER_RELAY)}
+    relay = F.when(F.col("relays") > 1, F.pmod(F.xxhash64("target"), "relays") + 1).otherwise(0)
     return with_group_figures(edges, ["source"], "target", **degree).select(
         F.col("source").alias("node"),
         relay.alias("relay"),
+        "relays",
         "target",
-        F.lit(0).alias("target_relay"),
-        (damping * F.col("weight") / F.col("out_weight")).alias("share"),
+        (damping * F.col("relays") * F.col("weight") / F.col("out_weight")).alias("share"),
     )
 
 
 def _links(payments: DataFrame, senders: DataFrame) -> DataFrame:
-    """Add a link from each hub to its relays, and one without a share from every sender to itself."""
-    to_itself = senders.select(*_SENDER, F.col("node").alias("target"), F.col("relay").alias("target_relay"))
-    to_relay = to_itself.where(F.col("relay") > 0).withColumns({"relay": F.lit(0), "share": F.lit(1.0)})
-    links = payments.unionByName(to_relay).unionByName(to_itself, allowMissingColumns=True)
-    return links.repartition(*_SENDER).sortWithinPartitions(*_SENDER)
-
-
-def _step(state: DataFrame, links: DataFrame, step: int) -> DataFrame:
-    """Add what is due after one more step. A sender's link to itself carries its other columns along."""
-    kept = [F.expr(f"sum({name}) FILTER (WHERE share IS NULL) AS {name}") for name in ["score", *_DUES[:step]]]
+    """Add a link from each node to its relays, and one without a share from every sender to itself."""
+    to_itself = senders.withColumns({"target": F.col("node"), "target_relay": F.col("relay")})
+    to_relay = to_itself.where(F.col("relay") > 0).withColumns({"relay": F.lit(0), "share": 1 / F.col("relays")})
     return (
-        links.hint("merge")
-        .join(state, _SENDER)
-        .groupBy(F.col("target").alias("node"), F.col("target_relay").alias("relay"))
-        .agg(*kept, total(F.col(_DUES[step - 1]) * F.col("share")).alias(_DUES[step]))
+        payments.withColumn("target_relay", F.lit(0))
+        .unionByName(to_relay)
+        .unionByName(to_itself, allowMissingColumns=True)
+        .drop("relays")
+        .repartition(*_SENDER)
+        .sortWithinPartitions(*_SENDER)
     )
 
 
-def _run_pass(state: DataFrame, links: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Take the steps of one pass. Returns the stored result and the inner products of its dues."""
-    for step in range(1, len(_DUES)):
-        state = _step(state, links, step)
-    pairs = {f"{i}_{j}": (i, j) for i, j in combinations_with_replacement(range(len(_DUES)), 2)}
-    sums = {name: F.expr(f"sum({_DUES[i]} * {_DUES[j]})") for name, (i, j) in pairs.items()}
-    state, figures = materialize_with_figures(state, **sums)
-    products = np.zeros((len(_DUES), len(_DUES)))
-    for name, (i, j) in pairs.items():
-        products[i, j] = products[j, i] = figures[name]
-    return state, products
-
-
-def _blend(weights: np.ndarray) -> Column:
-    return F.expr(" + ".join(f"{weight:.17e} * {name}" for name, weight in zip(_DUES, weights)))
-
-
-def _settle(state: DataFrame, products: np.ndarray) -> tuple[DataFrame, float]:
-    """Pay a pass's dues into the scores. Returns the new state and the sum of what is left due, unsigned.
-
-    Paying each due once is the plain power method. Any other multiples are just as exact, and those
-    that leave the least squares (Saad and Schultz, GMRES, 1986) take fewer passes. They can stall
-    where the plain ones cannot, so the better of the two is used.
-    """
-    unpaid = np.eye(len(_DUES))[0]
-    # Paying one unit of a due takes it off the books and makes one unit of the next due.
-    effects = np.diff(np.eye(len(_DUES)), axis=0)
-    fitted = np.linalg.lstsq(effects @ products @ effects.T, -effects @ products @ unpaid, rcond=1e-12)[0]
-    choices = [(_blend(paid), _blend(unpaid + paid @ effects)) for paid in (np.ones(STEPS_PER_PASS), fitted)]
-    left = state.agg(*[F.sum(F.abs(due)) for _, due in choices]).first()
-    gain, due = choices[np.argmin(left)]
-    return state.select(*_SENDER, (F.col("score") + gain).alias("score"), due.alias(_DUES[0])), min(left)
+def _pass(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Pay what is due and pass it on, several times. A sender's link to itself carries its score along."""
+    receiver = [F.col("target").alias("node"), F.col("target_relay").alias("relay")]
+    score = total(F.when(F.col("share").isNull(), F.col("score") + F.col("due"))).alias("score")
+    due = total(F.col("due") * F.col("share")).alias("due")
+    for _ in range(STEPS_PER_PASS):
+        state = links.hint("merge").join(state, _SENDER).groupBy(*receiver).agg(score, due)
+    return state
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -101,15 +67,17 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     The scores sum to 1. Passes go on until all that is still to come is below `tolerance` in sum.
     """
     payments, sizes = materialize_with_figures(_payments(edges, damping), edges=F.count("*"))
-    relays = payments.where(F.col("relay") > 0).select(*_SENDER).distinct()
     is_node = F.col("relay") == 0
-    senders, counts = materialize_with_figures(
-        nodes.select("node", F.lit(0).alias("relay")).unionByName(relays), nodes=F.count_if(is_node)
-    )
-    state = senders.withColumns({"score": F.lit(0.0), _DUES[0]: is_node.cast("double")})
-    left = node_count = counts["nodes"]
-    with fixed_plans(nodes.sparkSession, node_count + sizes["edges"]), cached(_links(payments, senders)) as links:
-        while left / (1 - damping) > tolerance * node_count:
-            state, left = _settle(*_run_pass(state, links))
-    scores = state.where(is_node)
-    return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
+    relays = payments.where(~is_node).select(*_SENDER, "relays").distinct()
+    senders = nodes.select("node", F.lit(0).alias("relay")).unionByName(relays, allowMissingColumns=True)
+    senders, counts = materialize_with_figures(senders, nodes=F.count_if(is_node))
+
+    state = senders.select(*_SENDER, F.lit(0.0).alias("score"), is_node.cast("double").alias("due"))
+    sums = {"paid": total(F.when(is_node, F.col("score"))), "net_due": total("due"), "left": total(F.abs("due"))}
+    with fixed_plans(nodes.sparkSession, counts["nodes"] + sizes["edges"]), cached(_links(payments, senders)) as links:
+        while True:
+            state, figures = materialize_with_figures(_pass(state, links), **sums)
+            if figures["left"] / (1 - damping) <= tolerance * figures["paid"]:
+                return state.where(is_node).select("node", (F.col("score") / figures["paid"]).alias("score"))
+            # Paying every node equally less only rescales the scores, and dues that sum to zero fade much sooner.
+            state = state.withColumn("due", F.col("due") - is_node.cast("int") * figures["net_due"] / counts["nodes"])

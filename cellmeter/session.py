@@ -15,14 +15,19 @@ JOB_SETTINGS = {
     # A sum beyond 64 bits must fail the job rather than wrap into a wrong bill.
     "spark.sql.ansi.enabled": "true",
 }
-# How many narrow rows are worth a task of their own.
-ROWS_PER_TASK = 50_000
 _CACHE_SETTINGS = {
     # Without this, a cached result keeps every shuffle partition, however few rows it has.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A cache is read only two or three times, which does not repay encoding it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    # Equal steps then share their generated code, which is compiled and warmed up only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+# How many narrow rows are worth a task of their own.
+ROWS_PER_TASK = 20_000
 
 
 def build_session(app_name: str = "cellmeter") -> SparkSession:
@@ -52,9 +57,8 @@ def fixed_plans(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
     Adaptive execution plans anew after every stage and does not keep a cache's partitioning. Both
     are costly in a long chain of equal steps, and gain nothing where hot keys are already split.
     """
-    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most_tasks, rows // ROWS_PER_TASK + 1)
-    return settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)})
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // ROWS_PER_TASK + 1)
+    return settings(spark, _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(tasks)})
 
 
 @contextmanager

@@ -6,13 +6,14 @@ from pyspark.sql import SparkSession
 from tests import odd_tables
 from tests.support import connect
 
-# The suite is thousands of tiny jobs, so compiling them costs more than running them.
-QUICK_START = {
-    "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.sql.codegen.cache.maxEntries": "4000",
+# The suite is thousands of tiny jobs, so setting them up costs more than running them.
+SMALL_JOBS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
 }
 
 
@@ -35,7 +36,8 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config(map=QUICK_START)
+        .config("spark.driver.memory", "4g")
+        .config(map=SMALL_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -1,3 +1,7 @@
+"""Every named query that SQL can define returns what DuckDB makes of that SQL."""
+
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cellmeter.queries import catalog, sql
@@ -6,9 +10,22 @@ from tests.support import assert_same_table, rows_of
 DEFINITIONS = sql.definitions()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Run the selected queries ahead of their tests, several at a time, since one keeps few cores busy."""
+
+    def run(name):
+        return catalog()[name](spark.newSession(), data_dir).toArrow()
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_returns_what_its_sql_defines(spark, data_dir, duck, name):
-    assert_same_table(catalog()[name](spark, data_dir), duck.sql(DEFINITIONS[name]))
+def test_query_returns_what_its_sql_defines(results, duck, name):
+    assert_same_table(results[name].result(), duck.sql(DEFINITIONS[name]))
 
 
 @pytest.mark.parametrize("name", ["sort_by_total", "sort_by_phone"])
