@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter import storage
 from cellmeter.functions.measures import totals
+from cellmeter.functions.text import folder_name
 from cellmeter.functions.times import utc_day
 from cellmeter.operators.totals import with_total
 
@@ -49,10 +50,10 @@ def phone_totals_by_area(records: DataFrame, number_blocks: DataFrame) -> DataFr
 
 
 def publish_by_area(phone_totals: DataFrame, out: str) -> DataFrame:
-    """Write `phone_totals_by_area` with one folder per area, named in URL encoding, and return it."""
+    """Write `phone_totals_by_area` with one folder per area, and return it. The files hold the exact `area`."""
     spark = phone_totals.sparkSession
     with storage.publishing(spark, out) as draft:
-        named = phone_totals.withColumn("area_name", F.url_encode("area")).hint("rebalance", "area_name")
+        named = phone_totals.withColumn("area_name", folder_name(F.col("area"))).hint("rebalance", "area_name")
         storage.write_parquet(named, draft, split_by=["area_name"])
     return spark.read.schema(phone_totals.schema).parquet(out, recursiveFileLookup=True)
 

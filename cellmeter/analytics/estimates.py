@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,29 +66,34 @@ def heavy_phone_summaries(log_lines: DataFrame, counters: int = HEAVY_COUNTERS)
     lines, so the shuffle does not grow with the number of phones. A weight is understated by at most
     `all_flow / (counters + 1)`. Negative corrections weigh nothing.
     """
-
     # A row with a null phone carries a collector's whole weight.
-    def shrink(frames: list[pd.DataFrame]) -> pd.DataFrame:
-        summed = pd.concat(frames).groupby(["collector", "phone"], as_index=False, dropna=False, sort=False).sum()
-        is_phone = summed["phone"].notna()
-        ranked = summed[is_phone].sort_values("weight", ascending=False)
-        cuts = ranked.groupby("collector").nth(counters).set_index("collector")["weight"]
-        summed["weight"] -= cuts.reindex(summed["collector"], fill_value=0).to_numpy() * is_phone
-        return summed[summed["weight"] > 0]
-
-    def summarise(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = pa.schema({"collector": pa.string(), "phone": pa.string(), "weight": pa.int64()})
+
+    def shrink(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        """Sum per phone, then take the weight of each collector's heaviest surplus phone off all its phones."""
+        phones = pa.Table.from_batches(batches, schema).group_by(["collector", "phone"], use_threads=False)
+        summed = phones.aggregate([("weight", "sum")]).rename_columns(schema.names)
+        ranked = summed.sort_by([("collector", "ascending"), ("weight", "descending")])
+        first, last = (pc.rank(ranked["collector"], tiebreaker=end).to_numpy().astype(int) for end in ("min", "max"))
+        weights, surplus = ranked["weight"].to_numpy(), first + counters
+        is_cut = (surplus < last) & ranked["phone"].is_valid().to_numpy()
+        weights = weights - weights.take(surplus, mode="clip") * is_cut
+        return ranked.set_column(2, "weight", pa.array(weights)).filter(weights > 0).to_batches()
+
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            held += [batch, batch.groupby("collector", as_index=False)["weight"].sum()]
+            collectors, phones, weights = batch.columns
+            held += [pa.record_batch([collectors, whose, weights], schema) for whose in (phones, pa.nulls(len(batch)))]
             if len(held) > 100:
-                held = [shrink(held)]
+                held = shrink(held)
         if held:
-            yield shrink(held)
+            yield from shrink(held)
 
     weighed = extract_records(log_lines).select("collector", "phone", flow_bytes().alias("weight"))
     merged = (
         weighed.where(F.col("weight") > 0)
-        .mapInPandas(summarise, "collector string, phone string, weight bigint")
+        .mapInArrow(summarise, "collector string, phone string, weight bigint")
         .groupBy("collector", "phone")
         .agg(F.sum("weight").alias("weight"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellmeter.functions.flows import flow_bytes, known, network
 from cellmeter.functions.measures import ceiling_quotient, heaviest, total, totals
 from cellmeter.functions.text import non_empty
-from cellmeter.functions.times import DAY, HOUR, MINUTE, shifted, slot, utc_day, utc_hour
+from cellmeter.functions.times import DAY, MINUTE, shifted, slot, utc_day, utc_hour
 from cellmeter.operators.graph import connected_components
 from cellmeter.operators.groups import with_group_figures
 from cellmeter.operators.timeline import moves

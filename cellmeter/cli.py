@@ -22,7 +22,7 @@ from cellmeter.plans.incremental import CurrentFlows, DailyReports, DeliveryTota
 from cellmeter.plans.ingest import TypedLog
 from cellmeter.queries import catalog
 from cellmeter.session import build_session
-from cellmeter.sources import landing, tables
+from cellmeter.sources import archive, landing, tables
 from cellmeter.sources.text import read_lines, read_totals, watch_lines
 from cellmeter.streaming import flows, logs, network, usage
 
@@ -81,6 +81,11 @@ SCORERS = {
     "categories": categories.classify,
     "silence": silence.predict_coming_weeks,
 }
+ARCHIVES = {
+    "logs": (tables.log_lines, archive.restore_log),
+    "landing-area": (tables.log_files, archive.restore_files),
+    "reports": (tables.totals_lines, archive.restore_reports),
+}
 # The parts of the output of `fit`.
 FITTED, RESULTS = "fit", "results"
 
@@ -195,6 +200,13 @@ def forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     storage.publish_table(load_forecast.forecast_coming_week(_flow_records(spark, args.source)), args.out)
 
 
+def restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write one of the archive tables at IN back to files in OUT, to run the file jobs over past data."""
+    read, write = ARCHIVES[args.name]
+    with storage.publishing(spark, args.out) as draft:
+        write(read(spark, args.source), draft)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over the archive tables at IN, and write its result to OUT as Parquet."""
     storage.publish_table(catalog()[args.name](spark, args.source), args.out)
@@ -241,6 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     add(fit, names=MODELS)
     add(score, names=SCORERS).add_argument("--model", required=True, help="the OUT of the fit command")
     add(forecast)
+    add(restore, names=ARCHIVES)
     add(query, names=catalog())
     describing = commands.add_parser("describe", help=describe.__doc__, description=describe.__doc__)
     describing.add_argument("name", metavar="NAME", nargs="?", choices=list(catalog()))

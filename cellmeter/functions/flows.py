@@ -39,4 +39,5 @@ def network() -> Column:
 
 
 def is_error() -> Column:
+    """True for a failed request, and null if the status is lost."""
     return F.col("status") >= 400

@@ -54,6 +54,12 @@ def non_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def folder_name(text: Column) -> Column:
+    """Name a folder after any text: its ASCII letters and digits for people, and a digest to keep texts apart."""
+    readable = F.substring(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), 1, 64)
+    return F.concat_ws("-", readable, F.substring(F.sha2(text, 256), 1, 16))
+
+
 def escape_field(text: Column) -> Column:
     """Make any text safe as one field of one line. `unescape_field` undoes it."""
     for character, escape in _ESCAPES.items():

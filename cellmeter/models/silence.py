@@ -31,6 +31,8 @@ QUALITY = "quality.json"
 
 @dataclass(frozen=True)
 class SilenceModel:
+    """The fitted regression: an intercept and a weight for each of the `FEATURES`. It is stored as JSON."""
+
     intercept: float
     weights: dict[str, float]
 

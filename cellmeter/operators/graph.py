@@ -19,34 +19,40 @@ def _both_ways(first: str, second: str) -> Column:
     return F.stack(F.lit(2), first, second, second, first)
 
 
+def _large_star(links: DataFrame) -> DataFrame:
+    """Tie each centre's greater neighbours to the least of the centre and its neighbours."""
+    sides = links.select(_both_ways("node", "parent").alias("centre", "node"))
+    return (
+        with_group_figures(sides, ["centre"], "node", parent=F.min(F.least("centre", "node")))
+        .where(F.col("node") > F.col("centre"))
+        .withColumn("moved", F.col("parent") != F.col("centre"))
+    )
+
+
+def _small_star(lifted: DataFrame) -> DataFrame:
+    """Tie a node and all its parents to the least of them."""
+    is_least = F.col("parent") == F.col("least")
+    tied = with_group_figures(lifted, ["node"], "centre", least=F.min("parent")).select(
+        F.when(is_least, F.col("node")).otherwise(F.col("parent")).alias("node"),
+        F.col("least").alias("parent"),
+        (F.col("moved") | ~is_least).alias("moved"),
+    )
+    return tied.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return `node` and `component`, the least node it is connected to, for all but those least nodes.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which flatten even long chains in a few passes.
+    MapReduce and Beyond" (2014), which flatten even long chains in a few passes. Every link points
+    from a `node` to a lesser `parent`, and the passes end when no link has `moved`.
     """
     ends = [F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent")]
     links = materialize(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
     while True:
-        # Large star: tie each node's greater neighbours to the least of the node and its neighbours.
-        sides = links.select(_both_ways("node", "parent").alias("centre", "node"))
-        lifted = (
-            with_group_figures(sides, ["centre"], "node", least=F.min(F.least("centre", "node")))
-            .where(F.col("node") > F.col("centre"))
-            .select("node", F.col("least").alias("parent"), (F.col("least") != F.col("centre")).alias("moved"), "centre")
-        )
-        # Small star: tie a node and all its lesser neighbours to the least of them.
-        is_least = F.col("parent") == F.col("least")
-        tied = with_group_figures(lifted, ["node"], "centre", least=F.min("parent")).select(
-            F.when(is_least, F.col("node")).otherwise(F.col("parent")).alias("node"),
-            F.col("least").alias("parent"),
-            (F.col("moved") | ~is_least).alias("moved"),
-        )
-        distinct = tied.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
-        links, figures = materialize_with_figures(distinct, moved=F.count_if("moved"))
+        links, figures = materialize_with_figures(_small_star(_large_star(links)), moved=F.count_if("moved"))
         if not figures["moved"]:
             return links.select("node", F.col("parent").alias("component"))
-        links = links.drop("moved")
 
 
 def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:

@@ -41,9 +41,10 @@ def write_listing(files: DataFrame, out: str, file_key: str = "file_path") -> st
     spark = files.sparkSession
     location = ["file_name", "byte_offset", file_key]
     with settings(spark, JOB_SETTINGS), storage.publishing(spark, out) as draft:
-        with cached(landing.located_lines(landing.unpack_blocks(files)).select(*location, "line")) as located:
-            fields = [escape_field(F.col("file_name")), "byte_offset", file_key, "line"]
-            write_ordered_lines(located, draft, fields, location)
+        # Sorting reads its input twice, and the files are to be unpacked only once.
+        blocks = landing.store_blocks(landing.unpack_blocks(files), storage.scratch_path(spark, "blocks"))
+        fields = [escape_field(F.col("file_name")), "byte_offset", file_key, "line"]
+        write_ordered_lines(landing.located_lines(blocks), draft, fields, location)
     return out
 
 

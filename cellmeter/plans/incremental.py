@@ -58,6 +58,7 @@ class LifetimeTotals:
         )
 
     def quarantine(self) -> DataFrame:
+        """The report and log lines that could not be read, each with its `reason`."""
         return self.store.read(REJECTED_LINES)
 
     def open(self, totals_lines: DataFrame) -> None:
@@ -198,6 +199,7 @@ class DailyReports:
         return lines.select("log_day", "phone", "up_flow", "down_flow", "total_flow", "line_pos")
 
     def quarantine(self) -> DataFrame:
+        """The records without a phone or start, each with its `reason`."""
         return self.store.read(self.QUARANTINE)
 
     def apply(self, batch_name: str, records: DataFrame) -> list[str]:

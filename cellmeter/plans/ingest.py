@@ -58,6 +58,7 @@ class TypedLog:
         return self.store.read(LINES, days, without=(QUARANTINE, SKIPPED)).drop("reason", "line")
 
     def quarantine(self) -> DataFrame:
+        """The rejected lines, each with its `reason`."""
         return self.store.read(LINES, [QUARANTINE]).select("entry_id", "reason", "line")
 
     def load(self, log_lines: DataFrame) -> LoadCounts:

@@ -6,16 +6,17 @@ strict mode it fails the job instead.
 """
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter import storage
 from cellmeter.errors import RejectedInputError
-from cellmeter.functions.measures import quotient
+from cellmeter.functions.measures import quotient, total
 from cellmeter.operators.parsing import is_skipped, parse_log, parse_routed_log, parse_totals, unless_accepted
 from cellmeter.operators.ranking import running_sums
 from cellmeter.operators.totals import TOTALS_COLUMNS, phone_order, tallied_rejects, tallied_totals, tally, total_order
@@ -24,6 +25,8 @@ from cellmeter.sinks.reports import write_totals
 from cellmeter.sources import landing
 from cellmeter.sources.text import read_lines, read_report
 
+log = logging.getLogger(__name__)
+
 # What the main job and the sort job append to OUT to name their sorted output.
 SORTED_SUFFIX = "_sorted"
 SORT_SUFFIX = "_sort"
@@ -56,11 +59,16 @@ class ReportOptions:
 
 
 def _quarantine(tallied: DataFrame, draft: str, strict: bool) -> None:
+    """Set the unusable input aside within the draft, or fail on it in strict mode."""
     rejects = tallied_rejects(tallied)
-    if not strict:
-        storage.write_parquet(rejects, f"{draft}/{QUARANTINE}")
-    elif example := rejects.first():
-        raise RejectedInputError(f"{example.reason} in {example.file_path}: {example.line!r}")
+    if strict:
+        if example := rejects.first():
+            raise RejectedInputError(f"{example.reason} in {example.file_path}: {example.line!r}")
+        return
+    counted = Observation()
+    storage.write_parquet(rejects.observe(counted, total("line_count").alias("items")), f"{draft}/{QUARANTINE}")
+    if items := counted.get["items"]:
+        log.info("%d unusable lines or files went to %s", items, QUARANTINE)
 
 
 def _tally_logs(spark: SparkSession, source: str, options: ReportOptions) -> DataFrame:
@@ -93,6 +101,7 @@ def _publish_sorted(rows: DataFrame, out: str, options: ReportOptions) -> None:
 
 
 def _was_summed(spark: SparkSession, source: str, out: str, options: ReportOptions) -> bool:
+    """True if `out` holds the complete totals of this very source, summed with these options."""
     note = f"{out}/{RUN_NOTE}"
     return (
         storage.is_published(spark, out)

@@ -13,7 +13,7 @@ from cellmeter.plans import reports
 from cellmeter.plans.reports import ReportOptions
 from cellmeter.queries import restored
 from cellmeter.sources import tables
-from cellmeter.sources.text import read_report, read_sections
+from cellmeter.sources.text import read_report
 from cellmeter.storage import list_entries, scratch_path
 
 
@@ -92,4 +92,4 @@ def balanced_phone_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     totals = sum_by_phone(extract_records(tables.log_lines(spark, data_dir)))
     report = reports.shard_report(totals, scratch_path(spark, "shards"))
-    return read_sections(spark, report).select(F.col("section").cast("int").alias("shard"), *TOTALS_COLUMNS)
+    return read_report(spark, report).select(F.col("section").cast("int").alias("shard"), *TOTALS_COLUMNS)

@@ -7,14 +7,17 @@ from cellmeter.storage import scratch_path
 
 
 def log_folder(spark: SparkSession, data_dir: str) -> str:
+    """Restore the log as text files, and return their folder."""
     return archive.restore_log(tables.log_lines(spark, data_dir), scratch_path(spark, "logs"))
 
 
 def report_folder(spark: SparkSession, data_dir: str) -> str:
+    """Restore the old reports, and return the folder that holds one subfolder for each month."""
     return archive.restore_reports(tables.totals_lines(spark, data_dir), scratch_path(spark, "reports"))
 
 
 def landing_folder(spark: SparkSession, data_dir: str) -> str:
+    """Restore the landing area file by file, and return its folder."""
     return archive.restore_files(tables.log_files(spark, data_dir), scratch_path(spark, "landing"))
 
 

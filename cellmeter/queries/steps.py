@@ -112,4 +112,4 @@ def write_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "totals")
     routable = with_prefix_bucket(spark, data_dir).where(F.col("bucket").isNotNull())
     reports.write_totals(routable, out, split_by="bucket")
-    return text.read_sections(spark, out).select(F.col("section").cast("int").alias("bucket"), *TOTALS_COLUMNS)
+    return text.read_report(spark, out).select(F.col("section").cast("int").alias("bucket"), *TOTALS_COLUMNS)

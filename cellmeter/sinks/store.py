@@ -59,16 +59,19 @@ class Table:
         return [part for (part,) in rows.select(self.part()).distinct().collect()]
 
     def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """Read the rows in some folders of the table just as they are stored."""
         if not paths:
             return spark.createDataFrame([], self.schema).limit(0)
         return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
 
 def by_value(column: str) -> Callable[[], Column]:
+    """Divide a table by a column with few values, such as a date."""
     return lambda: F.col(column)
 
 
 def by_week(instant: str) -> Callable[[], Column]:
+    """Divide a table into stretches of seven days of a timestamp column."""
     return lambda: slot(instant, WEEK)
 
 

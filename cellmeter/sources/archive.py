@@ -2,20 +2,25 @@
 
 import posixpath
 from collections.abc import Iterable
+from functools import cache
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cellmeter import storage
-from cellmeter.functions.text import BYTE_ORDER_MARK, as_file_opening
+from cellmeter.functions.text import BYTE_ORDER_MARK, as_file_opening, folder_name, unescape_field
 from cellmeter.sources import unpack
 from cellmeter.sources.landing import HIDDEN_NAME
 
+# An encoded name longer than this goes on in a subfolder, since file systems limit the length of one name.
+_NAME_LENGTH = 200
+_CONTINUED = "/+"
+
 
 def restore_log(log_lines: DataFrame, folder: str) -> str:
     """Write log lines as text files. Lost lines become blank."""
-    log_lines.select("line").write.text(folder)
+    log_lines.select("line").write.options(**storage.UNMARKED).text(folder)
     return folder
 
 
@@ -34,7 +39,8 @@ def restore_reports(totals_lines: DataFrame, folder: str) -> str:
 def _portable(name: Column) -> Column:
     """Encode a name in ASCII, without anything that a file system or a listing treats specially."""
     encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(encoded, r"_\z", "%5F")
+    encoded = F.replace(encoded, F.lit("._"), F.lit(".%5F"))
+    return F.regexp_replace(encoded, rf"(?=(?:.{{{_NAME_LENGTH}}})+\z)", _CONTINUED)
 
 
 def restore_files(log_files: DataFrame, folder: str) -> str:
@@ -50,14 +56,15 @@ def restore_files(log_files: DataFrame, folder: str) -> str:
 
     def write(rows: Iterable[Row]) -> None:
         files, root = unpack.file_system(root_uri)
+        make_folder = cache(files.create_dir)
         for relative_path, content in rows:
-            files.create_dir(posixpath.dirname(f"{root}/{relative_path}"))
+            make_folder(posixpath.dirname(f"{root}/{relative_path}"))
             with files.open_output_stream(f"{root}/{relative_path}", compression=None) as stream:
                 stream.write(content)
 
     relative_path = F.format_string(
         "in-%s/%s%s@%s",
-        _portable(F.col("folder")),
+        folder_name(F.col("folder")),
         F.regexp_extract("file_name", HIDDEN_NAME, 0),
         "file_id",
         _portable(F.col("file_name")),
@@ -68,9 +75,6 @@ def restore_files(log_files: DataFrame, folder: str) -> str:
 
 def with_archive_identity(files: DataFrame) -> DataFrame:
     """Give files that `restore_files` wrote their `file_id` and their own `file_name` back."""
-    return files.withColumns(
-        {
-            "file_id": F.substring_index("file_name", "@", 1).cast("long"),
-            "file_name": F.url_decode(F.substring_index("file_name", "@", -1)),
-        }
-    )
+    file_id, stored_name = (F.regexp_extract("file_path", r"/(-?[0-9]+)@([^@]*)\z", group) for group in (1, 2))
+    encoded_name = unescape_field(F.replace(stored_name, F.lit(_CONTINUED)))
+    return files.withColumns({"file_id": file_id.cast("long"), "file_name": F.url_decode(encoded_name)})

@@ -85,6 +85,9 @@ def read_sections(spark: SparkSession, source: str | Sequence[str]) -> DataFrame
 
 
 def read_report(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
-    """Like `read_sections`, with each `line` as it was written and its `line_pos`."""
+    """Like `read_sections`, with each `line` as it was written and its `line_pos`.
+
+    This is the exact inverse of writing a report: even a phone that opens a file with U+FEFF keeps it.
+    """
     rows = with_total(extract_totals(read_numbered_lines(spark, source)))
     return rows.select(_section(F.col("folder")), *TOTALS_COLUMNS, "line", "line_pos")

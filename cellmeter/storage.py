@@ -32,11 +32,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True if the path names a file or folder."""
     files, location = _resolve(spark, path)
     return files.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and any parents that it lacks."""
     files, location = _resolve(spark, path)
     files.mkdirs(location)
 
@@ -82,6 +84,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 def require_absent(spark: SparkSession, path: str) -> None:
+    """Raise `FileExistsError` if the path is taken."""
     if exists(spark, path):
         raise FileExistsError(f"refusing to overwrite {path}")
 
@@ -123,6 +126,7 @@ def publishing(spark: SparkSession, out: str) -> Iterator[str]:
 
 
 def is_published(spark: SparkSession, out: str) -> bool:
+    """True if an output is complete."""
     return exists(spark, f"{out}/{SUCCESS_MARKER}")
 
 

@@ -45,6 +45,7 @@ class StreamJob(ABC):
         """Read the job's output as of the last published batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job. It runs at the interval `every`, or else stops when it has caught up."""
         writer = checkpointed(self.prepare(stream.select(*self.READS)), self.store.root, every)
         return writer.outputMode("update").foreachBatch(self._apply).start()
 

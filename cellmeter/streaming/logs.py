@@ -39,6 +39,7 @@ class PhoneTotals(StreamJob):
         return with_total(self.store.read(self.TOTALS))
 
     def quarantine(self) -> DataFrame:
+        """The rejected lines, each with its file and `reason`."""
         return self.store.read(self.QUARANTINE)
 
 
@@ -58,6 +59,7 @@ class PrefixRouter:
         self.out = f"{root}/routes"
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job. It runs at the interval `every`, or else stops when it has caught up."""
         route = F.when(is_accepted(), F.col("bucket").cast("string")).otherwise(self.QUARANTINE_ROUTE)
         routed = (
             parse_routed_log(stream)
@@ -72,9 +74,11 @@ class PrefixRouter:
         return self.spark.read.schema(self.SCHEMA).parquet(*paths)
 
     def result(self) -> DataFrame:
+        """The routed records, each with the `bucket` of the folder that holds it."""
         records = self._routed().where(F.col("route") != self.QUARANTINE_ROUTE)
         bucket = F.col("route").try_cast("int").alias("bucket")
         return with_total(records.select("entry_id", bucket, "phone", "up_flow", "down_flow"))
 
     def quarantine(self) -> DataFrame:
+        """The lines with a bad number or prefix, each with its `reason`."""
         return self._routed().where(F.col("route") == self.QUARANTINE_ROUTE).select("entry_id", "reason", "line")

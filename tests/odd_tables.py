@@ -115,7 +115,7 @@ def _log_files(rng: random.Random) -> list[dict]:
             ("none" + suffix, b""),
         ]
     files += [(name, bodies[2]) for name in ("_hidden.dat", ".hidden.gz", "_a=b")]
-    files += [("null.dat", None), ("_null", None)]
+    files += [("null.dat", None), ("_null", None), ("补" * 80 + ".gz", gzip.compress(bodies[3])), ("", bodies[4])]
     return [
         {
             "file_id": 9 - 3 * no if no % 2 else 10**no % 10**15 + no,
@@ -191,7 +191,7 @@ def _number_blocks(rng: random.Random) -> list[dict]:
             "prefix": rng.choice(["1", "13", "130", "1300000", "137", "1370000000000", "15", "+86", "unknown"]),
             "valid_from": rng.choice([date(2020, 1, 1), date(2024, 2, 29), date(2024, 3, 7), date(2030, 1, 1)]),
             "carrier": rng.choice(["North", "north", "(none)"]),
-            "area": rng.choice(["Île/Coast", "Upper Vale", "", "(none)", None]),
+            "area": rng.choice(["Île/Coast", "Upper Vale", "", "(none)", "谷" * 70, None]),
         }
         for no in range(40)
     ]

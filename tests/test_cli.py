@@ -9,6 +9,7 @@ from cellmeter import cli
 from cellmeter.plans.incremental import LifetimeTotals
 from cellmeter.queries import catalog
 from cellmeter.sinks.store import Store
+from cellmeter.sources.text import read_report
 from tests.support import assert_as_defined, assert_same_rows, frame, log_line, write_files, written_lines
 
 
@@ -47,6 +48,12 @@ def test_file_jobs_keep_every_line(run, logs, tmp_path, command):
     assert len(written_lines(tmp_path / "out")) == 2
 
 
+def test_a_report_can_be_redone_from_restored_logs(spark, run, awkward_dir, tmp_path):
+    assert run("restore", "logs", awkward_dir, tmp_path / "logs") == 0
+    assert run("sum-report", tmp_path / "logs", tmp_path / "out") == 0
+    assert_as_defined(read_report(spark, f"{tmp_path}/out"), "sum_by_phone", awkward_dir)
+
+
 def test_query_writes_its_result(spark, run, awkward_dir, tmp_path):
     assert run("query", "prefix_rollup", awkward_dir, tmp_path / "out") == 0
     assert_as_defined(spark.read.parquet(f"{tmp_path}/out"), "prefix_rollup", awkward_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cellmeter.analytics import estimates
 from cellmeter.queries import estimates as queries
 from cellmeter.sources import tables
-from tests.support import assert_same_rows, over_views, rows_of
+from tests.support import assert_same_rows, frame, log_line, over_views, rows_of
 
 
 def is_near(estimate: int, exact: int, scale: int) -> bool:
@@ -64,6 +64,13 @@ def test_heavy_phones(spark, data_dir, duck):
     assert_heavy_phones(queries.approx_heavy_phones(spark, data_dir).collect(), weights)
 
 
+def test_heavy_phones_that_differ_only_after_a_nul_stay_apart(spark):
+    weights = {"13": 1, "13\0x": 2, "13\0y": 3, "": 4}
+    rows = [{"collector": "gw", "line": log_line(phone, weight, 0)} for phone, weight in weights.items()]
+    reported = estimates.heavy_phones(estimates.heavy_phone_summaries(frame(spark, "log_lines", rows).coalesce(1)))
+    assert_same_rows(reported, [(phone, weight, 10) for phone, weight in weights.items()])
+
+
 def test_heavy_phone_summaries_stay_small_among_many_phones(spark):
     phone = F.when(F.col("id") % 20 == 0, F.col("id") % 180).otherwise(F.col("id"))
     lines = spark.range(0, 1_200_000, numPartitions=2).select(

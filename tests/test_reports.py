@@ -11,9 +11,10 @@ from cellmeter.operators.parsing import extract_records
 from cellmeter.operators.totals import sum_by_phone
 from cellmeter.plans import reports
 from cellmeter.plans.reports import ReportOptions
+from cellmeter.queries.reports import balanced_phone_shards
 from cellmeter.session import JOB_SETTINGS, settings
 from cellmeter.sources.text import read_lines, read_report
-from tests import brute_force
+from tests import brute_force, odd_tables
 from tests.odd_tables import BOM
 from tests.support import assert_same_rows, contents, log_line, write_files, written_lines
 
@@ -75,11 +76,13 @@ def test_order_holds_across_files(spark, many_tasks, tmp_path, out, single_file)
         assert_same_rows(read_report(spark, report).select("line_pos", "line"), list(enumerate(expected, 1)))
 
 
-def test_rejected_lines_are_quarantined_with_their_reason(spark, tmp_path, logs, out):
+def test_rejected_lines_are_quarantined_with_their_reason(spark, tmp_path, logs, out, caplog):
+    caplog.set_level("INFO", "cellmeter")
     write_files(tmp_path / "in", {"b.dat": f"{BAD_LINE}\n{BAD_LINE}"})
     reports.sum_report(spark, logs, out)
     assert written_lines(out) == BY_PHONE
     assert_same_rows(quarantined(spark, out), [("b.dat", BAD_LINE, "bad_up", 2)])
+    assert "2 unusable lines" in caplog.text
 
 
 def test_strict_mode_lets_short_lines_pass(spark, logs, out):
@@ -189,6 +192,12 @@ def test_merging_in_stages_gives_the_same_report(spark, tmp_path, out):
     assert quarantined(spark, at_once).count() == 3
 
 
+@pytest.mark.parametrize("phone", ["", BOM + "1"])
+def test_the_phone_that_opens_a_shard_comes_back_verbatim(spark, tmp_path, phone):
+    archive = odd_tables.write(tmp_path, {"log_lines": [{"line": log_line(phone, 1, 2)}]})
+    assert_same_rows(balanced_phone_shards(spark, archive), [(0, phone, 1, 2, 3)])
+
+
 def test_shard_index_names_each_shards_first_and_last_phone(spark, many_tasks, tmp_path, out):
     source = write_files(tmp_path / "in", {"a": "\n".join(log_line(no**3, 1, 1) for no in range(100))})
     reports.shard_report(sum_by_phone(extract_records(read_lines(spark, source))), out)
