@@ -23,7 +23,8 @@ from cellmeter.plans.ingest import TypedLog
 from cellmeter.queries import catalog
 from cellmeter.session import build_session
 from cellmeter.sources import archive, landing, tables
-from cellmeter.sources.text import read_lines, read_totals, watch_lines
+from cellmeter.sources.text import read_lines, read_totals
+from cellmeter.sources.watch import watch_lines, watch_table
 from cellmeter.streaming import flows, logs, network, usage
 
 SUCCESS, FAILURE, WRONG_ARGUMENTS = 0, 1, -1
@@ -162,12 +163,11 @@ def update(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch the folder IN and keep the tables at OUT current. Files are Parquet, or text for phone-totals."""
     job = STREAMS[args.name](spark, args.out)
-    options = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
     if isinstance(job, logs.PhoneTotals):
-        feed = watch_lines(spark, args.source, **options)
+        feed = watch_lines(spark, args.source, args.batch_bytes)
     else:
         schema = tables.LOG_LINES if isinstance(job, logs.PrefixRouter) else tables.FLOW_RECORDS
-        feed = spark.readStream.schema(schema).options(**options).parquet(args.source, recursiveFileLookup=True)
+        feed = watch_table(spark, args.source, schema, args.batch_bytes)
     job.start(feed, args.every).awaitTermination()
 
 

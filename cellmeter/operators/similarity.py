@@ -7,7 +7,9 @@ every set with every other. So the widest hubs never take part in that join:
 * Among sets that overlap with a given set in the same number of hubs and in nothing else, the
   smallest are the most similar. Only those few need to be looked at.
 
-No candidate that could make the result is left out.
+No candidate that could make the result is left out. The other members are counted into overlaps
+inside the tasks of the join, so a pair of sets is shuffled once per task rather than once per member.
+Hubs for which the mask has no room are counted that way too, each spread over several tasks.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -96,6 +96,11 @@ def _latest_deliveries(rows: DataFrame) -> DataFrame:
     return rows.groupBy("file_path").agg(F.max("received_at").alias("received_at"))
 
 
+def _net_totals(rows: DataFrame) -> DataFrame:
+    """Add up additions and withdrawals per phone, dropping the phones for which they cancel out."""
+    return add_counted_totals(rows).where(F.greatest(*[F.col(name) != 0 for name in COUNTED_MEASURES]))
+
+
 class DeliveryTotals:
     """Per-phone totals in which a file's latest delivery replaces its earlier ones.
 
@@ -103,7 +108,7 @@ class DeliveryTotals:
     """
 
     DELIVERY = ("file_path", "received_at")
-    TOTALS = Table("totals", COUNTED_TOTALS, combine=add_counted_totals)
+    TOTALS = Table("totals", COUNTED_TOTALS, combine=_net_totals)
     IN_FORCE = Table("in_force", "file_path string, received_at timestamp", combine=_latest_deliveries)
     SHARES = Table("shares", f"{IN_FORCE.schema}, {COUNTED_TOTALS}", by_week("received_at"))
 
@@ -112,7 +117,7 @@ class DeliveryTotals:
 
     def totals(self) -> DataFrame:
         """One row per phone that has a line in a delivery in force."""
-        return with_total(self.store.read(self.TOTALS).where(F.col("line_count") > 0))
+        return with_total(self.store.read(self.TOTALS))
 
     def in_force(self) -> DataFrame:
         """The `received_at` of the delivery that counts for each `file_path`."""
@@ -132,7 +137,7 @@ class DeliveryTotals:
             )
             change.merge(self.IN_FORCE, taken)
             added = change.append(self.SHARES, offered.where(known("phone")).join(taken, list(self.DELIVERY), "semi"))
-            change.merge(self.TOTALS, change.hold(add_counted_totals(added.unionByName(self._withdrawals(taken)))))
+            change.merge(self.TOTALS, change.hold(_net_totals(added.unionByName(self._withdrawals(taken)))))
 
     def _withdrawals(self, taken: DataFrame) -> DataFrame:
         """The stored shares of the deliveries that are replaced, with their signs turned."""

@@ -6,15 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.errors import ReconciliationError
-from cellmeter.operators.parsing import (
-    LOG_FIELDS,
-    if_accepted,
-    is_accepted,
-    is_rejected,
-    is_skipped,
-    parse_log,
-    with_typed_fields,
-)
+from cellmeter.operators.parsing import LOG_FIELDS, is_accepted, is_rejected, is_skipped, parse_log, with_typed_fields
 from cellmeter.sinks.store import Store, Table
 
 QUARANTINE = "quarantine"
@@ -67,12 +59,7 @@ class TypedLog:
         stored = self.store.read(LINES, without=[SKIPPED]).where(F.col("entry_id").between(first_id, last_id))
         known = 0 if stored.isEmpty() else log_lines.join(stored, "entry_id", "semi").count()
         new_lines = log_lines.join(stored, "entry_id", "anti") if known else log_lines
-        typed = with_typed_fields(parse_log(new_lines)).select(
-            "entry_id",
-            *map(if_accepted, ("log_day", *LOG_FIELDS)),
-            "reason",
-            F.when(is_rejected(), F.col("line")).alias("line"),
-        )
+        typed = with_typed_fields(parse_log(new_lines)).withColumn("line", F.when(is_rejected(), F.col("line")))
         with self.store.change() as change:
             written = change.replace(LINES, typed, [SKIPPED])
             outcomes = written.agg(F.count_if(is_accepted()), F.count_if(is_rejected()), F.count_if(is_skipped()))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cellmeter import storage
 from cellmeter.errors import RejectedInputError
 from cellmeter.functions.measures import quotient, total
+from cellmeter.functions.phones import OTHER_BUCKET, PREFIX_RANGES
 from cellmeter.operators.parsing import is_skipped, parse_log, parse_routed_log, parse_totals, unless_accepted
 from cellmeter.operators.ranking import running_sums
 from cellmeter.operators.totals import TOTALS_COLUMNS, phone_order, tallied_rejects, tallied_totals, tally, total_order
@@ -91,6 +92,10 @@ def _publish_sums(tallied: DataFrame, source: str, out: str, options: ReportOpti
     with storage.publishing(spark, out) as draft:
         split_by = "bucket" if options.by_prefix else None
         write_totals(tallied_totals(tallied), draft, split_by=split_by, single_file=options.single_file)
+        if options.by_prefix:
+            # Each bucket has its consumer, which expects a folder even when there is nothing in it.
+            for bucket in (*PREFIX_RANGES, OTHER_BUCKET):
+                storage.make_folder(spark, f"{draft}/bucket={bucket}")
         _quarantine(tallied, draft, options.strict)
         storage.write_note(spark, f"{draft}/{RUN_NOTE}", _run_note(spark, source, options))
 

@@ -26,12 +26,12 @@ def write_ordered_lines(
 
     `split_by` gives each value of a column its own `name=value` folder. The rows are spread by
     ranges of the whole order, so many tasks share a dominant value. `single_file` gives that up, on
-    request, for consumers that need one file.
+    request, for consumers that need one file per folder.
     """
     sections = [split_by] if split_by else []
     keys = [*sections, *order]
     if single_file:
-        spread = rows.repartition(1)
+        spread = rows.repartition(split_by or 1)
     elif int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_ORDERED_PARTS:
         spread = rows.repartitionByRange(MAX_ORDERED_PARTS, *keys)
     else:

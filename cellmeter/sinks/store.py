@@ -151,7 +151,10 @@ def _many_alike(folders: Mapping[str, int]) -> list[str]:
 
 
 class Change:
-    """The unpublished writes of one batch. Entries put in `progress` are published with them."""
+    """The unpublished writes of one batch. Entries put in `progress` are published with them.
+
+    Until then `Store.read` gives the tables as they were before the batch, also to the job itself.
+    """
 
     def __init__(self, store: Store, tables: dict, progress: dict, caches: ExitStack):
         self.store = store

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cellmeter import storage
 from cellmeter.functions.times import DAY, slot
 from cellmeter.session import MIB
-from cellmeter.sources.text import watch_lines
+from cellmeter.sources.watch import watch_lines, watch_table
 
 BATCHES = 3
 
@@ -63,7 +63,7 @@ def replay(
     else:
         # Small row groups let all tasks share a delivery even when it consists of few files.
         storage.write_parquet(delivered, waiting, ["delivery"], {"parquet.block.size": 4 * MIB})
-        stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        stream = watch_table(spark, inbox, rows.schema)
     for no in range(len(starts) + 1):
         if storage.exists(spark, f"{waiting}/delivery={no}"):
             storage.rename(spark, f"{waiting}/delivery={no}", f"{inbox}/delivery-{no}")

@@ -10,7 +10,8 @@ from cellmeter.operators.parsing import extract_totals
 from cellmeter.operators.totals import TOTALS_COLUMNS, with_total
 
 
-def _as_lines(text: DataFrame) -> DataFrame:
+def as_lines(text: DataFrame) -> DataFrame:
+    """Turn the rows of Spark's text source into `file_path` and `line`."""
     return text.select("_metadata.file_path", F.make_valid_utf8("value").alias("line"))
 
 
@@ -22,12 +23,7 @@ def read_lines(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     starting with `_` or `.` are hidden. A damaged archive fails the read; `sources.landing` sets such
     files aside instead.
     """
-    return _as_lines(spark.read.text(source, recursiveFileLookup=True))
-
-
-def watch_lines(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """Like `read_lines`, as a stream of the files that appear in a folder."""
-    return _as_lines(spark.readStream.options(**options).text(folder, recursiveFileLookup=True))
+    return as_lines(spark.read.text(source, recursiveFileLookup=True))
 
 
 def read_totals(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:

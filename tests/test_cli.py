@@ -10,7 +10,8 @@ from cellmeter.plans.incremental import LifetimeTotals
 from cellmeter.queries import catalog
 from cellmeter.sinks.store import Store
 from cellmeter.sources.text import read_report
-from tests.support import assert_as_defined, assert_same_rows, frame, log_line, write_files, written_lines
+from cellmeter.streaming.logs import PhoneTotals
+from tests.support import MONDAY, assert_as_defined, assert_same_rows, frame, log_line, write_files, written_lines
 
 
 @pytest.fixture
@@ -132,6 +133,14 @@ def test_stream_works_off_a_backlog_in_batches(spark, run, logs, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [("130", 2, 11, 22, 33)])
 
 
+def test_stream_takes_a_file_however_old_it_is(spark, run, logs, tmp_path):
+    assert run("stream", "phone-totals", logs, tmp_path / "store") == 0
+    write_files(Path(logs), {"late.dat": log_line("130", 10, 20)})
+    os.utime(Path(logs, "late.dat"), (0, MONDAY.timestamp()))
+    assert run("stream", "phone-totals", logs, tmp_path / "store") == 0
+    assert_same_rows(PhoneTotals(spark, f"{tmp_path}/store").result(), [("130", 2, 11, 22, 33)])
+
+
 def test_the_package_runs_as_a_program(logs, tmp_path):
     command = [sys.executable, "-m", "cellmeter", "traffic-report", logs, f"{tmp_path}/out", "--check-archives"]
     environment = os.environ | {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"}

@@ -150,6 +150,15 @@ def test_prefix_routing_shares_a_dominant_bucket_among_tasks(spark, many_tasks,
     assert [row.reason for row in quarantined(spark, out).collect()] == ["bad_prefix"]
 
 
+def test_every_bucket_has_a_folder_and_on_request_at_most_one_file(spark, many_tasks, tmp_path, out):
+    lines = [log_line(f"{prefix}{no}", 1, 1) for prefix in (130, 180) for no in range(50)]
+    source = write_files(tmp_path / "in", {"a": "\n".join(lines)})
+    reports.sum_report(spark, source, out, ReportOptions(by_prefix=True, single_file=True))
+    folders = sorted(tmp_path.glob("reports/out/bucket=*"))
+    assert [len(list(folder.glob("part-*"))) for folder in folders] == [1, 0, 1, 0]
+    assert written_lines(folders[2]) == sorted(f"180{no}\t1\t1\t2" for no in range(50))
+
+
 def test_a_damaged_archive_gives_no_lines_and_is_quarantined(spark, tmp_path, logs, out):
     before = contents(write_files(tmp_path / "in", {"cut.gz": gzip.compress(f"{LOG}\n".encode() * 9000)[:-9]}))
     reports.sum_report(spark, logs, out, ReportOptions(check_archives=True))
