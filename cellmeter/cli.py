@@ -22,6 +22,7 @@ from cellmeter.plans.incremental import CurrentFlows, DailyReports, DeliveryTota
 from cellmeter.plans.ingest import TypedLog
 from cellmeter.queries import catalog
 from cellmeter.session import build_session
+from cellmeter.sinks.store import Store
 from cellmeter.sources import archive, landing, tables
 from cellmeter.sources.text import read_lines, read_totals
 from cellmeter.sources.watch import watch_lines, watch_table
@@ -212,6 +213,11 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     storage.publish_table(catalog()[args.name](spark, args.source), args.out)
 
 
+def retired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List, in the text file OUT, the folders that the stored table or stream at IN no longer uses."""
+    storage.write_note(spark, args.out, "".join(f"{path}\n" for path in Store(spark, args.source).retired_folders()))
+
+
 def describe(name: str | None) -> str:
     """List the named queries, or explain one."""
     queries = catalog()
@@ -250,6 +256,7 @@ def _parser() -> argparse.ArgumentParser:
     watching.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "1 hour", instead of stopping')
     watching.add_argument("--batch-bytes", type=int, metavar="N", help="work off a backlog in batches of this size")
     add(export, names=STORED_TABLES | STREAMS)
+    add(retired)
     add(fit, names=MODELS)
     add(score, names=SCORERS).add_argument("--model", required=True, help="the OUT of the fit command")
     add(forecast)

@@ -68,7 +68,7 @@ def _likeliest(gaussians: list[Row]) -> Column:
         least, chosen = np.full(len(features), np.inf), np.zeros(len(features), dtype=int)
         for no, (mean, precision, offset) in enumerate(zip(means, precisions, offsets)):
             centred = points - mean[:, None]
-            # A matrix product may round by a row's place in the batch, and so tell equal flows apart.
+            # In a matrix product the last bits may depend on a row's place, which would tell equal flows apart.
             misfit = offset + sum(weight * centred[i] * centred[j] for (i, j), weight in np.ndenumerate(precision))
             chosen[misfit < least] = no
             least = np.minimum(least, misfit)

@@ -48,16 +48,17 @@ def write_listing(files: DataFrame, out: str, file_key: str = "file_path") -> st
     return out
 
 
-def read_listing(spark: SparkSession, path: str) -> DataFrame:
-    """Read a listing back as `line_pos`, `file_name`, `byte_offset`, `file_key` (as text) and `line`."""
+def read_listing(spark: SparkSession, path: str, with_text: bool = True) -> DataFrame:
+    """Read a listing back as `line_pos`, `file_name`, `byte_offset`, `file_key` (as text) and maybe `line`."""
     fields = F.split("line", TAB, 4)
-    return read_numbered_lines(spark, path).select(
+    listed = read_numbered_lines(spark, path, fields=None if with_text else 3).select(
         "line_pos",
         unescape_field(fields[0]).alias("file_name"),
         fields[1].cast("long").alias("byte_offset"),
         fields[2].alias("file_key"),
-        fields[3].alias("line"),
+        F.get(fields, 3).alias("line"),
     )
+    return listed if with_text else listed.drop("line")
 
 
 def _place_blocks(blocks: DataFrame, target_bytes: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.errors import ReconciliationError
-from cellmeter.operators.parsing import LOG_FIELDS, is_accepted, is_rejected, is_skipped, parse_log, with_typed_fields
+from cellmeter.operators.parsing import is_accepted, is_rejected, is_skipped, parse_log, with_typed_fields
 from cellmeter.sinks.store import Store, Table
 
 QUARANTINE = "quarantine"

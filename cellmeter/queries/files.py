@@ -65,7 +65,7 @@ def sort_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     interleave, and `file_id` decides between equal offsets.
     """
     listing = plans.write_listing(_archived(spark, data_dir), scratch_path(spark, "listing"), "file_id")
-    lines = plans.read_listing(spark, listing)
+    lines = plans.read_listing(spark, listing, with_text=False)
     return lines.select("line_pos", lines.file_key.cast("long").alias("file_id"), "file_name", "byte_offset")
 
 

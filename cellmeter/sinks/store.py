@@ -91,11 +91,13 @@ class Store:
 
         The weight tells how much went into the folder: rows for a merge, and batches otherwise.
         """
-        self._version = self._version or storage.count_entries(self.spark, f"{self.root}/manifests")
+        if not storage.exists(self.spark, self._manifest_path(self._version)):
+            names = storage.list_entries(self.spark, f"{self.root}/manifests")
+            if not names:
+                return {"version": 0, "progress": {}, "tables": {}}
+            self._version = int(names[-1].removesuffix(".json"))
         while storage.exists(self.spark, self._manifest_path(self._version + 1)):
             self._version += 1
-        if not self._version:
-            return {"version": 0, "progress": {}, "tables": {}}
         return json.loads(storage.read_note(self.spark, self._manifest_path(self._version)))
 
     @property
@@ -136,9 +138,11 @@ class Store:
         """List the folders of which the current tables use nothing.
 
         The store never deletes, since a reader may still be on an older batch. Hand this list to
-        a retention job while the writer is idle.
+        a retention job while the writer is idle. It may also remove all manifests but the last.
         """
         tables = self._manifest()["tables"].values()
+        if not tables:
+            return []
         used = {folder.split("/")[1] for parts in tables for folders in parts.values() for folder in folders}
         written = storage.list_entries(self.spark, f"{self.root}/data")
         return [f"{self.root}/data/{name}" for name in written if name not in used]
@@ -194,7 +198,7 @@ class Change:
         A small batch must not pay for rewriting a large table. So rows are combined with the newest
         folders only while those are within `MERGE_RATIO` of them in size. What is left waits in its
         own folder, and `Store.read` takes it into account, until enough has built up behind it.
-        Returns the partitions that the rows fall in.
+        The rows are read twice, so `hold` them. Returns the partitions that they fall in.
         """
         weights = dict(rows.groupBy(table.part()).count().collect())
         taken = []

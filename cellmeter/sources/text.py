@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellmeter.functions.text import BYTE_ORDER_MARK
+from cellmeter.functions.text import BYTE_ORDER_MARK, TAB
 from cellmeter.operators.parsing import extract_totals
 from cellmeter.operators.totals import TOTALS_COLUMNS, with_total
 
@@ -31,11 +31,12 @@ def read_totals(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     return with_total(extract_totals(read_lines(spark, source))).select(*TOTALS_COLUMNS)
 
 
-def read_numbered_lines(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, source: str | Sequence[str], fields: int | None = None) -> DataFrame:
     """Read written reports as rows of `folder` (its base name), `line` and `line_pos`.
 
     `line_pos` counts from 1 through each folder's files in name order. Lines are numbered file by
-    file, and only the files' line counts meet in one place.
+    file, and only the files' line counts meet in one place. A reader that needs just the first few
+    `fields` of each line can say so, to keep the others out of the shuffle.
     """
     text = spark.read.text(source, recursiveFileLookup=True).select(
         F.col("value").alias("line"),
@@ -56,8 +57,9 @@ def read_numbered_lines(spark: SparkSession, source: str | Sequence[str]) -> Dat
         )
     )
     in_file = Window.partitionBy("file").orderBy("file_block_start", "read_order")
+    needed = F.substring_index("line", TAB, fields) if fields else F.col("line")
     numbered = (
-        text.withColumn("read_order", F.monotonically_increasing_id())
+        text.withColumns({"line": needed, "read_order": F.monotonically_increasing_id()})
         .withColumn("line_no", F.row_number().over(in_file))
         .join(files, "file")
     )

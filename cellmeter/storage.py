@@ -43,12 +43,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """Count a folder's entries; a missing folder has none."""
-    files, location = _resolve(spark, folder)
-    return len(files.listStatus(location)) if files.exists(location) else 0
-
-
 def list_entries(spark: SparkSession, folder: str) -> list[str]:
     """Return the names in a folder, sorted; a missing folder has none."""
     files, location = _resolve(spark, folder)

@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cellmeter.errors import ReconciliationError
 from cellmeter.sinks.store import Change, Store
 
 
@@ -23,7 +24,8 @@ class StreamJob(ABC):
     """A stream whose micro-batches are each applied exactly once to the tables under `root`.
 
     The batch number is published together with the batch's writes, so a batch that Spark offers again
-    after a stop is recognised. The checkpoint lies under `root` too, and belongs with the tables.
+    after a stop is recognised. The checkpoint lies under `root` too, and belongs with the tables: the
+    job fails if the two are out of step, rather than lose or double records.
     """
 
     # The columns that the job needs in its feed.
@@ -53,7 +55,10 @@ class StreamJob(ABC):
         """Publish whatever is still held back, once the feed has ended and the stream is stopped."""
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        if batch_no <= self.store.progress.get("batch_no", -1):
+        published_no = self.store.progress.get("batch_no", -1)
+        if batch_no not in (published_no, published_no + 1):
+            raise ReconciliationError(f"the checkpoint offers batch {batch_no}, but the tables are at {published_no}")
+        if batch_no == published_no:
             # The tables have this batch, but any stateful step of `prepare` has yet to commit it.
             batch.write.format("noop").mode("append").save()
             return

@@ -131,6 +131,9 @@ def test_stream_works_off_a_backlog_in_batches(spark, run, logs, tmp_path):
     assert Store(spark, f"{tmp_path}/store").progress == {"batch_no": 1}
     assert run("export", "phone-totals", tmp_path / "store", tmp_path / "out") == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [("130", 2, 11, 22, 33)])
+    assert run("retired", tmp_path / "store", tmp_path / "retired.txt") == 0
+    (first_totals,) = (tmp_path / "retired.txt").read_text().splitlines()
+    assert Path(first_totals).name.startswith("totals-") and Path(first_totals).exists()
 
 
 def test_stream_takes_a_file_however_old_it_is(spark, run, logs, tmp_path):

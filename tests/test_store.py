@@ -111,6 +111,22 @@ def test_a_reader_follows_the_batches_of_another_writer(spark, store):
     assert reader.progress == {"step": 1}
 
 
+def test_only_the_last_manifest_is_needed(spark, store, tmp_path):
+    reader = Store(spark, store.root)
+    assert reader.progress == {}
+    for step in range(2):
+        with store.change() as change:
+            change.progress["step"] = step
+    for manifest in sorted(tmp_path.glob("manifests/*.json"))[:-1]:
+        manifest.unlink()
+    assert reader.progress == Store(spark, store.root).progress == {"step": 1}
+
+
+def test_nothing_is_retired_in_a_folder_that_is_no_store(spark, tmp_path):
+    (tmp_path / "data" / "precious").mkdir(parents=True)
+    assert Store(spark, str(tmp_path)).retired_folders() == []
+
+
 def test_a_second_writer_cannot_publish_over_the_first(store):
     with pytest.raises(FileExistsError), store.change() as late:
         late.progress["writer"] = "late"

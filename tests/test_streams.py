@@ -71,6 +71,16 @@ def test_failures_before_and_after_publishing_lose_and_double_nothing(spark, awk
     assert_as_defined(job.result(), name, awkward_dir)
 
 
+@pytest.mark.parametrize("published_no", [-1, 2], ids=["tables behind", "checkpoint behind"])
+def test_a_job_fails_if_its_tables_and_checkpoint_are_out_of_step(spark, root, feed, published_no):
+    job = FirstArrivals(spark, root)
+    feed(job, flows(spark, {"flow_id": 1}))
+    with job.store.change() as change:
+        change.progress["batch_no"] = published_no
+    with pytest.raises(StreamingQueryException, match="offers batch 1"):
+        feed(job, flows(spark, {"flow_id": 2}))
+
+
 def test_router_does_not_repeat_a_batch_whose_commit_was_lost(spark, tmp_path, root, feed):
     lines = [log_line("130", 1, 2), log_line("x", 1, 2), log_line("150", "", 2), "short", log_line("189", 3, 4)]
     rows = [{"entry_id": no, "line": line} for no, line in enumerate(lines)]
