@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.measures import heaviest
 from cellmeter.operators.groups import with_group_figures
-from cellmeter.storage import materialize, materialize_with_figures
+from cellmeter.storage import Passes, materialize, materialize_with_figures
 
 
 def _both_ways(first: str, second: str) -> Column:
@@ -48,9 +48,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     from a `node` to a lesser `parent`, and the passes end when no link has `moved`.
     """
     ends = [F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent")]
-    links = materialize(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
+    passes = Passes()
+    links, _ = passes.store(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
     while True:
-        links, figures = materialize_with_figures(_small_star(_large_star(links)), moved=F.count_if("moved"))
+        links, figures = passes.store(_small_star(_large_star(links)), moved=F.count_if("moved"))
         if not figures["moved"]:
             return links.select("node", F.col("parent").alias("component"))
 

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 SALTS = 256
 
 
+def salt_of(*spread_by: Column | str) -> Column:
+    """A number below `SALTS` that splits a group by columns that vary within it."""
+    return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))
+
+
 def with_group_figures(rows: DataFrame, keys: Sequence[str], spread_by: str, **figures: Column) -> DataFrame:
     """Add aggregates over each row's group, like a window that does not send the group to one task.
 
@@ -15,7 +20,7 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], spread_by: str, **f
     skewed join whose other side is grouped by the join key. So rows are salted by `spread_by`, a column
     that varies within a group, and each group's figures are copied to the salts that it uses.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", salt_of(spread_by))
     aggregates = [figure.alias(name) for name, figure in figures.items()]
     groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")

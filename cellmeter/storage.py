@@ -4,10 +4,12 @@ Paths are resolved by the session's Hadoop file systems, so anything Spark can w
 """
 
 import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -18,6 +20,8 @@ SUCCESS_MARKER = "_SUCCESS"
 UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # Spark's default encoding of instants is deprecated, and has no statistics that let readers skip data.
 _STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Once rows are stored, nothing reads the shuffles that made them. Spark would keep these until a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -31,12 +35,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """Like `qualified`, but percent-encoded, as tasks need it."""
+    return quote(qualified(spark, path), safe="/:@")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True if the path names a file or folder."""
     files, location = _resolve(spark, path)
     return files.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Return the bytes stored in a file, or anywhere below a folder."""
+    files, location = _resolve(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and any parents that it lacks."""
     files, location = _resolve(spark, path)
@@ -57,6 +72,24 @@ def expand_glob(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toUri().toString() for entry in files.globStatus(location) or []]
 
 
+def visible_matches(spark: SparkSession, source: str | Sequence[str]) -> list[str]:
+    """Expand paths or globs for Spark's readers. A wildcard never matches a name that starts with `_` or `.`.
+
+    Spark hides such names below a folder, but not where a glob matches them. A hidden name that is spelt
+    out is read. Raises `FileNotFoundError` if a path or glob names nothing visible.
+    """
+    found = []
+    for pattern in [source] if isinstance(source, str) else source:
+        files, location = _resolve(spark, pattern)
+        spelt = set(re.split(r"[/{,}]", re.sub(r"\\(.)", r"\1", qualified(spark, pattern))))
+        paths = [entry.getPath().toString() for entry in files.globStatus(location) or []]
+        visible = [path for path in paths if spelt.issuperset(re.findall(r"/([_.][^/]*)", path))]
+        if not visible:
+            raise FileNotFoundError(f"no such file or folder: {pattern}")
+        found += visible
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in found]
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """Read a small text file, such as a manifest."""
     files, location = _resolve(spark, path)
@@ -163,12 +196,21 @@ def publish_table(rows: DataFrame, out: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(out)
 
 
+def _store(rows: DataFrame, path: str, figures: dict[str, Column]) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    if figures:
+        rows = rows.observe(observation, *[value.alias(name) for name, value in figures.items()])
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        table = save(rows, path)
+    return table, observation.get if figures else {}
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, through a table that outlives any executor.
 
     Unlike a checkpoint, the table lets later steps prune columns and tells the optimizer its real size.
     """
-    return save(rows, scratch_path(rows.sparkSession, "rows"))
+    return _store(rows, scratch_path(rows.sparkSession, "rows"), {})[0]
 
 
 def materialize_with_figures(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
@@ -176,6 +218,21 @@ def materialize_with_figures(rows: DataFrame, **figures: Column) -> tuple[DataFr
 
     They are taken in the stage that writes, where Spark counts a task once however often it is retried.
     """
-    observation = Observation()
-    table = materialize(rows.observe(observation, *[value.alias(name) for name, value in figures.items()]))
-    return table, observation.get
+    return _store(rows, scratch_path(rows.sparkSession, "rows"), figures)
+
+
+class Passes:
+    """Stores the passes of an iteration, each of which needs only the one before, and keeps just the latest."""
+
+    def __init__(self):
+        self._latest = None
+
+    def store(self, rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+        """Like `materialize_with_figures`; then the table that this object stored before is removed."""
+        path = scratch_path(rows.sparkSession, "pass")
+        stored = _store(rows, path, figures)
+        if self._latest:
+            files, location = _resolve(rows.sparkSession, self._latest)
+            files.delete(location, True)
+        self._latest = path
+        return stored
