@@ -8,11 +8,17 @@ WITH texts AS (
 ),
 numbered AS MATERIALIZED (FROM texts),
 widths AS (SELECT DISTINCT least(len(words), 13) AS width FROM numbered WHERE is_item AND len(words) > 0),
+placed AS (
+    SELECT row_no, item_id, is_item, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS start
+    FROM numbered
+),
+ahead AS (
+    SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS next_words
+    FROM placed
+),
 runs AS (
-    SELECT row_no, item_id, is_item, width,
-           unnest(range(1, len(words) - width + 2)) AS start,
-           unnest([array_to_string(words[place:place + width - 1], ' ') FOR place IN range(1, len(words) - width + 2)]) AS run
-    FROM numbered JOIN widths ON NOT is_item OR width = least(len(words), 13)
+    SELECT row_no, item_id, is_item, start, width, array_to_string(next_words[:width], ' ') AS run
+    FROM ahead JOIN widths ON len(next_words) >= width AND (NOT is_item OR width = least(n_words, 13))
 ),
 hit_words AS (
     SELECT passage.row_no, item.item_id::VARCHAR AS item_id, unnest(range(passage.start, passage.start + passage.width)) AS place
