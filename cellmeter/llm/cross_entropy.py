@@ -18,6 +18,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,8 +76,19 @@ def _vocabulary(documents: DataFrame, size: int) -> tuple[dict[bytes, int], int]
     return {word: number for number, word in enumerate(chosen["word"].to_pylist(), _FIRST_WORD)}, figures["tokens"] or 0
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Store all first bytes of some numbers, then all second ones and so on, which shuffles compress far better."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of `_packed` arrays, and how many each row has."""
+    planes = [np.frombuffer(row, np.uint8).reshape(np.dtype(dtype).itemsize, -1) for row in column.to_pylist()]
+    return np.frombuffer(np.hstack(planes).T.tobytes(), dtype), np.array([own.shape[1] for own in planes])
+
+
 def _encode(text: bytes, vocabulary: dict[bytes, int]) -> bytes:
-    return np.array([*map(vocabulary.get, words_of(text), repeat(_UNKNOWN)), _BOUNDARY], np.int32).tobytes()
+    return _packed(np.array([*map(vocabulary.get, words_of(text), repeat(_UNKNOWN)), _BOUNDARY], np.int32))
 
 
 def _number_blocks(batches: Iterable[pa.RecordBatch], block_tokens: int) -> Iterator[pa.RecordBatch]:
@@ -89,12 +101,6 @@ def _number_blocks(batches: Iterable[pa.RecordBatch], block_tokens: int) -> Iter
         yield batch.append_column("block", pa.array(blocks))
 
 
-def _unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of a column of packed arrays, and how many each row has."""
-    rows = column.to_pylist()
-    return np.frombuffer(b"".join(rows), dtype), np.fromiter(map(len, rows), np.int64) // np.dtype(dtype).itemsize
-
-
 class _Block:
     """The n-grams of a block: `keys` are the distinct ones, and `places[k]` points to each token's of order k + 1."""
 
@@ -133,7 +139,7 @@ def _requests(rows: pa.Table, order: int, shards: int) -> pa.Table:
     counts = np.column_stack([np.bincount(places.ravel(), minlength=len(block.keys)) for places in uses]).astype(np.int32)
     numbers, cuts = np.unique(block.shards, return_index=True)
     packed = {
-        name: [part.tobytes() for part in np.split(values, cuts[1:])]
+        name: list(map(_packed, np.split(values, cuts[1:])))
         for name, values in {"keys": block.keys, "counts": counts}.items()
     }
     return pa.table({"block": pa.repeat(rows["block"][0], len(numbers)), "shard": numbers, **packed})
@@ -141,16 +147,16 @@ def _requests(rows: pa.Table, order: int, shards: int) -> pa.Table:
 
 def _replies(requests: pa.Table) -> pa.Table:
     keys, sizes = _unpacked(requests["keys"], np.int64)
-    counts = _unpacked(requests["counts"], np.int32)[0].reshape(-1, 2)
+    counts, _ = _unpacked(requests["counts"], (np.int32, 2))
     places = pc.dictionary_encode(keys).indices.to_numpy()
     totals = np.column_stack([np.bincount(places, own) for own in counts.T]).astype(np.int64)[places]
-    packed = [part.tobytes() for part in np.split(totals, sizes.cumsum()[:-1])]
+    packed = list(map(_packed, np.split(totals, sizes.cumsum()[:-1])))
     return requests.select(["block", "shard"]).append_column("totals", pa.array(packed, pa.binary()))
 
 
 def _losses(rows: pa.Table, replies: pa.Table, order: int, shards: int, models: list[dict], words: int) -> pa.Table:
     block = _Block(rows, order, shards)
-    totals = _unpacked(replies.sort_by("shard")["totals"], np.int64)[0].reshape(-1, 2)
+    totals, _ = _unpacked(replies.sort_by("shard")["totals"], (np.int64, 2))
     own_counts = [block.own_counts(places) for places in block.places]
     losses = []
     for model, counts, is_member in zip(models, totals.T, (block.in_target, np.ones_like(block.in_target))):
