@@ -10,10 +10,8 @@ same order. So even the most frequent n-gram crosses the shuffle only once per b
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import repeat
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +20,10 @@ from numpy.typing import DTypeLike
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from cellmeter.llm.columns import text_bytes
-from cellmeter.llm.tasks import batched, slices, words_of
+from cellmeter.llm.columns import whole_text
+from cellmeter.llm.tasks import scramble, slices
 from cellmeter.storage import materialize, materialize_with_figures
 
 ORDER = 2
@@ -37,43 +36,39 @@ SHARD_TOKENS = 1 << 21
 # Three ids of this width fill a 64-bit key. None is 0, so keys of different orders differ.
 _ID_BITS = 21
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_WORDS_COUNTED_AT_ONCE = 1 << 19
+_ROWS_AT_ONCE = 4096
+_ENCODED = pa.schema({"block": pa.int64(), "doc_id": pa.int64(), "n_tokens": pa.int64(), "tokens": pa.binary()})
 _SCORES = pa.schema(
     {"doc_id": pa.int64(), "n_tokens": pa.int64(), "target_loss": pa.float64(), "background_loss": pa.float64()}
 )
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of some texts, split at ASCII white space with A to Z lower-cased, and how many each text has."""
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+    words = split.flatten().view(pa.binary())
+    # A blank text splits into one empty word.
+    is_blank = pc.equal(pc.list_element(split, 0), "").to_numpy(zero_copy_only=False)
+    return words.filter(pc.not_equal(words, b"")), split.value_lengths().to_numpy() - is_blank
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def flush() -> pa.RecordBatch:
-        batch = pa.record_batch([list(counts), list(counts.values())], pa.schema({"word": pa.binary(), "uses": pa.int64()}))
-        counts.clear()
-        return batch
-
-    counts = Counter()
-    for rows in slices(batches):
-        for text in rows.column(0).to_pylist():
-            counts.update(words_of(text))
-        # The empty word stands for the ends of the documents.
-        counts[b""] += len(rows)
-        if len(counts) > _WORDS_COUNTED_AT_ONCE:
-            yield flush()
-    yield flush()
-
-
-def _vocabulary(documents: DataFrame, size: int) -> tuple[dict[bytes, int], int]:
-    """Number the most frequent words, and count all tokens. Words that tie at the limit are all left out."""
-    partial_counts = documents.select(text_bytes().alias("text")).mapInArrow(_count_words, "word binary, uses long")
-    counts, figures = materialize_with_figures(
-        partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")), tokens=F.sum("uses")
-    )
-    common = counts.where((F.col("uses") >= MIN_WORD_COUNT) & (F.length("word") > 0))
+    for rows in slices(batches, _ROWS_AT_ONCE):
+        yield pa.record_batch(_words(rows["text"])[0].value_counts().flatten(), ["word", "uses"])
+
+
+def _vocabulary(texts: DataFrame, size: int) -> pa.Array:
+    """List the most frequent words. Words that tie at the limit are all left out."""
+    partial_counts = texts.select("text").mapInArrow(_count_words, "word binary, uses long")
+    counts = partial_counts.groupBy("word").agg(F.sum("uses").alias("uses"))
+    common = materialize(counts.where(F.col("uses") >= MIN_WORD_COUNT))
     too_few, taken = 0, 0
     for uses, words in common.groupBy("uses").count().orderBy(F.desc("uses")).limit(size + 1).collect():
         if (taken := taken + words) > size:
             too_few = uses
             break
     chosen = common.where(F.col("uses") > too_few).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
-    return {word: number for number, word in enumerate(chosen["word"].to_pylist(), _FIRST_WORD)}, figures["tokens"] or 0
+    return chosen["word"].combine_chunks()
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -87,39 +82,64 @@ def _unpacked(column: pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, np
     return np.frombuffer(np.hstack(planes).T.tobytes(), dtype), np.array([own.shape[1] for own in planes])
 
 
-def _encode(text: bytes, vocabulary: dict[bytes, int]) -> bytes:
-    return _packed(np.array([*map(vocabulary.get, words_of(text), repeat(_UNKNOWN)), _BOUNDARY], np.int32))
-
-
-def _number_blocks(batches: Iterable[pa.RecordBatch], block_tokens: int) -> Iterator[pa.RecordBatch]:
-    """Put consecutive documents in blocks of about `block_tokens`, whatever their ids and texts are."""
+def _encode(batches: Iterable[pa.RecordBatch], vocabulary: pa.Array, block_tokens: int) -> Iterator[pa.RecordBatch]:
+    """Turn texts into tokens, and put consecutive ones in blocks of about `block_tokens`, whatever their ids."""
     before = 0
-    for batch in batches:
-        sizes = pc.binary_length(batch["tokens"]).to_numpy().astype(np.int64) // np.int32().itemsize
-        blocks = (TaskContext.get().partitionId() << 32) + (before + sizes.cumsum() - sizes) // block_tokens
+    for rows in slices(batches, _ROWS_AT_ONCE):
+        words, counts = _words(rows["text"])
+        ids = pc.index_in(words, vocabulary).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
+        sizes = counts.astype(np.int64) + 1
+        starts = sizes.cumsum() - sizes
+        tokens = np.split(np.insert(ids, counts.cumsum(), _BOUNDARY), starts[1:])
+        blocks = (TaskContext.get().partitionId() << 32) + (before + starts) // block_tokens
         before += int(sizes.sum())
-        yield batch.append_column("block", pa.array(blocks))
+        yield pa.record_batch([blocks, rows["doc_id"], sizes, list(map(_packed, tokens))], _ENCODED)
+
+
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """Like a stable `argsort`. Where there is room, sorting keys with their places attached is many times faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
 
 
 class _Block:
-    """The n-grams of a block: `keys` are the distinct ones, and `places[k]` points to each token's of order k + 1."""
+    """The n-grams of a block, whose rows are documents and, without tokens, the ids of those in the target.
+
+    `keys` are the distinct n-grams, by `shards`. For each order and token, `places` points to the key of the
+    n-gram that ends there, and `own_counts` says how often that occurs in the token's own document.
+    """
 
     def __init__(self, rows: pa.Table, order: int, shards: int):
-        tokens, self.sizes = _unpacked(rows["tokens"], np.int32)
-        self.starts = self.sizes.cumsum() - self.sizes
-        self.in_target = np.repeat(rows["in_target"].to_numpy(), self.sizes)
+        documents, members = rows.filter(rows["tokens"].is_valid()), rows.filter(rows["tokens"].is_null())
+        tokens, self.sizes = _unpacked(documents["tokens"], np.int32)
+        self.doc_ids, self.starts = documents["doc_id"], self.sizes.cumsum() - self.sizes
+        self.in_target = np.repeat(pc.is_in(self.doc_ids, members["doc_id"]).to_numpy(), self.sizes)
         grams, padding = [tokens.astype(np.int64)], 0
         for _ in range(1, order):
             padding = padding << _ID_BITS | _BOUNDARY
             grams.append(self.shifted(grams[-1], padding) << _ID_BITS | tokens)
-        coded = pc.dictionary_encode(np.concatenate(grams))
-        keys = coded.dictionary.to_numpy()
-        shard_of = (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32).astype(np.int64) % shards
-        by_shard = np.lexsort([keys, shard_of])
-        place_of = np.empty(len(keys), np.int32)
-        place_of[by_shard] = np.arange(len(keys))
+        self._by_key = _stable_order(np.concatenate(grams))
+        ordered = np.concatenate(grams)[self._by_key]
+        self._opens_key = np.diff(ordered, prepend=0) != 0
+        keys = ordered[self._opens_key]
+        shard_of = (scramble(keys.view(np.uint64)) % shards).astype(np.int64)
+        by_shard = _stable_order(shard_of)
         self.keys, self.shards = keys[by_shard], shard_of[by_shard]
-        self.places = place_of[coded.indices.to_numpy()].reshape(order, -1)
+        self.places = self._per_token(_stable_order(by_shard), self._opens_key)
+
+    def _per_token(self, values: np.ndarray, opens_run: np.ndarray) -> np.ndarray:
+        """Give each order and token the value of its run in the sorted n-grams."""
+        spread = np.empty(len(opens_run), np.int32)
+        spread[self._by_key] = values[opens_run.cumsum() - 1]
+        return spread.reshape(-1, len(self.in_target))
+
+    @cached_property
+    def own_counts(self) -> np.ndarray:
+        documents = np.tile(np.repeat(self.starts.astype(np.int32), self.sizes), len(self.places))[self._by_key]
+        opens_run = self._opens_key | (np.diff(documents, prepend=0) != 0)
+        return self._per_token(np.diff(np.flatnonzero(opens_run), append=len(opens_run)), opens_run)
 
     def shifted(self, values: np.ndarray, first) -> np.ndarray:
         """The value of the token before each one, or `first` at the start of a document."""
@@ -127,11 +147,6 @@ class _Block:
         earlier[self.starts] = first
         return earlier
 
-    def own_counts(self, places: np.ndarray) -> np.ndarray:
-        """How often each token's n-gram occurs in its own document."""
-        coded = pc.dictionary_encode(np.repeat(self.starts, self.sizes) << 32 | places).indices.to_numpy()
-        return np.bincount(coded)[coded]
-
 
 def _requests(rows: pa.Table, order: int, shards: int) -> pa.Table:
     block = _Block(rows, order, shards)
@@ -157,17 +172,16 @@ def _replies(requests: pa.Table) -> pa.Table:
 def _losses(rows: pa.Table, replies: pa.Table, order: int, shards: int, models: list[dict], words: int) -> pa.Table:
     block = _Block(rows, order, shards)
     totals, _ = _unpacked(replies.sort_by("shard")["totals"], (np.int64, 2))
-    own_counts = [block.own_counts(places) for places in block.places]
     losses = []
     for model, counts, is_member in zip(models, totals.T, (block.in_target, np.ones_like(block.in_target))):
         probability = 1 / words
         context_uses = model["tokens"] - is_member * np.repeat(block.sizes, block.sizes)
-        for places, own in zip(block.places, own_counts):
+        for places, own in zip(block.places, block.own_counts):
             uses = counts[places] - is_member * own
             probability = (uses + model["smoothing"] * probability) / (context_uses + model["smoothing"])
             context_uses = block.shifted(uses, model["documents"] - is_member[block.starts])
         losses.append(np.add.reduceat(-np.log2(probability), block.starts) / block.sizes)
-    return pa.table([rows["doc_id"], block.sizes, *losses], _SCORES)
+    return pa.table([block.doc_ids, block.sizes, *losses], _SCORES)
 
 
 def cross_entropy_difference(
@@ -192,35 +206,25 @@ def cross_entropy_difference(
     """
     if not 1 <= order <= 64 // _ID_BITS or vocabulary_size + _FIRST_WORD > 1 << _ID_BITS:
         raise ValueError(f"the order must be 1 to {64 // _ID_BITS}, and word ids must fit in {_ID_BITS} bits")
-    numbered, tokens = _vocabulary(documents, vocabulary_size)
-    vocabulary = documents.sparkSession.sparkContext.broadcast(numbered)
-    token_ids = batched(lambda text: _encode(text, vocabulary.value), "binary", text_bytes())
-    marked = materialize(target_ids.select("doc_id", F.lit(True).alias("in_target")).distinct())
-    encoded = documents.select(F.col("doc_id").cast("long"), token_ids.alias("tokens")).join(marked, "doc_id", "left")
-    blocks, sizes = materialize_with_figures(
-        encoded.fillna({"in_target": False}).mapInArrow(
-            partial(_number_blocks, block_tokens=block_tokens), "doc_id long, tokens binary, in_target boolean, block long"
-        ),
-        documents=F.count("*"),
-        target_documents=F.count_if("in_target"),
-        target_tokens=F.expr("ifnull(sum(if(in_target, length(tokens) DIV 4, 0)), 0)"),
-    )
-    models = [
-        {"documents": sizes["target_documents"], "tokens": sizes["target_tokens"], "smoothing": smoothing},
-        {
-            "documents": sizes["documents"],
-            "tokens": tokens,
-            "smoothing": smoothing * tokens / sizes["target_tokens"] if sizes["target_tokens"] else smoothing,
-        },
-    ]
-    shards = max(math.ceil(tokens / shard_tokens), 1)
-    requests = blocks.groupBy("block").applyInArrow(
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    listed = _vocabulary(texts, vocabulary_size)
+    vocabulary = documents.sparkSession.sparkContext.broadcast(listed)
+    encoded = texts.mapInArrow(lambda rows: _encode(rows, vocabulary.value, block_tokens), from_arrow_schema(_ENCODED))
+    sizes = {"documents": F.count("*"), "tokens": F.zeroifnull(F.sum("n_tokens"))}
+    encoded, background = materialize_with_figures(encoded, **sizes)
+    in_target = encoded.drop("tokens").join(target_ids.select("doc_id"), "doc_id", "semi")
+    members, target = materialize_with_figures(in_target, **sizes)
+    blocks = encoded.unionByName(members, allowMissingColumns=True).drop("n_tokens").groupBy("block")
+    scale = background["tokens"] / target["tokens"] if target["tokens"] else 1
+    models = [target | {"smoothing": smoothing}, background | {"smoothing": smoothing * scale}]
+    shards = max(math.ceil(background["tokens"] / shard_tokens), 1)
+    requests = blocks.applyInArrow(
         lambda rows: _requests(rows, order, shards), "block long, shard long, keys binary, counts binary"
     )
     replies = requests.groupBy("shard").applyInArrow(_replies, "block long, shard long, totals binary")
-    words = len(numbered) + len({_BOUNDARY, _UNKNOWN})
-    losses = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
+    words = len(listed) + len({_BOUNDARY, _UNKNOWN})
+    losses = blocks.cogroup(replies.groupBy("block")).applyInArrow(
         lambda rows, answers: _losses(rows, answers, order, shards, models, words),
-        "doc_id long, n_tokens long, target_loss double, background_loss double",
+        from_arrow_schema(_SCORES),
     )
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
