@@ -71,10 +71,11 @@ def _screened_shingles(documents: DataFrame, widths: list[int], wanted: DataFram
 
 
 def _prefixes(shingles: DataFrame, documents: DataFrame, widths: list[int], window_words: int) -> DataFrame:
-    """Keep the shingles of each window that are rarest in the whole corpus."""
-    counts = _screened_shingles(documents, widths, shingles).groupBy("shingle").count()
+    """Keep the shingles of each window that are rarest in the whole corpus, counted by slot to bound the shuffle."""
+    counts = _screened_shingles(documents, widths, shingles).groupBy("slot").count()
+    counted = shingles.select("*", _slot()).join(counts, "slot", "left")
     by_rarity = [F.asc_nulls_first("count"), "shingle", "place"]
-    ranked = top_rows(shingles.join(counts, "shingle", "left"), ["window_id"], by_rarity, window_words, "rarity")
+    ranked = top_rows(counted, ["window_id"], by_rarity, window_words, "rarity")
     return ranked.where((F.col("rarity") <= F.col("may_miss") + 1) & F.col("count").isNotNull()).selectExpr(
         "shingle", "window_id", "words AS window", "place AS offset", "width", "may_miss"
     )
