@@ -3,6 +3,9 @@
 A single gateway's hourly counts are noisy and have outages in them, while the rhythm of the day and
 of the week is much the same everywhere. So a forecast is the gateway's own level times a weekly
 profile learnt from all gateways together.
+
+All history informs both. A day weighs less the further it is from its gateway's latest data, and the
+further its count is from that gateway's median, so floods and outages fade out without any ceiling.
 """
 
 import logging
@@ -13,55 +16,69 @@ from pyspark.sql import functions as F
 
 from cellmeter import storage
 from cellmeter.functions.flows import known
-from cellmeter.functions.measures import total
 from cellmeter.functions.times import HOUR, slot
 from cellmeter.models.periods import day_after, held_out_start
 
 log = logging.getLogger(__name__)
 
 WEEK_HOURS = 168
-HISTORY_HOURS = 8 * WEEK_HOURS
+# A day that is this far from its gateway's latest data has half the weight. No day's weight is zero.
+HALF_WEIGHT_DAYS = 28
 # An hour of the week needs this many records before its own rate outweighs the smooth profile.
 PROFILE_PRIOR = 2000
-# An hour counts for at most this multiple of its gateway's 90th percentile.
-FLOOD_FACTOR = 4
+# Added to daily counts before they are compared, since small ones differ greatly by chance.
+CHANCE_RECORDS = 10
+
 
+def _day() -> Column:
+    return F.floor(F.col("hour") / 24).alias("day")
 
-def _hour_of_week() -> Column:
-    return F.pmod("hour", F.lit(WEEK_HOURS)).cast("int")
 
+def _weighted_days(past: DataFrame) -> DataFrame:
+    """Give each gateway its `records` and their `weight` for every day, since its first, on which the feed ran."""
+    daily = past.groupBy("ip", _day()).agg(F.sum("records").alias("records"))
+    feed_days = np.array([day for (day,) in past.select(_day()).distinct().collect()], np.int64)
+    gateways = daily.groupBy("ip").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.median("records").alias("usual"),
+    )
+    records = F.zeroifnull("records")
+    recency = 1 / (1 + ((F.col("day") - F.col("last_day")) / HALF_WEIGHT_DAYS) ** 2)
+    plausibility = F.exp(-(F.log((records + CHANCE_RECORDS) / (F.col("usual") + CHANCE_RECORDS)) ** 2))
+    days = gateways.withColumn("day", F.explode(F.lit(feed_days))).where("day >= first_day")
+    days = days.join(daily, ["ip", "day"], "left")
+    return days.select("ip", "day", records.alias("records"), (recency * plausibility).alias("weight"))
 
-def _without_floods(hourly: DataFrame) -> DataFrame:
-    """Temper freak hours, such as a probe sending one record over and over, which will not recur."""
-    ceilings = hourly.groupBy("ip").agg((FLOOD_FACTOR * F.percentile_approx("records", 0.9)).alias("ceiling"))
-    return hourly.join(ceilings, "ip").withColumn("records", F.least("records", "ceiling"))
 
+def _sums_by_place(rows: DataFrame, number: str, places: int, value: Column) -> np.ndarray:
+    sums = dict(rows.groupBy(F.pmod(number, F.lit(places))).agg(F.sum(value * F.col("weight"))).collect())
+    return np.array([sums.get(place, 0.0) for place in range(places)])
 
-def _weekly_profile(history: DataFrame) -> np.ndarray:
-    """Estimate the relative rate of each hour of the week from `records` per `hour`, all before hour 0."""
-    records, first_hour = np.zeros(WEEK_HOURS), -1
-    for place, count, earliest in history.groupBy(_hour_of_week()).agg(F.sum("records"), F.min("hour")).collect():
-        records[place], first_hour = count, min(first_hour, earliest)
-    seen = np.bincount(np.arange(first_hour, 0) % WEEK_HOURS, minlength=WEEK_HOURS)
-    # What each hour would hold at a flat rate. Adding 1 to both sides keeps unseen hours at that rate.
-    flat = seen * records.sum() / seen.sum()
-    by_day, by_hour = (
-        (records.reshape(7, 24).sum(axis) + 1) / (flat.reshape(7, 24).sum(axis) + 1) for axis in (1, 0)
-    )
-    return (records + PROFILE_PRIOR * np.outer(by_day, by_hour).ravel()) / (flat + PROFILE_PRIOR)
+
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(value * F.col("weight")) / F.sum("weight")
+
+
+def _weekly_profile(past: DataFrame, days: DataFrame) -> np.ndarray:
+    """Estimate the relative rate of each of the 7 by 24 hours of the week."""
+    hours = past.select("*", _day()).join(days.drop("records"), ["ip", "day"])
+    records = _sums_by_place(hours, "hour", WEEK_HOURS, F.col("records")).reshape(7, 24)
+    means = days.groupBy("ip").agg(_weighted_mean(F.col("records")).alias("mean"))
+    # What each hour would hold at flat rates. Adding 1 to both sides keeps unseen hours at those.
+    flat = np.outer(_sums_by_place(days.join(means, "ip"), "day", 7, F.col("mean")), np.full(24, 1 / 24))
+    by_day, by_hour = ((records.sum(axis) + 1) / (flat.sum(axis) + 1) for axis in (1, 0))
+    return (records + PROFILE_PRIOR * np.outer(by_day, by_hour)) / (flat + PROFILE_PRIOR)
 
 
 def forecast_week(hourly: DataFrame) -> DataFrame:
     """Forecast hours 0 to 167 of each `ip` from its `records` in negative hours."""
-    past = _without_floods(hourly.where(F.col("hour") < 0))
-    is_recent = F.col("hour") >= -HISTORY_HOURS
-    profile = _weekly_profile(past.where(is_recent))
-    # Entry n is the profile summed over the last n hours, which is what a gateway of that age has been through.
-    exposures = np.concatenate([[0], np.cumsum(profile[::-1])])
-    age = F.least(-F.min("hour"), F.lit(HISTORY_HOURS)).cast("int")
-    exposure = F.floor(age / WEEK_HOURS) * float(profile.sum()) + F.get(F.lit(exposures), age % WEEK_HOURS)
-    levels = past.groupBy("ip").agg((total(F.when(is_recent, F.col("records"))) / exposure).alias("level"))
-    week = levels.select("*", F.posexplode(F.lit(profile)).alias("hour", "rate"))
+    past = hourly.where(F.col("hour") < 0)
+    days = storage.materialize(_weighted_days(past))
+    profile = _weekly_profile(past, days)
+    exposure = F.get(F.lit(profile.sum(axis=1)), F.pmod("day", F.lit(7)).cast("int"))
+    levels = days.groupBy("ip").agg((_weighted_mean(F.col("records")) / _weighted_mean(exposure)).alias("level"))
+    week = levels.select("*", F.posexplode(F.lit(profile.ravel())).alias("hour", "rate"))
     return week.select("ip", "hour", (F.col("level") * F.col("rate")).alias("forecast_records"))
 
 

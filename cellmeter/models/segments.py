@@ -4,22 +4,21 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellmeter import storage
 from cellmeter.functions.flows import known
+from cellmeter.operators.ranking import running_sums
 from cellmeter.session import cached
 
 SEGMENTS = 6
 MIN_RECORDS = 10
-# K-means works on dense vectors, in which categories beyond this many share an axis. Where there are
-# that many, its result is only the start for `_settle`, which tells them all apart.
-DENSE_AXES = 255
 SEEDS = (1, 2, 3)
-# Segments have settled when at most this share of the phones changes segment in a step.
-SETTLED_SHARE = 0.005
+# K-means ends when its centres stand still, and not after some number of steps.
+UNTIL_SETTLED = 2**31 - 1
 
 
 def category_mixes(records: DataFrame, min_records: int = MIN_RECORDS) -> DataFrame:
@@ -31,20 +30,22 @@ def category_mixes(records: DataFrame, min_records: int = MIN_RECORDS) -> DataFr
     )
 
 
-def _vectors(mixes: DataFrame, axes: list[str]) -> DataFrame:
-    """Turn each phone's mix into `features`. Position 0 holds the categories that are not among `axes`."""
-    on_axes = mixes.groupBy("phone", F.array_position(F.lit(axes), F.col("category")).alias("axis"))
-    shares = F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares")
-    dense = F.transform(F.sequence(F.lit(0), F.lit(len(axes))), lambda axis: F.zeroifnull(F.col("shares")[axis]))
-    points = on_axes.agg(F.sum("share").alias("share")).groupBy("phone").agg(shares)
-    return points.select("phone", array_to_vector(dense).alias("features"))
+def _vectors(mixes: DataFrame) -> DataFrame:
+    """Turn each phone's mix into `features`, a sparse vector with an axis for every category."""
+    axes = storage.materialize(running_sums(mixes.select("category").distinct(), [], ["category"], axis=F.lit(1)))
+    entries = F.sort_array(F.collect_list(F.struct((F.col("axis") - 1).alias("index"), "share")))
+    points = mixes.join(axes, "category").groupBy("phone", "axis_overall").agg(entries.alias("entries"))
+    # SQL has no constructor for sparse vectors, but can read their stored form, in which they have type 0.
+    stored = F.expr("struct(0 AS type, axis_overall AS size, entries.index AS indices, entries.share AS values)")
+    parsed = F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))
+    return points.select("phone", parsed.vector.alias("features"))
 
 
 def _best_k_means(vectors: DataFrame, segments: int) -> KMeansModel:
     """Run k-means from several starts side by side, since a single one can stall in a poor optimum."""
 
     def run(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=60, predictionCol="segment").fit(vectors)
+        return KMeans(k=segments, seed=seed, maxIter=UNTIL_SETTLED, predictionCol="segment").fit(vectors)
 
     with ThreadPoolExecutor(len(SEEDS)) as pool:
         runs = [pool.submit(inheritable_thread_target(vectors.sparkSession)(run), seed) for seed in SEEDS]
@@ -53,27 +54,10 @@ def _best_k_means(vectors: DataFrame, segments: int) -> KMeansModel:
 
 def _cluster(mixes: DataFrame, segments: int) -> DataFrame:
     """Give each phone its `segment`."""
-    by_weight = mixes.groupBy("category").agg(F.sum("share").alias("weight")).orderBy(F.desc("weight"), "category")
-    axes = [row.category for row in by_weight.head(DENSE_AXES)]
-    if not axes:
+    if mixes.isEmpty():
         return mixes.select("phone", F.lit(0).alias("segment"))
-    with cached(_vectors(mixes, axes)) as vectors:
-        members = storage.materialize(_best_k_means(vectors, segments).transform(vectors).select("phone", "segment"))
-    return _settle(mixes, members) if len(axes) == DENSE_AXES else members
-
-
-def _settle(mixes: DataFrame, members: DataFrame) -> DataFrame:
-    """Go on with the steps of k-means on the sparse mixes, however many categories they have."""
-    while True:
-        measured = _with_distances(mixes, storage.materialize(_centres(mixes, members))).join(members, "phone")
-        moves = _nearest()["distance"] < _own_distance() - 1e-9
-        members, figures = storage.materialize_with_figures(
-            measured.select("phone", _nearest()["segment"].alias("segment"), moves.alias("moved")),
-            phones=F.count("*"),
-            moved=F.count_if("moved"),
-        )
-        if figures["moved"] <= SETTLED_SHARE * figures["phones"]:
-            return members
+    with cached(_vectors(mixes)) as vectors:
+        return storage.materialize(_best_k_means(vectors, segments).transform(vectors).select("phone", "segment"))
 
 
 def _centres(mixes: DataFrame, members: DataFrame) -> DataFrame:

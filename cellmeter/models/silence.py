@@ -1,12 +1,12 @@
 """Predict which recently active phones will cause no traffic in the next two weeks.
 
-A logistic regression on how recently and how often a phone was seen. It learns from the same
-question asked two weeks earlier, whose answer is known by now.
+A logistic regression on how recently and how often a phone was seen, over its whole history. It learns
+from the same question asked two weeks earlier, whose answer is known by now. One of its inputs is the
+answer of a model that needs no examples, which stands alone while the history is too short to learn from.
 """
 
 import json
 import logging
-import math
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -18,12 +18,17 @@ from pyspark.sql import functions as F
 from cellmeter import storage
 from cellmeter.functions.flows import known
 from cellmeter.functions.measures import total
-from cellmeter.models.periods import day_after, held_out_start, received_day, received_since
+from cellmeter.models.periods import day_after, held_out_start, received_day
 
 log = logging.getLogger(__name__)
 
 HORIZON_DAYS = 14
-FEATURES = ("idle_days", "recent_records", "earlier_records", "active_days", "missed_records")
+FEATURES = ("prior_log_odds", "idle_days", "recent_records", "daily_records", "active_share")
+# Without examples, a phone is taken to leave after this many days on average, and a new one to be active weekly.
+MEAN_LIFETIME_DAYS = 365
+PRIOR_DAYS = 7
+# Each outcome needs this many examples before they say more than that does.
+MIN_EXAMPLES = 10
 
 MODEL = "model.json"
 QUALITY = "quality.json"
@@ -54,27 +59,35 @@ def daily_activity(records: DataFrame) -> DataFrame:
     return records.where(known("phone")).groupBy("phone", received_day().alias("day")).count()
 
 
+def _prior_log_odds(active_days: Column, known_days: Column, idle_days: Column) -> Column:
+    """The odds that a phone has left, or else merely stays idle, if its active days come at a steady unknown rate."""
+
+    def stays_idle(days: Column | int, after: Column) -> Column:
+        return ((after + PRIOR_DAYS) / (after + PRIOR_DAYS + days)) ** active_days
+
+    left, stayed = idle_days / MEAN_LIFETIME_DAYS, stays_idle(idle_days - 1, after=known_days - idle_days)
+    still_idle = stayed * stays_idle(HORIZON_DAYS, after=known_days - 1)
+    return F.log(left + still_idle) - F.log(stayed - still_idle)
+
+
 def phone_features(activity: DataFrame, today: int) -> DataFrame:
-    """Describe the phones seen in the two weeks before `today`, using only days before it.
+    """Describe the phones seen in the two weeks before `today`, from all days before it.
 
     `went_silent` is the outcome: whether `activity` lacks the phone in the two weeks from `today`.
     """
     age = today - F.col("day")
-    idle_days = F.min(F.when(age > 0, age))
-    recent = total(F.when(age.between(1, HORIZON_DAYS), F.col("count")))
-    earlier = total(F.when(age > HORIZON_DAYS, F.col("count")))
-    # Records that the phone's usual rate would have brought since it was last seen.
-    missed = (recent + earlier) * (idle_days - 1) / (2 * HORIZON_DAYS)
-    values = (idle_days, recent, earlier, F.count_if(age > 0), missed)
-    return (
-        activity.where(age.between(1 - HORIZON_DAYS, 2 * HORIZON_DAYS))
-        .groupBy("phone")
-        .agg(
-            *[F.log1p(value).alias(name) for name, value in zip(FEATURES, values)],
-            (F.count_if(age <= 0) == 0).alias("went_silent"),
-        )
-        .where(F.col("recent_records") > 0)
+    phones = activity.groupBy("phone").agg(
+        F.min(F.when(age > 0, age)).alias("idle"),
+        F.max(age).alias("known_days"),
+        F.count_if(age > 0).alias("active_days"),
+        total(F.when(age.between(1, HORIZON_DAYS), F.col("count"))).alias("recent"),
+        total(F.when(age > 0, F.col("count"))).alias("records"),
+        (F.count_if(age.between(1 - HORIZON_DAYS, 0)) == 0).alias("went_silent"),
     )
+    rates = [F.col(name) / (F.col("known_days") + PRIOR_DAYS) for name in ("records", "active_days")]
+    values = [_prior_log_odds(*map(F.col, ("active_days", "known_days", "idle"))), *map(F.log, ["idle", "recent", *rates])]
+    named = [value.alias(name) for name, value in zip(FEATURES, values)]
+    return phones.where(F.col("recent") > 0).select("phone", "known_days", "went_silent", *named)
 
 
 def _outcome_counts(phones: DataFrame) -> tuple[int, int]:
@@ -82,11 +95,11 @@ def _outcome_counts(phones: DataFrame) -> tuple[int, int]:
 
 
 def fit(examples: DataFrame) -> SilenceModel:
-    """Learn from `phone_features`. Without both outcomes, the model is just a smoothed base rate."""
-    examples = storage.materialize(examples)
+    """Learn from the `phone_features` of phones with a week's history or more, or else go by the prior odds."""
+    examples = storage.materialize(examples.where(F.col("known_days") >= PRIOR_DAYS))
     silent, active = _outcome_counts(examples)
-    if not silent or not active:
-        return SilenceModel(math.log((silent + 1) / (active + 1)), {})
+    if min(silent, active) < MIN_EXAMPLES:
+        return SilenceModel(0.0, {"prior_log_odds": 1.0})
     labelled = examples.withColumn("label", F.col("went_silent").cast("double"))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
     fitted = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(vectors)
@@ -104,16 +117,14 @@ def _quality(predictions: DataFrame) -> dict:
 def predict_coming_weeks(records: DataFrame, fitted: str) -> DataFrame:
     """Predict silence after the last arrival, from the model that `predict_held_out` stored in `fitted`."""
     model = SilenceModel.load(records.sparkSession, f"{fitted}/{MODEL}")
-    today = day_after(records)
-    activity = daily_activity(records.where(received_since(today - 2 * HORIZON_DAYS)))
-    return phone_features(activity, today).select("phone", model.risk().alias("silence_risk"))
+    return phone_features(daily_activity(records), day_after(records)).select("phone", model.risk().alias("silence_risk"))
 
 
 def predict_held_out(records: DataFrame, out: str) -> DataFrame:
     """Predict silence in the last two weeks from what came before. `out` receives `MODEL` and `QUALITY`."""
     spark = records.sparkSession
     today = held_out_start(records, HORIZON_DAYS)
-    activity = storage.materialize(daily_activity(records.where(received_since(today - 3 * HORIZON_DAYS))))
+    activity = storage.materialize(daily_activity(records))
     with storage.publishing(spark, out) as draft:
         model = fit(phone_features(activity, today - HORIZON_DAYS))
         model.save(spark, f"{draft}/{MODEL}")

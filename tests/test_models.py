@@ -4,8 +4,12 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from cellmeter.functions.times import WEEK, shifted
 from cellmeter.models import anomalies, categories, load_forecast, segments, silence
+from cellmeter.models.periods import held_out_start, received_since
+from cellmeter.sources.tables import flow_records
 from tests.support import assert_same_rows, at, flows
 
 
@@ -22,13 +26,13 @@ def test_stored_centres_place_new_phones(spark, tmp_path):
     assert placed.centre_distance == pytest.approx(0, abs=1e-7)
 
 
-def test_segments_tell_apart_categories_that_share_a_dense_axis(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(segments, "DENSE_AXES", 2)
-    rng = random.Random(6)
-    tastes = {str(no): ["x", "y", "x", "y", *rng.choice("abcdef") * 5] for no in range(90)}
-    rows = [{"phone": phone, "category": rng.choice(taste)} for phone, taste in tastes.items() for _ in range(20)]
-    fitted = segments.segment_phones(flows(spark, *rows), f"{tmp_path}/centres")
-    assert_same_rows(fitted, segments.assign_phones(flows(spark, *rows), f"{tmp_path}/centres"))
+def test_segments_hold_over_300_categories(spark, tmp_path):
+    everywhere = [{"phone": f"broad{no}", "category": f"c{kind}"} for no in range(60) for kind in range(295)]
+    tastes = [{"phone": f"{taste}{no}", "category": taste} for taste in "vwxyz" for no in range(9) for _ in range(10)]
+    records = flows(spark, *everywhere, *tastes)
+    fitted = segments.segment_phones(records, f"{tmp_path}/centres")
+    assert fitted.selectExpr("left(phone, 1)", "segment").distinct().count() == fitted.select("segment").distinct().count() == 6
+    assert_same_rows(fitted.drop("centre_distance"), segments.assign_phones(records, f"{tmp_path}/centres").drop("centre_distance"))
 
 
 def counted_flow(day: int, category: str | None, down_flow: int) -> dict:
@@ -75,6 +79,29 @@ def test_forecast_does_not_expect_a_flood_of_copies_to_recur(spark, tmp_path):
     assert [row.forecast_records for row in rows.collect()] == pytest.approx([1] * 168, rel=0.25)
 
 
+def test_forecast_beats_both_naive_ones_after_a_long_gap(spark, samples, tmp_path):
+    records = flow_records(spark, f"{samples}/sf0.01")
+    is_last_week = received_since(held_out_start(records, 7))
+    moved = F.when(is_last_week, shifted("received_at", 8 * WEEK)).otherwise(F.col("received_at"))
+    load_forecast.forecast_held_out(records.withColumn("received_at", moved), f"{tmp_path}/errors")
+    errors = spark.read.parquet(f"{tmp_path}/errors").first()
+    assert errors.forecast_error < 0.9 * min(errors.zero_error, errors.last_week_error)
+
+
+@pytest.mark.parametrize("days", [28, 30, 36])
+def test_silence_is_predicted_from_a_short_history(spark, samples, tmp_path, days):
+    records = flow_records(spark, f"{samples}/sf0.1")
+    silence.predict_held_out(records.where(received_since(held_out_start(records, days))), f"{tmp_path}/out")
+    assert json.loads((tmp_path / "out" / silence.QUALITY).read_text())["area_under_roc"] >= 0.65
+
+
+def test_all_earlier_days_describe_a_phone(spark):
+    days = {"old": [-300, 0], "new": [0]}
+    activity = silence.daily_activity(flows(spark, *[{"phone": name, "received_at": at(days=no)} for name in days for no in days[name]]))
+    features = silence.phone_features(activity, int(at(days=1).timestamp()) // 86_400)
+    assert_same_rows(features.select("phone", "known_days"), [("old", 301), ("new", 1)])
+
+
 def test_silence_risks_do_not_depend_on_what_happened_later(spark, tmp_path):
     rng = random.Random(5)
     last_days = {str(no): min(rng.randrange(10, 70), 56) for no in range(150)}
