@@ -30,18 +30,18 @@ def duplicate_files(files: DataFrame, file_key: str = "file_path") -> DataFrame:
     return grouped.where(F.col("group_size") > 1).select(file_key, "original_id", "group_size", "plain_bytes")
 
 
-def rejected_lines(files: DataFrame, file_key: str = "file_path") -> DataFrame:
+def rejected_lines(located_lines: DataFrame, file_key: str = "file_path") -> DataFrame:
     """Locate every line that the reports skip or reject, with the reason."""
-    parsed = parse_log(landing.located_lines(landing.unpack_blocks(files)))
+    parsed = parse_log(located_lines)
     return parsed.where(~is_accepted()).select(file_key, "byte_offset", "line_id", "reason")
 
 
 def top_phone_evidence(
-    files: DataFrame, file_key: str = "file_path", phones: int = 100, lines_each: int = 3
+    located_lines: DataFrame, file_key: str = "file_path", phones: int = 100, lines_each: int = 3
 ) -> DataFrame:
     """Trace the heaviest phones back to the locations of their largest lines."""
     line_flow = (F.col("up_flow") + F.col("down_flow")).alias("line_flow")
-    located = extract_records(landing.located_lines(landing.unpack_blocks(files)))
+    located = extract_records(located_lines)
     records = materialize(located.select("phone", file_key, "byte_offset", line_flow))
     board = F.sort_array(F.collect_list(F.struct(F.bitwise_not("total_flow"), "phone", "total_flow")))
     leaders = (

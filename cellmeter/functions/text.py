@@ -9,6 +9,8 @@ TAB = "\t"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 
+# Spark's row ids hold the task's number above this many bits.
+_ROW_NUMBER_BITS = 33
 # Characters that a field of a text line cannot hold safely, and how they are written instead.
 _ESCAPES = {"%": "%25", TAB: "%09", "\n": "%0A", "\r": "%0D", BYTE_ORDER_MARK: "%EF%BB%BF"}
 
@@ -49,6 +51,11 @@ def as_file_opening(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
 
 
+def opens_task() -> Column:
+    """True for the first row of each task."""
+    return F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), _ROW_NUMBER_BITS)
+
+
 def non_empty(text: Column) -> Column:
     """Turn empty text into null."""
     return F.nullif(text, F.lit(""))

@@ -1,14 +1,18 @@
 """Jobs that rewrite a landing area: as a table, as one ordered listing, or as a few large files."""
 
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter import storage
 from cellmeter.errors import ReconciliationError
 from cellmeter.functions.measures import quotient, total
-from cellmeter.functions.text import TAB, as_file_opening, escape_field, unescape_field
-from cellmeter.operators.ranking import running_sums
-from cellmeter.session import JOB_SETTINGS, MIB, cached, settings
+from cellmeter.functions.text import TAB, as_file_opening, escape_field, opens_task, unescape_field
+from cellmeter.session import JOB_SETTINGS, MIB, settings
 from cellmeter.sinks.reports import write_ordered_lines
 from cellmeter.sources import landing
 from cellmeter.sources.text import read_numbered_lines
@@ -17,34 +21,30 @@ MAX_COMPACTED_BYTES = 256 * MIB
 MANIFEST = "_index/manifest"
 DAMAGED_FILES = "_index/damaged_files"
 
-_ROW_IDS_PER_TASK = 2**33
-
 
-def unpack_landing_area(files: DataFrame, out: str) -> DataFrame:
-    """Unpack files once into a stored table of blocks, list the damaged ones, and return the blocks.
+def unpack_landing_area(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """Read the files at `source` once into a stored table, list the damaged ones, and return the lines.
 
-    Small files are read together, up to 256 MiB to a task. Each block notes its `scan_task`.
+    Small files are read together, up to 256 MiB to a task. Each `line` notes its `file_path` and `scan_task`.
     """
-    spark = files.sparkSession
     with settings(spark, JOB_SETTINGS), storage.publishing(spark, out) as draft:
-        unpacked = landing.unpack_blocks(files).withColumn("scan_task", F.spark_partition_id())
-        blocks = landing.store_blocks(unpacked, draft)
-        storage.write_parquet(landing.damaged_files(blocks), f"{draft}/{DAMAGED_FILES}")
-    return spark.read.schema(blocks.schema).parquet(out)
+        rows = landing.read_lines_and_gaps(spark, source).withColumn("scan_task", F.spark_partition_id())
+        damaged = storage.save(rows, draft).where(F.col("file_state") == "damaged")
+        storage.write_parquet(damaged.select("file_path"), f"{draft}/{DAMAGED_FILES}")
+    return spark.read.schema(rows.schema).parquet(out).where(F.col("file_state") == "ok").drop("file_state")
 
 
-def write_listing(files: DataFrame, out: str, file_key: str = "file_path") -> str:
-    """Merge files into one listing ordered by file name, byte offset and `file_key`. Returns `out`.
+def write_listing(located_lines: DataFrame, out: str, file_key: str = "file_path") -> str:
+    """Merge located lines into one listing ordered by file name, byte offset and `file_key`. Returns `out`.
 
     Each line holds those three values and then its own text, tab-separated.
     """
-    spark = files.sparkSession
+    spark = located_lines.sparkSession
     location = ["file_name", "byte_offset", file_key]
     with settings(spark, JOB_SETTINGS), storage.publishing(spark, out) as draft:
         # Sorting reads its input twice, and the files are to be unpacked only once.
-        blocks = landing.store_blocks(landing.unpack_blocks(files), storage.scratch_path(spark, "blocks"))
-        fields = [escape_field(F.col("file_name")), "byte_offset", file_key, "line"]
-        write_ordered_lines(landing.located_lines(blocks), draft, fields, location)
+        lines = storage.materialize(located_lines.select(*location, "line"))
+        write_ordered_lines(lines, draft, [escape_field(F.col("file_name")), *location[1:], "line"], location)
     return out
 
 
@@ -61,18 +61,38 @@ def read_listing(spark: SparkSession, path: str, with_text: bool = True) -> Data
     return listed if with_text else listed.drop("line")
 
 
-def _place_blocks(blocks: DataFrame, target_bytes: int) -> DataFrame:
-    """Lay the blocks end to end and give each the `output_no` of the stretch in which it starts."""
-    sizes = blocks.select("file_path", "block_offset", "size")
-    placed = running_sums(sizes, [], ["file_path", "block_offset"], end=F.col("size"))
-    output_no = quotient(F.col("end") - F.col("size"), target_bytes).cast("int")
-    return placed.select("file_path", "block_offset", output_no.alias("output_no"))
+def _with_task_offsets(rows: DataFrame) -> DataFrame:
+    """Add each line's `task`, its `size` with an LF, and the bytes `before` it in that task, without a shuffle."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = 0
+        for batch in filter(len, batches):
+            ends = pc.cumulative_sum(batch["size"], so_far)
+            so_far = ends[-1].as_py()
+            yield batch.append_column("before", pc.subtract(ends, batch["size"]))
+
+    sized = rows.withColumn("size", F.zeroifnull(F.octet_length("line") + 1).cast("long"))
+    placed = sized.mapInArrow(add_up, sized.withColumn("before", F.col("size")).schema)
+    return placed.withColumn("task", F.spark_partition_id())
 
 
-def _manifest(blocks: DataFrame, unread: DataFrame) -> DataFrame:
-    read = blocks.groupBy("file_path", "file_state", "stored_bytes").agg(F.sum("lines").alias("line_count"))
-    files = read.unionByName(unread, allowMissingColumns=True)
-    return files.withColumn("taken", F.col("file_state") == "ok").fillna({"line_count": 0})
+def _dealt_to_outputs(lines: DataFrame, target_bytes: int) -> DataFrame:
+    """Lay the tasks' lines end to end, and send each to the partition of the stretch in which it starts."""
+    tasks = sorted(lines.groupBy("task").agg(F.sum("size")).collect()) or [(0, 1)]
+    *starts, end = accumulate((size for _, size in tasks), initial=0)
+    # One row per task, which is less than Spark itself keeps of each.
+    offsets = lines.sparkSession.createDataFrame(pa.table({"task": [task for task, _ in tasks], "start": starts}))
+    output_no = quotient(F.col("start") + F.col("before"), target_bytes).cast("int").alias("output_no")
+    placed = lines.join(F.broadcast(offsets), "task").select("line", output_no)
+    return placed.repartitionById((end - 1) // target_bytes + 1, "output_no")
+
+
+def _manifest(rows: DataFrame, source: str) -> DataFrame:
+    spark = rows.sparkSession
+    counts = rows.groupBy("file_path", "file_state").agg(F.count("line").alias("line_count"))
+    read = landing.read_files(spark, source).select("file_path", "stored_bytes").join(counts, "file_path", "left")
+    files = read.unionByName(landing.unread_files(spark, source), allowMissingColumns=True)
+    return files.fillna({"file_state": "ok", "line_count": 0}).withColumn("taken", F.col("file_state") == "ok")
 
 
 def _check_compacted(manifest: DataFrame, folder: str, max_bytes: int) -> None:
@@ -98,29 +118,15 @@ def compact_files(spark: SparkSession, source: str, out: str, max_bytes: int = M
     """Rewrite the usable files at `source` as plain files of up to `max_bytes`. Returns `out`.
 
     Only the last file can be under half that size: files aim at three quarters of it and miss by at
-    most one block. `MANIFEST` lists every source file as taken or skipped. Nothing is published
+    most one line. `MANIFEST` lists every source file as taken or skipped. Nothing is published
     unless the new files hold as many lines as the taken ones.
     """
     with settings(spark, JOB_SETTINGS), storage.publishing(spark, out) as draft:
-        unpacked = landing.unpack_blocks(landing.read_files(spark, source)).select(
-            "file_path",
-            "file_state",
-            "stored_bytes",
-            landing.block_offset().alias("block_offset"),
-            landing.block_text().alias("text"),
-            (F.octet_length(landing.block_text()) + 1).alias("size"),
-            F.array_size("offsets").alias("lines"),
-        )
-        blocks = landing.store_blocks(unpacked, storage.scratch_path(spark, "blocks"))
-        filled = blocks.where(F.col("file_state") == "ok")
-        with cached(_place_blocks(filled, max_bytes * 3 // 4)) as places:
-            last_output = places.agg(F.max("output_no")).first()[0] or 0
-            outputs = filled.join(places, ["file_path", "block_offset"])
-            outputs = outputs.repartitionById(last_output + 1, "output_no")
-            opens_file = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK == 0
-            text = F.when(opens_file, as_file_opening(F.col("text"))).otherwise(F.col("text"))
-            outputs.select(text).write.options(**storage.UNMARKED).text(draft)
-        manifest = storage.save(_manifest(blocks, landing.unread_files(spark, source)), f"{draft}/{MANIFEST}")
+        rows = storage.materialize(_with_task_offsets(landing.read_lines_and_gaps(spark, source)))
+        outputs = _dealt_to_outputs(rows.where(F.col("file_state") == "ok"), max_bytes * 3 // 4)
+        text = F.when(opens_task(), as_file_opening(F.col("line"))).otherwise(F.col("line"))
+        outputs.select(text).write.options(**storage.UNMARKED).text(draft)
+        manifest = storage.save(_manifest(rows, source), f"{draft}/{MANIFEST}")
         _check_compacted(manifest, draft, max_bytes)
     return out
 

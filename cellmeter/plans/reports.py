@@ -24,7 +24,7 @@ from cellmeter.operators.totals import TOTALS_COLUMNS, phone_order, tallied_reje
 from cellmeter.session import JOB_SETTINGS, cached, settings
 from cellmeter.sinks.reports import write_totals
 from cellmeter.sources import landing
-from cellmeter.sources.text import read_lines, read_report
+from cellmeter.sources.text import read_lines, read_totals
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def _quarantine(tallied: DataFrame, draft: str, strict: bool) -> None:
 def _tally_logs(spark: SparkSession, source: str, options: ReportOptions) -> DataFrame:
     parse = parse_routed_log if options.by_prefix else parse_log
     if options.check_archives:
-        parsed = parse(landing.lines_and_gaps(landing.unpack_blocks(landing.read_files(spark, source))))
+        parsed = parse(landing.read_lines_and_gaps(spark, source))
         damage = F.when(F.col("file_state") == "damaged", DAMAGED_FILE)
         parsed = parsed.withColumn("reason", F.coalesce(damage, "reason"))
     else:
@@ -134,7 +134,7 @@ def traffic_report(
     storage.require_absent(spark, sorted_out)
     with settings(spark, JOB_SETTINGS):
         if _was_summed(spark, source, out, options):
-            _publish_sorted(read_report(spark, out), sorted_out, options)
+            _publish_sorted(read_totals(spark, out), sorted_out, options)
         else:
             with cached(_tally_logs(spark, source, options)) as tallied:
                 _publish_sums(tallied, source, out, options)
@@ -201,8 +201,9 @@ def shard_report(phone_totals: DataFrame, out: str, shards: int = SHARDS) -> str
     with storage.publishing(phone_totals.sparkSession, out) as draft:
         placed = running_sums(phone_totals, [], phone_order(), place=F.lit(1))
         shard = quotient((F.col("place") - 1) * shards, F.col("place_overall")).cast("int")
-        with cached(placed.select(shard.alias("shard"), *TOTALS_COLUMNS)) as sharded:
-            write_totals(sharded, draft, split_by="shard")
+        is_first = (F.col("place") - 1) * shards % F.col("place_overall") < shards
+        with cached(placed.select(shard.alias("shard"), is_first.alias("is_first"), *TOTALS_COLUMNS)) as sharded:
+            write_totals(sharded, draft, split_by="shard", opens_section=F.col("is_first"))
             index = sharded.groupBy("shard").agg(
                 F.min("phone").alias("first_phone"),
                 F.max("phone").alias("last_phone"),

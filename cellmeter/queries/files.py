@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmeter.analytics import files as analytics
 from cellmeter.plans import files as plans
 from cellmeter.queries import restored
-from cellmeter.sources import landing, tables
+from cellmeter.sources import archive, landing, tables
 from cellmeter.storage import scratch_path
 
 
@@ -18,7 +18,11 @@ def _archived(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unpacked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plans.unpack_landing_area(restored.landing_files(spark, data_dir), scratch_path(spark, "blocks"))
+    return plans.unpack_landing_area(spark, restored.landing_folder(spark, data_dir), scratch_path(spark, "lines"))
+
+
+def _located(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.located_lines(landing.unpack_blocks(_archived(spark, data_dir), with_offsets=True))
 
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +31,7 @@ def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per `line`, blank ones included, with its `file_id`. The byte-order mark that may open a file
     is dropped.
     """
-    return landing.lines(_unpacked(spark, data_dir)).select("file_id", "line")
+    return _unpacked(spark, data_dir).select(archive.archived_id(), "line")
 
 
 def scan_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +40,7 @@ def scan_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows of `scan_lines`. A task takes up to 256 MiB of files, or less where that would leave cores
     idle.
     """
-    return landing.lines(_unpacked(spark, data_dir)).select("scan_task", "file_id", "line")
+    return _unpacked(spark, data_dir).select("scan_task", archive.archived_id(), "line")
 
 
 def scan_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +58,9 @@ def scan_located_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     the unpacked bytes before the `line`. `file_name` has no codec suffix, and `line_id` joins name and
     offset with a hyphen. A byte-order mark stays in its line.
     """
-    located = landing.located_lines(_unpacked(spark, data_dir))
-    return located.select("file_id", "file_name", "byte_offset", "line_id", "line")
+    located = landing.read_located_lines(spark, restored.landing_folder(spark, data_dir))
+    named = landing.with_line_ids(located, archive.archived_name())
+    return named.select(archive.archived_id(), "file_name", "byte_offset", "line_id", "line")
 
 
 def sort_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +69,7 @@ def sort_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per line, read back from the listing, with its `line_pos` there. Files of the same `file_name`
     interleave, and `file_id` decides between equal offsets.
     """
-    listing = plans.write_listing(_archived(spark, data_dir), scratch_path(spark, "listing"), "file_id")
+    listing = plans.write_listing(_located(spark, data_dir), scratch_path(spark, "listing"), "file_id")
     lines = plans.read_listing(spark, listing, with_text=False)
     return lines.select("line_pos", lines.file_key.cast("long").alias("file_id"), "file_name", "byte_offset")
 
@@ -106,7 +111,7 @@ def rejected_lines_located(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per such line, located as in `scan_located_lines`. `reason` is "short", "bad_up" or
     "bad_down", whichever applies first.
     """
-    return analytics.rejected_lines(_archived(spark, data_dir), "file_id")
+    return analytics.rejected_lines(_located(spark, data_dir), "file_id")
 
 
 def top_phone_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +120,4 @@ def top_phone_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per `phone_rank` and `line_rank`, with the phone's `total_flow`, and the `line_flow`,
     `file_id` and `byte_offset` of the line. Ties go to the first phone, file and offset.
     """
-    return analytics.top_phone_evidence(_archived(spark, data_dir), "file_id")
+    return analytics.top_phone_evidence(_located(spark, data_dir), "file_id")

@@ -1,8 +1,8 @@
 """Archive tables restored to scratch storage, as the input of the jobs that read files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from cellmeter.sources import archive, landing, tables
+from cellmeter.sources import archive, tables
 from cellmeter.storage import scratch_path
 
 
@@ -19,8 +19,3 @@ def report_folder(spark: SparkSession, data_dir: str) -> str:
 def landing_folder(spark: SparkSession, data_dir: str) -> str:
     """Restore the landing area file by file, and return its folder."""
     return archive.restore_files(tables.log_files(spark, data_dir), scratch_path(spark, "landing"))
-
-
-def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The restored landing area as read from storage, with the archive's ids and names."""
-    return archive.with_archive_identity(landing.read_files(spark, landing_folder(spark, data_dir)))

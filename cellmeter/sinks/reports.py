@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.text import TAB
+from cellmeter.functions.text import TAB, as_file_opening, opens_task
 from cellmeter.operators.totals import phone_order
 from cellmeter.storage import UNMARKED
 
@@ -20,6 +20,7 @@ def write_ordered_lines(
     order: Sequence[Column | str],
     *,
     split_by: str | None = None,
+    opens_section: Column | bool = False,
     single_file: bool = False,
 ) -> None:
     """Write tab-separated lines so that the files, taken in name order, follow `order`.
@@ -27,6 +28,9 @@ def write_ordered_lines(
     `split_by` gives each value of a column its own `name=value` folder. The rows are spread by
     ranges of the whole order, so many tasks share a dominant value. `single_file` gives that up, on
     request, for consumers that need one file per folder.
+
+    Text readers drop a U+FEFF that opens a file, so a line that starts with one gets another there.
+    Where such a line can be the first of its `split_by` value, `opens_section` must say which rows are.
     """
     sections = [split_by] if split_by else []
     keys = [*sections, *order]
@@ -36,7 +40,9 @@ def write_ordered_lines(
         spread = rows.repartitionByRange(MAX_ORDERED_PARTS, *keys)
     else:
         spread = rows.repartitionByRange(*keys)
-    lines = spread.sortWithinPartitions(*keys).select(*sections, F.concat_ws(TAB, *fields).alias("line"))
+    line = F.concat_ws(TAB, *fields)
+    written = F.when(opens_task() | opens_section, as_file_opening(line)).otherwise(line)
+    lines = spread.sortWithinPartitions(*keys).select(*sections, written.alias("line"))
     lines.write.options(**UNMARKED).partitionBy(*sections).text(path)
 
 
@@ -46,9 +52,11 @@ def write_totals(
     order: Sequence[Column] | None = None,
     *,
     split_by: str | None = None,
+    opens_section: Column | bool = False,
     single_file: bool = False,
     phone_text: Column | str = "phone",
 ) -> None:
     """Write a totals report to a new folder, in phone order unless another is given."""
     fields = [phone_text, "up_flow", "down_flow", "total_flow"]
-    write_ordered_lines(totals, path, fields, order or phone_order(), split_by=split_by, single_file=single_file)
+    layout = {"split_by": split_by, "opens_section": opens_section, "single_file": single_file}
+    write_ordered_lines(totals, path, fields, order or phone_order(), **layout)

@@ -1,17 +1,17 @@
 """Restore archive tables to files, so that the jobs that read files can be run over past data."""
 
 import posixpath
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cache
-from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter import storage
 from cellmeter.functions.text import BYTE_ORDER_MARK, as_file_opening, folder_name, unescape_field
-from cellmeter.sources import unpack
-from cellmeter.sources.landing import HIDDEN_NAME
+from cellmeter.sources.landing import HIDDEN_NAME, SPARK_ONLY_SUFFIX
+from cellmeter.task_files import file_system, writing_whole
 
 # An encoded name longer than this goes on in a subfolder, since file systems limit the length of one name.
 _NAME_LENGTH = 200
@@ -40,27 +40,30 @@ def _portable(name: Column) -> Column:
     """Encode a name in ASCII, without anything that a file system or a listing treats specially."""
     encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
     encoded = F.replace(encoded, F.lit("._"), F.lit(".%5F"))
+    encoded = F.regexp_replace(encoded, SPARK_ONLY_SUFFIX, "%2E")
     return F.regexp_replace(encoded, rf"(?=(?:.{{{_NAME_LENGTH}}})+\z)", _CONTINUED)
 
 
 def restore_files(log_files: DataFrame, folder: str) -> str:
     """Write every archived file byte for byte, from the executors, as `in-FOLDER/ID@NAME`.
 
-    The id keeps files of the same name apart. Codec suffixes survive and hidden files stay hidden.
-    A retried task writes the same bytes to the same places.
+    The id keeps files of the same name apart. Archives stay archives, plain files plain and hidden
+    ones hidden. A file gets its name only when it is whole, so a repeated task does no harm.
     """
     spark = log_files.sparkSession
     storage.require_absent(spark, folder)
     storage.make_folder(spark, folder)
-    root_uri = quote(storage.qualified(spark, folder), safe="/:@")
+    root_uri = storage.uri_of(spark, folder)
 
-    def write(rows: Iterable[Row]) -> None:
-        files, root = unpack.file_system(root_uri)
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = file_system(root_uri)
         make_folder = cache(files.create_dir)
-        for relative_path, content in rows:
-            make_folder(posixpath.dirname(f"{root}/{relative_path}"))
-            with files.open_output_stream(f"{root}/{relative_path}", compression=None) as stream:
-                stream.write(content)
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["file_bytes"]):
+                make_folder(posixpath.dirname(f"{root}/{path}"))
+                with writing_whole(files, f"{root}/{path}") as stream:
+                    stream.write(content.as_buffer())
+            yield pa.record_batch({"files": [len(batch)]})
 
     relative_path = F.format_string(
         "in-%s/%s%s@%s",
@@ -69,12 +72,17 @@ def restore_files(log_files: DataFrame, folder: str) -> str:
         "file_id",
         _portable(F.col("file_name")),
     )
-    log_files.where(F.col("file_bytes").isNotNull()).select(relative_path, "file_bytes").foreachPartition(write)
+    stored = log_files.where(F.col("file_bytes").isNotNull()).select(relative_path.alias("path"), "file_bytes")
+    stored.mapInArrow(write, "files long").write.format("noop").mode("append").save()
     return folder
 
 
-def with_archive_identity(files: DataFrame) -> DataFrame:
-    """Give files that `restore_files` wrote their `file_id` and their own `file_name` back."""
-    file_id, stored_name = (F.regexp_extract("file_path", r"/(-?[0-9]+)@([^@]*)\z", group) for group in (1, 2))
-    encoded_name = unescape_field(F.replace(stored_name, F.lit(_CONTINUED)))
-    return files.withColumns({"file_id": file_id.cast("long"), "file_name": F.url_decode(encoded_name)})
+def archived_id() -> Column:
+    """The `file_id` of a file that `restore_files` wrote, from its `file_path`."""
+    return F.substring_index(F.split_part("file_path", F.lit("@"), F.lit(-2)), "/", -1).cast("long").alias("file_id")
+
+
+def archived_name() -> Column:
+    """The name that such a file has in the archive."""
+    stored_name = F.replace(F.substring_index("file_path", "@", -1), F.lit(_CONTINUED))
+    return F.url_decode(unescape_field(stored_name))

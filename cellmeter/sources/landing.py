@@ -1,8 +1,9 @@
 """Landing areas: masses of log files, plain or compressed, some of them damaged.
 
-The functions here work on a DataFrame with one row per file, which comes from storage (`read_files`)
-or from an archive table. It needs `file_name` and `file_bytes`; other columns are carried along.
-Files are unpacked into blocks of whole lines, and all work per line is left to the JVM.
+Plain files are read by Spark, which packs small ones and splits large ones. Archives of any size are
+streamed by Python tasks, which give no line of one that turns out to be damaged. So are the rows of an
+archive table, with their `file_name` and `file_bytes`. Those tasks return blocks of whole lines, and all
+work per line is left to the JVM.
 """
 
 import re
@@ -21,39 +22,58 @@ from cellmeter import storage
 from cellmeter.functions.text import unescape_field, without_byte_order_mark
 from cellmeter.session import MIB
 from cellmeter.sources import unpack
+from cellmeter.sources.text import MARK_BYTES, as_lines, read_offset_lines, scan_text
+from cellmeter.task_files import file_system
 
-# File name suffixes and the codecs they stand for. Any other file is plain text.
+# File name suffixes and the codecs they stand for.
 CODECS = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate"}
+CODEC_SUFFIX = "(?:" + "|".join(map(re.escape, CODECS)) + r")\z"
+# The dot of a suffix that only Spark's reader takes for a codec. Any other file is plain text.
+SPARK_ONLY_SUFFIX = rf"(?!{CODEC_SUFFIX})\.(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z)"
 HIDDEN_NAME = r"\A[_.]"
-# Files above this size are streamed rather than loaded, and their lines are shared among tasks.
-LARGE_FILE_BYTES = 16 * MIB
-# For sharing out its lines, an archive is taken to unpack to this multiple of its size.
-ARCHIVE_RATIO = 4
+# The blocks of an archive above this size are dealt out to other tasks. This changes cost and nothing else.
+LARGE_ARCHIVE_BYTES = 4 * MIB
 
 _BLOCK = pa.schema({"file_state": pa.string(), "offsets": pa.list_(pa.int64()), "text": pa.string()})
 _SUMMARY = pa.schema(
     {"file_state": pa.string(), "plain_bytes": pa.int64(), "line_count": pa.int64(), "digest": pa.binary()}
 )
-_CONSUMED = ("file_bytes", "listed_state", "range_start", "range_end")
+_CONSUMED = ("file_bytes", "task_path", "listed_state")
 
 
-def read_files(spark: SparkSession, source: str, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """List the visible, non-empty files under a path or glob, with the bytes of the small ones.
+def _task_path(spark: SparkSession, source: str, uri: Column) -> Column:
+    """The URI under which tasks open a file. Fails at once if PyArrow has no access to that storage."""
+    mounts = sorted(storage.mount_targets(spark, source).items(), reverse=True)
+    root = f"{storage.uri_of(spark, source)}/"
+    used = [target for point, target in mounts if root.startswith(f"{point}/") or point.startswith(root)]
+    for target in used if mounts else [root]:
+        file_system(target)
+    behind_mounts = [
+        F.when(F.concat(uri, F.lit("/")).startswith(f"{point}/"), F.overlay(uri, F.lit(target), 1, len(point)))
+        for point, target in mounts
+    ]
+    return F.coalesce(*behind_mounts, uri)
 
-    Spark packs the small files into shared tasks. Large files come with null `file_bytes` and are
-    opened by `file_path` when they are unpacked.
+
+def _name_in(path: str) -> Column:
+    return unescape_field(F.substring_index(path, "/", -1))
+
+
+def read_files(spark: SparkSession, source: str, of_files: Column | bool = True) -> DataFrame:
+    """List the visible, non-empty files under a path or glob, or those whose `_metadata` meets a condition.
+
+    A file that only Spark can unpack fails the job that opens it, rather than pass for plain text.
     """
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    files = listed.select(
-        "_metadata.file_path",
-        unescape_field(F.col("_metadata.file_name")).alias("file_name"),
+    listed = spark.read.load(storage.visible_matches(spark, source), "binaryFile", recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    refusal = F.raise_error(F.concat(F.lit("this job cannot unpack the codec of "), path))
+    return listed.where(F.lit(of_files)).select(
+        path,
+        _name_in("_metadata.file_path").alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         F.col("_metadata.file_size").alias("stored_bytes"),
-        F.col("content").alias("file_bytes"),
+        F.when(path.rlike(SPARK_ONLY_SUFFIX), refusal).otherwise(_task_path(spark, source, path)).alias("task_path"),
     )
-    is_large = F.col("stored_bytes") > large_bytes
-    unloaded = files.where(is_large).withColumn("file_bytes", F.lit(None).cast("binary"))
-    return files.where(~is_large).unionByName(unloaded)
 
 
 def unread_files(spark: SparkSession, source: str) -> DataFrame:
@@ -62,7 +82,7 @@ def unread_files(spark: SparkSession, source: str) -> DataFrame:
     def descend(batches: Iterable[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for parent in batch.to_pylist():
-                files, path = unpack.file_system(parent["root"] + parent["below"])
+                files, path = file_system(parent["task_root"] + parent["below"])
                 found = [files.get_file_info(path)]
                 if not found[0].is_file:
                     found = files.get_file_info(fs.FileSelector(path, recursive=recursive))
@@ -72,15 +92,16 @@ def unread_files(spark: SparkSession, source: str) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
-    uris = pa.array([uri.rstrip("/") for uri in storage.expand_glob(spark, source)], pa.string())
-    roots = spark.createDataFrame(pa.table({"root": uris}))
-    roots = roots.withColumns({"below": F.lit(""), "size": F.lit(None).cast("long")})
+    matches = storage.expand_glob(spark, source)
+    roots = spark.createDataFrame(pa.table({"root": list(matches), "visible": list(matches.values())}))
+    task_root = _task_path(spark, source, F.col("root"))
+    roots = roots.withColumns({"task_root": task_root, "below": F.lit(""), "size": F.lit(None).cast("long")})
     entries = (
         roots.mapInArrow(partial(descend, recursive=False), roots.schema)
         .repartition(spark.sparkContext.defaultParallelism, "root", "below")
         .mapInArrow(partial(descend, recursive=True), roots.schema)
     )
-    hidden = F.col("below").rlike(r"/[_.]|\._COPYING_\z")
+    hidden = ~F.col("visible") | F.col("below").rlike(r"/[_.]|\._COPYING_\z")
     return entries.where(F.col("size").isNotNull() & (hidden | (F.col("size") == 0))).select(
         F.concat("root", "below").alias("file_path"),
         F.when(hidden, "hidden").otherwise("empty").alias("file_state"),
@@ -90,9 +111,9 @@ def unread_files(spark: SparkSession, source: str) -> DataFrame:
 
 def read_all_files(spark: SparkSession, source: str) -> DataFrame:
     """Like `read_files`, but also list the hidden and empty files, for an inventory. They are not opened."""
-    name = unescape_field(F.substring_index("file_path", "/", -1))
-    unread = unread_files(spark, source).withColumnRenamed("file_state", "listed_state").withColumn("file_name", name)
-    return read_files(spark, source).unionByName(unread, allowMissingColumns=True)
+    listed = read_files(spark, source)
+    unread = unread_files(spark, source).withColumnRenamed("file_state", "listed_state")
+    return listed.unionByName(unread.withColumn("file_name", _name_in("file_path")), allowMissingColumns=True)
 
 
 def _codec() -> Column:
@@ -115,7 +136,7 @@ def _described(files: DataFrame) -> DataFrame:
 
 
 def _expand(files: DataFrame, rows_of: Callable[[dict], Iterable[dict]], added: pa.Schema) -> DataFrame:
-    inputs = [name for name in files.columns if name in (*_CONSUMED, "codec", "file_path")]
+    inputs = [name for name in files.columns if name in (*_CONSUMED, "codec")]
     kept = files.drop(*_CONSUMED).schema
     task = partial(unpack.expand, rows_of=rows_of, inputs=inputs, kept=kept.names, added=added)
     return files.mapInArrow(task, StructType([*kept, *from_arrow_schema(added)]))
@@ -129,73 +150,66 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return _expand(_described(files), unpack.file_summary, _SUMMARY)
 
 
-def unpack_blocks(files: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """Unpack files into blocks of about 1 MiB: `text`, lines joined by LF, and their byte `offsets`.
+def unpack_blocks(files: DataFrame, with_offsets: bool = False) -> DataFrame:
+    """Unpack files into blocks of about 1 MiB: `text`, lines joined by LF, and the byte `offsets` of all or the first.
 
-    A file that gives no lines has one row, with null text and the cause in `file_state`. A large plain
-    file on storage is read in parallel byte ranges. A large archive can only be unpacked from its
-    start, so its blocks are dealt out to other tasks for everything that follows.
+    A file that gives no lines has one row, with null text and the cause in `file_state`.
     """
-    files = _described(files)
-    is_plain = F.col("codec") == "plain"
-    is_large = F.col("stored_bytes") * F.when(is_plain, 1).otherwise(ARCHIVE_RATIO) > large_bytes
-    in_ranges = is_plain & F.col("listed_state").isNull() & F.col("file_bytes").isNull()
-    small = _expand(files.where(~is_large), unpack.file_blocks, _BLOCK)
-    large = _expand(files.where(is_large & ~in_ranges), unpack.file_blocks, _BLOCK)
-    blocks = small.unionByName(large.repartition("file_name", block_offset()))
-    if "file_path" not in files.columns:
-        return blocks
-    starts = F.sequence(F.lit(0), F.col("stored_bytes") - 1, F.lit(large_bytes))
-    ranges = (
-        files.where(is_large & in_ranges)
-        .withColumn("range_start", F.explode(starts))
-        .withColumn("range_end", F.least(F.col("range_start") + large_bytes, "stored_bytes"))
-        .repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path", "range_start")
-    )
-    return blocks.unionByName(_expand(ranges, unpack.range_blocks, _BLOCK))
+    return _expand(_described(files), partial(unpack.file_blocks, with_offsets=with_offsets), _BLOCK)
 
 
-def store_blocks(blocks: DataFrame, path: str) -> DataFrame:
-    """Write blocks as a new table and return it. Row groups are kept small, as the rows are large."""
-    return storage.save(blocks, path, {"parquet.block.size": 8 * MIB, "parquet.page.size.row.check.max": 100})
+def lines_and_gaps(blocks: DataFrame) -> DataFrame:
+    """Return one row per `line`, and one with a null line for each file that gives none.
 
+    The byte-order mark that may open a file is dropped.
+    """
+    text = F.when(F.get("offsets", 0) == 0, without_byte_order_mark(F.col("text"))).otherwise(F.col("text"))
+    return blocks.withColumn("line", F.explode_outer(F.split(text, "\n"))).drop("offsets", "text")
 
-def block_offset() -> Column:
-    """The number of unpacked bytes before a block."""
-    return F.get("offsets", 0)
 
+def lines(blocks: DataFrame) -> DataFrame:
+    """Like `lines_and_gaps`, without the gaps."""
+    return lines_and_gaps(blocks.where(F.col("file_state") == "ok")).drop("file_state")
 
-def block_text() -> Column:
-    """A block's text without the byte-order mark that may open its file."""
-    return F.when(block_offset() == 0, without_byte_order_mark(F.col("text"))).otherwise(F.col("text"))
 
+def with_line_ids(rows: DataFrame, stored_name: Column) -> DataFrame:
+    """Add `file_name`, which is without its codec suffix, and `line_id`, which joins it to the `byte_offset`."""
+    named = rows.withColumn("file_name", F.regexp_replace(stored_name, CODEC_SUFFIX, ""))
+    return named.withColumn("line_id", F.concat_ws("-", "file_name", "byte_offset"))
 
-def damaged_files(blocks: DataFrame) -> DataFrame:
-    """Return one row for each file that did not unpack completely."""
-    return blocks.where(F.col("file_state") == "damaged").drop(*_BLOCK.names)
 
+def located_lines(blocks: DataFrame) -> DataFrame:
+    """Turn blocks with offsets into one row per `line`, with its `byte_offset` and a `line_id`, name-offset.
 
-def lines_and_gaps(blocks: DataFrame) -> DataFrame:
-    """Return one row per `line`, and a row with a null line for each file that gives none."""
-    return blocks.withColumn("line", F.explode_outer(F.split(block_text(), "\n"))).drop("offsets", "text")
+    Locations describe the unpacked file, so they do not change with the codec: `file_name` loses its
+    codec suffix, and a byte-order mark stays in the first line.
+    """
+    located = F.inline(F.arrays_zip(F.col("offsets"), F.split("text", "\n"))).alias("byte_offset", "line")
+    return with_line_ids(blocks.select("*", located), F.col("file_name")).drop(*_BLOCK.names)
 
 
-def lines(blocks: DataFrame) -> DataFrame:
-    """Return one row per `line` of the blocks."""
-    return lines_and_gaps(blocks.where(F.col("file_state") == "ok")).drop("file_state")
+def _left_to_spark() -> Column:
+    # Spark's reader finds no line in a file that holds just a byte-order mark, though it has one.
+    return ~F.col("_metadata.file_name").rlike(CODEC_SUFFIX) & (F.col("_metadata.file_size") != MARK_BYTES)
 
 
-def located_lines(blocks: DataFrame) -> DataFrame:
-    """Return one row per `line`, with its `byte_offset` and a `line_id` of the form name-offset.
+def _archive_blocks(archives: DataFrame, with_offsets: bool, large_bytes: int) -> DataFrame:
+    """An archive can only be unpacked from its start, but the work on a large one's lines can be shared."""
+    is_large = F.col("stored_bytes") > large_bytes
+    small, large = (unpack_blocks(archives.where(size), with_offsets) for size in (~is_large, is_large))
+    return small.unionByName(large.repartition("file_path", F.get("offsets", 0)))
 
-    Locations describe the unpacked file, so they do not change with the codec: `file_name` loses its
-    codec suffix, and a byte-order mark stays in the first line.
-    """
-    codec_suffix = "(?:" + "|".join(map(re.escape, CODECS)) + r")\z"
-    located = F.arrays_zip(F.col("offsets"), F.split("text", "\n"))
-    return (
-        blocks.withColumn("file_name", F.regexp_replace("file_name", codec_suffix, ""))
-        .select("*", F.inline(located).alias("byte_offset", "line"))
-        .withColumn("line_id", F.concat_ws("-", "file_name", "byte_offset"))
-        .drop(*_BLOCK.names)
-    )
+
+def read_lines_and_gaps(spark: SparkSession, source: str, large_bytes: int = LARGE_ARCHIVE_BYTES) -> DataFrame:
+    """Read the files under a path or glob as `lines_and_gaps` does: `file_path`, `file_state` and `line`."""
+    plain = as_lines(scan_text(spark, source).where(_left_to_spark())).withColumn("file_state", F.lit("ok"))
+    blocks = _archive_blocks(read_files(spark, source, ~_left_to_spark()), False, large_bytes)
+    return plain.unionByName(lines_and_gaps(blocks).select(*plain.columns))
+
+
+def read_located_lines(spark: SparkSession, source: str, large_bytes: int = LARGE_ARCHIVE_BYTES) -> DataFrame:
+    """Read the files under a path or glob as `located_lines` does, each line with its `file_path`."""
+    is_plain = _left_to_spark() & ~F.col("_metadata.file_name").rlike(SPARK_ONLY_SUFFIX)
+    plain = with_line_ids(read_offset_lines(spark, source, is_plain), _name_in("file_path"))
+    blocks = _archive_blocks(read_files(spark, source, ~is_plain), True, large_bytes)
+    return plain.unionByName(located_lines(blocks).select(*plain.columns))

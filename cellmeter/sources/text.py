@@ -1,14 +1,40 @@
 """Text files, read by Spark's own reader without leaving the JVM."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellmeter import storage
+from cellmeter.errors import RejectedInputError
 from cellmeter.functions.text import BYTE_ORDER_MARK, TAB
 from cellmeter.operators.parsing import extract_totals
+from cellmeter.operators.ranking import sliced_running_sums
 from cellmeter.operators.totals import TOTALS_COLUMNS, with_total
 
+MARK_BYTES = len(BYTE_ORDER_MARK.encode())
+# How a bzip2 file begins.
+_BZIP2_MAGIC = b"BZh"
+_FILES_OPENED_AT_ONCE = 32
+# In this charset every byte is one character, whether or not it is valid UTF-8.
+_BYTEWISE = "ISO-8859-1"
+
+
+def scan_text(spark: SparkSession, source: str | Sequence[str], **options) -> DataFrame:
+    """Spark's text source over the visible files below some paths or globs."""
+    return spark.read.text(storage.visible_matches(spark, source), recursiveFileLookup=True, **options)
+
+
+def _refuse_false_bzip2(text: DataFrame) -> None:
+    """Spark searches a `.bz2` file for blocks, so one that is no archive would silently give no lines."""
+    paths = [unquote(uri) for uri in text.inputFiles() if uri.endswith(".bz2")]
+    with ThreadPoolExecutor(_FILES_OPENED_AT_ONCE) as pool:
+        starts = pool.map(lambda path: storage.first_bytes(text.sparkSession, path, len(_BZIP2_MAGIC)), paths)
+        if false := [path for path, start in zip(paths, starts) if start not in (b"", _BZIP2_MAGIC)]:
+            raise RejectedInputError(f"{false[0]} is not a bzip2 archive")
+
 
 def as_lines(text: DataFrame) -> DataFrame:
     """Turn the rows of Spark's text source into `file_path` and `line`."""
@@ -23,7 +49,39 @@ def read_lines(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     starting with `_` or `.` are hidden. A damaged archive fails the read; `sources.landing` sets such
     files aside instead.
     """
-    return as_lines(spark.read.text(source, recursiveFileLookup=True))
+    text = scan_text(spark, source)
+    _refuse_false_bzip2(text)
+    return as_lines(text)
+
+
+def read_offset_lines(spark: SparkSession, source: str, of_files: Column) -> DataFrame:
+    """Read the plain files whose `_metadata` meets a condition as `file_path`, `byte_offset` and `line`.
+
+    Spark splits and packs the files, and is told to cut at LF alone, so that the size of every line end
+    is known. Sizes are summed split by split. A byte-order mark stays in its line.
+    """
+    value, piece = F.col("value"), F.col("piece")
+    bytewise = F.concat(F.decode(value.cast("binary"), _BYTEWISE), F.lit("\n"))
+    pieces = (
+        scan_text(spark, source, lineSep="\n")
+        .where(of_files)
+        .select(
+            "_metadata.file_path",
+            "_metadata.file_size",
+            "_metadata.file_block_start",
+            F.explode(F.regexp_extract_all(bytewise, F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0)).alias("piece"),
+        )
+    )
+    in_order = pieces.withColumn("read_order", F.monotonically_increasing_id())
+    summed = sliced_running_sums(in_order, ["file_path"], F.col("file_block_start"), ["read_order"], end=F.length(piece))
+    # The reader drops a mark unasked. The sizes show it, as they are otherwise off by a missing last LF at most.
+    had_mark, start = F.col("file_size") > F.col("end_overall"), F.col("end") - F.length(piece)
+    line = F.make_valid_utf8(F.encode(F.rtrim(piece, F.lit("\r\n")), _BYTEWISE).cast("string"))
+    return summed.select(
+        "file_path",
+        F.when(had_mark & (start > 0), start + MARK_BYTES).otherwise(start).alias("byte_offset"),
+        F.when(had_mark & (start == 0), F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line).alias("line"),
+    )
 
 
 def read_totals(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
@@ -38,23 +96,17 @@ def read_numbered_lines(spark: SparkSession, source: str | Sequence[str], fields
     file, and only the files' line counts meet in one place. A reader that needs just the first few
     `fields` of each line can say so, to keep the others out of the shuffle.
     """
-    text = spark.read.text(source, recursiveFileLookup=True).select(
+    text = scan_text(spark, source).select(
         F.col("value").alias("line"),
         F.substring_index("_metadata.file_path", "/", -2).alias("file"),
-        "_metadata.file_size",
         "_metadata.file_block_start",
     )
     in_folder = Window.partitionBy("folder").orderBy("file")
     files = (
-        text.groupBy("file", "file_size")
-        .agg(F.count("*").alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes_read"))
+        text.groupBy("file")
+        .agg(F.count("*").alias("lines"))
         .withColumn("folder", F.substring_index("file", "/", 1))
-        .select(
-            "file",
-            "folder",
-            (F.sum("lines").over(in_folder) - F.col("lines")).alias("lines_before"),
-            (F.col("file_size") - F.col("bytes_read") == len(BYTE_ORDER_MARK.encode())).alias("lost_mark"),
-        )
+        .select("file", "folder", (F.sum("lines").over(in_folder) - F.col("lines")).alias("lines_before"))
     )
     in_file = Window.partitionBy("file").orderBy("file_block_start", "read_order")
     needed = F.substring_index("line", TAB, fields) if fields else F.col("line")
@@ -63,13 +115,7 @@ def read_numbered_lines(spark: SparkSession, source: str | Sequence[str], fields
         .withColumn("line_no", F.row_number().over(in_file))
         .join(files, "file")
     )
-    # Reports carry no byte-order mark, so one that the reader dropped was part of the first line.
-    mark = F.when(F.col("lost_mark") & (F.col("line_no") == 1), BYTE_ORDER_MARK).otherwise("")
-    return numbered.select(
-        "folder",
-        F.concat(mark, "line").alias("line"),
-        (F.col("lines_before") + F.col("line_no")).alias("line_pos"),
-    )
+    return numbered.select("folder", "line", (F.col("lines_before") + F.col("line_no")).alias("line_pos"))
 
 
 def _section(folder: Column) -> Column:
@@ -83,9 +129,6 @@ def read_sections(spark: SparkSession, source: str | Sequence[str]) -> DataFrame
 
 
 def read_report(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
-    """Like `read_sections`, with each `line` as it was written and its `line_pos`.
-
-    This is the exact inverse of writing a report: even a phone that opens a file with U+FEFF keeps it.
-    """
+    """Like `read_sections`, with each `line` as it was written and its `line_pos`."""
     rows = with_total(extract_totals(read_numbered_lines(spark, source)))
     return rows.select(_section(F.col("folder")), *TOTALS_COLUMNS, "line", "line_pos")

@@ -1,25 +1,24 @@
 """Byte-level helpers that run inside tasks.
 
-Spark's text reader gives no byte offsets, and yields part of a damaged archive before it fails.
-These helpers fill both gaps. They hold a bounded part of a file in memory, whatever its size.
+Spark's text reader yields part of a damaged archive before it fails, and cannot set the file aside.
+These helpers can. They hold a bounded part of a file in memory, whatever its size.
 """
 
 import bz2
 import gzip
 import hashlib
 import io
-import re
 import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, islice
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 
+from cellmeter.task_files import open_for_reading
+
 # Ship these functions with the tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,21 +32,33 @@ class DamagedArchive(Exception):
     """The stored bytes do not unpack completely."""
 
 
-def file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Resolve a Hadoop URI for use inside a Python task."""
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", uri), safe="%/:@"))
+def _open(file: dict) -> BinaryIO:
+    return io.BytesIO(file["file_bytes"]) if "file_bytes" in file else open_for_reading(file["task_path"])
 
 
-def _open(file: dict) -> BinaryIO:
-    if file["file_bytes"] is not None:
-        return io.BytesIO(file["file_bytes"])
-    files, path = file_system(file["file_path"])
-    return files.open_input_file(path)
+def _read_chunks(stream: BinaryIO) -> Iterator[bytes]:
+    while chunk := stream.read(BLOCK_BYTES):
+        yield chunk
+
 
+def _gunzip(stream: BinaryIO) -> Iterator[bytes]:
+    return _read_chunks(gzip.open(stream))
 
-def _read_chunks(stream: BinaryIO, limit: int = sys.maxsize) -> Iterator[bytes]:
-    while chunk := stream.read(min(BLOCK_BYTES, limit)):
-        limit -= len(chunk)
+
+def _bunzip(stream: BinaryIO) -> Iterator[bytes]:
+    """Go member by member, since `bz2.open` takes a corrupt later member for harmless trailing bytes."""
+    member, packed = bz2.BZ2Decompressor(), b""
+    while True:
+        if member.eof:
+            if not (packed := member.unused_data or stream.read(BLOCK_BYTES)):
+                return
+            member = bz2.BZ2Decompressor()
+        elif member.needs_input and not (packed := stream.read(BLOCK_BYTES)):
+            raise EOFError("the archive is cut short")
+        try:
+            chunk, packed = member.decompress(packed, BLOCK_BYTES), b""
+        except OSError as error:
+            raise DamagedArchive from error
         yield chunk
 
 
@@ -64,21 +75,16 @@ def _inflate(stream: BinaryIO) -> Iterator[bytes]:
         raise EOFError("the archive is cut short")
 
 
+_DECODERS = {"plain": _read_chunks, "gzip": _gunzip, "bzip2": _bunzip, "deflate": _inflate}
+
+
 def _unpacked_chunks(file: dict) -> Iterator[bytes]:
+    """Raise `DamagedArchive` for bad bytes. A storage fault stays what it is, so that Spark tries again."""
     with _open(file) as stream:
         try:
-            if file["codec"] == "deflate":
-                yield from _inflate(stream)
-            else:
-                opener = {"gzip": gzip.open, "bzip2": bz2.open}.get(file["codec"])
-                yield from _read_chunks(opener(stream) if opener else stream)
+            yield from _DECODERS[file["codec"]](stream)
         except (EOFError, zlib.error, gzip.BadGzipFile) as error:
             raise DamagedArchive from error
-        except OSError as error:
-            # bzip2 reports damage as a bare OSError. Any other is a storage fault, which Spark retries.
-            if str(error) != "Invalid data stream":
-                raise
-            raise DamagedArchive from error
 
 
 def _whole_lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
@@ -94,31 +100,16 @@ def _whole_lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
         yield b"".join(held)
 
 
-def _blocks(chunks: Iterable[bytes], offset: int = 0) -> Iterator[dict]:
+def _blocks(chunks: Iterable[bytes], with_offsets: bool) -> Iterator[dict]:
+    start = 0
     for block in _whole_lines(chunks):
-        *offsets, offset = accumulate(map(len, block.splitlines(keepends=True)), initial=offset)
-        text = b"\n".join(block.splitlines()).decode(errors="replace")
-        yield {"file_state": "ok", "offsets": offsets, "text": text}
-
-
-def _line_start(stream: BinaryIO, position: int) -> int:
-    """Find the first line start at or after a position, or else the end of the file."""
-    if position == 0:
-        return 0
-    stream.seek(position - 1)
-    rest_of_line = next(_whole_lines(_read_chunks(stream))).splitlines(keepends=True)[0]
-    return position - 1 + len(rest_of_line)
-
-
-def range_blocks(file: dict) -> Iterator[dict]:
-    """Yield the blocks of the lines that start within a byte range of a plain file."""
-    with _open(file) as stream:
-        start, end = _line_start(stream, file["range_start"]), _line_start(stream, file["range_end"])
-        stream.seek(start)
-        yield from _blocks(_read_chunks(stream, end - start), start)
+        text = block.replace(b"\r\n", b"\n").replace(b"\r", b"\n").removesuffix(b"\n").decode(errors="replace")
+        lengths = map(len, block.splitlines(keepends=True)[:-1]) if with_offsets else ()
+        yield {"file_state": "ok", "offsets": list(accumulate(lengths, initial=start)), "text": text}
+        start += len(block)
 
 
-def file_blocks(file: dict) -> Iterable[dict]:
+def file_blocks(file: dict, with_offsets: bool = True) -> Iterable[dict]:
     """Return all blocks of a file, or a single row that says why it has none."""
     if file["listed_state"]:
         return [{"file_state": file["listed_state"]}]
@@ -128,7 +119,7 @@ def file_blocks(file: dict) -> Iterable[dict]:
         beyond_held = sum(1 for _ in chunks)
     except DamagedArchive:
         return [{"file_state": "damaged"}]
-    return _blocks(_unpacked_chunks(file) if beyond_held else held)
+    return _blocks(_unpacked_chunks(file) if beyond_held else held, with_offsets)
 
 
 def file_summary(file: dict) -> Iterable[dict]:

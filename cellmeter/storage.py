@@ -8,8 +8,8 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from urllib.parse import quote
+from contextlib import closing, contextmanager
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -66,48 +66,59 @@ def list_entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
-def expand_glob(spark: SparkSession, pattern: str) -> list[str]:
-    """Return the URIs of the files and folders that a path or glob names."""
+def expand_glob(spark: SparkSession, pattern: str) -> dict[str, bool]:
+    """Map the URI of each file or folder that a path or glob names to whether it is visible.
+
+    A match is hidden if a wildcard stands for a name that starts with `_` or `.`; one that is spelt out is not.
+    """
     files, location = _resolve(spark, pattern)
-    return [entry.getPath().toUri().toString() for entry in files.globStatus(location) or []]
+    literal = re.sub(r"\\(.)", r"\1", qualified(spark, pattern))
+    spelt = {*literal.split("/"), *re.split(r"[/{,}]", literal)}
+    uris = [entry.getPath().toUri().toString().rstrip("/") for entry in files.globStatus(location) or []]
+    return {uri: spelt.issuperset(re.findall(r"/([_.][^/]*)", unquote(uri))) for uri in uris}
 
 
 def visible_matches(spark: SparkSession, source: str | Sequence[str]) -> list[str]:
-    """Expand paths or globs for Spark's readers. A wildcard never matches a name that starts with `_` or `.`.
+    """Expand paths or globs for Spark's readers, which hide names below a folder but not those that a glob matches.
 
-    Spark hides such names below a folder, but not where a glob matches them. A hidden name that is spelt
-    out is read. Raises `FileNotFoundError` if a path or glob names nothing visible.
+    Raises `FileNotFoundError` if a path or glob names nothing visible.
     """
-    found = []
+    paths = []
     for pattern in [source] if isinstance(source, str) else source:
-        files, location = _resolve(spark, pattern)
-        spelt = set(re.split(r"[/{,}]", re.sub(r"\\(.)", r"\1", qualified(spark, pattern))))
-        paths = [entry.getPath().toString() for entry in files.globStatus(location) or []]
-        visible = [path for path in paths if spelt.issuperset(re.findall(r"/([_.][^/]*)", path))]
-        if not visible:
+        if not (visible := [uri for uri, is_visible in expand_glob(spark, pattern).items() if is_visible]):
             raise FileNotFoundError(f"no such file or folder: {pattern}")
-        found += visible
-    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in found]
+        paths += [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in visible]
+    return paths
+
+
+def mount_targets(spark: SparkSession, path: str) -> dict[str, str]:
+    """If the path is in a `viewfs` mount table, map the URI of each mount point to that of the folder behind it."""
+    files, _ = _resolve(spark, path)
+    if files.getUri().getScheme() != "viewfs":
+        return {}
+    points = [files.makeQualified(point.getMountedOnPath()) for point in files.getMountPoints()]
+    return {point.toUri().toString(): files.resolvePath(point).toUri().toString().rstrip("/") for point in points}
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """Read the start of a file as it is stored."""
+    files, location = _resolve(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """Read a small text file, such as a manifest."""
     files, location = _resolve(spark, path)
-    stream = files.open(location)
-    try:
+    with closing(files.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file that must not exist yet."""
     files, location = _resolve(spark, path)
-    stream = files.create(location, False)
-    try:
+    with closing(files.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def require_absent(spark: SparkSession, path: str) -> None:

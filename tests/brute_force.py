@@ -5,6 +5,7 @@ import gzip
 import re
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,13 +27,19 @@ class Line(NamedTuple):
         return f"{self.file_name}-{self.offset}"
 
 
-def _inflate(packed: bytes) -> bytes:
-    member = zlib.decompressobj()
-    member.decompress(packed)
-    return zlib.decompress(packed) + (_inflate(member.unused_data) if member.unused_data else b"")
+def _members(decompressor, packed: bytes) -> bytes:
+    member = decompressor()
+    plain = member.decompress(packed)
+    if not member.eof:
+        raise EOFError
+    return plain + (_members(decompressor, member.unused_data) if member.unused_data else b"")
 
 
-CODECS = {".gz": ("gzip", gzip.decompress), ".bz2": ("bzip2", bz2.decompress), ".deflate": ("deflate", _inflate)}
+CODECS = {
+    ".gz": ("gzip", gzip.decompress),
+    ".bz2": ("bzip2", partial(_members, bz2.BZ2Decompressor)),
+    ".deflate": ("deflate", partial(_members, zlib.decompressobj)),
+}
 
 
 def unpacked_files(data_dir: str) -> list[dict]:

@@ -1,14 +1,16 @@
 """Reading and rewriting landing areas. The damaged files are made up for the tests."""
 
 import gzip
-from itertools import pairwise
+import random
 from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cellmeter import session
 from cellmeter.errors import ReconciliationError
 from cellmeter.plans import files
 from cellmeter.session import MIB
@@ -17,8 +19,8 @@ from tests import brute_force
 from tests.odd_tables import BOM, PACKERS
 from tests.support import assert_same_rows, contents, write_files, written_lines
 
-PIECES = st.sampled_from([b"\n", b"\r", b"\r\n", b"a", b"long line", b"\xff", b"\xe4\xb8", b"\x0b\x1c", BOM.encode()])
-CONTENT = st.lists(PIECES, min_size=1, max_size=30).map(b"".join)
+PIECES = [b"\n", b"\r", b"\r\n", b"a", b"long line", b"\xff", b"\xe4\xb8", b"\x0b\x1c", BOM.encode()]
+CONTENT = st.lists(st.sampled_from(PIECES), min_size=1, max_size=30).map(b"".join)
 SUFFIXES = st.sampled_from(list(PACKERS))
 
 
@@ -38,14 +40,29 @@ def test_lines_depend_on_neither_codec_nor_members_nor_block_size(first, second,
         assert located(blocks) == brute_force.split_lines(first + second)
 
 
-@settings(max_examples=300, database=None)
-@given(CONTENT, st.integers(1, 9), st.integers(1, 9))
-def test_byte_ranges_give_every_line_once(content, range_bytes, block_bytes):
-    cuts = [*range(0, len(content), range_bytes), len(content)]
-    with patch.object(unpack, "BLOCK_BYTES", block_bytes):
-        ranges = [stored(content) | {"range_start": start, "range_end": end} for start, end in pairwise(cuts)]
-        lines = [line for file in ranges for line in located(unpack.range_blocks(file))]
-    assert lines == brute_force.split_lines(content)
+@pytest.mark.parametrize("split_bytes", [5, 1000])
+def test_splits_of_plain_files_give_every_line_once_at_its_offset(spark, tmp_path, split_bytes):
+    draw = random.Random(split_bytes)
+    plain = [b"".join(draw.choices(PIECES, k=draw.randint(1, 12))) for _ in range(40)]
+    plain += [BOM.encode() + rest for rest in (b"", b"\n", b"\r", b"a", b"a\r\nb\n")] + [b"abc", b"\n"]
+    source = write_files(tmp_path, {str(no): content for no, content in enumerate(plain)})
+    expected = [(str(no), *line) for no, content in enumerate(plain) for line in brute_force.split_lines(content)]
+    with session.settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "8"}):
+        assert_same_rows(landing.read_located_lines(spark, source).select("file_name", "byte_offset", "line"), expected)
+        unmarked = [(line if offset else line.removeprefix(BOM),) for _, offset, line in expected]
+        assert_same_rows(landing.read_lines_and_gaps(spark, source).select("line"), unmarked)
+
+
+@pytest.mark.parametrize("suffix", landing.CODECS)
+@pytest.mark.parametrize("member", [0, 1, 2])
+@pytest.mark.parametrize("part", ["header", "data", "checksum"])
+def test_one_flipped_byte_in_any_member_is_damage(suffix, member, part):
+    members = [bytearray(PACKERS[suffix](text)) for text in (b"one\ntwo\n", b"three\nfour\n", b"five\nsix")]
+    assert unpack.file_summary(stored(b"".join(members), suffix))[0]["line_count"] == 6
+    places = {"header": 0, "data": len(members[member]) // 2, "checksum": -6 if suffix == ".gz" else -2}
+    members[member][places[part]] ^= 0x55
+    file = stored(b"".join(members), suffix)
+    assert unpack.file_blocks(file) == unpack.file_summary(file) == [{"file_state": "damaged"}]
 
 
 @pytest.mark.parametrize("suffix", landing.CODECS)
@@ -57,13 +74,13 @@ def test_an_archive_cut_anywhere_is_damaged(suffix):
 
 def test_a_storage_fault_is_not_taken_for_damage(tmp_path):
     with pytest.raises(FileNotFoundError):
-        unpack.file_blocks(stored(None, ".gz") | {"file_path": (tmp_path / "gone.gz").as_uri()})
+        unpack.file_blocks({"codec": "gzip", "listed_state": None, "task_path": (tmp_path / "gone.gz").as_uri()})
 
 
 def test_offsets_count_unpacked_bytes_and_names_lose_their_codec(spark, tmp_path):
     content = BOM.encode() + b"a\r\n\xc3\xa9b\rc\xff\n\nd"
     source = write_files(tmp_path, {"x 1+%41.dat": content, "in/y.dat.gz": gzip.compress(content)})
-    lines = landing.located_lines(landing.unpack_blocks(landing.read_files(spark, source)))
+    lines = landing.read_located_lines(spark, source)
     texts = {0: BOM + "a", 6: "éb", 10: "c\N{REPLACEMENT CHARACTER}", 13: "", 14: "d"}
     expected = [(f"{name}-{offset}", text) for name in ("x 1+%41.dat", "y.dat") for offset, text in texts.items()]
     assert_same_rows(lines.select("line_id", "line"), expected)
@@ -73,26 +90,57 @@ def test_offsets_count_unpacked_bytes_and_names_lose_their_codec(spark, tmp_path
 def test_a_large_file_is_streamed_and_shared_among_tasks(spark, many_tasks, tmp_path, suffix):
     content = b"".join(b"%d\t%s\r\n" % (no * 7919, b"x" * (no % 400)) for no in range(30_000))
     source = write_files(tmp_path, {f"big 补%.dat{suffix}": PACKERS[suffix](content)})
-    listed = landing.read_files(spark, source, large_bytes=50_000)
-    assert listed.first().file_bytes is None
-    lines = landing.located_lines(landing.unpack_blocks(listed, large_bytes=50_000))
-    rows = lines.select("byte_offset", "line", F.spark_partition_id()).collect()
+    assert "file_bytes" not in landing.read_files(spark, source).columns
+    with session.settings(spark, {"spark.sql.files.maxPartitionBytes": "500000"}):
+        lines = landing.read_located_lines(spark, source, large_bytes=50_000)
+        rows = lines.select("byte_offset", "line", F.spark_partition_id()).collect()
     assert_same_rows([row[:2] for row in rows], brute_force.split_lines(content))
     assert len({row[2] for row in rows}) >= 3
 
 
 def test_listing_keeps_the_text_of_each_line(spark, tmp_path):
     source = write_files(tmp_path / "in", {"b": "x\ty\n\n", "1/a": "1\n" * 6, "2/a.gz": gzip.compress(b"22\n2")})
-    listing = files.write_listing(landing.read_files(spark, source), str(tmp_path / "out"))
+    listing = files.write_listing(landing.read_located_lines(spark, source), str(tmp_path / "out"))
     rows = files.read_listing(spark, listing).orderBy("line_pos").collect()
     assert [row.line for row in rows] == ["1", "22", "1", "2", "1", "1", "1", "1", "x\ty", ""]
 
 
 def test_damaged_files_are_listed_beside_the_unpacked_ones(spark, tmp_path):
     source = write_files(tmp_path / "in", {"good": "a", "bad.gz": "not an archive"})
-    blocks = files.unpack_landing_area(landing.read_files(spark, source), str(tmp_path / "out"))
-    assert_same_rows(landing.lines(blocks).select("line"), [("a",)])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/{files.DAMAGED_FILES}").select("file_name"), [("bad.gz",)])
+    lines = files.unpack_landing_area(spark, source, str(tmp_path / "out"))
+    assert_same_rows(lines.select("line"), [("a",)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/{files.DAMAGED_FILES}"), [(f"file:{source}/bad.gz",)])
+
+
+@pytest.mark.parametrize("lines", [10, 18_000], ids=["10 kB", "18 MB"])
+def test_files_of_any_size_are_read_through_a_mount_table(spark, tmp_path, lines):
+    content = (b"x" * 999 + b"\n") * lines
+    write_files(tmp_path / "in", {"plain": content, "stored.gz": gzip.compress(content, 0), "_hidden": "x"})
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.store{lines}.link./logs", (tmp_path / "in").as_uri())
+    source = f"viewfs://store{lines}/logs"
+    assert landing.read_lines_and_gaps(spark, source).where("file_state = 'ok'").count() == 2 * lines
+    assert landing.read_located_lines(spark, source).where("byte_offset % 1000 = 0").count() == 2 * lines
+    inventory = landing.inspect_files(landing.read_all_files(spark, source)).select("file_name", "line_count")
+    assert_same_rows(inventory, [("plain", lines), ("stored.gz", lines), ("_hidden", None)])
+
+
+def test_plain_files_never_reach_python(spark, tmp_path, capsys):
+    landing.read_lines_and_gaps(spark, write_files(tmp_path, {"plain": "a"})).explain()
+    above_text_scan, found, _ = capsys.readouterr().out.partition("FileScan text")
+    assert found and "Arrow" not in above_text_scan
+
+
+def test_compaction_shuffles_the_text_once_even_without_automatic_broadcasts(spark, tmp_path, capsys):
+    write = DataFrameWriter.text
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with patch.object(DataFrameWriter, "text", explain_and_write):
+            files.compact_files(spark, write_files(tmp_path / "in", {"a": "1", "b": "2"}), str(tmp_path / "out"))
+    assert capsys.readouterr().out.count(" Exchange ") == 1
 
 
 def test_compaction_fills_its_files_and_accounts_for_every_source(spark, tmp_path):

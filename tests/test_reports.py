@@ -60,10 +60,39 @@ def test_input_is_a_file_a_glob_or_a_folder_in_any_codec(spark, tmp_path, out, s
 @pytest.mark.parametrize("phone", ["", " 1 ", '"1"', BOM + "1"])
 def test_phones_are_written_and_read_back_verbatim(spark, tmp_path, out, phone):
     reports.sum_report(spark, write_files(tmp_path / "in", {"a": log_line(phone, 1, 2)}), out)
-    assert written_lines(out) == [f"{phone}\t1\t2\t3"]
+    # Readers drop the mark that opens a file, so a phone that starts with one needs another before it.
+    assert written_lines(out) == [f"{BOM * phone.startswith(BOM)}{phone}\t1\t2\t3"]
     assert read_report(spark, out).first().phone == phone
 
 
+def test_a_phone_that_starts_with_a_mark_survives_sorts_and_merges(spark, tmp_path, out):
+    source = write_files(tmp_path / "in", {"a": f"a\t1\t1\n{BOM}1\t5\t5"})
+    once = reports.sort_report(spark, source, out)
+    twice = reports.sort_report(spark, once, out + "2")
+    merged = reports.merge_reports(spark, [twice], out + "3")
+    assert written_lines(once) == written_lines(twice) == written_lines(merged)
+    assert_same_rows(read_report(spark, merged).select("phone", "line_pos"), [(BOM + "1", 1), ("a", 2)])
+
+
+@pytest.mark.parametrize("check_archives", [False, True])
+@pytest.mark.parametrize("glob", ["", "/*", "/*/*"])
+def test_a_glob_passes_over_hidden_folders(spark, tmp_path, out, glob, check_archives):
+    names = ["day [1]/a", "_temporary/a", ".staging/a", "_draft-1/a"]
+    source = write_files(tmp_path / "_in", dict.fromkeys(names, log_line("130", 1, 2)))
+    reports.sum_report(spark, source + glob, out, ReportOptions(check_archives=check_archives))
+    assert written_lines(out) == ["130\t1\t2\t3"]
+
+
+def test_a_glob_over_a_report_leaves_out_its_quarantine(spark, tmp_path, out):
+    reports.sum_report(spark, write_files(tmp_path / "in", {"a": f"{LOG}\n{BAD_LINE}"}), out)
+    assert written_lines(reports.sort_report(spark, f"{out}/*", out, strict=True)) == BY_TOTAL
+
+
+def test_plain_text_named_like_bzip2_fails_the_job(spark, tmp_path, out):
+    with pytest.raises(RejectedInputError, match="not a bzip2 archive"):
+        reports.sum_report(spark, write_files(tmp_path / "in", {"a 1%.bz2": LOG}), out)
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_order_holds_across_files(spark, many_tasks, tmp_path, out, single_file):
     lines = [log_line(no * 7919 % 1000, no % 13, no % 5) for no in range(2000)]
@@ -207,6 +236,12 @@ def test_the_phone_that_opens_a_shard_comes_back_verbatim(spark, tmp_path, phone
     assert_same_rows(balanced_phone_shards(spark, archive), [(0, phone, 1, 2, 3)])
 
 
+def test_marks_survive_in_every_shard_of_a_task(spark, tmp_path):
+    phones = [(f"{BOM}{no}",) for no in range(40)]
+    archive = odd_tables.write(tmp_path, {"log_lines": [{"line": log_line(phone, 1, 2)} for (phone,) in phones]})
+    assert_same_rows(balanced_phone_shards(spark, archive).select("phone"), phones)
+
+
 def test_shard_index_names_each_shards_first_and_last_phone(spark, many_tasks, tmp_path, out):
     source = write_files(tmp_path / "in", {"a": "\n".join(log_line(no**3, 1, 1) for no in range(100))})
     reports.shard_report(sum_by_phone(extract_records(read_lines(spark, source))), out)
