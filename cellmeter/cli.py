@@ -27,6 +27,7 @@ from cellmeter.sources import archive, landing, tables
 from cellmeter.sources.text import read_lines, read_totals
 from cellmeter.sources.watch import watch_lines, watch_table
 from cellmeter.streaming import flows, logs, network, usage
+from cellmeter.streaming.job import StreamJob
 
 SUCCESS, FAILURE, WRONG_ARGUMENTS = 0, 1, -1
 
@@ -50,8 +51,8 @@ FLAGS = {
 INSPECTIONS = {
     "inventory": (landing.read_all_files, file_audits.file_inventory),
     "duplicates": (landing.read_files, file_audits.duplicate_files),
-    "rejected-lines": (landing.read_files, file_audits.rejected_lines),
-    "evidence": (landing.read_files, file_audits.top_phone_evidence),
+    "rejected-lines": (landing.read_located_lines, file_audits.rejected_lines),
+    "evidence": (landing.read_located_lines, file_audits.top_phone_evidence),
 }
 STORED_TABLES = {
     "typed-log": StoredTable(TypedLog, tables.LOG_LINES, TypedLog.records),
@@ -97,7 +98,7 @@ def _report_options(args: argparse.Namespace) -> reports.ReportOptions:
 
 
 def _flow_records(spark: SparkSession, source: str) -> DataFrame:
-    return spark.read.schema(tables.FLOW_RECORDS).parquet(source)
+    return spark.read.schema(tables.FLOW_RECORDS).parquet(*storage.visible_matches(spark, source))
 
 
 def traffic_report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,7 +133,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def listing(spark: SparkSession, args: argparse.Namespace) -> None:
     """List every line of the files at IN in OUT, ordered by file name and byte offset."""
-    files.write_listing(landing.read_files(spark, args.source), args.out)
+    files.write_listing(landing.read_located_lines(spark, args.source), args.out)
 
 
 def inspect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,14 +150,14 @@ def open_totals(spark: SparkSession, args: argparse.Namespace) -> None:
 def update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the Parquet batch at IN to the stored table at OUT."""
     stored = STORED_TABLES[args.name]
-    batch = spark.read.schema(stored.batch_schema).parquet(args.source)
+    batch = spark.read.schema(stored.batch_schema).parquet(*storage.visible_matches(spark, args.source))
     match table := stored.keeper(spark, args.out):
         case TypedLog():
             log.info("%s", table.load(batch))
         case LifetimeTotals():
             log.info("merged days: %s", table.merge_days(batch))
         case DailyReports():
-            log.info("redone days: %s", table.apply(storage.qualified(spark, args.source), batch))
+            log.info("redone days: %s", table.apply_files(args.source))
         case _:
             table.apply(batch)
 
@@ -170,6 +171,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         schema = tables.LOG_LINES if isinstance(job, logs.PrefixRouter) else tables.FLOW_RECORDS
         feed = watch_table(spark, args.source, schema, args.batch_bytes)
     job.start(feed, args.every).awaitTermination()
+    if args.close and isinstance(job, StreamJob):
+        job.close()
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -253,7 +256,9 @@ def _parser() -> argparse.ArgumentParser:
     add(open_totals)
     add(update, names=STORED_TABLES)
     watching = add(stream, names=STREAMS)
-    watching.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "1 hour", instead of stopping')
+    ending = watching.add_mutually_exclusive_group()
+    ending.add_argument("--close", action="store_true", help="the feed has ended: also publish what is held back")
+    ending.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "1 hour", instead of stopping')
     watching.add_argument("--batch-bytes", type=int, metavar="N", help="work off a backlog in batches of this size")
     add(export, names=STORED_TABLES | STREAMS)
     add(retired)

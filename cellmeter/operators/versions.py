@@ -25,6 +25,11 @@ def within_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.where(F.col(key).between(low, high))
 
 
+def touched_and_others(stored: DataFrame, batch_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split stored rows by whether a batch has their keys. Spark shuffles neither part if it finds the keys few."""
+    return stored.join(batch_keys, batch_keys.columns, "semi"), stored.join(batch_keys, batch_keys.columns, "anti")
+
+
 def first_arrivals(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Keep the earliest row of each flow of the batch whose `flow_id` has not been seen before."""
     return first_versions(batch).join(within_keys_of(seen.select("flow_id"), batch, "flow_id"), "flow_id", "anti")

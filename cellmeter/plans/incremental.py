@@ -6,13 +6,15 @@ the batches again from the start.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmeter import storage
+from cellmeter.errors import ReconciliationError
 from cellmeter.functions.flows import known
 from cellmeter.functions.measures import totals
 from cellmeter.functions.text import escape_field, unescape_field
-from cellmeter.functions.times import on_days, utc_day
+from cellmeter.functions.times import utc_day
 from cellmeter.operators.parsing import if_accepted, is_skipped, parse_log, parse_totals
 from cellmeter.operators.totals import (
     COUNTED_MEASURES,
@@ -25,13 +27,35 @@ from cellmeter.operators.totals import (
     tally,
     with_total,
 )
-from cellmeter.operators.versions import within_keys_of
+from cellmeter.operators.versions import touched_and_others, within_keys_of
+from cellmeter.session import cached
 from cellmeter.sinks.reports import write_totals
-from cellmeter.sinks.store import PART, Store, Table, by_value, by_week
+from cellmeter.sinks.store import PART, Change, Store, Table, by_value, by_week, day_and_bucket
 from cellmeter.sources.tables import FLOW_COLUMNS, FLOW_RECORDS
 from cellmeter.sources.text import read_report, read_sections
 
 REJECTED_LINES = Table("quarantine", TALLIED_REJECTS)
+DELIVERY = ["file_path", "received_at"]
+
+
+def _beside_applied(offered: DataFrame, applied: DataFrame, keys: list[str]) -> DataFrame:
+    """Add `is_new` to the parts of a batch, and `differs` for one that was applied before with other figures."""
+    figures = F.struct(*offered.drop(*keys).columns)
+    before = applied.select(F.struct(*keys).alias("applied"), figures.alias("before"))
+    compared = offered.join(before, F.struct(*keys) == F.col("applied"), "left")
+    return compared.select(*offered.columns, F.isnull("before").alias("is_new"), (figures != F.col("before")).alias("differs"))
+
+
+def _summary(compared: DataFrame, label: Column) -> tuple[list[str], bool]:
+    """Return the distinct labels of a batch's new parts, and whether all are new. Fails on a part that differs."""
+    labels, known_parts, differing = compared.agg(
+        F.collect_set(F.when(F.col("is_new"), label)),
+        F.count_if(~F.col("is_new")),
+        F.min(F.when(F.col("differs"), F.col("file_path"))),
+    ).first()
+    if differing is not None:
+        raise ReconciliationError(f"{differing} has been applied before, with other content")
+    return sorted(labels), not known_parts
 
 
 def _add_lifetimes(rows: DataFrame) -> DataFrame:
@@ -47,6 +71,7 @@ class LifetimeTotals:
         "phone string, opening_flow bigint, up_flow bigint, down_flow bigint, last_received_at timestamp",
         combine=_add_lifetimes,
     )
+    DELIVERIES = Table("deliveries", "file_path string, received_at timestamp, line_count bigint")
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root)
@@ -75,20 +100,24 @@ class LifetimeTotals:
             change.progress["opened"] = True
 
     def merge_days(self, log_lines: DataFrame) -> list[str]:
-        """Merge the logs of whole received days, passing over days that are in. Returns the new days."""
-        day = utc_day("received_at")
-        merged = self.store.progress.get("days", [])
-        offered = log_lines.select(day.alias("day")).distinct().select(F.col("day").cast("string"))
-        days = sorted({row.day for row in offered.collect()}.difference(merged))
-        if not days:
-            return days
-        parsed = parse_log(log_lines.where(on_days(day, days)))
-        with self.store.change() as change:
-            latest = F.max("received_at").alias("last_received_at")
-            tallied = change.hold(tally(parsed.where(~is_skipped()), also=[latest]))
-            change.merge(self.TOTALS, tallied_totals(tallied).withColumn("opening_flow", F.lit(0)))
-            change.append(REJECTED_LINES, tallied_rejects(tallied))
-            change.progress["days"] = merged + days
+        """Merge whole deliveries of any days, passing over those that are in. Returns the days of the new ones.
+
+        A known delivery that comes with another number of lines raises `ReconciliationError`.
+        """
+        offered = log_lines.groupBy(*DELIVERY).agg(F.count("*").alias("line_count"))
+        with cached(_beside_applied(offered, self.store.read(self.DELIVERIES), DELIVERY)) as deliveries:
+            days, all_new = _summary(deliveries, utc_day("received_at").cast("string"))
+            if not days:
+                return days
+            new = deliveries.where("is_new")
+            if not all_new:
+                log_lines = within_keys_of(log_lines, new, "received_at").join(new, DELIVERY, "semi")
+            with self.store.change() as change:
+                latest = F.max("received_at").alias("last_received_at")
+                tallied = change.hold(tally(parse_log(log_lines).where(~is_skipped()), also=[latest]))
+                change.merge(self.TOTALS, tallied_totals(tallied).withColumn("opening_flow", F.lit(0)))
+                change.append(REJECTED_LINES, tallied_rejects(tallied))
+                change.append(self.DELIVERIES, new)
         return days
 
 
@@ -107,7 +136,6 @@ class DeliveryTotals:
     What each delivery added is kept per phone, so it can be withdrawn without the old log.
     """
 
-    DELIVERY = ("file_path", "received_at")
     TOTALS = Table("totals", COUNTED_TOTALS, combine=_net_totals)
     IN_FORCE = Table("in_force", "file_path string, received_at timestamp", combine=_latest_deliveries)
     SHARES = Table("shares", f"{IN_FORCE.schema}, {COUNTED_TOTALS}", by_week("received_at"))
@@ -126,17 +154,17 @@ class DeliveryTotals:
     def apply(self, log_lines: DataFrame) -> None:
         """Apply whole deliveries, in any order. Those no newer than the one in force are ignored."""
         # Unusable lines leave a row without a phone, so that a delivery of nothing else still counts.
-        lines = parse_log(log_lines).select(*self.DELIVERY, *map(if_accepted, ("phone", "up_flow", "down_flow")))
+        lines = parse_log(log_lines).select(*DELIVERY, *map(if_accepted, ("phone", "up_flow", "down_flow")))
         sums = [F.count("*").alias("line_count"), *totals("up_flow", "down_flow")]
         with self.store.change() as change:
-            offered = change.hold(lines.groupBy(*self.DELIVERY, "phone").agg(*sums))
+            offered = change.hold(lines.groupBy(*DELIVERY, "phone").agg(*sums))
             taken = change.hold(
                 _latest_deliveries(offered)
                 .join(self.in_force().withColumnRenamed("received_at", "replaces"), "file_path", "left")
                 .where(F.col("replaces").isNull() | (F.col("received_at") > F.col("replaces")))
             )
             change.merge(self.IN_FORCE, taken)
-            added = change.append(self.SHARES, offered.where(known("phone")).join(taken, list(self.DELIVERY), "semi"))
+            added = change.append(self.SHARES, offered.where(known("phone")).join(taken, DELIVERY, "semi"))
             change.merge(self.TOTALS, change.hold(_net_totals(added.unionByName(self._withdrawals(taken)))))
 
     def _withdrawals(self, taken: DataFrame) -> DataFrame:
@@ -144,13 +172,18 @@ class DeliveryTotals:
         replaced = taken.where(known("replaces")).select("file_path", F.col("replaces").alias("received_at"))
         shares = self.store.read(self.SHARES, self.SHARES.parts_of(replaced))
         negated = {name: -F.col(name) for name in COUNTED_MEASURES}
-        return shares.join(replaced, list(self.DELIVERY), "semi").withColumns(negated)
+        return shares.join(replaced, DELIVERY, "semi").withColumns(negated)
 
 
 class CurrentFlows:
     """The latest version of every flow, with the time at which the flow was first seen."""
 
-    FLOWS = Table("flows", f"{FLOW_RECORDS}, first_received_at timestamp", by_week("received_at"))
+    FLOWS = Table(
+        "flows",
+        f"{FLOW_RECORDS}, first_received_at timestamp",
+        lambda: day_and_bucket("received_at", "flow_id"),
+        regroup=True,
+    )
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root)
@@ -160,26 +193,23 @@ class CurrentFlows:
         return self.store.read(self.FLOWS)
 
     def apply(self, records: DataFrame) -> None:
-        """Merge flow records, in any order. Only the weeks that hold an affected flow are rewritten."""
-        weeks = self._weeks_holding(records)
-        arrivals = records.select(*FLOW_COLUMNS, F.col("received_at").alias("first_received_at"))
-        merged = (
-            self.store.read(self.FLOWS, weeks)
-            .unionByName(arrivals)
-            .groupBy("flow_id")
-            .agg(
+        """Merge flow records, in any order. Only the days and buckets that hold an affected flow are rewritten."""
+        with self.store.change() as change:
+            flow_ids = change.hold(records.select("flow_id").distinct())
+            parts = self._parts_holding(flow_ids)
+            touched, others = touched_and_others(self.store.read(self.FLOWS, parts), flow_ids)
+            arrivals = records.select(*FLOW_COLUMNS, F.col("received_at").alias("first_received_at"))
+            merged = touched.unionByName(arrivals).groupBy("flow_id").agg(
                 F.max_by(F.struct(*FLOW_COLUMNS), "received_at").alias("latest"),
                 F.min("first_received_at").alias("first_received_at"),
             )
-        )
-        with self.store.change() as change:
-            change.replace(self.FLOWS, merged.select("latest.*", "first_received_at"), weeks)
+            change.replace(self.FLOWS, others.unionByName(merged.select("latest.*", "first_received_at")), parts)
 
-    def _weeks_holding(self, records: DataFrame) -> list[str]:
+    def _parts_holding(self, flow_ids: DataFrame) -> list[str]:
         if not self.store.folders(self.FLOWS):
             return []
-        nearby = within_keys_of(self.flows(), records, "flow_id")
-        return self.FLOWS.parts_of(nearby.join(records.select("flow_id").distinct(), "flow_id", "semi"))
+        nearby = within_keys_of(self.flows(), flow_ids, "flow_id")
+        return self.FLOWS.parts_of(nearby.join(flow_ids, "flow_id", "semi"))
 
 
 class DailyReports:
@@ -190,6 +220,7 @@ class DailyReports:
 
     REPORTS = Table("reports", "line string", by_value("log_day"))
     QUARANTINE = Table("quarantine", f"{FLOW_RECORDS}, reason string")
+    FILES = Table("files", "file_path string, file_size bigint, file_modification_time timestamp")
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root)
@@ -212,23 +243,42 @@ class DailyReports:
         applied = self.store.progress.get("batches", [])
         if batch_name in applied:
             return []
-        usable = known("phone", "started_at")
-        reason = F.when(F.col("phone").isNull(), "no_phone").otherwise("no_start_time")
         with self.store.change() as change:
-            added = change.hold(self._sum(records.where(usable).withColumn("log_day", utc_day("started_at"))))
-            days = sorted(self.REPORTS.parts_of(added))
-            reported = self._by_day(read_sections(self.store.spark, list(self.folders(days).values())))
-            redone = with_total(self._sum(reported.select(*added.columns).unionByName(added)))
-            write = partial(
-                write_totals,
-                redone.withColumn(PART, self.REPORTS.part()),
-                order=heaviest_first(),
-                split_by=PART,
-                phone_text=escape_field(F.col("phone")),
-            )
-            change.replace_files(self.REPORTS, write, days)
-            change.append(self.QUARANTINE, records.where(~usable).withColumn("reason", reason))
             change.progress["batches"] = [*applied, batch_name]
+            return self._add(records, change)
+
+    def apply_files(self, source: str) -> list[str]:
+        """Add the Parquet files at `source` that are not in yet, so that a folder can be offered again as it fills.
+
+        A known file that has changed raises `ReconciliationError`. Returns the days that were redone.
+        """
+        stored = self.store.spark.read.schema(FLOW_RECORDS).parquet(*storage.visible_matches(self.store.spark, source))
+        applied = self.store.read(self.FILES)
+        records = stored.select("*", *[f"_metadata.{name}" for name in applied.columns])
+        with cached(_beside_applied(records.select(*applied.columns).distinct(), applied, ["file_path"])) as files:
+            any_new, all_new = _summary(files, F.lit("new"))
+            if not any_new:
+                return []
+            with self.store.change() as change:
+                new = change.append(self.FILES, files.where("is_new"))
+                return self._add(records if all_new else records.join(new, "file_path", "semi"), change)
+
+    def _add(self, records: DataFrame, change: Change) -> list[str]:
+        usable = known("phone", "started_at")
+        reason = F.when(F.col("phone").isNull(), "no_phone").otherwise("no_start_time")
+        added = change.hold(self._sum(records.where(usable).withColumn("log_day", utc_day("started_at"))))
+        days = sorted(self.REPORTS.parts_of(added))
+        reported = self._by_day(read_sections(self.store.spark, list(self.folders(days).values())))
+        redone = with_total(self._sum(reported.select(*added.columns).unionByName(added)))
+        write = partial(
+            write_totals,
+            redone.withColumn(PART, self.REPORTS.part()),
+            order=heaviest_first(),
+            split_by=PART,
+            phone_text=escape_field(F.col("phone")),
+        )
+        change.replace_files(self.REPORTS, write, days)
+        change.append(self.QUARANTINE, records.where(~usable).withColumn("reason", reason))
         return days
 
     @staticmethod

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellmeter import storage
-from cellmeter.functions.times import WEEK, slot
+from cellmeter.functions.times import DAY, WEEK, slot
 from cellmeter.session import cached
 
 PART = "part"
@@ -28,6 +28,8 @@ WHOLE_TABLE = "all"
 MERGE_RATIO = 4
 # This many appended folders of a partition are gathered into one, and so on for the gathered ones.
 GATHER_COUNT = 16
+# Stored partition labels depend on this, so it cannot change under existing tables.
+KEY_BUCKETS = 4
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,16 @@ def by_week(instant: str) -> Callable[[], Column]:
     return lambda: slot(instant, WEEK)
 
 
+def key_bucket(*keys: str) -> Column:
+    """One of `KEY_BUCKETS` numbers, the same for equal keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+
+
+def day_and_bucket(instant: Column | str, *keys: str) -> Column:
+    """A partition label of an instant's UTC day and a `key_bucket`, for tables whose rows get revised."""
+    return F.concat_ws("_", slot(instant, DAY), key_bucket(*keys))
+
+
 class Store:
     """The tables of one job, under one root folder."""
 

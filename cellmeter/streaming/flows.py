@@ -1,12 +1,12 @@
 """Streaming jobs about single flows. Both need the feed in `received_at` order."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.flows import has_site, is_error, known, site
-from cellmeter.functions.times import MINUTE, WEEK, floor_millis, shifted, slot
-from cellmeter.operators.versions import first_arrivals
-from cellmeter.sinks.store import Change, Table, by_week
+from cellmeter.functions.times import MINUTE, floor_millis, shifted, slot
+from cellmeter.operators.versions import first_arrivals, touched_and_others
+from cellmeter.sinks.store import Change, Table, day_and_bucket
 from cellmeter.sources.tables import FLOW_COLUMNS, FLOW_RECORDS
 from cellmeter.streaming.job import StreamJob
 
@@ -24,6 +24,10 @@ class FirstArrivals(StreamJob):
         return self.store.read(self.FLOWS)
 
 
+def _request_part(instant: Column | str = "started_at") -> Column:
+    return day_and_bucket(instant, "phone", "site")
+
+
 class RetryMatches(StreamJob):
     """Match each failed request to the first success of its phone and site within the next minute.
 
@@ -37,12 +41,13 @@ class RetryMatches(StreamJob):
     PIECE_KEY = ("phone", "site", "piece")
     SEEN = Table("seen", "flow_id bigint")
     SUCCESSES = Table(
-        "successes", "flow_id bigint, phone string, site string, started_at timestamp", by_week("started_at")
+        "successes", "flow_id bigint, phone string, site string, started_at timestamp", _request_part, regroup=True
     )
     FAILURES = Table(
         "failures",
         f"{SUCCESSES.schema}, retry struct<started_at: timestamp, flow_id: bigint>",
-        by_week("started_at"),
+        _request_part,
+        regroup=True,
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -53,22 +58,23 @@ class RetryMatches(StreamJob):
         new = change.hold(first_arrivals(batch, self.store.read(self.SEEN)))
         requests = new.where(known("phone", "site", "started_at", "status"))
         failures, successes = requests.where(is_error()), requests.where(~is_error())
-        weeks = self._weeks_in_reach(requests)
+        parts = self._parts_in_reach(requests)
+        touched, others = touched_and_others(self.store.read(self.FAILURES, parts), requests.select("phone", "site").distinct())
 
         # Stored failures have met the stored successes already, so only new failures need those.
         asked = self._asking(failures).select(*self.PIECE_KEY).distinct()
-        earlier_offers = self._offers(self.store.read(self.SUCCESSES, weeks)).join(asked, list(self.PIECE_KEY), "semi")
+        earlier_offers = self._offers(self.store.read(self.SUCCESSES, parts)).join(asked, list(self.PIECE_KEY), "semi")
         matched = self._match(
-            self._asking(self.store.read(self.FAILURES, weeks).unionByName(failures, allowMissingColumns=True)),
+            self._asking(touched.unionByName(failures, allowMissingColumns=True)),
             earlier_offers.unionByName(self._offers(successes)),
         )
-        change.replace(self.FAILURES, matched, weeks)
+        change.replace(self.FAILURES, others.unionByName(matched.select(*others.columns)), parts)
         change.append(self.SUCCESSES, successes)
         change.append(self.SEEN, new)
 
-    def _weeks_in_reach(self, requests: DataFrame) -> list[str]:
-        reach = [slot(shifted("started_at", sign * self.RETRY_WITHIN), WEEK).cast("string") for sign in (-1, 1)]
-        return [week for (week,) in requests.select(F.explode(F.array(*reach))).distinct().collect()]
+    def _parts_in_reach(self, requests: DataFrame) -> list[str]:
+        reach = [_request_part(shifted("started_at", sign * self.RETRY_WITHIN)) for sign in (-1, 1)]
+        return [part for (part,) in requests.select(F.explode(F.array(*reach))).distinct().collect()]
 
     def _asking(self, failures: DataFrame) -> DataFrame:
         return failures.withColumn("piece", slot("started_at", self.PIECE))

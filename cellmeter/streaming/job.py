@@ -35,7 +35,7 @@ class StreamJob(ABC):
         self.store = Store(spark, root)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Transform the stream before it is cut into batches."""
+        """Transform the stream, row by row, before it is cut into batches."""
         return stream
 
     @abstractmethod
@@ -49,7 +49,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It runs at the interval `every`, or else stops when it has caught up."""
         writer = checkpointed(self.prepare(stream.select(*self.READS)), self.store.root, every)
-        return writer.outputMode("update").foreachBatch(self._apply).start()
+        return writer.foreachBatch(self._apply).start()
 
     def close(self) -> None:
         """Publish whatever is still held back, once the feed has ended and the stream is stopped."""
@@ -59,8 +59,6 @@ class StreamJob(ABC):
         if batch_no not in (published_no, published_no + 1):
             raise ReconciliationError(f"the checkpoint offers batch {batch_no}, but the tables are at {published_no}")
         if batch_no == published_no:
-            # The tables have this batch, but any stateful step of `prepare` has yet to commit it.
-            batch.write.format("noop").mode("append").save()
             return
         with self.store.change() as change:
             self.update(batch, change)

@@ -2,50 +2,48 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter.functions.flows import flow_bytes, is_error, known
 from cellmeter.functions.measures import totals
-from cellmeter.functions.times import DAY, HOUR, MINUTE, WEEK, shifted, slot
+from cellmeter.functions.times import DAY, HOUR, MINUTE, shifted, slot
 from cellmeter.operators.timeline import activity_cells, merge_spans
 from cellmeter.operators.totals import with_total
-from cellmeter.session import settings
-from cellmeter.sinks.store import Change, Table, by_week
+from cellmeter.operators.versions import touched_and_others
+from cellmeter.sinks.store import Change, Table, by_week, key_bucket
 from cellmeter.streaming.job import StreamJob
 
+_VISITOR = ["phone", "access_point"]
+
+
+def _add_windows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ip", "window_start").agg(*totals("record_count", "error_count", "up_flow", "down_flow"))
+
 
 class GatewayLoad(StreamJob):
     """Track each gateway's traffic and errors in one-hour windows that start every 15 minutes.
 
-    Spark holds the windows as state, without a watermark, so that every late row counts. That state
-    grows by 96 rows per gateway and day, whatever the traffic, so a few partitions hold it.
+    Each batch is summed on its own and added to the stored windows, so every late row counts and the
+    executors hold no state.
     """
 
     READS = ("received_at", "started_at", "ip", "status", "up_flow", "down_flow")
-    STATE_PARTITIONS = 8
     WINDOWS = Table(
         "windows",
         "ip string, window_start timestamp, record_count bigint, error_count bigint, up_flow bigint, "
         "down_flow bigint",
         by_week("window_start"),
+        combine=_add_windows,
     )
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        with settings(stream.sparkSession, {"spark.sql.shuffle.partitions": str(self.STATE_PARTITIONS)}):
-            return super().start(stream, every)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def update(self, batch: DataFrame, change: Change) -> None:
         counts = [F.count("*").alias("record_count"), F.count_if(is_error()).alias("error_count")]
-        return (
-            stream.where(known("ip", "started_at"))
+        windows = (
+            batch.where(known("ip", "started_at"))
             .groupBy("ip", F.window("started_at", "1 hour", "15 minutes"))
             .agg(*counts, *totals("up_flow", "down_flow"))
             .withColumn("window_start", F.col("window.start"))
-            .drop("window")
         )
-
-    def update(self, batch: DataFrame, change: Change) -> None:
-        change.upsert(self.WINDOWS, change.hold(batch), ["ip", "window_start"])
+        change.merge(self.WINDOWS, change.hold(windows))
 
     def result(self) -> DataFrame:
         return with_total(self.store.read(self.WINDOWS))
@@ -85,8 +83,8 @@ class GatewayOutages(StreamJob):
 class AccessPointVisits(StreamJob):
     """Keep the visits of phones to access points: runs of records at most ten minutes apart.
 
-    A late row can join two visits of any age. Visits are filed under their first and last week, so
-    the partition labels alone tell which of them a batch can reach.
+    A late row can join two visits of any age. Visits are filed under their first day, last day and
+    key bucket, so the partition labels alone tell which of them a batch can reach.
     """
 
     READS = ("received_at", "started_at", "phone", "access_point", "up_flow", "down_flow")
@@ -95,7 +93,8 @@ class AccessPointVisits(StreamJob):
         "visits",
         "phone string, access_point string, first_at timestamp, last_at timestamp, record_count bigint, "
         "total_flow bigint",
-        lambda: F.concat_ws("_", slot("first_at", WEEK), slot("last_at", WEEK)),
+        lambda: F.concat_ws("_", slot("first_at", DAY), slot("last_at", DAY), key_bucket(*_VISITOR)),
+        regroup=True,
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -103,18 +102,22 @@ class AccessPointVisits(StreamJob):
         return usable.select("phone", "access_point", "started_at", flow_bytes().alias("total_flow"))
 
     def _parts_in_reach(self, cells: DataFrame) -> list[str]:
-        reach = F.array(slot(shifted("first_at", -self.PAUSE), WEEK), slot(shifted("last_at", self.PAUSE), WEEK))
-        weeks = [week for (week,) in cells.select(F.explode(reach)).distinct().collect()]
-        spans = {part: map(int, part.split("_")) for part in self.store.folders(self.VISITS)}
-        return [part for part, (first, last) in spans.items() if any(first <= week <= last for week in weeks)]
+        reach = F.array(slot(shifted("first_at", -self.PAUSE), DAY), slot(shifted("last_at", self.PAUSE), DAY))
+        reached = set(map(tuple, cells.select(F.explode(reach), key_bucket(*_VISITOR)).distinct().collect()))
+        labels = {part: map(int, part.split("_")) for part in self.store.folders(self.VISITS)}
+        return [
+            part
+            for part, (first, last, bucket) in labels.items()
+            if any((day, bucket) in reached for day in range(first, last + 1))
+        ]
 
     def update(self, batch: DataFrame, change: Change) -> None:
-        visitor = ["phone", "access_point"]
         sums = [F.count("*").alias("record_count"), *totals("total_flow")]
-        cells = change.hold(activity_cells(batch, visitor, self.PAUSE, *sums))
+        cells = change.hold(activity_cells(batch, _VISITOR, self.PAUSE, *sums))
         parts = self._parts_in_reach(cells)
-        spans = self.store.read(self.VISITS, parts).unionByName(cells)
-        change.replace(self.VISITS, merge_spans(spans, visitor, self.PAUSE, ["record_count", "total_flow"]), parts)
+        touched, others = touched_and_others(self.store.read(self.VISITS, parts), cells.select(*_VISITOR).distinct())
+        merged = merge_spans(touched.unionByName(cells), _VISITOR, self.PAUSE, ["record_count", "total_flow"])
+        change.replace(self.VISITS, others.unionByName(merged.drop("span_no")), parts)
 
     def result(self) -> DataFrame:
         return self.store.read(self.VISITS)

@@ -117,7 +117,8 @@ def _add_usage(rows: DataFrame) -> DataFrame:
 class CapAlerts(StreamJob):
     """Alert once when a phone's traffic in a calendar month of arrival reaches a share of the cap.
 
-    The feed must come in `received_at` order, with the rows of one instant in the same batch.
+    The feed must come in `received_at` order. The rows of one instant count together, and more of them
+    may be in the next batch, so the newest instant is held back until a later one comes or the feed closes.
     Corrections neither withdraw an alert nor let it fire again. Most phones are merely summed: only
     those that may reach a new limit within a batch have their records put in order, to find the instant.
     """
@@ -131,6 +132,7 @@ class CapAlerts(StreamJob):
         "phone string, usage_month date, cap_percent int, reached_at timestamp, used_flow bigint",
         by_value("usage_month"),
     )
+    HELD = Table("held", "phone string, usage_month date, received_at timestamp, bytes bigint")
 
     def __init__(self, spark: SparkSession, root: str, cap: int = 10_000_000, percents: tuple[int, ...] = (80, 100)):
         super().__init__(spark, root)
@@ -142,6 +144,21 @@ class CapAlerts(StreamJob):
         return stream.where(known("phone")).select("phone", month, "received_at", flow_bytes().alias("bytes"))
 
     def update(self, batch: DataFrame, change: Change) -> None:
+        rows = batch.unionByName(self.store.read(self.HELD))
+        (micros,) = rows.agg(F.unix_micros(F.max("received_at"))).first()
+        is_newest = F.col("received_at") == F.timestamp_micros(F.lit(micros).cast("long"))
+        change.replace(self.HELD, rows.where(is_newest).groupBy(*_ACCOUNT, "received_at").agg(*totals("bytes")))
+        self._count(rows.where(~is_newest), change)
+
+    def close(self) -> None:
+        """Count the instant that is held back, once the feed has ended and the stream is stopped."""
+        held = self.store.read(self.HELD)
+        if not held.isEmpty():
+            with self.store.change() as change:
+                self._count(held, change)
+                change.replace(self.HELD, held.limit(0))
+
+    def _count(self, batch: DataFrame, change: Change) -> None:
         rise = F.sum(F.greatest("bytes", F.lit(0))).alias("rise")
         added = change.hold(batch.groupBy(*_ACCOUNT).agg(F.sum("bytes").alias("used_flow"), rise))
         months = change.merge(self.USAGE, added)

@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -92,6 +94,14 @@ def assert_as_defined(actual: DataFrame, query: str, data_dir: str) -> None:
         assert_same_table(actual.select(*expected.columns), expected)
 
 
+@contextmanager
+def rewritten_parts(store, table) -> Iterator[list[str]]:
+    """Yield a list that, after the block, holds the partitions of a stored table that it changed."""
+    before, parts = store.folders(table), []
+    yield parts
+    parts += [part for part, folders in store.folders(table).items() if folders != before.get(part)]
+
+
 def write_files(folder: Path, files: dict[str, bytes | str]) -> str:
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

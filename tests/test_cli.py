@@ -6,12 +6,21 @@ from pathlib import Path
 import pytest
 
 from cellmeter import cli
-from cellmeter.plans.incremental import LifetimeTotals
+from cellmeter.plans.incremental import DailyReports, LifetimeTotals
 from cellmeter.queries import catalog
 from cellmeter.sinks.store import Store
 from cellmeter.sources.text import read_report
 from cellmeter.streaming.logs import PhoneTotals
-from tests.support import MONDAY, assert_as_defined, assert_same_rows, frame, log_line, write_files, written_lines
+from tests.support import (
+    MONDAY,
+    assert_as_defined,
+    assert_same_rows,
+    flows,
+    frame,
+    log_line,
+    write_files,
+    written_lines,
+)
 
 
 @pytest.fixture
@@ -105,6 +114,33 @@ def test_inspect_examines_the_files_of_a_folder(spark, run, logs, tmp_path):
     assert_same_rows(findings("evidence", "total_flow", "line_flow"), [("a.dat", 6, 3), ("copy", 6, 3)])
 
 
+@pytest.mark.parametrize("codec", ["lz4", "snappy"])
+def test_other_codecs_are_unpacked_or_refused_but_never_taken_for_text(spark, run, tmp_path, codec):
+    spark.createDataFrame([(log_line("130", 1, 2),)] * 100, "line string").write.text(f"{tmp_path}/in", codec)
+    assert run("sum-report", tmp_path / "in", tmp_path / "out", "--check-archives") == 0
+    assert written_lines(tmp_path / "out") == ["130\t100\t200\t300"]
+    assert run("inspect", "inventory", tmp_path / "in", tmp_path / "inventory") == 1
+    assert run("listing", tmp_path / "in", tmp_path / "listing") == 1
+
+
+def test_a_folder_that_fills_up_is_applied_file_by_file(spark, run, tmp_path):
+    for _ in range(2):
+        flows(spark, {"phone": "a", "started_at": MONDAY, "up_flow": 1}).write.parquet(f"{tmp_path}/in", "append")
+        for _ in range(2):
+            assert run("update", "daily-reports", tmp_path / "in", tmp_path / "store") == 0
+    assert_same_rows(DailyReports(spark, f"{tmp_path}/store").lines().select("phone", "up_flow"), [("a", 2)])
+    for path in tmp_path.glob("in/*.parquet"):
+        os.utime(path, (0, MONDAY.timestamp()))
+    assert run("update", "daily-reports", tmp_path / "in", tmp_path / "store") == 1
+
+
+def test_closing_a_feed_publishes_its_last_hours(spark, run, tmp_path):
+    flows(spark, {"phone": "a", "started_at": MONDAY, "up_flow": 1}).write.parquet(f"{tmp_path}/in")
+    assert run("stream", "hourly-totals", tmp_path / "in", tmp_path / "store", "--close") == 0
+    assert run("export", "hourly-totals", tmp_path / "store", tmp_path / "out") == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [(MONDAY, "a", 1, 1, 0, 1)])
+
+
 def test_describe_explains_every_query(run, capsys):
     assert run("describe") == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())

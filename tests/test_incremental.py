@@ -5,11 +5,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from cellmeter.errors import ReconciliationError
 from cellmeter.plans.incremental import CurrentFlows, DailyReports, DeliveryTotals, LifetimeTotals
 from cellmeter.plans.ingest import LINES, LoadCounts, TypedLog
 from cellmeter.sources import tables
 from cellmeter.sources.replay import daily_batches
-from tests.support import assert_as_defined, assert_same_rows, at, flows, frame, log_line, written_lines
+from tests.support import assert_as_defined, assert_same_rows, at, flows, frame, log_line, rewritten_parts, written_lines
 
 
 def apply_roughly(apply, batches) -> None:
@@ -40,6 +41,26 @@ def test_lifetime_totals(spark, awkward_dir, tmp_path):
     assert {row.reason for row in lifetime.quarantine().collect()} == {"short", "bad_up", "bad_down"}
 
 
+def test_a_second_delivery_for_a_known_day_counts_and_a_changed_one_fails(spark, tmp_path):
+    def batch(*paths):
+        return frame(spark, "log_lines", [{"file_path": path, "received_at": at(), "line": log_line("a", 1, 2)} for path in paths])
+
+    lifetime = LifetimeTotals(spark, str(tmp_path))
+    assert [lifetime.merge_days(batch(*paths)) for paths in ("x", "y", "xyz", "z")] == [["2024-02-05"]] * 3 + [[]]
+    with pytest.raises(ReconciliationError, match="x has been applied"):
+        lifetime.merge_days(batch("x", "x", "new"))
+    assert_same_rows(lifetime.totals().select("phone", "total_flow"), [("a", 9)])
+
+
+def test_one_amended_flow_rewrites_only_its_day_and_bucket(spark, tmp_path):
+    current = CurrentFlows(spark, str(tmp_path))
+    current.apply(flows(spark, *[{"received_at": at(days=no % 3)} for no in range(90)]))
+    with rewritten_parts(current.store, current.FLOWS) as parts:
+        current.apply(flows(spark, {"flow_id": 0, "received_at": at(hours=1), "up_flow": 5}))
+    assert len(parts) == 1 and current.store.read(current.FLOWS, parts).count() < 15
+    assert tuple(current.flows().selectExpr("count(*)", "sum(up_flow)").first()) == (90, 5)
+
+
 def test_delivery_totals(spark, awkward_dir, tmp_path):
     delivered, log_lines = DeliveryTotals(spark, str(tmp_path)), tables.log_lines(spark, awkward_dir)
     apply_roughly(lambda _, batch: delivered.apply(batch), daily_batches(log_lines, 2))

@@ -13,7 +13,7 @@ from cellmeter.streaming.flows import FirstArrivals, RetryMatches
 from cellmeter.streaming.logs import PhoneTotals, PrefixRouter
 from cellmeter.streaming.network import AccessPointVisits, GatewayLoad, GatewayOutages
 from cellmeter.streaming.usage import CapAlerts, DailyLeaders, HourlyTotals
-from tests.support import assert_as_defined, assert_same_rows, at, flows, frame, log_line
+from tests.support import assert_as_defined, assert_same_rows, at, flows, frame, log_line, rewritten_parts
 
 JOBS = {
     "stream_phone_totals": PhoneTotals,
@@ -123,10 +123,43 @@ def test_an_alert_is_neither_withdrawn_nor_repeated(spark, root, feed):
     job = CapAlerts(spark, root, cap=100)
     assert feed(job, batch((0, 500), (0, -430))).isEmpty()
     feed(job, batch((1, 10), (2, -80)))
-    alerts = feed(job, batch((3, 90), (4, 15), (30, 99))).select("cap_percent", "reached_at", "used_flow")
+    feed(job, batch((3, 90), (4, 15), (30, 99)))
+    job.close()
+    alerts = job.result().select("cap_percent", "reached_at", "used_flow")
     assert_same_rows(alerts, [(80, at(days=1), 80), (100, at(days=4), 105), (80, at(days=30), 99)])
 
 
+def test_rows_of_one_instant_count_together_across_batches(spark, root, feed):
+    job = CapAlerts(spark, root, cap=100)
+    for second, size in [(0, 90), (0, -50), (1, 45)]:
+        assert feed(job, flows(spark, {"phone": "a", "received_at": at(seconds=second), "up_flow": size})).isEmpty()
+    for _ in range(2):
+        job.close()
+    assert_same_rows(job.result().select("cap_percent", "reached_at", "used_flow"), [(80, at(seconds=1), 85)])
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table"), [(AccessPointVisits, AccessPointVisits.VISITS), (RetryMatches, RetryMatches.FAILURES)]
+)
+def test_a_batch_of_one_row_rewrites_only_its_day_and_bucket(spark, root, feed, job_type, table):
+    def failure(no):
+        return {"flow_id": no, "phone": str(no), "access_point": "p", "host": "s", "status": 500, "started_at": at(days=no % 3, hours=12)}
+
+    job = job_type(spark, root)
+    feed(job, flows(spark, *map(failure, range(90))))
+    with rewritten_parts(job.store, table) as parts:
+        assert feed(job, flows(spark, failure(90))).count() == 91
+    assert len(parts) == 1 and job.store.read(table, parts).count() < 15
+
+
+def test_gateway_load_keeps_no_state_in_the_executors(spark, tmp_path, root, feed):
+    job = GatewayLoad(spark, root)
+    for _ in range(2):
+        windows = feed(job, flows(spark, {"ip": "g", "started_at": at()}))
+    assert_same_rows(windows.select("window_start", "record_count"), [(at(minutes=-15 * no), 2) for no in range(4)])
+    assert not list(tmp_path.glob("job/checkpoint/state"))
+
+
 def test_a_late_record_joins_two_visits_across_a_partition_boundary(spark, root, feed):
     def batch(*minutes):
         starts = [at(days=3, minutes=minute) for minute in minutes]
