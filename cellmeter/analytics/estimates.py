@@ -15,6 +15,8 @@ from cellmeter.operators.ranking import running_sums, top_rows
 # Base-2 logarithms of the sketch sizes. Both give a standard error under 1%.
 HLL_BITS = 14
 THETA_BITS = 14
+# A block of full sketches takes about 6 MB.
+SKETCHES_PER_BLOCK = 64
 # With this many counters a phone's weight is understated by at most a thousandth of all weight.
 HEAVY_COUNTERS = 999
 SAMPLE_THRESHOLD = 1_000_000
@@ -119,11 +121,11 @@ def heavy_phones(summaries: DataFrame, one_in: int = 250) -> DataFrame:
     )
 
 
-def category_overlap(records: DataFrame) -> DataFrame:
+def category_overlap(records: DataFrame, block_size: int = SKETCHES_PER_BLOCK) -> DataFrame:
     """Estimate the union and intersection of the audiences of every two categories.
 
-    Records are reduced to one theta sketch per category. Each sketch then looks up the later ones by
-    number, so the work on pairs is one step per row of the result.
+    Records are reduced to one theta sketch per category. Blocks of sketches then look up the later blocks by
+    number, so a sketch moves once per block, and the work on pairs is one step per row of the result.
     """
     sketches = (
         records.where(known("phone") & (F.col("category") != ""))
@@ -131,10 +133,17 @@ def category_overlap(records: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg(_phone_hash(), THETA_BITS).alias("sketch"))
     )
     numbered = running_sums(sketches, [], ["category"], no=F.lit(1))
-    later = F.explode(F.sequence(F.col("no") + 1, F.col("no_overall"))).alias("no")
-    first = numbered.where(F.col("no") < F.col("no_overall")).select("category", "sketch", later)
-    second = numbered.select("category", "sketch", "no")
-    pairs = first.toDF("category_a", "a", "no").join(second.toDF("category_b", "b", "no"), "no")
+    block, last_block = (F.ceil(F.col(name) / block_size) for name in ("no", "no_overall"))
+    blocks = numbered.groupBy(block.alias("block"), last_block.alias("last_block")).agg(
+        F.collect_list(F.struct("category", "sketch")).alias("members")
+    )
+    first = blocks.select(F.col("members").alias("earlier"), F.explode(F.sequence("block", "last_block")).alias("block"))
+    pairs = (
+        first.join(blocks, "block")
+        .select(F.inline("earlier").alias("category_a", "a"), "members")
+        .select("category_a", "a", F.inline("members").alias("category_b", "b"))
+        .where(F.col("category_a") < F.col("category_b"))
+    )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_BITS))
     both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return pairs.select("category_a", "category_b", either.alias("either_phones"), both.alias("both_phones"))

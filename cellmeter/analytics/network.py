@@ -26,8 +26,8 @@ def traffic_cube(records: DataFrame) -> DataFrame:
     """Total records, phones and traffic for every subset of network, category and status.
 
     `rolled_up` adds up the `CUBE_DIMENSIONS` that are summed over, which tells a subtotal from a null
-    value. Spark's `cube` would shuffle all eight copies of each row to count phones exactly. Here
-    the reduced rows of a phone are brought together once, and are copied and counted in place.
+    value. Spark's `cube` would make eight copies of each record to count phones exactly. Here only reduced
+    rows are copied, and every shuffle is by cell and phone, so a pooled number is spread like any other.
     """
     sums = totals("record_count", "up_flow", "down_flow")
     cell = ["rolled_up", *CUBE_DIMENSIONS]
@@ -36,7 +36,6 @@ def traffic_cube(records: DataFrame) -> DataFrame:
         records.withColumns({"network": network(), "category": non_empty(F.col("category")), "record_count": F.lit(1)})
         .groupBy(*CUBE_DIMENSIONS, "phone")
         .agg(*sums)
-        .repartition("phone")
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values())))))
         .withColumns(kept)
         .groupBy(*cell, "phone")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.measures import heaviest
-from cellmeter.operators.groups import with_group_figures
+from cellmeter.operators.groups import salt_of, with_group_figures
 from cellmeter.storage import Passes, materialize, materialize_with_figures
 
 
@@ -63,11 +63,13 @@ def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     labelled neighbours, ties to the least. Returns `node`, `label` and `wave`, which is 0 for seeds.
     """
     links = edges.select(_both_ways("source", "target").alias("voter", "node"), "weight")
-    open_links = materialize(links.join(seeds, "node", "anti"))
+    open_links = materialize(links.join(seeds, "node", "anti").withColumn("salt", salt_of("node")))
+    voters = materialize(open_links.groupBy("voter").agg(F.collect_set("salt").alias("salts")))
     waves = [seeds.select("node", "label", F.lit(0).alias("wave"))]
     for wave_no in count(1):
         # Only the last wave has unlabelled neighbours, and its labelled ones lie in the last two.
-        votes = open_links.join(waves[-1].select(F.col("node").alias("voter"), "label"), "voter")
+        ballots = voters.join(waves[-1].select(F.col("node").alias("voter"), "label"), "voter")
+        votes = open_links.join(ballots.withColumn("salt", F.explode("salts")), ["voter", "salt"])
         tallied = votes.groupBy("node", "label").agg(F.sum("weight").alias("weight"))
         chosen = tallied.groupBy("node").agg(heaviest(F.col("label"), F.col("weight")).alias("label"))
         reached = chosen.join(reduce(DataFrame.unionByName, waves[-2:]), "node", "anti")

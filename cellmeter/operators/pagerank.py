@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cellmeter.functions.measures import ceiling_quotient, total
 from cellmeter.operators.groups import with_group_figures
 from cellmeter.session import cached, fixed_plans
-from cellmeter.storage import materialize_with_figures
+from cellmeter.storage import Passes, materialize_with_figures
 
 # A node with more edges than this pays them through several relays, so that several tasks share them.
 EDGES_PER_RELAY = 20_000
@@ -74,9 +74,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 
     state = senders.select(*_SENDER, F.lit(0.0).alias("score"), is_node.cast("double").alias("due"))
     sums = {"paid": total(F.when(is_node, F.col("score"))), "net_due": total("due"), "left": total(F.abs("due"))}
+    passes = Passes()
     with fixed_plans(nodes.sparkSession, counts["nodes"] + sizes["edges"]), cached(_links(payments, senders)) as links:
         while True:
-            state, figures = materialize_with_figures(_pass(state, links), **sums)
+            state, figures = passes.store(_pass(state, links), **sums)
             if figures["left"] / (1 - damping) <= tolerance * figures["paid"]:
                 return state.where(is_node).select("node", (F.col("score") / figures["paid"]).alias("score"))
             # Paying every node equally less only rescales the scores, and dues that sum to zero fade much sooner.

@@ -4,31 +4,44 @@ Sets meet through the members they share. Left alone, a member of very many sets
 every set with every other. So the widest hubs never take part in that join:
 
 * Each set carries its hubs as a bit mask, and their part of an overlap is a population count.
-* Among sets that overlap with a given set in the same number of hubs and in nothing else, the
-  smallest are the most similar. Only those few need to be looked at.
-
-No candidate that could make the result is left out. The other members are counted into overlaps
-inside the tasks of the join, so a pair of sets is shuffled once per task rather than once per member.
-Hubs for which the mask has no room are counted that way too, each spread over several tasks.
+* The other members are joined first. The partners found that way set each set a score to beat.
+* Partners that share nothing but hubs must share enough of them, and be small enough, to beat it. So a
+  set asks only through a prefix of its rarest hubs, or not at all, and only for sets up to some size.
+* Among those that share equally many hubs, the smallest are the most similar. Only they are scored.
+
+No candidate that could make the result is left out. Overlaps are counted inside the tasks of the join,
+so a pair of sets is shuffled once per task rather than once per member. Hubs for which the mask has no
+room are counted that way too, each spread over several tasks.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.measures import ceiling_quotient
 from cellmeter.operators.ranking import top_rows
-from cellmeter.storage import materialize
+from cellmeter.storage import materialize, materialize_with_figures
 
-MASK_BITS = 63
+MAX_HUBS = 1024
 HUB_WIDTH = 256
+_WORD_BITS = 64
+# Keeps rounding from tightening a bound.
+_SLACK = 1e-6
 
 
 def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
     return rows.toDF(*[name if name in shared else f"other_{name}" for name in rows.columns])
 
 
-def _common_hubs() -> Column:
-    return F.col("mask").bitwiseAND(F.col("other_mask"))
+def _mask(words: int) -> Column:
+    """The row's `hubs` as an array of bit words."""
+    word = "aggregate(hubs, 0L, (bits, hub) -> if(hub DIV {bits} = {no}, bits | shiftleft(1L, hub % {bits}), bits))"
+    return F.array(*[F.expr(word.format(no=no, bits=_WORD_BITS)) for no in range(words)])
+
+
+def _common_hubs(words: int) -> Column:
+    return sum(F.bit_count(F.col("mask")[no].bitwiseAND(F.col("other_mask")[no])) for no in range(words))
 
 
 def _wide_members(memberships: DataFrame, width: int) -> DataFrame:
@@ -44,20 +57,30 @@ def _meet(sets: DataFrame, others: DataFrame, width: int) -> DataFrame:
     return left.join(_as_other(right, "member", "salt"), ["member", "salt"])
 
 
-def _hub_only_candidates(sets: DataFrame, hub_count: int, places: int, min_shared: int, width: int) -> DataFrame:
-    """Give each set the smallest partners for every number of hubs that it can have in common with one."""
-    masked = sets.where(F.bit_count("mask") >= min_shared)
-    bits = F.lit([1 << bit for bit in range(hub_count)])
-    own_hubs = F.explode(F.filter(bits, lambda bit: F.col("mask").bitwiseAND(bit) != 0))
+def _best_partners(candidates: DataFrame, places: int) -> DataFrame:
+    similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+    scored = candidates.select("owner", "other_owner", "size", "other_size", "shared", similarity.alias("similarity"))
+    return top_rows(scored, ["owner"], [F.desc("similarity"), "other_owner"], places, "place")
+
+
+def _hub_candidates(sets: DataFrame, asking: DataFrame, words: int, places: int, min_shared: int, width: int) -> DataFrame:
+    """Give each asking set the smallest partners for every number of hubs that could beat its `floor`."""
+    held = F.size("hubs")
+    largest = F.try_divide(held, F.col("floor")) + held - F.col("size") + _SLACK
+    probes = asking.groupBy("mask", "hubs").agg(
+        F.min("needed").alias("needed"), F.max(F.coalesce(largest, F.lit(math.inf))).alias("largest")
+    )
+    prefix = F.slice("hubs", 1, held - F.col("needed") + 1)
     # One more than `places`, because a set may itself be among the smallest.
-    smallest = top_rows(masked, ["mask"], ["size", "owner"], places + 1, "place")
-    masks = masked.select("mask").distinct()
-    met = _meet(masks.withColumn("member", own_hubs), smallest.withColumn("member", own_hubs), width)
-    is_first_common = F.col("member") == _common_hubs().bitwiseAND(-_common_hubs())
-    partners = met.where(is_first_common).withColumn("common", F.bit_count(_common_hubs()))
-    partners = partners.where(F.col("common") >= min_shared)
-    best = top_rows(partners, ["mask", "common"], ["other_size", "other_owner"], places + 1, "place")
-    return masked.join(best, "mask").where(F.col("id") != F.col("other_id"))
+    smallest = top_rows(sets.where(held >= min_shared), ["mask"], ["size", "owner"], places + 1, "place")
+    met = _meet(probes.withColumn("member", F.explode(prefix)), smallest.withColumn("member", F.explode("hubs")), width)
+    may_beat = (F.col("other_size") <= F.col("largest")) & (_common_hubs(words) >= F.col("needed"))
+    is_rarest_common = F.col("member") == F.array_min(F.array_intersect("hubs", "other_hubs"))
+    partners = met.where(F.when(may_beat, is_rarest_common)).select(
+        "mask", "other_owner", "other_size", _common_hubs(words).alias("shared")
+    )
+    best = top_rows(partners, ["mask", "shared"], ["other_size", "other_owner"], places + 1, "place")
+    return asking.join(best, "mask").where(F.col("owner") != F.col("other_owner"))
 
 
 def most_similar_sets(
@@ -69,38 +92,40 @@ def most_similar_sets(
     most similar first and ties to the least owner. `hub_width` affects the cost but not the result.
     """
     memberships = materialize(memberships.select("owner", "member").distinct())
-    widest = _wide_members(memberships, hub_width).orderBy(F.desc("count"), "member").limit(MASK_BITS)
-    hubs = [row.member for row in widest.collect()]
-    is_hub = F.col("member").isin(hubs)
-    hub_bit = F.coalesce(*[F.when(F.col("member") == hub, 1 << bit) for bit, hub in enumerate(hubs)], F.lit(0))
+    widest = _wide_members(memberships, hub_width).orderBy(F.desc("count"), "member").limit(MAX_HUBS)
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "member"))).member
+    hubs, figures = materialize_with_figures(widest.select(F.posexplode(rarest_first).alias("hub", "member")), hubs=F.count("*"))
+    words = figures["hubs"] // _WORD_BITS + 1
+    marked = memberships.join(F.broadcast(hubs), "member", "left")
     sets = materialize(
-        memberships.groupBy("owner")
-        .agg(F.count("*").alias("size"), F.bit_or(F.when(is_hub, hub_bit).otherwise(0).cast("long")).alias("mask"))
+        marked.groupBy("owner")
+        .agg(F.count("*").alias("size"), F.sort_array(F.collect_list("hub")).alias("hubs"))
         .where(F.col("size") >= min_shared)
-        .withColumn("id", F.monotonically_increasing_id())
+        .withColumns({"id": F.monotonically_increasing_id(), "mask": _mask(words)})
     )
 
-    ordinary = memberships.where(~is_hub).join(sets, "owner").select("id", "member")
-    meetings = _meet(ordinary, ordinary, hub_width).where(F.col("id") < F.col("other_id"))
-    candidates = meetings.select("id", "other_id", F.lit(1).alias("shared"))
-    if len(hubs) >= min_shared:
-        by_hubs = _hub_only_candidates(sets, len(hubs), places, min_shared, hub_width)
-        candidates = candidates.union(by_hubs.select(F.least("id", "other_id"), F.greatest("id", "other_id"), F.lit(0)))
-
-    both_ways = F.array(
-        F.struct("owner", "other_owner"),
-        F.struct(F.col("other_owner").alias("owner"), F.col("owner").alias("other_owner")),
-    )
-    similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
-    scored = (
-        candidates.groupBy("id", "other_id")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") + len(hubs) >= min_shared)
+    ordinary = marked.where(F.isnull("hub")).join(sets, "owner").select("id", "member")
+    sides = ["owner", "other_owner", "size", "other_size"]
+    overlaps = (
+        _meet(ordinary, ordinary, hub_width)
+        .where(F.col("id") < F.col("other_id"))
+        .groupBy("id", "other_id")
+        .count()
+        .where(F.col("count") + figures["hubs"] >= min_shared)
         .join(sets, "id")
         .join(_as_other(sets), "other_id")
-        .withColumn("shared", F.col("shared") + F.bit_count(_common_hubs()))
+        .withColumn("shared", F.col("count") + _common_hubs(words))
         .where(F.col("shared") >= min_shared)
-        .select(F.inline(both_ways), "shared", similarity.alias("similarity"))
+        .select(F.stack(F.lit(2), *sides, "other_owner", "owner", "other_size", "size").alias(*sides), "shared")
     )
-    ranked = top_rows(scored, ["owner"], [F.desc("similarity"), "other_owner"], places, "place")
-    return ranked.select("owner", "other_owner", "place", "shared", "similarity")
+    best = _best_partners(overlaps, places)
+    if figures["hubs"] >= min_shared:
+        best = materialize(best)
+        floors = best.where(F.col("place") == places).select("owner", F.col("similarity").alias("floor"))
+        needed = F.greatest(F.ceil(F.col("floor") * F.col("size") - _SLACK), F.lit(min_shared))
+        asking = sets.join(floors, "owner", "left").withColumn("needed", needed).where(F.size("hubs") >= F.col("needed"))
+        by_hubs = _hub_candidates(sets, asking, words, places, min_shared, hub_width)
+        # A partner that was passed over above is scored too low here, and so loses again.
+        found = best.select(*sides, "shared").unionByName(by_hubs.select(*sides, "shared"))
+        best = _best_partners(found.groupBy(*sides).agg(F.max("shared").alias("shared")), places)
+    return best.select("owner", "other_owner", "place", "shared", "similarity")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cellmeter.analytics import estimates
 from cellmeter.queries import estimates as queries
 from cellmeter.sources import tables
-from tests.support import assert_same_rows, frame, log_line, over_views, rows_of
+from tests.support import assert_same_rows, flows, frame, log_line, over_views, rows_of
 
 
 def is_near(estimate: int, exact: int, scale: int) -> bool:
@@ -125,3 +125,9 @@ def test_weighted_sample(spark, data_dir, duck):
     error = sum(row[4] for row in sample) - sum(row[3] for row in population)
     assert abs(error) <= 5 * threshold + 5 * math.sqrt(threshold * small)
     assert_same_rows(estimates.weighted_sample(tables.flow_records(spark, data_dir).repartition(5)), sample)
+
+
+def test_every_two_categories_meet_once_across_blocks(spark):
+    records = flows(spark, *[{"phone": str(phone), "category": str(no)} for no in range(1, 8) for phone in range(no)])
+    expected = [(str(small), str(large), large, small) for large in range(1, 8) for small in range(1, large)]
+    assert_same_rows(estimates.category_overlap(records, block_size=3), expected)

@@ -63,8 +63,13 @@ def test_labels_spread_in_waves(spark):
     assert_same_rows(spread, [(node, *labelled) for node, labelled in expected.items()])
 
 
-@pytest.mark.parametrize("hub_width", [2, 25, 1000], ids=["more hubs than mask bits", "a few hubs", "no hubs"])
-def test_most_similar_sets_are_exact_however_many_hubs_there_are(spark, hub_width):
+@pytest.mark.parametrize(
+    ("hub_width", "max_hubs"),
+    [(2, 40), (2, 1024), (1, 1024), (25, 1024), (1000, 1024)],
+    ids=["more hubs than mask bits", "two mask words", "only hubs", "a few hubs", "no hubs"],
+)
+def test_most_similar_sets_are_exact_however_many_hubs_there_are(spark, monkeypatch, hub_width, max_hubs):
+    monkeypatch.setattr("cellmeter.operators.similarity.MAX_HUBS", max_hubs)
     rng, sets = random.Random(4), defaultdict(set)
     for member, width in enumerate([90, 80, 70, 60, 50, 40] + [rng.randrange(1, 7) for _ in range(130)]):
         for owner in rng.sample(range(100 if width > 10 else 60), width):
