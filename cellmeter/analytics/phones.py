@@ -23,11 +23,15 @@ def _bucketed(phone_totals: DataFrame) -> DataFrame:
 def prefix_rollup(phone_totals: DataFrame) -> DataFrame:
     """Count phones and sum traffic at three grains: per prefix, per bucket and over all."""
     grain = F.when(F.grouping("bucket") == 1, "all").when(F.grouping("prefix") == 1, "bucket").otherwise("prefix")
+    # Spark's rollup of no rows has no overall row.
+    placeholder = phone_totals.sparkSession.range(1).toDF("placeholder")
     rolled_up = (
         _bucketed(phone_totals)
         .withColumn("prefix", phone_prefix(F.col("phone")))
+        .unionByName(placeholder, allowMissingColumns=True)
         .rollup("bucket", "prefix")
-        .agg(grain.alias("grain"), F.count("*").alias("phone_count"), *totals("up_flow", "down_flow"))
+        .agg(grain.alias("grain"), F.count_if(F.isnull("placeholder")).alias("phone_count"), *totals("up_flow", "down_flow"))
+        .where((F.col("phone_count") > 0) | (F.col("grain") == "all"))
     )
     return with_total(rolled_up.select("grain", "bucket", "prefix", "phone_count", "up_flow", "down_flow"))
 

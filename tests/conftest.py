@@ -27,7 +27,7 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("tables") or ["sf0.01", "awkward"]
+        names = metafunc.config.getoption("tables") or ["sf0.01", "awkward", "empty"]
         metafunc.parametrize("data_dir", names, indirect=True, scope="session")
 
 
@@ -58,6 +58,14 @@ def many_tasks(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture(scope="session")
+def samples():
+    """The folder of sample tables. Without one, the tests that build their own rows still run."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("awkward"), odd_tables.awkward_rows())
@@ -69,7 +77,7 @@ def data_dir(request, tmp_path_factory):
         return request.getfixturevalue("awkward_dir")
     if request.param == "empty":
         return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return os.path.join(request.getfixturevalue("samples"), request.param)
 
 
 @pytest.fixture(scope="session")
