@@ -1,5 +1,3 @@
-import os
-
 import pytest
 
 from cellmeter.llm import tables
@@ -15,10 +13,8 @@ def _write_corpus(folder, documents, pages, labels, benchmark) -> str:
 
 
 @pytest.fixture(scope="session")
-def sample_corpus():
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("TEST_DATA_DIR does not name the sample tables")
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_corpus(samples):
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -61,11 +61,11 @@ def test_cases_worked_out_by_hand(spark, many_tasks):
     words = paragraph.split()
     reworded = " ".join([*words[:45], "other", *words[46:]])
     cases = {
-        1: (f"First\n{paragraph}\n{prose(1, 200)} {passage}\nx {short}", None, 140, []),
+        1: (f"First\n{paragraph}\n{prose(1, 200)} {passage}\nx\n{short}", None, 140, []),
         2: (f"Top\n{reworded}\nBottom", "Top\nBottom", 90, [(1, 91)]),
         3: (f"{prose(3, 300)} Before {passage}\nAfter", f"{prose(3, 300)} Before\nAfter", 50, [(301, 351)]),
         4: (passage.replace(" ", "\n") + " Tail", "Tail", 50, [(0, 50)]),
-        5: (f"y {short} z", None, 0, []),
+        5: (f"y\n{short}\nz", None, 0, []),
         6: (f"{prose(6, 60)}\n{prose(6, 60)}", None, 0, []),
         7: (prose("copy", 60), None, 60, []),
         8: (prose("copy", 60), "", 60, [(0, 60)]),

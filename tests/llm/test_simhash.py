@@ -57,6 +57,7 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, rows))).cache()
     assert_same_rows(kept.select("doc_id"), [(1,), (4,), (5,), (None,), (6,), (6,), (-7,), (19,)])
     assert_others_kept(kept)
+    kept.unpersist()
 
 
 def test_clashing_columns_do_not_reach_the_groups(spark):

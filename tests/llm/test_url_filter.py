@@ -32,7 +32,8 @@ def test_query_follows_the_rules(spark, corpus):
     expected = [expected_rule(*row) for row in read_table(corpus, "pages", "page_id", "url")]
     assert_same_rows([(*row[:4], row.rule and row.verdict) for row in found], expected)
     for row in found:
-        assert row.rule or row.verdict == ("block" if re.search("casino|bets|pills", row.host) else "allow")
+        assert (row.bad_rate > 0.5) == bool(re.search("casino|bets|pills", row.host))
+        assert row.rule or row.verdict == ("block" if row.lower_bound > 0.5 else "allow")
 
 
 def test_odd_urls(spark):
