@@ -36,7 +36,7 @@ class FactorisationMachine:
         features: int,
         rank: int = 8,
         epochs: int = 3,
-        rate: float = 0.05,
+        rate: float = 0.2,
         ridge: float = 1e-4,
         least_steps: int = 10_000,
     ) -> "FactorisationMachine":
@@ -57,5 +57,6 @@ class FactorisationMachine:
                 steps = rate / np.sqrt(squared_slopes[indices])
                 weights, factors = model.weights.take(indices), model.factors.take(indices, axis=0)
                 model.weights[indices] = weights - steps * (slopes + ridge * weights)
-                model.factors[indices] = factors - steps[:, None] * (slopes[:, None] * (summed - scaled) + ridge * factors)
+                factor_slopes = slopes[:, None] * (summed - scaled)
+                model.factors[indices] = factors - steps[:, None] * (factor_slopes + ridge * factors)
         return model

@@ -59,6 +59,10 @@ def _features(text: bytes, metadata: list[int]) -> SparseRow:
     return np.concatenate([buckets, others], dtype=np.int32), np.concatenate(values, dtype=np.float32)
 
 
+def _packed_features(text: bytes, metadata: list[int]) -> list[bytes]:
+    return [part.tobytes() for part in _features(text, metadata)]
+
+
 def _inputs(metadata: Sequence[str]) -> tuple[Column, Column]:
     buckets = [F.pmod(F.hash(F.lit(field), F.expr(field)), F.lit(_METADATA_BUCKETS)) for field in metadata]
     return text_bytes(), F.array_distinct(F.array(*buckets).cast("array<int>"))
@@ -102,9 +106,7 @@ def fit_quality_model(
     text, buckets = _inputs(metadata)
     inputs = documents.select("doc_id", F.struct(text.alias("text"), buckets.alias("buckets")).alias("input"))
     examples = inputs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("input").alias("input"))
-    packed = batched(
-        lambda *row: [part.tobytes() for part in _features(*row)], "array<binary>", F.col("input.text"), F.col("input.buckets")
-    )
+    packed = batched(_packed_features, "array<binary>", F.col("input.text"), F.col("input.buckets"))
     sample = sorted(examples.select("doc_id", "label", packed).collect())
     rows = [(np.frombuffer(indices, np.int32), np.frombuffer(values, np.float32)) for _, _, (indices, values) in sample]
     return QualityModel(FactorisationMachine.fit(rows, [row.label for row in sample], _FEATURES), tuple(metadata))
