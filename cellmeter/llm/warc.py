@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellmeter import storage
+from cellmeter.functions.measures import total
 from cellmeter.llm.columns import id_order, text_bytes, whole_text, with_lookup
 from cellmeter.llm.tasks import slices
 from cellmeter.llm.warc_format import (
@@ -80,7 +81,9 @@ def with_originals(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     digests = pages.where(F.octet_length(whole_text("html")) >= min_bytes).select(
         _capture_key().alias("key"), "page_id", "url", F.unhex(F.sha2(text_bytes("html"), 256)).alias("digest")
     )
-    grouped = with_group_figures(storage.materialize(digests), ["digest"], "key", first=F.min(F.struct("key", "page_id", "url")))
+    grouped = with_group_figures(
+        storage.materialize(digests), ["digest"], "key", first=F.min(F.struct("key", "page_id", "url"))
+    )
     revisits = grouped.where("key != first.key").select("key", "first.page_id", "first.url").distinct()
     return with_lookup(pages, _capture_key(), storage.materialize(revisits), lambda found: {"original": found})
 
@@ -113,7 +116,9 @@ def _page_record(page: dict, date: str) -> bytes:
             "WARC-Refers-To-Target-URI": _target_uri(original["url"]),
             "WARC-Refers-To-Page-ID": original["page_id"],
         }
-    http_head = head_bytes("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    http_head = head_bytes(
+        "HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    )
     return record_bytes(fields, http_head if original else http_head + payload)
 
 
@@ -129,12 +134,12 @@ def _write_partition(batches: Iterator[pa.RecordBatch], folder: str, date: str,
         stream.write(packer.flush())
 
 
-def write_archives(pages: DataFrame, out: str, revisit_bytes: int = 0, date: str = UNKNOWN_DATE, level: int = 1) -> None:
+def write_archives(pages: DataFrame, out: str, revisit_bytes: int = 0, date: str = UNKNOWN_DATE, level: int = 1) -> int:
     """Publish one record per page in the new folder `out`, as one whole-file gzip archive per task.
 
     The payload is the `html` in UTF-8, empty if null. A page that has an original by `with_originals`
     becomes a revisit record, without its payload. Repeated rows each get a record. A null id is left
-    out of the head, a null URL is `about:blank`, and other columns are ignored.
+    out of the head, a null URL is `about:blank`, and other columns are ignored. Returns the number of records.
     """
     spark = pages.sparkSession
     captures = with_originals(pages.select("page_id", F.make_valid_utf8("url").alias("url"), "html"), revisit_bytes)
@@ -142,7 +147,10 @@ def write_archives(pages: DataFrame, out: str, revisit_bytes: int = 0, date: str
     with storage.publishing(spark, out) as draft:
         storage.make_folder(spark, draft)
         write = partial(_write_partition, folder=storage.uri_of(spark, draft), date=date, level=level)
-        records.mapInArrow(write, "records long").write.format("noop").mode("append").save()
+        _, written = storage.materialize_with_figures(
+            records.mapInArrow(write, "records long"), records=total("records")
+        )
+    return written["records"]
 
 
 def _rewrite(records: BinaryIO, archive: BinaryIO, index: BinaryIO, level: int) -> int:
@@ -176,7 +184,9 @@ def _normalise_file(source: str, folder: str, level: int) -> dict:
 
 def _normalise_files(batches: Iterable[pa.RecordBatch], folder: str, level: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([_normalise_file(path, folder, level) for path in batch[0].to_pylist()], _REPORT)
+        yield pa.RecordBatch.from_pylist(
+            [_normalise_file(path, folder, level) for path in batch[0].to_pylist()], _REPORT
+        )
 
 
 def normalise(spark: SparkSession, source: str, out: str, level: int = 6) -> DataFrame:
@@ -213,7 +223,9 @@ def _described(member: bytes) -> dict:
         "refers_to": fields.get("warc-refers-to-page-id"),
     }
     if described["record_type"] != "revisit":
-        return described | {"payload_bytes": len(payload), "payload_digest": payload_digest(payload), "payload": payload}
+        return described | {
+            "payload_bytes": len(payload), "payload_digest": payload_digest(payload), "payload": payload
+        }
     stated_length = http_fields.get("content-length", "")
     return described | {
         "payload_bytes": int(stated_length) if stated_length.isdecimal() else None,
