@@ -137,7 +137,9 @@ def category_overlap(records: DataFrame, block_size: int = SKETCHES_PER_BLOCK) -
     blocks = numbered.groupBy(block.alias("block"), last_block.alias("last_block")).agg(
         F.collect_list(F.struct("category", "sketch")).alias("members")
     )
-    first = blocks.select(F.col("members").alias("earlier"), F.explode(F.sequence("block", "last_block")).alias("block"))
+    first = blocks.select(
+        F.col("members").alias("earlier"), F.explode(F.sequence("block", "last_block")).alias("block")
+    )
     pairs = (
         first.join(blocks, "block")
         .select(F.inline("earlier").alias("category_a", "a"), "members")

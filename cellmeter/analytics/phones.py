@@ -30,7 +30,11 @@ def prefix_rollup(phone_totals: DataFrame) -> DataFrame:
         .withColumn("prefix", phone_prefix(F.col("phone")))
         .unionByName(placeholder, allowMissingColumns=True)
         .rollup("bucket", "prefix")
-        .agg(grain.alias("grain"), F.count_if(F.isnull("placeholder")).alias("phone_count"), *totals("up_flow", "down_flow"))
+        .agg(
+            grain.alias("grain"),
+            F.count_if(F.isnull("placeholder")).alias("phone_count"),
+            *totals("up_flow", "down_flow"),
+        )
         .where((F.col("phone_count") > 0) | (F.col("grain") == "all"))
     )
     return with_total(rolled_up.select("grain", "bucket", "prefix", "phone_count", "up_flow", "down_flow"))

@@ -85,7 +85,9 @@ def phone_features(activity: DataFrame, today: int) -> DataFrame:
         (F.count_if(age.between(1 - HORIZON_DAYS, 0)) == 0).alias("went_silent"),
     )
     rates = [F.col(name) / (F.col("known_days") + PRIOR_DAYS) for name in ("records", "active_days")]
-    values = [_prior_log_odds(*map(F.col, ("active_days", "known_days", "idle"))), *map(F.log, ["idle", "recent", *rates])]
+    values = [
+        _prior_log_odds(*map(F.col, ("active_days", "known_days", "idle"))), *map(F.log, ["idle", "recent", *rates])
+    ]
     named = [value.alias(name) for name, value in zip(FEATURES, values)]
     return phones.where(F.col("recent") > 0).select("phone", "known_days", "went_silent", *named)
 
@@ -117,7 +119,9 @@ def _quality(predictions: DataFrame) -> dict:
 def predict_coming_weeks(records: DataFrame, fitted: str) -> DataFrame:
     """Predict silence after the last arrival, from the model that `predict_held_out` stored in `fitted`."""
     model = SilenceModel.load(records.sparkSession, f"{fitted}/{MODEL}")
-    return phone_features(daily_activity(records), day_after(records)).select("phone", model.risk().alias("silence_risk"))
+    return phone_features(daily_activity(records), day_after(records)).select(
+        "phone", model.risk().alias("silence_risk")
+    )
 
 
 def predict_held_out(records: DataFrame, out: str) -> DataFrame:

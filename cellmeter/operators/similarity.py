@@ -63,7 +63,9 @@ def _best_partners(candidates: DataFrame, places: int) -> DataFrame:
     return top_rows(scored, ["owner"], [F.desc("similarity"), "other_owner"], places, "place")
 
 
-def _hub_candidates(sets: DataFrame, asking: DataFrame, words: int, places: int, min_shared: int, width: int) -> DataFrame:
+def _hub_candidates(
+    sets: DataFrame, asking: DataFrame, words: int, places: int, min_shared: int, width: int
+) -> DataFrame:
     """Give each asking set the smallest partners for every number of hubs that could beat its `floor`."""
     held = F.size("hubs")
     largest = F.try_divide(held, F.col("floor")) + held - F.col("size") + _SLACK
@@ -94,7 +96,9 @@ def most_similar_sets(
     memberships = materialize(memberships.select("owner", "member").distinct())
     widest = _wide_members(memberships, hub_width).orderBy(F.desc("count"), "member").limit(MAX_HUBS)
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "member"))).member
-    hubs, figures = materialize_with_figures(widest.select(F.posexplode(rarest_first).alias("hub", "member")), hubs=F.count("*"))
+    hubs, figures = materialize_with_figures(
+        widest.select(F.posexplode(rarest_first).alias("hub", "member")), hubs=F.count("*")
+    )
     words = figures["hubs"] // _WORD_BITS + 1
     marked = memberships.join(F.broadcast(hubs), "member", "left")
     sets = materialize(
@@ -123,7 +127,7 @@ def most_similar_sets(
         best = materialize(best)
         floors = best.where(F.col("place") == places).select("owner", F.col("similarity").alias("floor"))
         needed = F.greatest(F.ceil(F.col("floor") * F.col("size") - _SLACK), F.lit(min_shared))
-        asking = sets.join(floors, "owner", "left").withColumn("needed", needed).where(F.size("hubs") >= F.col("needed"))
+        asking = sets.join(floors, "owner", "left").withColumn("needed", needed).where("size(hubs) >= needed")
         by_hubs = _hub_candidates(sets, asking, words, places, min_shared, hub_width)
         # A partner that was passed over above is scored too low here, and so loses again.
         found = best.select(*sides, "shared").unionByName(by_hubs.select(*sides, "shared"))

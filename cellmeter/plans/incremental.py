@@ -43,7 +43,9 @@ def _beside_applied(offered: DataFrame, applied: DataFrame, keys: list[str]) ->
     figures = F.struct(*offered.drop(*keys).columns)
     before = applied.select(F.struct(*keys).alias("applied"), figures.alias("before"))
     compared = offered.join(before, F.struct(*keys) == F.col("applied"), "left")
-    return compared.select(*offered.columns, F.isnull("before").alias("is_new"), (figures != F.col("before")).alias("differs"))
+    return compared.select(
+        *offered.columns, F.isnull("before").alias("is_new"), (figures != F.col("before")).alias("differs")
+    )
 
 
 def _summary(compared: DataFrame, label: Column) -> tuple[list[str], bool]:

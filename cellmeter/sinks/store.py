@@ -198,12 +198,6 @@ class Change:
         self._drop(table, parts)
         self._add_folder(table, write)
 
-    def upsert(self, table: Table, rows: DataFrame, keys: list[str]) -> None:
-        """Insert rows, each in the place of any stored row with the same keys."""
-        parts = table.parts_of(rows)
-        unchanged = self.store.read(table, parts).join(rows, keys, "anti")
-        self.replace(table, unchanged.unionByName(rows), parts)
-
     def merge(self, table: Table, rows: DataFrame) -> list[str]:
         """Combine rows, one per key, with the stored ones: known keys are updated and new ones inserted.
 

@@ -73,7 +73,9 @@ def read_offset_lines(spark: SparkSession, source: str, of_files: Column) -> Dat
         )
     )
     in_order = pieces.withColumn("read_order", F.monotonically_increasing_id())
-    summed = sliced_running_sums(in_order, ["file_path"], F.col("file_block_start"), ["read_order"], end=F.length(piece))
+    summed = sliced_running_sums(
+        in_order, ["file_path"], F.col("file_block_start"), ["read_order"], end=F.length(piece)
+    )
     # The reader drops a mark unasked. The sizes show it, as they are otherwise off by a missing last LF at most.
     had_mark, start = F.col("file_size") > F.col("end_overall"), F.col("end") - F.length(piece)
     line = F.make_valid_utf8(F.encode(F.rtrim(piece, F.lit("\r\n")), _BYTEWISE).cast("string"))

@@ -59,7 +59,9 @@ class RetryMatches(StreamJob):
         requests = new.where(known("phone", "site", "started_at", "status"))
         failures, successes = requests.where(is_error()), requests.where(~is_error())
         parts = self._parts_in_reach(requests)
-        touched, others = touched_and_others(self.store.read(self.FAILURES, parts), requests.select("phone", "site").distinct())
+        touched, others = touched_and_others(
+            self.store.read(self.FAILURES, parts), requests.select("phone", "site").distinct()
+        )
 
         # Stored failures have met the stored successes already, so only new failures need those.
         asked = self._asking(failures).select(*self.PIECE_KEY).distinct()

@@ -10,7 +10,16 @@ from cellmeter.plans.incremental import CurrentFlows, DailyReports, DeliveryTota
 from cellmeter.plans.ingest import LINES, LoadCounts, TypedLog
 from cellmeter.sources import tables
 from cellmeter.sources.replay import daily_batches
-from tests.support import assert_as_defined, assert_same_rows, at, flows, frame, log_line, rewritten_parts, written_lines
+from tests.support import (
+    assert_as_defined,
+    assert_same_rows,
+    at,
+    flows,
+    frame,
+    log_line,
+    rewritten_parts,
+    written_lines,
+)
 
 
 def apply_roughly(apply, batches) -> None:
@@ -43,7 +52,11 @@ def test_lifetime_totals(spark, awkward_dir, tmp_path):
 
 def test_a_second_delivery_for_a_known_day_counts_and_a_changed_one_fails(spark, tmp_path):
     def batch(*paths):
-        return frame(spark, "log_lines", [{"file_path": path, "received_at": at(), "line": log_line("a", 1, 2)} for path in paths])
+        return frame(
+            spark,
+            "log_lines",
+            [{"file_path": path, "received_at": at(), "line": log_line("a", 1, 2)} for path in paths],
+        )
 
     lifetime = LifetimeTotals(spark, str(tmp_path))
     assert [lifetime.merge_days(batch(*paths)) for paths in ("x", "y", "xyz", "z")] == [["2024-02-05"]] * 3 + [[]]

@@ -47,7 +47,9 @@ def test_splits_of_plain_files_give_every_line_once_at_its_offset(spark, tmp_pat
     plain += [BOM.encode() + rest for rest in (b"", b"\n", b"\r", b"a", b"a\r\nb\n")] + [b"abc", b"\n"]
     source = write_files(tmp_path, {str(no): content for no, content in enumerate(plain)})
     expected = [(str(no), *line) for no, content in enumerate(plain) for line in brute_force.split_lines(content)]
-    with session.settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "8"}):
+    with session.settings(
+        spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "8"}
+    ):
         assert_same_rows(landing.read_located_lines(spark, source).select("file_name", "byte_offset", "line"), expected)
         unmarked = [(line if offset else line.removeprefix(BOM),) for _, offset, line in expected]
         assert_same_rows(landing.read_lines_and_gaps(spark, source).select("line"), unmarked)

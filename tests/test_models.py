@@ -31,8 +31,12 @@ def test_segments_hold_over_300_categories(spark, tmp_path):
     tastes = [{"phone": f"{taste}{no}", "category": taste} for taste in "vwxyz" for no in range(9) for _ in range(10)]
     records = flows(spark, *everywhere, *tastes)
     fitted = segments.segment_phones(records, f"{tmp_path}/centres")
-    assert fitted.selectExpr("left(phone, 1)", "segment").distinct().count() == fitted.select("segment").distinct().count() == 6
-    assert_same_rows(fitted.drop("centre_distance"), segments.assign_phones(records, f"{tmp_path}/centres").drop("centre_distance"))
+    assert fitted.selectExpr(
+        "left(phone, 1)", "segment"
+    ).distinct().count() == fitted.select("segment").distinct().count() == 6
+    assert_same_rows(
+        fitted.drop("centre_distance"), segments.assign_phones(records, f"{tmp_path}/centres").drop("centre_distance")
+    )
 
 
 def counted_flow(day: int, category: str | None, down_flow: int) -> dict:
@@ -97,7 +101,9 @@ def test_silence_is_predicted_from_a_short_history(spark, samples, tmp_path, day
 
 def test_all_earlier_days_describe_a_phone(spark):
     days = {"old": [-300, 0], "new": [0]}
-    activity = silence.daily_activity(flows(spark, *[{"phone": name, "received_at": at(days=no)} for name in days for no in days[name]]))
+    activity = silence.daily_activity(
+        flows(spark, *[{"phone": name, "received_at": at(days=no)} for name in days for no in days[name]])
+    )
     features = silence.phone_features(activity, int(at(days=1).timestamp()) // 86_400)
     assert_same_rows(features.select("phone", "known_days"), [("old", 301), ("new", 1)])
 

@@ -32,10 +32,11 @@ def store(spark, tmp_path):
     return store
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, store):
+def test_a_replacement_rewrites_only_the_partitions_it_touches(spark, store):
     before = store.folders(DAYS)
     with store.change() as change:
-        change.upsert(DAYS, spark.createDataFrame([(2, "a", 20), (3, "a", 30)], DAYS.schema), ["day", "key"])
+        rows = spark.createDataFrame([(2, "a", 20), (2, "b", 3), (3, "a", 30)], DAYS.schema)
+        change.replace(DAYS, rows, DAYS.parts_of(rows))
     assert_same_rows(store.read(DAYS), [(1, "a", 1), (2, "a", 20), (2, "b", 3), (3, "a", 30), (None, "c", 4)])
     assert {part for part, folders in store.folders(DAYS).items() if folders != before.get(part)} == {"2", "3"}
 

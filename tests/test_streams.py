@@ -143,7 +143,14 @@ def test_rows_of_one_instant_count_together_across_batches(spark, root, feed):
 )
 def test_a_batch_of_one_row_rewrites_only_its_day_and_bucket(spark, root, feed, job_type, table):
     def failure(no):
-        return {"flow_id": no, "phone": str(no), "access_point": "p", "host": "s", "status": 500, "started_at": at(days=no % 3, hours=12)}
+        return {
+            "flow_id": no,
+            "phone": str(no),
+            "access_point": "p",
+            "host": "s",
+            "status": 500,
+            "started_at": at(days=no % 3, hours=12),
+        }
 
     job = job_type(spark, root)
     feed(job, flows(spark, *map(failure, range(90))))

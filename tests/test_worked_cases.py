@@ -34,7 +34,9 @@ def reports(months: dict[date, list]) -> dict:
     rows = [(month, line) for month, lines in months.items() for line in lines]
     return {
         "totals_lines": [
-            {"report_line_id": next(numbers), "report_month": month, "file_path": "f", "line": line} for month, line in rows
+            {
+                "report_line_id": next(numbers), "report_month": month, "file_path": "f", "line": line
+            } for month, line in rows
         ]
     }
 
@@ -74,16 +76,25 @@ CASES = {
         [("g", day(0), 5, 1, 1, 1, 7_200_000, 1)],
     ),
     "rolling_usage": (
-        records("phone started_at up_flow", *[("a", at(days=offset), size) for offset, size in [(18, 1), (24, 10), (25, 100)]]),
+        records(
+            "phone started_at up_flow",
+            *[("a", at(days=offset), size) for offset, size in [(18, 1), (24, 10), (25, 100)]],
+        ),
         [("a", day(18), 1, 1, 1, 1), ("a", day(24), 10, 11, 2, 11), ("a", MARCH, 100, 110, 2, 100)],
     ),
     "usage_spikes": (
-        records("phone started_at up_flow", *[("a", at(days=no), size) for no, size in enumerate([1, 2, 3, 4, 5, 16, 17])]),
+        records(
+            "phone started_at up_flow", *[("a", at(days=no), size) for no, size in enumerate([1, 2, 3, 4, 5, 16, 17])]
+        ),
         [("a", day(6), 17, 4.0, 2.0)],
     ),
     "phone_sessions": (
         WALKS,
-        [("a", 1, at(), at(minutes=30), 2, 2), ("a", 2, at(minutes=61), at(minutes=62), 2, 2), ("b", 1, at(), at(minutes=2), 3, 3)],
+        [
+            ("a", 1, at(), at(minutes=30), 2, 2),
+            ("a", 2, at(minutes=61), at(minutes=62), 2, 2),
+            ("b", 1, at(), at(minutes=2), 3, 3),
+        ],
     ),
     "phone_profiles": (
         records(
@@ -96,7 +107,13 @@ CASES = {
         [("a", 3, 100, 2, 1, "chat", "q"), ("", 1, 0, 0, 0, None, None)],
     ),
     "weekly_retention": (
-        records("phone started_at up_flow", ("a", at(), 1), ("b", at(days=6), 2), ("a", at(days=14), 4), ("c", at(days=7), 8)),
+        records(
+            "phone started_at up_flow",
+            ("a", at(), 1),
+            ("b", at(days=6), 2),
+            ("a", at(days=14), 4),
+            ("c", at(days=7), 8),
+        ),
         [(day(0), 0, 2, 3, 1.0), (day(0), 2, 1, 4, 0.5), (day(7), 0, 1, 8, 1.0)],
     ),
     "traffic_cube": (
@@ -108,7 +125,12 @@ CASES = {
         ],
     ),
     "access_point_busy_hour": (
-        records("access_point phone started_at up_flow", ("p", "a", at(hours=1), 2), ("p", None, at(hours=1.5), 3), ("p", "b", at(hours=2), 5)),
+        records(
+            "access_point phone started_at up_flow",
+            ("p", "a", at(hours=1), 2),
+            ("p", None, at(hours=1.5), 3),
+            ("p", "b", at(hours=2), 5),
+        ),
         [("p", at(hours=1), 5, 1, 2, 10)],
     ),
     # February 2024 has 8,352 slots, and place 7,935 is the 418th from the top.
@@ -119,7 +141,9 @@ CASES = {
     "access_point_handovers": (WALKS, [("p", "q", 2, 2), ("q", "p", 1, 1), ("r", "s", 1, 1)]),
     "roaming_zones": (WALKS, [("p", "p", 2, 5), ("q", "p", 2, 5), ("r", "r", 1, 1), ("s", "s", 1, 1)]),
     "peak_concurrent_phones": (
-        records("ip phone started_at", *[("g", phone, at(minutes=minute)) for phone, minute in zip("abbc", (-2, 1, 2, 3))]),
+        records(
+            "ip phone started_at", *[("g", phone, at(minutes=minute)) for phone, minute in zip("abbc", (-2, 1, 2, 3))]
+        ),
         [("g", day(-1), 1, at(minutes=-2)), ("g", day(0), 2, at(minutes=1))],
     ),
     "prefix_rollup": (
@@ -156,15 +180,31 @@ CASES = {
         ],
     ),
     "top_sites_per_category": (
-        records("category host phone up_flow", ("c", "B/x", "a", 1), ("c", "b", None, 1), ("c", "a", "", 2), ("", "z", "a", 9)),
+        records(
+            "category host phone up_flow",
+            ("c", "B/x", "a", 1),
+            ("c", "b", None, 1),
+            ("c", "a", "", 2),
+            ("", "z", "a", 9),
+        ),
         [("c", 1, "a", 2, 1, 1), ("c", 2, "b", 2, 2, 1)],
     ),
     "site_error_rates": (
-        records("host status phone", ("s", 503, "a"), ("S", 404, "a"), ("s", 399, "b"), ("s", 200, "b"), ("s", None, "c"), ("t", 200, "a")),
+        records(
+            "host status phone",
+            ("s", 503, "a"),
+            ("S", 404, "a"),
+            ("s", 399, "b"),
+            ("s", 200, "b"),
+            ("s", None, "c"),
+            ("t", 200, "a"),
+        ),
         [("s", 4, 2, 0.5, 1, 404), ("t", 1, 0, 0.0, 0, None)],
     ),
     "fill_missing_categories": (
-        records("host category up_flow", ("s", "news", 1), ("s", "chat", 2), ("S/x", "", 4), ("", "chat", 8), ("", None, 16)),
+        records(
+            "host category up_flow", ("s", "news", 1), ("s", "chat", 2), ("S/x", "", 4), ("", "chat", 8), ("", None, 16)
+        ),
         [("news", "logged", 1, 1), ("chat", "logged", 2, 10), ("chat", "filled", 1, 4), ("", "unknown", 1, 16)],
     ),
 }
