@@ -54,7 +54,10 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
         reach = F.pow(F.lit(2), step).cast("int")
         return F.transform(so_far, lambda own, at: combine(own, F.coalesce(F.get(so_far, at - reach), F.lit(0))))
 
-    return let(numbers, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, widen))
+    def widened(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, widen)
+
+    return let(numbers, widened)
 
 
 def _spare_name() -> str:

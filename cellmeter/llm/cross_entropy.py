@@ -150,8 +150,8 @@ class _Block:
 
 def _requests(rows: pa.Table, order: int, shards: int) -> pa.Table:
     block = _Block(rows, order, shards)
-    uses = [block.places[:, block.in_target], block.places]
-    counts = np.column_stack([np.bincount(places.ravel(), minlength=len(block.keys)) for places in uses]).astype(np.int32)
+    uses = [block.places[:, block.in_target].ravel(), block.places.ravel()]
+    counts = np.column_stack([np.bincount(places, minlength=len(block.keys)) for places in uses]).astype(np.int32)
     numbers, cuts = np.unique(block.shards, return_index=True)
     packed = {
         name: list(map(_packed, np.split(values, cuts[1:])))

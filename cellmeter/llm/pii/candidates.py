@@ -133,7 +133,9 @@ def _located(text: Column, matches: Column) -> Column:
 
 def candidates(text: Column) -> Column:
     """All proposals for a text, which may overlap: `kind`, `start`, `end`, `base`, `value`, `before` and `after`."""
-    proposed = let(text.rlike(r"\d"), lambda has_digit: F.array(*[_matches(text, has_digit, own) for own in GENERATORS]))
+    proposed = let(
+        text.rlike(r"\d"), lambda has_digit: F.array(*[_matches(text, has_digit, own) for own in GENERATORS])
+    )
     found = F.filter(proposed, lambda matches: F.array_size(matches.found) > 0)
     return F.flatten(F.transform(found, lambda matches: _located(text, matches)))
 

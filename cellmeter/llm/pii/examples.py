@@ -31,8 +31,12 @@ _EVIDENT = {
         "~~~~~~ @ ~~~~~.com",
     ),
     "ip": ("2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%", "2a0#:%%%%:%%%::%%%%", "fe80::%%%:%%%%:%%%%:%%%%"),
-    "card": ("4##############!", "5### #### #### ###!", "4###-####-####-###!", "37## ###### ####!", "6###.####.####.###!"),
-    "phone": ("(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####", "+## ### ### ####", "0# ## ## ## ##"),
+    "card": (
+        "4##############!", "5### #### #### ###!", "4###-####-####-###!", "37## ###### ####!", "6###.####.####.###!"
+    ),
+    "phone": (
+        "(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####", "+## ### ### ####", "0# ## ## ## ##"
+    ),
     "national_id": ("###-##-####",),
     "secret": ("AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32, "AIza" + "*" * 35, "xoxb-#########-" + "*" * 24),
 }
@@ -98,17 +102,16 @@ def synthetic_examples(spark: SparkSession, count: int, seed: int = 0) -> DataFr
         return F.col("id"), F.lit(f"{purpose} {seed}")
 
     templates = constant(_templates(), "array<struct<kind: string, form: string, leads: array<string>>>")
-    chosen = spark.range(count).withColumn("template", _one_of(templates, *draws("template"))).select("id", "template.*")
-    parts = chosen.select(
+    chosen = spark.range(count).withColumn("template", _one_of(templates, *draws("template")))
+    parts = chosen.select("id", "template.*").select(
         "kind",
         _filled(F.concat(F.lit("~~~~ ~~ "), _one_of(F.col("leads"), *draws("cue"))), *draws("lead")).alias("lead"),
         _filled(F.col("form"), *draws("value")).alias("value"),
         _filled(_one_of(F.lit(list(_ENDINGS)), *draws("ending")), *draws("rest")).alias("rest"),
     )
     check_digit = F.pmod(-luhn_sum(F.concat(digits_of(F.col("value")), F.lit("0"))), F.lit(10)).cast("string")
-    checked = F.when(F.col("value").endswith("!"), F.replace("value", F.lit("!"), check_digit)).otherwise(F.col("value"))
     span = F.struct("kind", F.length("lead").alias("start"), (F.length("lead") + F.length("value")).alias("end"))
-    return parts.withColumn("value", checked).select(
+    return parts.withColumn("value", F.replace("value", F.lit("!"), check_digit)).select(
         F.concat("lead", "value", "rest").alias("text"),
         F.filter(F.array(span), lambda own: own.kind.isNotNull()).alias("spans"),
     )

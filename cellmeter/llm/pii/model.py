@@ -90,7 +90,9 @@ def fit_span_model(annotated: DataFrame, max_candidates: int = MAX_CANDIDATES, m
     slope, intercept = _calibration(margins, labels)
     probabilities = sigmoid(margins * slope + intercept)
     of_kind = dict(zip(KINDS, rows.T == 1))
-    thresholds = {kind: _cheapest_threshold(probabilities[own], labels[own], miss_cost) for kind, own in of_kind.items()}
+    thresholds = {
+        kind: _cheapest_threshold(probabilities[own], labels[own], miss_cost) for kind, own in of_kind.items()
+    }
     return SpanModel(trees, slope, intercept, thresholds)
 
 

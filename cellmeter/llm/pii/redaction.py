@@ -24,7 +24,9 @@ def _uncovered(spans: Column) -> Column:
         return F.struct(span.start, -span.end, ~span.base, -span.score, span.alias("span"))
 
     def kept(ordered: Column) -> Column:
-        return let(_reach(ordered), lambda reach: F.filter(ordered, lambda span, at: span.base | (span.end > reach[at])))
+        return let(
+            _reach(ordered), lambda reach: F.filter(ordered, lambda span, at: span.base | (span.end > reach[at]))
+        )
 
     return let(F.sort_array(F.transform(spans, sortable)).span, kept)
 

@@ -60,7 +60,9 @@ def near_duplicate_groups(
     distinct = materialize(
         rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.collect_set("salt").alias("salts"))
     )
-    named = with_group_figures(_groups(distinct, max_distance), ["group"], "fingerprint", component_id=F.min("first_id"))
+    named = with_group_figures(
+        _groups(distinct, max_distance), ["group"], "fingerprint", component_id=F.min("first_id")
+    )
     per_salt = named.select("fingerprint", F.explode("salts").alias("salt"), "component_id")
     return rows.join(per_salt, ["fingerprint", "salt"]).select("doc_id", "fingerprint", "component_id")
 

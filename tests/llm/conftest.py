@@ -19,7 +19,9 @@ def sample_corpus(samples):
 
 @pytest.fixture(scope="session")
 def odd_corpus(spark, tmp_path_factory):
-    pages = [(3, "http://a.example/", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "x", None), (4, "", ""), (None, None, "alone")]
+    pages = [
+        (3, "http://a.example/", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "x", None), (4, "", ""), (None, None, "alone")
+    ]
     labels = [(4, 1, 0), (2, 0, None), (None, 1, 1), (6, None, None), (6, 1, 0), (6, 1, 0), (-7, 1, 0)]
     benchmark = [(10, prose("twin", 20)), (9, prose("twin", 14)), (9, prose("twin", 14)), (1, None), (None, "one")]
     return _write_corpus(tmp_path_factory.mktemp("odd-corpus"), odd_rows(), pages, labels, benchmark)

@@ -37,7 +37,10 @@ def expected_scores(rows, target, order=ORDER, vocabulary_size=VOCABULARY_SIZE):
     words = 2 + sum(count > too_few for count in uses.values())
     inside, overall = counted([text for doc_id, text in rows if doc_id in target]), counted([text for _, text in rows])
     scale = overall[1][()] / inside[1][()] if inside[1] else 1
-    losses = [(loss(text, inside, doc_id in target, SMOOTHING), loss(text, overall, True, SMOOTHING * scale)) for doc_id, text in rows]
+    losses = [
+        (loss(text, inside, doc_id in target, SMOOTHING), loss(text, overall, True, SMOOTHING * scale))
+        for doc_id, text in rows
+    ]
     return [(doc_id, len(events(text)), *pair, pair[0] - pair[1]) for (doc_id, text), pair in zip(rows, losses)]
 
 
@@ -65,7 +68,9 @@ def test_unseen_good_documents_score_below_bad_ones(spark, sample_corpus):
     target = {doc_id for doc_id, quality in labels.items() if quality and doc_id % 4}
     documents = spark.read.parquet(f"{sample_corpus}/documents.parquet")
     found = cross_entropy_difference(documents, frame(spark, zip(target), "doc_id bigint")).collect()
-    bad, good = ([row.score for row in found if labels.get(row.doc_id) == label and row.doc_id not in target] for label in (0, 1))
+    bad, good = (
+        [row.score for row in found if labels.get(row.doc_id) == label and row.doc_id not in target] for label in (0, 1)
+    )
     assert np.mean(np.less.outer(good, bad)) > 0.8
 
 

@@ -43,7 +43,9 @@ def test_dense_overlaps_match_brute_force_with_and_without_a_broadcast(spark, ma
     draw = random.Random(1)
 
     def text(length):
-        return "".join(draw.choice(["a", "B", "b", "é", "É", "7"]) + draw.choice([" ", ", ", "_", "\n"]) for _ in range(length))
+        return "".join(
+            draw.choice(["a", "B", "b", "é", "É", "7"]) + draw.choice([" ", ", ", "_", "\n"]) for _ in range(length)
+        )
 
     items = [(number, text(length)) for number, length in enumerate([0, 1, 2, 3, 4, 5, 9, 30, 30])]
     rows = [(number, text(draw.randint(0, 60))) for number in range(200)]
@@ -54,7 +56,13 @@ def test_dense_overlaps_match_brute_force_with_and_without_a_broadcast(spark, ma
 
 def test_a_twentieth_of_the_words_is_the_limit(spark):
     window = prose("item", 13)
-    rows = [(1, f"{window} {prose(1, 247)}"), (2, f"{prose(2, 248)} {window}"), (3, prose("item", 12)), (4, None), (None, window)]
+    rows = [
+        (1, f"{window} {prose(1, 247)}"),
+        (2, f"{prose(2, 248)} {window}"),
+        (3, prose("item", 12)),
+        (4, None),
+        (None, window),
+    ]
     documents, items = with_clashing_columns(frame(spark, rows * 2), *OUTPUTS), frame(spark, [(1, window)], ITEMS)
     judged = with_contamination(documents, with_clashing_columns(items))
     expected = [(1, 13, True), (2, 13, False), (3, 0, False), (4, 0, False), (None, 13, True)]

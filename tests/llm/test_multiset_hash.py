@@ -14,7 +14,9 @@ def paragraphs(numbers):
 
 
 def test_only_the_multiset_of_paragraphs_counts(spark):
-    plain, *others = fingerprints(spark, "a\nb\nc", "c\na\nb", "\nb\n\nc\na\n", "a\nb\nc\nc", "a\nb", "a\nbc", "A\nb\nc")
+    plain, *others = fingerprints(
+        spark, "a\nb\nc", "c\na\nb", "\nb\n\nc\na\n", "a\nb\nc\nc", "a\nb", "a\nbc", "A\nb\nc"
+    )
     assert [other == plain for other in others] == [True, True, False, False, False, False]
 
 
@@ -37,8 +39,12 @@ def test_an_update_equals_hashing_the_edited_text(spark):
 
 @pytest.mark.parametrize("shared", [0, 10, 20, 30, 40])
 def test_likeness_follows_the_share_of_common_paragraphs(spark, shared):
-    pair = frame(spark, [(paragraphs(range(40)), paragraphs(range(40 - shared, 80 - shared)))], "one string, other string")
-    (found,) = pair.select(fingerprint("one").alias("a"), fingerprint("other").alias("b")).select(likeness("a", "b")).first()
+    pair = frame(
+        spark, [(paragraphs(range(40)), paragraphs(range(40 - shared, 80 - shared)))], "one string, other string"
+    )
+    (found,) = pair.select(
+        fingerprint("one").alias("a"), fingerprint("other").alias("b")
+    ).select(likeness("a", "b")).first()
     assert found == pytest.approx(shared / (80 - shared), abs=0.12 if shared < 40 else 0)
 
 

@@ -25,7 +25,9 @@ def test_each_stage_takes_what_was_planted_for_it_and_a_stopped_run_goes_on(spar
     leak = {300: f"{prose(300, 100)} {prose('item', 30)}"}
     personal = {400: f"{prose(400, 100)} jane@example.org"}
     texts = clean | junk | copies | leak | personal
-    write_table(tmp_path, "documents", [(own, text, "xx", "web", len(text)) for own, text in texts.items()], tables.DOCUMENTS)
+    write_table(
+        tmp_path, "documents", [(own, text, "xx", "web", len(text)) for own, text in texts.items()], tables.DOCUMENTS
+    )
     write_table(tmp_path, "labels", [(own, int(own in clean)) for own in clean | junk], tables.LABELS)
     write_table(tmp_path, "benchmark", [(1, prose("item", 30))], "item_id bigint, text string")
     stages, out = corpus_pipeline.STAGES, str(tmp_path / "out")

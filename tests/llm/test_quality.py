@@ -19,7 +19,9 @@ def is_held_out(doc_id):
 
 def test_every_row_gets_a_score(spark, corpus):
     found = queries.quality_scores(spark, corpus).collect()
-    assert_same_rows([row[:2] for row in found], [(own, is_held_out(own)) for (own,) in read_table(corpus, "documents", "doc_id")])
+    assert_same_rows(
+        [row[:2] for row in found], [(own, is_held_out(own)) for (own,) in read_table(corpus, "documents", "doc_id")]
+    )
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
 
 
@@ -27,7 +29,9 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, sample_corpus, tm
     labels = dict(read_table(sample_corpus, "labels", "doc_id", "quality"))
     found = queries.quality_scores(spark, sample_corpus).collect()
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in found if row.held_out and labels.get(row.doc_id) == label]) >= 0.9
+        assert np.mean(
+            [row.predicted == label for row in found if row.held_out and labels.get(row.doc_id) == label]
+        ) >= 0.9
     write_table(tmp_path, "documents", read_table(sample_corpus, "documents", "doc_id", "text")[::-1], tables.DOCUMENTS)
     write_table(tmp_path, "labels", [(own, label ^ is_held_out(own)) for own, label in labels.items()], tables.LABELS)
     assert_same_rows(queries.quality_scores(spark, str(tmp_path)), found)
@@ -39,7 +43,9 @@ def test_linear_time_score_equals_the_sum_over_all_pairs():
     row = dict(zip(draw.permutation(30)[:12], draw.random(12)))
     margin = sum(machine.weights[index] * value for index, value in row.items())
     margin += sum(machine.factors[i] @ machine.factors[j] * row[i] * row[j] for i, j in combinations(row, 2))
-    assert machine.probability((np.array(list(row)), np.array(list(row.values())))) == pytest.approx(1 / (1 + np.exp(-margin)))
+    assert machine.probability(
+        (np.array(list(row)), np.array(list(row.values())))
+    ) == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
 def test_a_word_that_is_good_in_only_one_section_is_learnt(spark):

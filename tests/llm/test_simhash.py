@@ -36,7 +36,9 @@ def test_groups_match_brute_force(spark, corpus):
 @pytest.mark.parametrize(("distance", "page_size"), [(3, 7), (3, 10_000), (5, 40), (0, 40)])
 def test_index_loses_no_link_and_adds_none(spark, many_tasks, distance, page_size):
     draw = random.Random(distance)
-    values = {0, 2**64 - 1, 2**63, 2**63 - 1, *(draw.getrandbits(64) for _ in range(150)), *range(5 << 40, (5 << 40) + 150)}
+    values = {
+        0, 2**64 - 1, 2**63, 2**63 - 1, *(draw.getrandbits(64) for _ in range(150)), *range(5 << 40, (5 << 40) + 150)
+    }
     for _ in range(500):
         values.add(draw.choice(sorted(values)) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 6))))
     signed = frame(spark, [(value - (value >> 63 << 64),) for value in values], "fingerprint bigint")

@@ -15,14 +15,23 @@ JUDGED = "page_id bigint, url string, is_bad boolean"
 
 def judged_pages(spark, hosts):
     """Pages from a mapping of each host to its numbers of bad, good and unjudged ones."""
-    outcomes = [(host, outcome) for host, counts in hosts.items() for outcome, count in zip((True, False, None), counts) for _ in range(count)]
-    return frame(spark, [(number, f"https://{host}/", outcome) for number, (host, outcome) in enumerate(outcomes)], JUDGED)
+    outcomes = [
+        (host, outcome)
+        for host, counts in hosts.items()
+        for outcome, count in zip((True, False, None), counts)
+        for _ in range(count)
+    ]
+    return frame(
+        spark, [(number, f"https://{host}/", outcome) for number, (host, outcome) in enumerate(outcomes)], JUDGED
+    )
 
 
 def expected_rule(page_id, url):
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = brute_force.ascii_lower(host)
-    fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    fitting = [
+        rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+    ]
     rule = max(fitting, key=lambda own: len(own.host + own.path), default=None)
     return page_id, host, path, rule and rule.host + rule.path, rule and rule.verdict
 
@@ -50,7 +59,9 @@ def test_odd_urls(spark):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = with_clashing_columns(frame(spark, [(None, case[0], None) for case in cases * 2], JUDGED), "host", "verdict")
+    pages = with_clashing_columns(
+        frame(spark, [(None, case[0], None) for case in cases * 2], JUDGED), "host", "verdict"
+    )
     judged = with_verdicts(pages, F.col("is_bad"), queries.URL_RULES)
     assert_same_rows(judged.select("url", "host", "path", "rule", "verdict"), cases * 2)
     assert_others_kept(judged)
@@ -58,7 +69,9 @@ def test_odd_urls(spark):
 
 
 def test_hosts_borrow_from_their_domain(spark, many_tasks):
-    hosts = {f"{name}.spam.co.uk": (29, 1, 0) for name in "abcdef"} | {f"{name}.fine.co.uk": (1, 29, 0) for name in "abcdef"}
+    hosts = {f"{name}.spam.co.uk": (29, 1, 0) for name in "abcdef"} | {
+        f"{name}.fine.co.uk": (1, 29, 0) for name in "abcdef"
+    }
     hosts |= {
         "new.spam.co.uk": (0, 0, 2),
         "new.fine.co.uk": (0, 0, 2),
@@ -74,10 +87,16 @@ def test_hosts_borrow_from_their_domain(spark, many_tasks):
 def test_shrunk_rates_beat_raw_ones_and_their_bounds_hold(spark):
     draw = np.random.default_rng(0)
     means = enumerate(draw.beta(2, 4, 30))
-    rates = {f"h{host}.d{domain}.com": draw.beta(15 * mean, 15 * (1 - mean)) for domain, mean in means for host in range(15)}
+    rates = {
+        f"h{host}.d{domain}.com": draw.beta(15 * mean, 15 * (1 - mean)) for domain, mean in means for host in range(15)
+    }
     bad = {host: int(draw.binomial(6, rate)) for host, rate in rates.items()}
-    found = host_reputation(judged_pages(spark, {host: (own, 6 - own, 0) for host, own in bad.items()}), F.col("is_bad")).collect()
-    shrunk, raw = np.mean([((row.bad_rate - rates[row.host]) ** 2, (row.bad / 6 - rates[row.host]) ** 2) for row in found], axis=0)
+    found = host_reputation(
+        judged_pages(spark, {host: (own, 6 - own, 0) for host, own in bad.items()}), F.col("is_bad")
+    ).collect()
+    shrunk, raw = np.mean(
+        [((row.bad_rate - rates[row.host]) ** 2, (row.bad / 6 - rates[row.host]) ** 2) for row in found], axis=0
+    )
     assert shrunk < 0.5 * raw
     assert np.mean([row.lower_bound <= rates[row.host] for row in found]) == pytest.approx(0.95, abs=0.04)
 
@@ -95,5 +114,11 @@ def test_registered_domains(spark):
 
 
 def test_spam_words_count_only_whole(spark):
-    cases = [("<b>CASINO</b>", True), ("free-bets.example", True), ("alphabets spills casinos", False), ("", False), (None, None)]
+    cases = [
+        ("<b>CASINO</b>", True),
+        ("free-bets.example", True),
+        ("alphabets spills casinos", False),
+        ("", False),
+        (None, None),
+    ]
     assert_same_rows(frame(spark, cases, "html string").select("html", mentions_spam()), cases)

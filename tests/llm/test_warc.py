@@ -65,7 +65,9 @@ def test_damaged_archives_are_reported_and_leave_nothing(spark, tmp_path):
     report = warc.normalise(spark, source, str(tmp_path / "out")).collect()
     assert {row.source.rpartition("/")[2] for row in report if row.damage} == set(files)
     (archive,) = [row.archive for row in report if row.archive]
-    assert {path.name for path in (tmp_path / "out").glob("[!.]*")} == {archive, f"{archive}.idx", "_report", "_SUCCESS"}
+    assert {path.name for path in (tmp_path / "out").glob("[!.]*")} == {
+        archive, f"{archive}.idx", "_report", "_SUCCESS"
+    }
     with pytest.raises(FileExistsError):
         warc.normalise(spark, source, str(tmp_path / "out"))
 
@@ -84,7 +86,9 @@ def test_pages_come_back_with_revisits_from_the_given_size(spark, many_tasks, tm
         (7, "http://d/", "éé.", "revisit", 6),
         (8, "", None, "response", None),
     ]
-    warc.write_archives(with_clashing_columns(frame(spark, cases, tables.PAGES)), str(tmp_path / "whole"), revisit_bytes=5)
+    warc.write_archives(
+        with_clashing_columns(frame(spark, cases, tables.PAGES)), str(tmp_path / "whole"), revisit_bytes=5
+    )
     warc.normalise(spark, str(tmp_path / "whole"), str(tmp_path / "out"))
     found = warc.read_records(warc.read_index(spark, str(tmp_path / "out")))
     expected = [
