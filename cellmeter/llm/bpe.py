@@ -15,13 +15,12 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.llm.columns import whole_text, with_derived
+from cellmeter.llm.columns import text_bytes, whole_text, with_derived
 from cellmeter.llm.tasks import broadcast, slices
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -30,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_BYTES = 4
 LEAF_TOKENS = 4096
 _REMEMBERED_PIECES = 1 << 19
-_REMEMBERED_NODES = 1 << 17
+_REMEMBERED_NODES = 1 << 18
 _LONGEST_REMEMBERED = 64
 
 Tokens = tuple[int, ...]
@@ -91,7 +90,9 @@ class TreeCodec:
         return self._windows[b"".join(map(self._bytes_of.__getitem__, tokens))]
 
     def _seam_holds(self, left: Tokens, right: Tokens) -> bool:
-        return not left or not right or self._reencoded((left[-1], right[0])) == (left[-1], right[0])
+        if not left or not right:
+            return True
+        return self._windows[self._bytes_of[left[-1]] + self._bytes_of[right[0]]] == (left[-1], right[0])
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """Turn the encodings of two byte strings into that of their concatenation."""
@@ -103,7 +104,7 @@ class TreeCodec:
 
     def _reduce(self, data: bytes) -> Tokens:
         if len(data) <= LEAF_BYTES:
-            return self._merge(data)
+            return self._windows[data]
         middle = len(data) // 2
         return self.join(self._nodes[data[:middle]], self._nodes[data[middle:]])
 
@@ -123,54 +124,79 @@ class TreeCodec:
     def _vocabulary(self) -> pa.BinaryArray:
         return pa.array(map(self._bytes_of.get, range(max(self._bytes_of) + 1)), pa.binary())
 
-    def decode(self, ids: pa.Array) -> bytes:
-        """Concatenate the bytes of tokens, half by half. An id outside the vocabulary raises `IndexError`."""
+    def _concatenated(self, ids: pa.Array) -> bytes:
         if len(ids) > LEAF_TOKENS:
-            return self.decode(ids[: len(ids) // 2]) + self.decode(ids[len(ids) // 2 :])
+            return self._concatenated(ids[: len(ids) // 2]) + self._concatenated(ids[len(ids) // 2 :])
         tokens = self._vocabulary.take(ids)
         if tokens.null_count:
             raise IndexError("a token id is null or not in the vocabulary")
         return tokens.buffers()[2][: tokens.total_values_length].to_pybytes()
 
+    def decode(self, rows: pa.ListArray) -> pa.BinaryArray:
+        """Concatenate the bytes of each row's tokens, half by half. An unknown id raises `IndexError`."""
+        return pa.array([self._concatenated(row.values) if row.is_valid else b"" for row in rows], pa.binary())
+
+
+def _packed(rows: pa.ListArray) -> pa.BinaryArray:
+    ends = rows.offsets.to_numpy() * rows.type.value_type.byte_width
+    ids = rows.values.to_numpy().astype("<u4")
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+
+
+def _over_texts(function: Callable[[list[str]], pa.Array], returns: str, text: str) -> Column:
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(texts.to_pylist()) for texts in slices(batches))
+
+    # The mark keeps the optimizer from copying the call into each use of its result.
+    return F.arrow_udf(apply, returns).asNondeterministic()(F.make_valid_utf8(whole_text(text)))
+
 
 class Tokenizer:
-    """Column functions over one vocabulary, which is broadcast once and has a fixed size."""
+    """Column functions over one vocabulary, which is broadcast once and has a fixed size.
+
+    They work row by row without a shuffle. Null and empty texts have no tokens, and invalid UTF-8 is read as U+FFFD.
+    """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self._codec = broadcast(spark, TreeCodec(ranks, pattern))
 
     def encode(self, text: str = "text") -> Column:
-        """A text's token ids. Null and empty texts have none, and invalid UTF-8 is read as U+FFFD."""
-        codec = self._codec
-
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in slices(batches):
-                yield codec.value.encode(texts.to_pylist())
-
-        # The mark keeps the optimizer from copying the call into each use of its result.
-        return F.arrow_udf(encode, "array<int>").asNondeterministic()(F.make_valid_utf8(whole_text(text)))
+        """A text's token ids."""
+        return _over_texts(lambda texts: self._codec.value.encode(texts), "array<int>", text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of token ids; null ids have none. They are binary, as tokens may end inside a character."""
-        codec = self._codec
 
         def decode(rows: pa.Array) -> pa.Array:
-            return pa.array([codec.value.decode(row.values) if row.is_valid else b"" for row in rows], pa.binary())
+            return self._codec.value.decode(rows)
 
         return F.arrow_udf(decode, "binary")(ids)
 
-    def with_tokens(self, documents: DataFrame) -> DataFrame:
-        """Add `token_ids` and `n_tokens` to every row, repeated or not, without a shuffle."""
-        return with_derived(documents, self.encode(), lambda ids: {"token_ids": ids, "n_tokens": F.size(ids).cast("long")})
+    def round_trip(self, text: str = "text") -> Column:
+        """Encode a text and decode its ids again in one pass, as a struct of `ids`, `packed` and `decoded`.
 
+        `packed` has the ids as little-endian unsigned 32-bit integers, the form that training loaders map into memory.
+        """
 
-def packed_ids(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form that training loaders map into memory."""
+        def both_ways(texts: list[str]) -> pa.Array:
+            ids = self._codec.value.encode(texts)
+            return pa.StructArray.from_arrays(
+                [ids, _packed(ids), self._codec.value.decode(ids)], ["ids", "packed", "decoded"]
+            )
 
-    def pack(rows: pa.Array) -> pa.Array:
-        ids = rows.flatten()
-        ends = np.cumsum([0, *rows.value_lengths().fill_null(0).to_numpy()], dtype=np.int32) * ids.type.byte_width
-        buffers = [None, pa.py_buffer(ends), pa.py_buffer(ids.to_numpy().astype("<i4", copy=False))]
-        return pa.Array.from_buffers(pa.binary(), len(rows), buffers)
+        return _over_texts(both_ways, "ids array<int>, packed binary, decoded binary", text)
 
-    return F.arrow_udf(pack, "binary")(ids)
+    def with_tokens(self, documents: DataFrame) -> DataFrame:
+        """Add `token_ids`, `n_tokens` and `round_trips`, which says that the ids decode to the text.
+
+        Every row gets them, repeated or not, in the place of any columns of these names.
+        """
+        return with_derived(
+            documents,
+            self.round_trip(),
+            lambda trip: {
+                "token_ids": trip.ids,
+                "n_tokens": F.size(trip.ids).cast("long"),
+                "round_trips": trip.decoded == text_bytes(),
+            },
+        )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter import storage
 from cellmeter.llm import quality, tables, warc
-from cellmeter.llm.bpe import Tokenizer, packed_ids, read_ranks
+from cellmeter.llm.bpe import Tokenizer, read_ranks
 from cellmeter.llm.cross_entropy import cross_entropy_difference
 from cellmeter.llm.decontamination import with_contamination
 from cellmeter.llm.passages import remove_repeated_passages
@@ -58,12 +58,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the decoded bytes."""
-    tokenizer = Tokenizer(spark, read_ranks())
-    return tokenizer.with_tokens(tables.documents(spark, data_dir)).select(
+    trips = tables.documents(spark, data_dir).withColumn("trip", Tokenizer(spark, read_ranks()).round_trip())
+    return trips.select(
         "doc_id",
-        "n_tokens",
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2("trip.packed", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -98,7 +98,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = tables.documents(spark, data_dir)
     model = quality.fit_quality_model(documents, tables.labels(spark, data_dir).where(~is_held_out()))
     predicted = (F.col("score") >= quality.THRESHOLD).cast("int")
-    return model.with_scores(documents).select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return model.with_scores(documents).select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

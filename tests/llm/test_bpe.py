@@ -10,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cellmeter.llm import queries
-from cellmeter.llm.bpe import SPLIT_PATTERN, Tokenizer, TreeCodec, packed_ids, read_ranks
-from tests.llm.support import assert_others_kept, frame, plan_of, read_table, with_clashing_columns
+from cellmeter.llm.bpe import SPLIT_PATTERN, Tokenizer, TreeCodec, read_ranks
+from tests.llm.support import assert_others_kept, plan_of, read_table, with_clashing_columns
 from tests.support import assert_same_rows
 
 
@@ -42,17 +42,17 @@ def test_digests_match_tiktoken(spark, corpus, library):
 @settings(max_examples=400, deadline=None)
 @given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text(" \n\t\x1c\x85\xa0'stTe1.é"))
 def test_any_text_matches_tiktoken_and_decodes(codec, library, text):
-    ids = codec.encode([text])[0].values
-    assert ids.to_pylist() == library.encode_ordinary(text)
-    assert codec.decode(ids) == text.encode()
+    ids = codec.encode([text])
+    assert ids.to_pylist() == [library.encode_ordinary(text)]
+    assert codec.decode(ids).to_pylist() == [text.encode()]
 
 
 @pytest.mark.parametrize("unit", ["a", "ab", "=", "0", " ", "\n", "é", "<|endoftext|>"])
 def test_long_runs_whose_seams_reach_far(codec, library, unit):
     text = unit * 10_001
-    ids = codec.encode([text])[0].values
-    assert ids.to_pylist() == library.encode_ordinary(text)
-    assert codec.decode(ids) == text.encode()
+    ids = codec.encode([text])
+    assert ids.to_pylist() == [library.encode_ordinary(text)]
+    assert codec.decode(ids).to_pylist() == [text.encode()]
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -69,14 +69,14 @@ def test_bad_vocabularies_and_ids_are_refused(codec):
         TreeCodec({b"a": 0})
     for ids in ([10**6], [-1], [None]):
         with pytest.raises(IndexError):
-            codec.decode(pa.array(ids, pa.int32()))
+            codec.decode(pa.array([ids], pa.list_(pa.int32())))
 
 
 def test_null_ids_invalid_text_and_clashing_columns(spark):
     tokenizer = Tokenizer(spark, read_ranks())
     rows = spark.range(1).selectExpr("string(X'61FF') AS text", "CAST(NULL AS ARRAY<INT>) AS nothing")
     encoded = tokenizer.with_tokens(with_clashing_columns(rows, "token_ids", "n_tokens"))
-    decoded = encoded.select(tokenizer.decode("token_ids"), tokenizer.decode("nothing"), packed_ids("nothing"))
-    assert tuple(decoded.first()) == ("a\N{REPLACEMENT CHARACTER}".encode(), b"", b"")
+    decoded = encoded.select(tokenizer.decode(tokenizer.encode()), tokenizer.decode("nothing"), "round_trips")
+    assert tuple(decoded.first()) == ("a\N{REPLACEMENT CHARACTER}".encode(), b"", False)
     assert "Exchange" not in plan_of(decoded)
     assert_others_kept(encoded)
