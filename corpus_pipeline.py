@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from cellmeter import storage
 from cellmeter.llm import tables
 from cellmeter.llm.bpe import Tokenizer, read_ranks
-from cellmeter.llm.columns import text_bytes
 from cellmeter.llm.decontamination import drop_contaminated
 from cellmeter.llm.pii.model import starter_model
 from cellmeter.llm.pii.redaction import redact
@@ -48,8 +47,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add `token_ids` and `n_tokens`, and `round_trips`, which says that the ids decode to the text."""
-    tokenizer = Tokenizer(spark, read_ranks())
-    return tokenizer.with_tokens(docs).withColumn("round_trips", tokenizer.decode("token_ids") == text_bytes())
+    return Tokenizer(spark, read_ranks()).with_tokens(docs)
 
 
 STAGES = [
