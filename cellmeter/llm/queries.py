@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter import storage
-from cellmeter.llm import quality, tables, warc
+from cellmeter.llm import multiset_hash, quality, tables, warc
 from cellmeter.llm.bpe import Tokenizer, read_ranks
 from cellmeter.llm.cross_entropy import cross_entropy_difference
 from cellmeter.llm.decontamination import with_contamination
@@ -72,6 +72,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(tables.documents(spark, data_dir).select("doc_id", "text"))
 
 
+def paragraph_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document a `fingerprint` of its paragraphs that does not depend on their order."""
+    return tables.documents(spark, data_dir).select("doc_id", multiset_hash.fingerprint().alias("fingerprint"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by `URL_RULES`, or else by how often its host's pages mention spam."""
     judged = with_verdicts(tables.pages(spark, data_dir), mentions_spam(), URL_RULES)
