@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 256
+_MASK_BITS = 64
 
 
 def salt_of(*spread_by: Column | str) -> Column:
@@ -22,5 +23,16 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], spread_by: str, **f
     """
     salted = rows.withColumn("_salt", salt_of(spread_by))
     aggregates = [figure.alias(name) for name, figure in figures.items()]
-    groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
-    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
+    # Unlike a set, bit masks of the salts keep the aggregation in Spark's fast hash table.
+    word, bit = F.expr(f"_salt DIV {_MASK_BITS}"), F.expr(f"shiftleft(1L, int(_salt % {_MASK_BITS}))")
+    masks = [F.bit_or(F.when(word == number, bit)) for number in range(SALTS // _MASK_BITS)]
+    per_salt = (
+        salted.groupBy(*keys)
+        .agg(*aggregates, F.array(*masks).alias("_masks"))
+        .select("*", F.posexplode("_masks").alias("_word", "_mask"))
+        .where(F.col("_mask").isNotNull())
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
+        .where(F.getbit("_mask", "_bit") == 1)
+        .select(*keys, *figures, (F.col("_word") * _MASK_BITS + F.col("_bit")).cast("long").alias("_salt"))
+    )
+    return salted.join(per_salt, [*keys, "_salt"]).drop("_salt")
