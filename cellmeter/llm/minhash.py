@@ -1,11 +1,15 @@
 """MinHash banding (Broder, 1997), and the exact verification of paragraphs that collide.
 
-Each member of a bucket is first compared with one pivot, which settles a family of near copies in linear
-time. Only the members that fail are then compared with all the others, in blocks of bounded size that are
-spread over tasks. So the links connect whatever all colliding pairs would, and no task emits pairs.
+Each member of a bucket is first compared with one pivot, which links the near copies of an original in
+linear time. A member that fails can be similar to another only if the two share a shingle that the pivot
+lacks, or if the other is small enough to make up for that. So it is compared just with the members that
+have such a trait, in blocks of bounded size that are spread over tasks. The links connect whatever all
+colliding pairs would, and tasks emit forests rather than pairs.
 """
 
+import math
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import chain
@@ -13,6 +17,7 @@ from itertools import chain
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from cellmeter.llm.tasks import batched, odd_multipliers, scramble, spanning_links
 from cellmeter.operators.groups import with_group_figures
@@ -20,6 +25,12 @@ from cellmeter.storage import materialize
 
 BLOCK_WORDS = 1 << 15
 _SHINGLES_AT_ONCE = 1 << 12
+# A trait is the positive hash of a shingle, a negated number of shingles, or this, which every member has.
+_ANY_MEMBER = 0
+# Keeps rounding from tightening a bound.
+_SLACK = 1e-9
+_FOLLOWER = "node: long, pivot: long, linked: boolean, n_words: int, has: array<long>, asks_for: array<long>"
+_LINK = "source: long, target: long"
 
 
 @dataclass(frozen=True)
@@ -44,19 +55,62 @@ class Banding:
 
     @cached_property
     def _permutations(self) -> np.ndarray:
-        return odd_multipliers(self.bands * self.rows)[:, None]
-
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """One bucket key per band, for a non-empty array of 64-bit shingle hashes."""
-        parts = [shingles[start : start + _SHINGLES_AT_ONCE] for start in range(0, len(shingles), _SHINGLES_AT_ONCE)]
-        minima = np.minimum.reduce([(self._permutations * part).min(axis=1) for part in parts])
-        return scramble(minima).reshape(self.bands, self.rows).sum(axis=1)
+        return odd_multipliers(self.bands * self.rows).astype(np.uint32)
+
+    def _minima(self, shingles: np.ndarray) -> np.ndarray:
+        if len(shingles) > _SHINGLES_AT_ONCE:
+            return np.minimum(*map(self._minima, np.array_split(shingles, 2)))
+        return np.minimum.reduce(shingles.astype(np.uint32)[:, None] * self._permutations)
+
+    def keys(self, sets: Iterable[np.ndarray]) -> np.ndarray:
+        """A row of bucket keys, one per band, for each non-empty array of 64-bit shingle hashes."""
+        minima = np.array(list(map(self._minima, sets)), np.uint64)
+        return scramble(minima).reshape(-1, self.bands, self.rows).sum(axis=2).view(np.int64)
+
+
+def _shingles(paragraph: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
+    words = paragraph.split()
+    return set(zip(*[words[start:] for start in range(shingle_words)]))
+
+
+def _most_novel_first(shingles: set[tuple[bytes, ...]], known_words: set[bytes]) -> list[int]:
+    """Hash shingles to traits. Those with more unknown words come first, as they are likelier to be rare."""
+    ranked = [(sum(map(known_words.__contains__, own)), xxh3_64_intdigest(b" ".join(own)) >> 1) for own in shingles]
+    return [trait for _, trait in sorted(ranked)]
+
+
+def _necessary_traits(size: int, extras: list[int], holders: Counter, similarity: float) -> list[int]:
+    """Traits of which every similar member has one, given the `extras` among a paragraph's `size` shingles."""
+    with_pivot = size - len(extras)
+    least_overlap = math.ceil(similarity * size - _SLACK)
+    rarest = sorted(extras, key=holders.get)[: len(extras) - max(least_overlap - with_pivot, 1) + 1]
+    # A partner that shares none of the extras must have at most this many shingles.
+    largest = math.floor(with_pivot / similarity - len(extras) + _SLACK)
+    traits = rarest + [-other_size for other_size in range(least_overlap, largest + 1)]
+    is_selective = sum(holders[trait] for trait in traits) - len(rarest) < holders[_ANY_MEMBER]
+    return traits if is_selective else [_ANY_MEMBER]
+
+
+def _against_pivot(members: list[dict], shingle_words: int, similarity: float) -> list[tuple]:
+    """Compare members with the one that asks, and describe each as a `_FOLLOWER`."""
+    pivot, *followers = sorted(members, key=lambda member: (not member["asks"], member["node"]))
+    centre = _shingles(pivot["words"], shingle_words)
+    sets = [_shingles(member["words"], shingle_words) for member in followers]
+    known_words = set(pivot["words"].split())
+    extras = [_most_novel_first(own - centre, known_words) for own in sets]
+    traits = [[*own_extras, -len(own), _ANY_MEMBER] for own, own_extras in zip(sets, extras)]
+    holders = Counter(chain.from_iterable(traits))
+    described = []
+    for member, own, own_extras, has in zip(followers, sets, extras, traits):
+        linked = (len(own) - len(own_extras)) / (len(centre) + len(own_extras)) >= similarity
+        asks_for = [] if linked else _necessary_traits(len(own), own_extras, holders, similarity)
+        described.append((member["node"], pivot["node"], linked, member["words"].count(b" ") + 1, has, asks_for))
+    return described
 
 
 def _shared_shingle_masks(paragraphs: list[bytes], shingle_words: int) -> list[tuple[int, int]]:
     """For each paragraph, its number of distinct shingles, and a bit for each of them that another has too."""
-    words = [paragraph.split() for paragraph in paragraphs]
-    sets = [set(zip(*[own[start:] for start in range(shingle_words)])) for own in words]
+    sets = [_shingles(paragraph, shingle_words) for paragraph in paragraphs]
     shared = [shingle for shingle, holders in Counter(chain.from_iterable(sets)).items() if holders > 1]
     bit_of = {shingle: bit for bit, shingle in enumerate(shared)}
     masks = []
@@ -84,57 +138,72 @@ def _block_links(members: list[dict], shingle_words: int, similarity: float) ->
     return [{"source": nodes[source], "target": nodes[target]} for source, target in zip(sources, targets)]
 
 
-def _verified(work: DataFrame, paragraphs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """Turn rows of `block`, `node` and `asks` into the links within each block."""
-    members = work.join(paragraphs.select("node", "words"), "node")
-    blocks = members.groupBy("block").agg(F.collect_list(F.struct("node", "asks", "words")).alias("members"))
-    compare = partial(_block_links, shingle_words=shingle_words, similarity=similarity)
-    links = batched(compare, "array<struct<source: long, target: long>>", F.col("members"))
-    return blocks.select(F.inline(links))
-
-
-def verified_links(
-    paragraphs: DataFrame, shingle_words: int, similarity: float, block_words: int = BLOCK_WORDS
-) -> DataFrame:
-    """Return `source` and `target` links among paragraphs that share a bucket and reach the Jaccard `similarity`.
-
-    `paragraphs` has a unique `node`, its space-joined `words`, `n_words`, its `buckets`, and its number of
-    `uses`. The most used member of a bucket, which is the likeliest original, is its pivot.
-    """
+def _blocks_for(words: Column, block_words: int) -> Column:
+    return F.ceil(F.sum(words) / block_words)
 
-    def blocks_for(words: Column) -> Column:
-        return F.ceil(words / block_words)
 
-    def own_block(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(blocks))
+def _own_block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
 
-    def each_block(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
+def _stars(paragraphs: DataFrame, block_words: int) -> DataFrame:
+    """Deal the members of each bucket to blocks, each with a copy of the pivot, which asks."""
     members = with_group_figures(
         paragraphs.select("node", "uses", "n_words", F.explode("buckets").alias("bucket")),
         ["bucket"],
         "node",
         pivot=F.max(F.struct("uses", "node")).node,
-        size=F.count("*"),
-        blocks=blocks_for(F.sum("n_words")),
+        blocks=_blocks_for(F.col("n_words"), block_words),
     )
-    followers = materialize(members.where(F.col("node") != F.col("pivot")))
+    spokes = members.where("node != pivot").groupBy("pivot", "node").agg(F.max("blocks").alias("blocks"))
+    both_ends = F.stack(F.lit(2), "pivot", F.lit(True), "node", F.lit(False)).alias("node", "asks")
+    return spokes.select(F.xxhash64("pivot", _own_block("blocks")).alias("block"), both_ends).distinct()
 
-    spokes = followers.groupBy("pivot", "node").agg(F.max("blocks").alias("blocks"))
-    stars = spokes.select(
-        F.xxhash64("pivot", own_block("blocks")).alias("block"),
-        F.stack(F.lit(2), "pivot", F.lit(True), "node", F.lit(False)).alias("node", "asks"),
+
+def _grids(followers: DataFrame, block_words: int) -> DataFrame:
+    """Make those that ask for a trait and those that have it the rows and columns of a grid of blocks."""
+    roles = followers.select(
+        "pivot", "node", "n_words", F.expr("stack(2, asks_for, true, has, false) AS (traits, asks)")
+    )
+    traits = roles.withColumn("trait", F.explode("traits"))
+    asks = F.col("asks")
+    grouped = with_group_figures(
+        traits.select(F.xxhash64("pivot", "trait").alias("grid"), "node", "n_words", "asks"),
+        ["grid"],
+        "node",
+        height=_blocks_for(F.when(asks, F.col("n_words")), block_words),
+        width=_blocks_for(F.when(~asks, F.col("n_words")), block_words),
+        has_pair=F.min("node") < F.max("node"),
     )
-    to_pivots = materialize(_verified(stars.distinct(), paragraphs, shingle_words, similarity))
-
-    settled = to_pivots.selectExpr("source AS node", "target AS pivot", "true AS settled")
-    unsettled_words = F.sum(F.when(F.col("settled").isNull(), F.col("n_words")))
-    rest = materialize(followers.where("size > 2").join(settled, ["node", "pivot"], "left"))
-    rest = with_group_figures(rest, ["bucket"], "node", asking_blocks=blocks_for(unsettled_words)).where("asking_blocks > 0")
-    asking = rest.where("settled IS NULL").select(
-        "bucket", own_block("asking_blocks").alias("row"), each_block("blocks").alias("column"), "node", F.lit(True).alias("asks")
+
+    def places(blocks: str, takes_one: Column) -> Column:
+        return F.explode(
+            F.when(takes_one, F.array(_own_block(blocks))).otherwise(F.sequence(F.lit(0), F.col(blocks) - 1))
+        )
+
+    cells = (
+        grouped.where("has_pair AND height > 0 AND width > 0")
+        .withColumn("row", places("height", asks))
+        .withColumn("column", places("width", ~asks))
     )
-    asked = rest.select("bucket", each_block("asking_blocks"), own_block("blocks"), "node", F.lit(False))
-    grid = asking.union(asked).select(F.xxhash64("bucket", "row", "column").alias("block"), "node", "asks")
-    return to_pivots.unionByName(_verified(grid, paragraphs, shingle_words, similarity))
+    return cells.select(F.xxhash64("grid", "row", "column").alias("block"), "node", "asks")
+
+
+def verified_links(
+    paragraphs: DataFrame, shingle_words: int, similarity: float, block_words: int = BLOCK_WORDS
+) -> DataFrame:
+    """Return `source` and `target` links among paragraphs that share a bucket and reach the Jaccard `similarity`.
+
+    `paragraphs` has a unique `node`, its space-joined `words`, `n_words`, its `buckets`, and its number of
+    `uses`. The most used member of a bucket, which is the likeliest original, is its pivot.
+    """
+
+    def compared(work: DataFrame, compare: Callable, returns: str) -> DataFrame:
+        members = work.join(paragraphs.select("node", "words"), "node")
+        blocks = members.groupBy("block").agg(F.collect_list(F.struct("node", "asks", "words")).alias("members"))
+        in_block = partial(compare, shingle_words=shingle_words, similarity=similarity)
+        return blocks.select(F.inline(batched(in_block, f"array<struct<{returns}>>", F.col("members"))))
+
+    followers = materialize(compared(_stars(paragraphs, block_words), _against_pivot, _FOLLOWER))
+    to_pivots = followers.where("linked").selectExpr("node AS source", "pivot AS target")
+    return to_pivots.unionByName(compared(_grids(followers, block_words), _block_links, _LINK))

@@ -1,12 +1,10 @@
 """What a task does to one text for passage deduplication: sign it, list its suspect parts, and cut it."""
 
-import re
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_digest
 
 from cellmeter.llm.minhash import Banding
@@ -18,6 +16,15 @@ SUSPECT_PARTS = (
 )
 CUT_TEXT = "text binary, repeated_words long, removed_words long, removed_spans array<struct<start: int, end: int>>"
 
+_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
+
+
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
 
 @dataclass(frozen=True)
 class Signer:
@@ -43,19 +50,17 @@ class Signer:
         if len(words) < self.min_words:
             return words, hashes, np.zeros(0, np.int64), {}
         anchor_words = max(self.min_words * 2 // 5, 1)
-        within_runs = sliding_window_view(run_hashes(hashes, self._weights[:anchor_words]), len(words) - self.min_words + 1)
+        anchors = _sliding_minima(run_hashes(hashes, self._weights[:anchor_words]), self.min_words - anchor_words + 1)
         shingles = run_hashes(hashes, self._weights[: self.shingle_words])
-        bands = {
-            range(start, end): self.banding.keys(shingles[start : end - self.shingle_words + 1]).view(np.int64)
-            for start, end in pairwise(accumulate(map(len, lines), initial=0))
-            if end - start >= self.min_words
-        }
-        return words, hashes, within_runs.min(axis=0).view(np.int64), bands
+        bounds = pairwise(accumulate(map(len, lines), initial=0))
+        paragraphs = [range(start, end) for start, end in bounds if end - start >= self.min_words]
+        bands = self.banding.keys(shingles[span.start : span.stop - self.shingle_words + 1] for span in paragraphs)
+        return words, hashes, anchors.view(np.int64), dict(zip(paragraphs, bands))
 
     def keys(self, text: bytes) -> np.ndarray:
         """All keys of a text; one of fewer than `min_words` has none."""
         _, _, anchors, bands = self._parts(text)
-        return np.concatenate([np.unique(anchors), *bands.values()])
+        return np.concatenate([anchors[:1], anchors[1:][anchors[1:] != anchors[:-1]], *bands.values()])
 
     def suspect_parts(self, text: bytes, shared_keys: list[int]) -> dict:
         """The runs and paragraphs that have one of the `shared_keys`."""
@@ -68,7 +73,9 @@ class Signer:
                 joined = b" ".join(words[span.start : span.stop])
                 node = int.from_bytes(xxh3_64_digest(joined), "big", signed=True)
                 paragraphs.append((node, span.start, len(span), joined, sorted(buckets)))
-        return {"runs": run_hashes(hashes, self._weights).view(np.int64)[starts], "starts": starts, "paragraphs": paragraphs}
+        return {
+            "runs": run_hashes(hashes, self._weights).view(np.int64)[starts], "starts": starts, "paragraphs": paragraphs
+        }
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, words: int) -> np.ndarray:
@@ -77,21 +84,26 @@ def _covered(starts: np.ndarray, ends: np.ndarray, words: int) -> np.ndarray:
 
 
 def cut(text: bytes | None, marks: list[int] | None) -> dict:
-    """Remove marked words. A mark packs a span's start, its end, and in the last bit whether it goes or only repeats."""
+    """Remove marked words. A mark packs a span's start, its end, and a bit that is 0 if it repeats but stays."""
     if marks is None:
         return {"repeated_words": 0, "removed_words": 0, "removed_spans": []}
-    # White space stands at the even places, so word n is at 2n + 1.
-    pieces = re.split(rb"(\S+)", text)
-    words, packed = len(pieces) // 2, np.array(marks)
+    # Word n runs from edges[2n] to edges[2n + 1].
+    edges = np.flatnonzero(np.diff(_IN_WORD.take(np.frombuffer(text, np.uint8)), prepend=False, append=False))
+    words, packed = len(edges) // 2, np.array(marks)
     starts, ends, goes = packed >> 32, (packed & 0xFFFFFFFF) >> 1, packed & 1 == 1
     removed = _covered(starts[goes], ends[goes], words)
     spans = np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2).tolist()
+    kept, resume = [], 0
     for start, end in spans:
-        before, after = pieces[2 * start], pieces[2 * end]
-        joint = max(before, after, key=lambda space: space.count(b"\n")) if 0 < start and end < words else b""
-        pieces[2 * start : 2 * end + 1] = [joint] + [b""] * (2 * (end - start))
+        if start > 0:
+            kept.append(text[resume : edges[2 * start - 1]])
+        if start > 0 and end < words:
+            # Of the white space on either side, that with more line ends stays.
+            spaces = [text[edges[2 * word - 1] : edges[2 * word]] for word in (start, end)]
+            kept.append(max(spaces, key=lambda space: space.count(b"\n")))
+        resume = edges[2 * end] if end < words else len(text)
     return {
-        "text": b"".join(pieces) if spans else None,
+        "text": b"".join([*kept, text[resume:]]) if spans else None,
         "repeated_words": _covered(starts, ends, words).sum(),
         "removed_words": removed.sum(),
         "removed_spans": list(map(tuple, spans)),

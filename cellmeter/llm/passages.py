@@ -80,7 +80,9 @@ def _paragraph_marks(suspects: DataFrame, shingle_words: int, similarity: float,
     paragraphs = materialize(uses.groupBy("node").agg(F.count("*").alias("uses"), *same_in_all_uses))
     components = connected_components(verified_links(paragraphs, shingle_words, similarity, block_words))
     clustered = materialize(
-        uses.join(components, "node", "left").select("key", "start", "n_words", F.coalesce("component", "node").alias("cluster"))
+        uses.join(components, "node", "left").select(
+            "key", "start", "n_words", F.coalesce("component", "node").alias("cluster")
+        )
     )
     grouped = with_group_figures(clustered, ["cluster"], "key", first_id=F.min("key.id"), last_id=F.max("key.id"))
     return _marks(grouped, F.col("start"), F.col("start") + F.col("n_words"))

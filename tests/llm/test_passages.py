@@ -1,10 +1,11 @@
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from cellmeter.llm import queries
+from cellmeter.llm import minhash, queries
 from cellmeter.llm.minhash import Banding, verified_links
 from cellmeter.llm.passages import remove_repeated_passages
 from tests.llm import brute_force
@@ -17,7 +18,8 @@ def similar_paragraphs(paragraphs):
 
     def are_similar(first, second):
         one, other = shingles[first], shingles[second]
-        return 0.8 <= len(one) / len(other) <= 1.25 and not one.isdisjoint(other) and len(one & other) / len(one | other) >= 0.8
+        may_be_similar = 0.8 <= len(one) / len(other) <= 1.25 and not one.isdisjoint(other)
+        return may_be_similar and len(one & other) / len(one | other) >= 0.8
 
     return brute_force.components(shingles, are_similar)
 
@@ -48,7 +50,10 @@ def expected_rows(rows):
 
 
 def found_rows(result):
-    return [(row.doc_id, " ".join(brute_force.words(row.text)), row.repeated_words, row.removed_words) for row in result.collect()]
+    return [
+        (row.doc_id, " ".join(brute_force.words(row.text)), row.repeated_words, row.removed_words)
+        for row in result.collect()
+    ]
 
 
 def test_query_matches_brute_force(spark, corpus):
@@ -75,29 +80,53 @@ def test_cases_worked_out_by_hand(spark, many_tasks):
     rows = [(doc_id, case[0]) for doc_id, case in cases.items()] * 2
     result = remove_repeated_passages(with_clashing_columns(frame(spark, rows), "removed_words"))
     found = [(row.doc_id, row.text, row.repeated_words, *map(tuple, row.removed_spans)) for row in result.collect()]
-    expected = [(doc_id, text if cut is None else cut, repeated, *spans) for doc_id, (text, cut, repeated, spans) in cases.items()]
+    expected = [
+        (doc_id, text if cut is None else cut, repeated, *spans)
+        for doc_id, (text, cut, repeated, spans) in cases.items()
+    ]
     assert_same_rows(found, expected * 2)
     assert_others_kept(result)
 
 
-def test_a_large_bucket_keeps_the_links_that_miss_its_pivot(spark, many_tasks):
-    draw, family = random.Random(0), [prose("root", 100)]
-    for number in range(150):
-        family.append(edited(draw.choice(family), number, draw.randint(1, 4)))
-    rows = [(node, text.encode(), 100, [7], 1) for node, text in enumerate(family)]
-    paragraphs = frame(spark, rows, "node bigint, words binary, n_words int, buckets array<bigint>, uses bigint")
-    links = {frozenset(family[node] for node in link) for link in verified_links(paragraphs, 5, 0.8, block_words=2000).collect()}
+def in_one_bucket(spark, texts):
+    """Paragraphs that all collide; the first is the most used."""
+    rows = [(node, text.encode(), len(text.split()), [7], 1 + (node == 0)) for node, text in enumerate(texts)]
+    return frame(spark, rows, "node bigint, words binary, n_words int, buckets array<bigint>, uses bigint")
+
+
+@pytest.mark.parametrize("pivot", ["the original", "a stranger"])
+def test_a_large_bucket_keeps_the_links_that_miss_its_pivot(spark, many_tasks, pivot):
+    draw, family = random.Random(0), [prose("root", 130)]
+    for number in range(200):
+        parent = draw.choice(family)
+        shortened = " ".join(parent.split()[draw.randint(0, 8) : -draw.randint(1, 8)])
+        family.append(edited(parent, number, draw.randint(1, 4)) if number % 3 else shortened)
+    family = list(dict.fromkeys([prose("stranger", 60)] * (pivot == "a stranger") + family))
+    found = verified_links(in_one_bucket(spark, family), 5, 0.8, block_words=2000).collect()
+    links = {frozenset(family[node] for node in link) for link in found}
     expected = similar_paragraphs(family)
     assert 10 < len(set(map(frozenset, expected.values()))) < 100
     assert brute_force.components(family, lambda *pair: frozenset(pair) in links) == expected
 
 
+@pytest.mark.parametrize("kind", ["edited copies", "shared boilerplate"])
+def test_members_of_a_large_bucket_are_not_all_compared_with_each_other(spark, kind):
+    original = prose("original", 80)
+    others = [
+        edited(original, number, 1 + number % 4) if kind == "edited copies" else f"{original} {prose(number, 40)}"
+        for number in range(1000)
+    ]
+    with patch.object(minhash, "_grids", wraps=minhash._grids) as grids:
+        verified_links(in_one_bucket(spark, [original, *others]), 5, 0.8, block_words=2000)
+    assert minhash._grids(*grids.call_args.args).count() < len(others) / 10
+
+
 def test_tuned_bands_reach_their_recall_at_the_limit():
     banding, draw = Banding.tuned(0.8, 0.99), np.random.default_rng(0)
 
     def collision_rate(shared):
         sets = draw.integers(2**64, size=(2000, 100), dtype=np.uint64)
-        return np.mean([(banding.keys(own[: 50 + shared // 2]) == banding.keys(own[50 - shared // 2 :])).any() for own in sets])
+        return (banding.keys(sets[:, : 50 + shared // 2]) == banding.keys(sets[:, 50 - shared // 2 :])).any(1).mean()
 
     assert collision_rate(80) > 0.98 and collision_rate(20) < 0.02
     with pytest.raises(ValueError, match="recall"):
