@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from cellmeter import storage
 from cellmeter.functions.times import DAY, WEEK, slot
-from cellmeter.session import cached
+from cellmeter.session import cached, settings
 
 PART = "part"
 WHOLE_TABLE = "all"
@@ -30,6 +30,8 @@ MERGE_RATIO = 4
 GATHER_COUNT = 16
 # Stored partition labels depend on this, so it cannot change under existing tables.
 KEY_BUCKETS = 4
+# Making a file costs more than filling a small one, so a write of many partitions is worth all cores.
+_MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,10 @@ class Table:
         """Read the rows in some folders of the table just as they are stored."""
         if not paths:
             return spark.createDataFrame([], self.schema).limit(0)
-        return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        # By default Spark lists many folders with one task each.
+        listing_tasks = str(spark.sparkContext.defaultParallelism)
+        with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
 
 def by_value(column: str) -> Callable[[], Column]:
@@ -249,7 +254,8 @@ class Change:
         labelled = rows.select(*columns, table.part().alias(PART))
         if table.regroup:
             labelled = labelled.hint("rebalance", PART)
-        return self._add_folder(table, partial(storage.write_parquet, labelled, split_by=[PART]), weights)
+        with settings(rows.sparkSession, _MANY_SMALL_FILES if table.regroup else {}):
+            return self._add_folder(table, partial(storage.write_parquet, labelled, split_by=[PART]), weights)
 
     def _add_folder(self, table: Table, write: Callable[[str], None], weights: Mapping[str, int] | None = None) -> str:
         folder = f"data/{table.name}-{uuid.uuid4().hex}"

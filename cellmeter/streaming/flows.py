@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.flows import has_site, is_error, known, site
-from cellmeter.functions.times import MINUTE, floor_millis, shifted, slot
+from cellmeter.functions.times import DAY, MINUTE, floor_millis, shifted, slot
 from cellmeter.operators.versions import first_arrivals, touched_and_others
 from cellmeter.sinks.store import Change, Table, day_and_bucket
 from cellmeter.sources.tables import FLOW_COLUMNS, FLOW_RECORDS
@@ -41,7 +41,10 @@ class RetryMatches(StreamJob):
     PIECE_KEY = ("phone", "site", "piece")
     SEEN = Table("seen", "flow_id bigint")
     SUCCESSES = Table(
-        "successes", "flow_id bigint, phone string, site string, started_at timestamp", _request_part, regroup=True
+        "successes",
+        "flow_id bigint, phone string, site string, started_at timestamp",
+        lambda: slot("started_at", DAY),
+        regroup=True,
     )
     FAILURES = Table(
         "failures",
@@ -65,7 +68,8 @@ class RetryMatches(StreamJob):
 
         # Stored failures have met the stored successes already, so only new failures need those.
         asked = self._asking(failures).select(*self.PIECE_KEY).distinct()
-        earlier_offers = self._offers(self.store.read(self.SUCCESSES, parts)).join(asked, list(self.PIECE_KEY), "semi")
+        days = {part.partition("_")[0] for part in parts}
+        earlier_offers = self._offers(self.store.read(self.SUCCESSES, days)).join(asked, list(self.PIECE_KEY), "semi")
         matched = self._match(
             self._asking(touched.unionByName(failures, allowMissingColumns=True)),
             earlier_offers.unionByName(self._offers(successes)),
