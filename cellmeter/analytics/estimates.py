@@ -124,8 +124,8 @@ def heavy_phones(summaries: DataFrame, one_in: int = 250) -> DataFrame:
 def category_overlap(records: DataFrame, block_size: int = SKETCHES_PER_BLOCK) -> DataFrame:
     """Estimate the union and intersection of the audiences of every two categories.
 
-    Records are reduced to one theta sketch per category. Blocks of sketches then look up the later blocks by
-    number, so a sketch moves once per block, and the work on pairs is one step per row of the result.
+    Records are reduced to one theta sketch per category. Every two blocks of sketches then meet under a key of
+    their own, so a sketch moves once per block, and the work on pairs is one step per row of the result.
     """
     sketches = (
         records.where(known("phone") & (F.col("category") != ""))
@@ -135,20 +135,18 @@ def category_overlap(records: DataFrame, block_size: int = SKETCHES_PER_BLOCK) -
     numbered = running_sums(sketches, [], ["category"], no=F.lit(1))
     block, last_block = (F.ceil(F.col(name) / block_size) for name in ("no", "no_overall"))
     blocks = numbered.groupBy(block.alias("block"), last_block.alias("last_block")).agg(
-        F.collect_list(F.struct("category", "sketch")).alias("members")
-    )
-    first = blocks.select(
-        F.col("members").alias("earlier"), F.explode(F.sequence("block", "last_block")).alias("block")
+        F.collect_list(F.struct("category", "sketch", F.theta_sketch_estimate("sketch").alias("size"))).alias("members")
     )
+    first = blocks.selectExpr("block AS low", "explode(sequence(block, last_block)) AS high", "members AS earlier")
+    second = blocks.selectExpr("explode(sequence(1, block)) AS low", "block AS high", "members AS later")
     pairs = (
-        first.join(blocks, "block")
-        .select(F.inline("earlier").alias("category_a", "a"), "members")
-        .select("category_a", "a", F.inline("members").alias("category_b", "b"))
+        first.join(second, ["low", "high"])
+        .select(F.inline("earlier").alias("category_a", "a", "size_a"), "later")
+        .select("*", F.inline("later").alias("category_b", "b", "size_b"))
         .where(F.col("category_a") < F.col("category_b"))
+        .withColumn("both_phones", F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), "size_a", "size_b"))
     )
-    either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_BITS))
-    both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
-    return pairs.select("category_a", "category_b", either.alias("either_phones"), both.alias("both_phones"))
+    return pairs.selectExpr("category_a", "category_b", "size_a + size_b - both_phones AS either_phones", "both_phones")
 
 
 def weighted_sample(records: DataFrame, threshold: int = SAMPLE_THRESHOLD) -> DataFrame:

@@ -5,8 +5,8 @@ every set with every other. So the widest hubs never take part in that join:
 
 * Each set carries its hubs as a bit mask, and their part of an overlap is a population count.
 * The other members are joined first. The partners found that way set each set a score to beat.
-* Partners that share nothing but hubs must share enough of them, and be small enough, to beat it. So a
-  set asks only through a prefix of its rarest hubs, or not at all, and only for sets up to some size.
+* Partners that share nothing but hubs must share enough of them to beat it. So a set asks only through a
+  prefix of its rarest hubs, or not at all. It tries the very rarest first, which raises the score to beat.
 * Among those that share equally many hubs, the smallest are the most similar. Only they are scored.
 
 No candidate that could make the result is left out. Overlaps are counted inside the tasks of the join,
@@ -14,8 +14,6 @@ so a pair of sets is shuffled once per task rather than once per member. Hubs fo
 room are counted that way too, each spread over several tasks.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,25 +61,28 @@ def _best_partners(candidates: DataFrame, places: int) -> DataFrame:
     return top_rows(scored, ["owner"], [F.desc("similarity"), "other_owner"], places, "place")
 
 
+def _rarest_common_hub(words: int) -> Column:
+    common = [F.col("mask")[no].bitwiseAND(F.col("other_mask")[no]) for no in range(words)]
+    # The bits below the lowest one. Without the sign bit, subtracting cannot overflow.
+    below = [F.bitwise_not(bits).bitwiseAND(bits.bitwiseAND(2**63 - 1) - 1) for bits in common]
+    return F.coalesce(*[F.when(common[no] != 0, F.bit_count(below[no]) + no * _WORD_BITS) for no in range(words)])
+
+
 def _hub_candidates(
-    sets: DataFrame, asking: DataFrame, words: int, places: int, min_shared: int, width: int
+    offering: DataFrame, asking: DataFrame, through: Column, words: int, places: int, width: int
 ) -> DataFrame:
-    """Give each asking set the smallest partners for every number of hubs that could beat its `floor`."""
-    held = F.size("hubs")
-    largest = F.try_divide(held, F.col("floor")) + held - F.col("size") + _SLACK
-    probes = asking.groupBy("mask", "hubs").agg(
-        F.min("needed").alias("needed"), F.max(F.coalesce(largest, F.lit(math.inf))).alias("largest")
+    """Give each asking set the smallest partners that reach its `floor` and that it first meets `through` some hubs."""
+    probes = asking.groupBy("mask", "hubs").agg(*[F.min(name).alias(name) for name in ("needed", "floor", "size")])
+    met = _meet(
+        probes.withColumn("member", F.explode(through)).drop("hubs"),
+        offering.withColumn("member", F.explode("hubs")).drop("hubs"),
+        width,
     )
-    prefix = F.slice("hubs", 1, held - F.col("needed") + 1)
-    # One more than `places`, because a set may itself be among the smallest.
-    smallest = top_rows(sets.where(held >= min_shared), ["mask"], ["size", "owner"], places + 1, "place")
-    met = _meet(probes.withColumn("member", F.explode(prefix)), smallest.withColumn("member", F.explode("hubs")), width)
-    may_beat = (F.col("other_size") <= F.col("largest")) & (_common_hubs(words) >= F.col("needed"))
-    is_rarest_common = F.col("member") == F.array_min(F.array_intersect("hubs", "other_hubs"))
-    partners = met.where(F.when(may_beat, is_rarest_common)).select(
-        "mask", "other_owner", "other_size", _common_hubs(words).alias("shared")
-    )
-    best = top_rows(partners, ["mask", "shared"], ["other_size", "other_owner"], places + 1, "place")
+    shared = _common_hubs(words)
+    reaches_floor = shared * (1 + F.col("floor")) + _SLACK >= F.col("floor") * (F.col("size") + F.col("other_size"))
+    partners = met.where(reaches_floor & (shared >= F.col("needed")) & (F.col("member") == _rarest_common_hub(words)))
+    counted = partners.select("mask", "other_owner", "other_size", shared.alias("shared"))
+    best = top_rows(counted, ["mask", "shared"], ["other_size", "other_owner"], places + 1, "place")
     return asking.join(best, "mask").where(F.col("owner") != F.col("other_owner"))
 
 
@@ -123,12 +124,15 @@ def most_similar_sets(
         .select(F.stack(F.lit(2), *sides, "other_owner", "owner", "other_size", "size").alias(*sides), "shared")
     )
     best = _best_partners(overlaps, places)
-    if figures["hubs"] >= min_shared:
+    # One more than `places`, because a set may itself be among the smallest.
+    offering = top_rows(sets.where(F.size("hubs") >= min_shared), ["mask"], ["size", "owner"], places + 1, "place")
+    prefix_parts = [F.slice("hubs", 1, 1), F.slice("hubs", 2, F.size("hubs") - F.col("needed"))]
+    for through in prefix_parts if figures["hubs"] >= min_shared else []:
         best = materialize(best)
         floors = best.where(F.col("place") == places).select("owner", F.col("similarity").alias("floor"))
         needed = F.greatest(F.ceil(F.col("floor") * F.col("size") - _SLACK), F.lit(min_shared))
-        asking = sets.join(floors, "owner", "left").withColumn("needed", needed).where("size(hubs) >= needed")
-        by_hubs = _hub_candidates(sets, asking, words, places, min_shared, hub_width)
+        asking = sets.join(floors, "owner", "left").fillna({"floor": 0}).withColumn("needed", needed)
+        by_hubs = _hub_candidates(offering, asking.where("size(hubs) >= needed"), through, words, places, hub_width)
         # A partner that was passed over above is scored too low here, and so loses again.
         found = best.select(*sides, "shared").unionByName(by_hubs.select(*sides, "shared"))
         best = _best_partners(found.groupBy(*sides).agg(F.max("shared").alias("shared")), places)
