@@ -34,7 +34,8 @@ def id_order(name: str = "doc_id") -> Column:
 
 def row_key(id_name: str = "doc_id", text_name: str = "text") -> Column:
     """A sortable key that tells rows apart even if their ids are null or repeated. Equal rows share it."""
-    return F.struct(id_order(id_name).alias("id"), F.xxhash64(whole_text(text_name)).alias("text_hash"))
+    # The cast gives it the very type that it has once stored, so a join to stored keys can reuse a partitioning.
+    return F.struct(id_order(id_name), F.xxhash64(whole_text(text_name))).cast("struct<id: long, text_hash: long>")
 
 
 def constant(value, data_type: str) -> Column:

@@ -6,8 +6,18 @@ import xxhash
 from cellmeter.llm import queries
 from cellmeter.llm.gray_index import hamming_links
 from cellmeter.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from cellmeter.session import settings
 from tests.llm import brute_force
-from tests.llm.support import assert_others_kept, edited, frame, odd_rows, prose, read_table, with_clashing_columns
+from tests.llm.support import (
+    assert_others_kept,
+    edited,
+    frame,
+    odd_rows,
+    plan_of,
+    prose,
+    read_table,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows
 
 
@@ -62,6 +72,13 @@ def test_one_row_of_each_group_stays(spark):
     kept.unpersist()
 
 
+def test_texts_are_shuffled_once_when_nothing_can_be_broadcast(spark, odd_corpus):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(spark.read.parquet(f"{odd_corpus}/documents.parquet")))
+    # The other shuffle is that of the keys to keep.
+    assert plan.count("Exchange") == 2
+
+
 def test_clashing_columns_do_not_reach_the_groups(spark):
     rows = [(2, "a b c d"), (1, "A  b c\td"), (3, "other")]
     groups = near_duplicate_groups(with_clashing_columns(frame(spark, rows), "component_id"))
