@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmeter.queries import (
     audits,
     estimates,
+    exports,
     files,
     incremental,
     models,
@@ -35,7 +36,9 @@ from cellmeter.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (reports, steps, files, audits, incremental, phones, usage, network, sites, estimates, streams, models)
+TOPICS = (
+    reports, steps, files, audits, incremental, phones, usage, network, sites, exports, estimates, streams, models
+)
 
 
 def catalog() -> dict[str, Query]:

@@ -5,7 +5,7 @@ A site is a record's host up to its first slash, with ASCII letters in lower cas
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellmeter.analytics import sites
+from cellmeter.analytics import baskets, sites
 from cellmeter.sources.tables import flow_records
 
 
@@ -64,3 +64,12 @@ def propagate_site_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     for a site that no chain of moves connects to a category.
     """
     return sites.propagated_categories(flow_records(spark, data_dir))
+
+
+def frequent_site_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sets of sites that phones often use together on one day, to choose which to bundle in a plan.
+
+    One row per `site_set`, joined by slashes, that is in ten daily baskets or more and in one of every 500.
+    `support` is its share of all baskets, and `lift` is that over the product of its single sites' shares.
+    """
+    return baskets.frequent_site_sets(flow_records(spark, data_dir))

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cellmeter.analytics import areas
+from cellmeter.plans import exports
 from cellmeter.queries import catalog
 from tests import odd_tables
 from tests.odd_tables import BOM
@@ -189,6 +190,14 @@ CASES = {
         ),
         [("c", 1, "a", 2, 1, 1), ("c", 2, "b", 2, 2, 1)],
     ),
+    "frequent_site_sets": (
+        records(
+            "phone started_at host",
+            *[("a", at(days=no), host) for host, days in {"x": 20, "Y/p": 10, "z": 9}.items() for no in range(days)],
+            *[("", at(days=no), f"rare{no}") for no in range(20)],
+        ),
+        [("x", 1, 20, 0.5, 1.0), ("y", 1, 10, 0.25, 1.0), ("x/y", 2, 10, 0.25, 2.0)],
+    ),
     "site_error_rates": (
         records(
             "host status phone",
@@ -233,3 +242,23 @@ def test_each_area_gets_a_folder_of_its_own_phones(spark, tmp_path):
     folders = [pq.read_table(folder).to_pylist() for folder in tmp_path.glob("out/area_name=*")]
     found = sorted(sorted((row["area"], row["phone"]) for row in folder) for folder in folders)
     assert found == [[("(none)", "1302"), ("(none)", "999")], [("North East", "1305")], [("North/East", "1301")]]
+
+
+def test_the_export_hides_phones_and_rare_places(spark, tmp_path):
+    rows = [{"phone": phone, "host": "S/x", "access_point": "p"} for phone in ("a", "b", "c", "", "a", None)]
+    rows += [{"phone": "d", "host": "s", "access_point": "", "started_at": at(minutes=90)}, {"phone": "d", "host": "t"}]
+    found, other = (
+        sorted(exports.write_pseudonymised(flows(spark, *rows), f"{tmp_path}/{key}", key.encode()).collect())
+        for key in "kl"
+    )
+    assert [(row.site, row.access_point) for row in found] == [("s", None)] * 7 + [(None, None)]
+    names = [row.pseudonym for row in found]
+    assert list(map(names.index, names)) == [0, 1, 2, 3, 0, 5, 6, 6] and names[5] is None
+    assert set(names) & {row.pseudonym for row in other} == {None}
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/k").select("hour_start").distinct(), [(at(hours=1),), (None,)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/k/{exports.WITHHELD}"), [(1, 1)])
+
+
+@pytest.mark.parametrize("name", ["pseudonymized_export", "frequent_site_sets"])
+def test_no_flows_give_no_rows(spark, tmp_path, name):
+    assert catalog()[name](spark, odd_tables.write(tmp_path, {})).collect() == []
