@@ -108,3 +108,17 @@ def test_top_phone_evidence(spark, data_dir, lines):
         for line_rank, (negated_flow, file_id, offset) in enumerate(sorted(by_phone[phone])[:3], 1)
     ]
     assert_same_rows(files.top_phone_evidence(spark, data_dir), expected)
+
+
+def test_age_log_archive(spark, data_dir):
+    stored = {file["file_id"]: file for file in brute_force.unpacked_files(data_dir)}
+    today = max((file["modified_at"].date() for file in stored.values()), default=None)
+    tiers = {"fast": [], "dense": [], "totals": []}
+    for file in stored.values():
+        if file["plain"] and not any(level.startswith(("_", ".")) for level in file["folder"].split("/")):
+            age = (today - file["modified_at"].date()).days
+            tier = "fast" if age < 7 else "dense" if age < 28 else "totals"
+            tiers[tier] += [text for _, text in brute_force.split_lines(file["plain"])]
+    result = files.age_log_archive(spark, data_dir)
+    assert result.columns == ["tier", "phone", "up_flow", "down_flow", "total_flow"]
+    assert_same_rows(result, [(tier, *row) for tier, own in tiers.items() for row in brute_force.sorted_totals(own)])

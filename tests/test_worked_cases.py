@@ -5,13 +5,15 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cellmeter.analytics import areas
 from cellmeter.plans import exports
+from cellmeter.plans.ageing import AgeingArchive
 from cellmeter.queries import catalog
 from tests import odd_tables
 from tests.odd_tables import BOM
-from tests.support import MONDAY, assert_same_rows, at, flows, frame, log_line
+from tests.support import MONDAY, assert_same_rows, at, flows, frame, log_line, write_files
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -259,6 +261,32 @@ def test_the_export_hides_phones_and_rare_places(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/k/{exports.WITHHELD}"), [(1, 1)])
 
 
-@pytest.mark.parametrize("name", ["pseudonymized_export", "frequent_site_sets"])
-def test_no_flows_give_no_rows(spark, tmp_path, name):
+@pytest.mark.parametrize("name", ["pseudonymized_export", "frequent_site_sets", "age_log_archive"])
+def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert catalog()[name](spark, odd_tables.write(tmp_path, {})).collect() == []
+
+
+def test_days_age_by_the_latest_file_even_if_that_is_skipped(spark, tmp_path):
+    stored = [("a", "x", age, 10**no) for no, age in enumerate((6, 7, 27, 28))] + [
+        ("a/_tmp", "x", 3, 5), ("a", "_x", 0, 5)
+    ]
+    files = [
+        {
+            "file_id": no,
+            "folder": folder,
+            "file_name": name,
+            "modified_at": at(days=-age),
+            "file_bytes": log_line("p", up, 0).encode(),
+        }
+        for no, (folder, name, age, up) in enumerate(stored)
+    ]
+    tiers = catalog()["age_log_archive"](spark, odd_tables.write(tmp_path, {"log_files": files}))
+    assert_same_rows(tiers, [("fast", "p", 1, 0, 1), ("dense", "p", 110, 0, 110), ("totals", "p", 1000, 0, 1000)])
+
+
+def test_a_repeated_batch_only_ages_the_archive(spark, tmp_path):
+    source, ageing = write_files(tmp_path / "in", {"a": log_line("p", 1, 2)}), AgeingArchive(spark, f"{tmp_path}/out")
+    for today, tier in [(0, "fast"), (0, "fast"), (7, "dense"), (28, "totals")]:
+        ageing.apply(source, F.lit(0), today)
+        assert_same_rows(ageing.totals(), [(tier, "p", 1, 2, 3)])
+    assert {path.suffix for path in tmp_path.glob("out/data/*/part=0/part-*")} == {".lz4", ".bz2"}
