@@ -10,13 +10,15 @@ which are then final. That join is associative, and a piece is encoded by joinin
 import base64
 import heapq
 import os
+import sys
 from array import array
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 4
 LEAF_TOKENS = 4096
+_NEVER_ASSIGNED = "\uffff"
 _REMEMBERED_PIECES = 1 << 19
 _REMEMBERED_NODES = 1 << 18
 _LONGEST_REMEMBERED = 64
@@ -41,6 +44,21 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
 
 
+def newer_characters() -> set[str]:
+    """The letters and numbers that `regex` knows but `tiktoken`, whose Unicode tables may be older, does not."""
+    kinds = r"[\p{L}\p{N}]"
+    everything = array("I", range(sys.maxunicode + 1)).tobytes().decode("utf-32", "ignore")
+    known = "".join(regex.findall(f"{kinds}+", everything))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    # Encoding drops whatever the pattern does not match.
+    sieve = tiktoken.Encoding("sieve", pat_str=kinds, mergeable_ranks=single_bytes, special_tokens={})
+    return set(known) - set(sieve.decode(sieve.encode_ordinary(known)))
+
+
+class _SplitAgain(Exception):
+    """A piece holds a character that the pattern should have taken for an unassigned one."""
+
+
 class _Memo(dict):
     """Remembers a function's results for short arguments, and starts afresh when it is full."""
 
@@ -57,15 +75,20 @@ class _Memo(dict):
 
 
 class TreeCodec:
-    """Encodes and decodes single texts inside a task. There are no special tokens."""
+    """Encodes and decodes single texts inside a task. There are no special tokens.
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    The pattern sees the `unassigned` characters as code points without a class, so as neither letters nor numbers.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, unassigned: Iterable[str] = ()):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
         self._ranks = dict(ranks)
         self._bytes_of = {rank: token for token, rank in ranks.items()}
         self._pattern = regex.compile(pattern)
-        self._pieces = _Memo(self._encode_piece, _REMEMBERED_PIECES)
+        self._unassigned = frozenset(unassigned)
+        self._stand_ins = dict.fromkeys(map(ord, self._unassigned), _NEVER_ASSIGNED)
+        self._pieces = _Memo(self._encode_usual_piece, _REMEMBERED_PIECES)
         self._nodes = _Memo(self._reduce, _REMEMBERED_NODES)
         self._windows = _Memo(self._merge, _REMEMBERED_NODES)
 
@@ -112,11 +135,24 @@ class TreeCodec:
         data = piece.encode()
         return array("i", [self._ranks[data]] if data in self._ranks else self._reduce(data)).tobytes()
 
+    def _encode_usual_piece(self, piece: str) -> bytes:
+        if not (piece.isascii() or self._unassigned.isdisjoint(piece)):
+            raise _SplitAgain
+        return self._encode_piece(piece)
+
+    def _encode_text(self, text: str) -> bytes:
+        """Only pieces that are not remembered are searched for unassigned characters, which spares a pass."""
+        try:
+            return b"".join(map(self._pieces.__getitem__, self._pattern.findall(text, concurrent=False)))
+        except _SplitAgain:
+            matches = self._pattern.finditer(text.translate(self._stand_ins))
+            return b"".join(self._encode_piece(text[match.start() : match.end()]) for match in matches)
+
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """Return the token ids of each text."""
         ids, ends = array("i"), [0]
         for text in texts:
-            ids.frombytes(b"".join(map(self._pieces.__getitem__, self._pattern.findall(text, concurrent=False))))
+            ids.frombytes(self._encode_text(text))
             ends.append(len(ids))
         return pa.ListArray.from_arrays(ends, pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)]))
 
@@ -155,10 +191,11 @@ class Tokenizer:
     """Column functions over one vocabulary, which is broadcast once and has a fixed size.
 
     They work row by row without a shuffle. Null and empty texts have no tokens, and invalid UTF-8 is read as U+FFFD.
+    Letters and numbers are those that `tiktoken` knows, so a model gets the same ids from both.
     """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._codec = broadcast(spark, TreeCodec(ranks, pattern))
+        self._codec = broadcast(spark, TreeCodec(ranks, pattern, newer_characters()))
 
     def encode(self, text: str = "text") -> Column:
         """A text's token ids."""

@@ -2,16 +2,18 @@ import hashlib
 import itertools
 import random
 import struct
+import sys
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cellmeter.llm import queries
-from cellmeter.llm.bpe import SPLIT_PATTERN, Tokenizer, TreeCodec, read_ranks
-from tests.llm.support import assert_others_kept, plan_of, read_table, with_clashing_columns
+from cellmeter.llm.bpe import SPLIT_PATTERN, Tokenizer, TreeCodec, newer_characters, read_ranks
+from tests.llm.support import assert_others_kept, frame, plan_of, read_table, with_clashing_columns
 from tests.support import assert_same_rows
 
 
@@ -26,7 +28,7 @@ def library():
 
 @pytest.fixture(scope="module")
 def codec():
-    return TreeCodec(read_ranks())
+    return TreeCodec(read_ranks(), unassigned=newer_characters())
 
 
 def test_digests_match_tiktoken(spark, corpus, library):
@@ -40,13 +42,27 @@ def test_digests_match_tiktoken(spark, corpus, library):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text(" \n\t\x1c\x85\xa0'stTe1.é"))
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text(" \n\t\x1c\x85\xa0'stTe1.é"))
 def test_any_text_matches_tiktoken_and_decodes(codec, library, text):
     ids = codec.encode([text])
     assert ids.to_pylist() == [library.encode_ordinary(text)]
     assert codec.decode(ids).to_pylist() == [text.encode()]
 
 
+def test_every_letter_number_and_space_splits_as_in_tiktoken(codec, library):
+    classed = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"{character}'s" for character in classed]
+    found = zip(texts, codec.encode(texts).to_pylist())
+    assert [text for text, ids in found if ids != library.encode_ordinary(text)][:5] == []
+
+
+def test_recent_letters_split_as_in_tiktoken_on_executors(spark, library):
+    # Both letters came with Unicode 17.
+    text = "it\u088f's a\ua7ce'll 12"
+    ids = frame(spark, [(1, text)] * 6).select(Tokenizer(spark, read_ranks()).encode()).collect()
+    assert ids == [(library.encode_ordinary(text),)] * 6
+
+
 @pytest.mark.parametrize("unit", ["a", "ab", "=", "0", " ", "\n", "é", "<|endoftext|>"])
 def test_long_runs_whose_seams_reach_far(codec, library, unit):
     text = unit * 10_001
