@@ -30,6 +30,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 4
 LEAF_TOKENS = 4096
+# A run of one character merges into tokens of up to this many bytes, in powers of two. Halving long pieces
+# at a multiple of it keeps those tokens in step, where any other cut would shift all that follow.
+_CUT_GRID = 128
 _NEVER_ASSIGNED = "\uffff"
 _REMEMBERED_PIECES = 1 << 19
 _REMEMBERED_NODES = 1 << 18
@@ -120,15 +123,20 @@ class TreeCodec:
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """Turn the encodings of two byte strings into that of their concatenation."""
         window, reach = (), 1
-        while not (self._seam_holds(left, window or right) and self._seam_holds(window, right)):
-            window = self._reencoded(left[-reach:] + window + right[:reach])
-            left, right, reach = left[:-reach], right[reach:], 2 * reach
+        left_holds = right_holds = self._seam_holds(left, right)
+        while not (left_holds and right_holds):
+            if not left_holds:
+                left, window = left[:-reach], left[-reach:] + window
+            if not right_holds:
+                window, right = window + right[:reach], right[reach:]
+            window, reach = self._reencoded(window), 2 * reach
+            left_holds, right_holds = self._seam_holds(left, window), self._seam_holds(window, right)
         return left + window + right
 
     def _reduce(self, data: bytes) -> Tokens:
         if len(data) <= LEAF_BYTES:
             return self._windows[data]
-        middle = len(data) // 2
+        middle = len(data) // (2 * _CUT_GRID) * _CUT_GRID or len(data) // 2
         return self.join(self._nodes[data[:middle]], self._nodes[data[middle:]])
 
     def _encode_piece(self, piece: str) -> bytes:

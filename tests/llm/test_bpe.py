@@ -3,6 +3,7 @@ import itertools
 import random
 import struct
 import sys
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -71,6 +72,14 @@ def test_long_runs_whose_seams_reach_far(codec, library, unit):
     assert codec.decode(ids).to_pylist() == [text.encode()]
 
 
+@pytest.mark.parametrize(("lead", "unit"), [("", "a"), ("", "="), (" ", "="), ("1", "0")])
+def test_a_long_run_is_not_merged_again_at_every_level(codec, library, lead, unit):
+    text = lead + unit * 50_001
+    with patch.object(codec._windows, "function", wraps=codec._merge) as merge:
+        assert codec.encode([text]).to_pylist() == [library.encode_ordinary(text)]
+    assert sum(len(call.args[0]) for call in merge.call_args_list) < 5 * len(text)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_joins_are_exact_even_if_ranks_follow_no_training(seed):
     draw = random.Random(seed)
