@@ -133,11 +133,13 @@ def _overlaps(
     items = item_windows.select("window_id", "item_id")
     if (figures["size"] or 0) * (1 + window_words * (1 - min_containment)) <= broadcast_bytes:
         prefixes, items = F.broadcast(prefixes), F.broadcast(items)
-    hits = _occurrences(places, prefixes, window_words).join(items, "window_id")
-    return hits.groupBy("key", "n_words").agg(
+    hits = _occurrences(places, prefixes, window_words).groupBy("key", "n_words").agg(
         _covered_words(F.collect_set(F.struct("start", "end"))).cast("long").alias("n_hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.collect_set("window_id").alias("window_ids"),
     )
+    # A window meets the items that share it once per document, however often it occurs there.
+    named = hits.select("key", "n_words", "n_hit", F.explode("window_ids").alias("window_id")).join(items, "window_id")
+    return named.groupBy("key", "n_words", "n_hit").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
 def with_contamination(

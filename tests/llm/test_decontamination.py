@@ -80,3 +80,9 @@ def test_a_lower_containment_forgives_a_changed_word_anywhere(spark):
     rows.append((13, " ".join([*window[:3], "two", *window[4:9], "changes", *window[10:]])))
     judged = with_contamination(frame(spark, rows), frame(spark, [(1, " ".join(window))], ITEMS), min_containment=0.7)
     assert_same_rows(judged.select("doc_id", "contaminated"), [(place, place < 13) for place in range(14)])
+
+
+def test_a_window_that_fills_a_long_text_and_that_many_items_share(spark):
+    items = frame(spark, [(number, "a " * 13 + f"own{number}") for number in range(300)], ITEMS)
+    judged = with_contamination(frame(spark, [(1, "a " * 60_000)]), items)
+    assert judged.select(*OUTPUTS).collect() == [(60_000, 60_000, list(range(300)), True)]
