@@ -1,12 +1,13 @@
 """An archive of log files whose days take less room as they get older."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter import storage
-from cellmeter.errors import ReconciliationError
+from cellmeter.errors import ReconciliationError, RejectedInputError
 from cellmeter.functions.times import DAY, slot
 from cellmeter.operators.parsing import extract_records
 from cellmeter.operators.totals import sum_by_phone
@@ -14,6 +15,14 @@ from cellmeter.sinks.store import PART, Store, Table, by_value
 from cellmeter.sources import landing
 from cellmeter.sources.text import read_lines
 
+_MODIFIED_AT = "_metadata.file_modification_time"
+
+
+def day_in_path() -> Column:
+    """The day of a file's innermost folder that is named like `2024-03-01` or `day=2024-03-01`, else null."""
+    name = F.regexp_extract("file_path", r".*/(?:\w+=)?([+-]?\d{4,6}-\d\d-\d\d)/", 1)
+    return F.unix_date(name.try_cast("date")).cast("long")
+
 
 class AgeingArchive:
     """Recent days' lines under a fast codec, older ones densely packed, and the oldest only as per-phone totals.
@@ -28,7 +37,7 @@ class AgeingArchive:
         Table("dense", "line string", by_value("day")): ("bzip2", range(7, 28)),
     }
     TOTALS = Table("totals", "phone string, up_flow bigint, down_flow bigint, total_flow bigint", combine=sum_by_phone)
-    FILES = Table("files", "file_path string")
+    FILES = Table("files", "file_path string, stored_bytes bigint, modified_at timestamp, damaged boolean")
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root)
@@ -41,28 +50,34 @@ class AgeingArchive:
             rows = rows.unionByName(sum_by_phone(extract_records(lines)).withColumn("tier", F.lit(tier.name)))
         return rows
 
-    def apply(self, source: str, day: Column | None = None, today: int | None = None) -> None:
+    def apply(
+        self, source: str, day: Column | None = None, today: int | None = None, before: datetime | None = None
+    ) -> None:
         """Take in the files under a path or glob that are not in yet, and repack the days that have aged.
 
         A file belongs to the UTC day on which it was modified, unless `day` derives another from its
-        `file_path`. Damaged files give nothing. `today` lets time pass without new files.
+        `file_path`. `today` lets time pass without new files, and `before` leaves files that were modified
+        from then on to a later batch. Only files as old as the new ones are opened.
+
+        A damaged file gives nothing, and is tried again once it changes. A file that was taken and
+        now has another size raises `ReconciliationError`; one without a day raises `RejectedInputError`.
         """
-        spark = self.store.spark
-        day = slot("modified_at", DAY) if day is None else day
-        listed = landing.read_files(spark, source).select("file_path", day.alias("day"))
-        unseen = listed.join(self.store.read(self.FILES), "file_path", "anti")
-        files, figures = storage.materialize_with_figures(unseen, latest=F.max("day"))
-        before = self.store.progress.get("today")
-        today = max({before, today, figures["latest"]} - {None}, default=None)
-        if figures["latest"] is None and today == before:
+        files, figures = self._new_files(source, slot("modified_at", DAY) if day is None else day, before)
+        reached = self.store.progress.get("today")
+        today = max({reached, today, figures["latest"]} - {None}, default=None)
+        if figures["latest"] is None and today == reached:
             return
         aged = {
             tier: {part: paths for part, paths in self.store.folders(tier).items() if today - int(part) not in ages}
             for tier, (_, ages) in self.TIERS.items()
         }
         moving = self._lines([path for parts in aged.values() for paths in parts.values() for path in paths])
-        arriving = landing.read_lines_and_gaps(spark, source).where("file_state = 'ok'").join(files, "file_path")
-        lines = storage.materialize(moving.unionByName(arriving.select(*moving.columns)))
+        in_span = F.unix_micros(_MODIFIED_AT).between(figures["since"], figures["until"])
+        arriving = landing.read_lines_and_gaps(self.store.spark, source, of_files=in_span).join(files, "file_path")
+        damaged_path = F.when(F.col("file_state") == "damaged", F.col("file_path")).alias("file_path")
+        rows = storage.materialize(moving.unionByName(arriving.select("day", "line", damaged_path), True))
+        lines = rows.where(F.col("line").isNotNull()).drop("file_path")
+        damaged = rows.where(F.col("file_path").isNotNull()).select("file_path", F.lit(True).alias("damaged"))
         age, written = today - F.col("day"), []
 
         def write(codec: str, ages: range, path: str) -> None:
@@ -77,9 +92,30 @@ class AgeingArchive:
             reduced = change.hold(sum_by_phone(extract_records(oldest)))
             change.merge(self.TOTALS, reduced)
             self._check(lines, self._lines(written), reduced)
-            change.append(self.FILES, files)
+            change.append(self.FILES, files.join(damaged, "file_path", "left").fillna(False, "damaged"))
             change.progress["today"] = today
 
+    def _new_files(self, source: str, day: Column, before: datetime | None) -> tuple[DataFrame, dict]:
+        """List the files to take, with their `latest` day and the span of their times, `since` to `until`."""
+        identity = ["file_path", "stored_bytes", "modified_at"]
+        listed = landing.read_files(self.store.spark, source, True if before is None else F.col(_MODIFIED_AT) < before)
+        seen = self.store.read(self.FILES)
+        taken = seen.where("NOT damaged").select("file_path", F.col("stored_bytes").alias("taken_bytes"))
+        unseen = listed.select(*identity, day.alias("day")).join(seen, identity, "anti")
+        files, figures = storage.materialize_with_figures(
+            unseen.join(taken, "file_path", "left").where("taken_bytes IS DISTINCT FROM stored_bytes"),
+            latest=F.max("day"),
+            since=F.min(F.unix_micros("modified_at")),
+            until=F.max(F.unix_micros("modified_at")),
+            changed=F.min(F.when(F.col("taken_bytes").isNotNull(), F.col("file_path"))),
+            undated=F.min(F.when(F.col("day").isNull(), F.col("file_path"))),
+        )
+        if figures["changed"]:
+            raise ReconciliationError(f"{figures['changed']} has changed since it was archived")
+        if figures["undated"]:
+            raise RejectedInputError(f"{figures['undated']} belongs to no day")
+        return files, figures
+
     def _lines(self, folders: list[str]) -> DataFrame:
         day = F.regexp_extract("file_path", rf"/{PART}=(-?\d+)/[^/]*\z", 1).cast("long")
         return read_lines(self.store.spark, folders).select(day.alias("day"), "line")

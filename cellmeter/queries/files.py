@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellmeter.analytics import files as analytics
 from cellmeter.functions.times import DAY, slot
 from cellmeter.plans import files as plans
-from cellmeter.plans.ageing import AgeingArchive
+from cellmeter.plans.ageing import AgeingArchive, day_in_path
 from cellmeter.queries import restored
 from cellmeter.sources import archive, landing, tables
 from cellmeter.sources.replay import daily_batches
@@ -133,19 +133,11 @@ def age_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     The files go in by batches of days; those in hidden folders stay out. One row per phone and `tier`: "fast"
     for the last week, "dense" for the three weeks before, and "totals" for the rest, of which only sums are kept.
     """
-    files = tables.log_files(spark, data_dir).withColumnRenamed("modified_at", "received_at")
-    day = slot("received_at", DAY)
-    first_day, today = files.agg(F.min(day), F.max(day)).first()
-    # Restored files lose their times, so the names of their folders carry the day.
-    visible = files.where(~F.col("folder").rlike(r"(?:\A|/)[_.]")).withColumn(
-        "folder", (day - first_day).cast("string")
-    )
-    restored_day = F.regexp_extract("file_path", r".*/in-(\d+)-[0-9a-f]{16}/-?\d+@", 1).cast("long") + first_day
+    files = tables.log_files(spark, data_dir)
+    (today,) = files.agg(F.max(slot("modified_at", DAY))).first()
+    batches = daily_batches(files.where(~F.col("folder").rlike(r"(?:\A|/)[_.]")), by="modified_at")
     ageing = AgeingArchive(spark, scratch_path(spark, "archive"))
-    for batch in daily_batches(visible):
-        (last_day,) = batch.agg(F.max(day)).first()
-        source = archive.restore_files(batch, scratch_path(spark, "landing"))
-        ageing.apply(source, restored_day, last_day)
-    if last_day != today:
-        ageing.apply(source, restored_day, today)
+    for batch in batches:
+        source = archive.restore_files(batch, scratch_path(spark, "landing"), by_day=True)
+        ageing.apply(source, day_in_path(), today if batch is batches[-1] else None)
     return ageing.totals()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cellmeter import storage
 from cellmeter.functions.text import BYTE_ORDER_MARK, as_file_opening, folder_name, unescape_field
+from cellmeter.functions.times import utc_day
 from cellmeter.sources.landing import HIDDEN_NAME, SPARK_ONLY_SUFFIX
 from cellmeter.task_files import file_system, writing_whole
 
@@ -44,11 +45,12 @@ def _portable(name: Column) -> Column:
     return F.regexp_replace(encoded, rf"(?=(?:.{{{_NAME_LENGTH}}})+\z)", _CONTINUED)
 
 
-def restore_files(log_files: DataFrame, folder: str) -> str:
+def restore_files(log_files: DataFrame, folder: str, by_day: bool = False) -> str:
     """Write every archived file byte for byte, from the executors, as `in-FOLDER/ID@NAME`.
 
     The id keeps files of the same name apart. Archives stay archives, plain files plain and hidden
     ones hidden. A file gets its name only when it is whole, so a repeated task does no harm.
+    Restored files get new times, so `by_day` puts them below folders named for the UTC date of `modified_at`.
     """
     spark = log_files.sparkSession
     storage.require_absent(spark, folder)
@@ -72,6 +74,8 @@ def restore_files(log_files: DataFrame, folder: str) -> str:
         "file_id",
         _portable(F.col("file_name")),
     )
+    if by_day:
+        relative_path = F.concat_ws("/", utc_day("modified_at"), relative_path)
     stored = log_files.where(F.col("file_bytes").isNotNull()).select(relative_path.alias("path"), "file_bytes")
     stored.mapInArrow(write, "files long").write.format("noop").mode("append").save()
     return folder

@@ -200,10 +200,15 @@ def _archive_blocks(archives: DataFrame, with_offsets: bool, large_bytes: int) -
     return small.unionByName(large.repartition("file_path", F.get("offsets", 0)))
 
 
-def read_lines_and_gaps(spark: SparkSession, source: str, large_bytes: int = LARGE_ARCHIVE_BYTES) -> DataFrame:
-    """Read the files under a path or glob as `lines_and_gaps` does: `file_path`, `file_state` and `line`."""
-    plain = as_lines(scan_text(spark, source).where(_left_to_spark())).withColumn("file_state", F.lit("ok"))
-    blocks = _archive_blocks(read_files(spark, source, ~_left_to_spark()), False, large_bytes)
+def read_lines_and_gaps(
+    spark: SparkSession, source: str, large_bytes: int = LARGE_ARCHIVE_BYTES, of_files: Column | bool = True
+) -> DataFrame:
+    """Read the files under a path or glob as `lines_and_gaps` does: `file_path`, `file_state` and `line`.
+
+    Files whose `_metadata` does not meet the condition `of_files` are not opened.
+    """
+    plain = as_lines(scan_text(spark, source).where(_left_to_spark() & of_files)).withColumn("file_state", F.lit("ok"))
+    blocks = _archive_blocks(read_files(spark, source, ~_left_to_spark() & of_files), False, large_bytes)
     return plain.unionByName(lines_and_gaps(blocks).select(*plain.columns))
 
 

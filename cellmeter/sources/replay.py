@@ -14,9 +14,9 @@ from cellmeter.sources.watch import watch_lines, watch_table
 BATCHES = 3
 
 
-def _batch_starts(rows: DataFrame, batches: int) -> list[int]:
+def _batch_starts(rows: DataFrame, batches: int, by: str = "received_at") -> list[int]:
     """Find UTC midnights, as epoch seconds, that cut the rows into batches of similar size."""
-    days = sorted(rows.groupBy(slot("received_at", DAY)).count().collect())
+    days = sorted(rows.groupBy(slot(by, DAY)).count().collect())
     starts, taken, left = [], 0, sum(size for _, size in days)
     for day, size in days:
         # A day opens the next batch if most of it would lie beyond this batch's share of the rest.
@@ -27,11 +27,11 @@ def _batch_starts(rows: DataFrame, batches: int) -> list[int]:
     return starts
 
 
-def daily_batches(rows: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
-    """Cut rows into up to `batches` consecutive batches of whole UTC days of `received_at`."""
+def daily_batches(rows: DataFrame, batches: int = BATCHES, by: str = "received_at") -> list[DataFrame]:
+    """Cut rows into up to `batches` consecutive batches of whole UTC days of the instant `by`."""
     cut = []
-    for start in _batch_starts(rows, batches):
-        is_earlier = F.col("received_at") < F.timestamp_seconds(F.lit(start))
+    for start in _batch_starts(rows, batches, by):
+        is_earlier = F.col(by) < F.timestamp_seconds(F.lit(start))
         cut.append(rows.where(is_earlier))
         rows = rows.where(~is_earlier)
     return [*cut, rows]
