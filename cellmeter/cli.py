@@ -8,7 +8,9 @@ import logging
 import sys
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import fields
+from datetime import date, datetime, time, timezone
 from inspect import getdoc, getmodule
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,8 @@ from cellmeter import storage
 from cellmeter.analytics import files as file_audits
 from cellmeter.models import categories, load_forecast, segments, silence
 from cellmeter.operators.totals import sum_by_phone
-from cellmeter.plans import files, reports
+from cellmeter.plans import exports, files, reports
+from cellmeter.plans.ageing import AgeingArchive, day_in_path
 from cellmeter.plans.incremental import CurrentFlows, DailyReports, DeliveryTotals, LifetimeTotals
 from cellmeter.plans.ingest import TypedLog
 from cellmeter.queries import catalog
@@ -89,6 +92,7 @@ ARCHIVES = {
     "landing-area": (tables.log_files, archive.restore_files),
     "reports": (tables.totals_lines, archive.restore_reports),
 }
+AGEING_ARCHIVE = "ageing-archive"
 # The parts of the output of `fit`.
 FITTED, RESULTS = "fit", "results"
 
@@ -142,6 +146,23 @@ def inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     storage.publish_table(examine(read(spark, args.source)), args.out)
 
 
+def age(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the new log files at IN into the ageing archive at OUT, and repack the days that have aged."""
+    before = args.before and datetime.combine(args.before, time(), timezone.utc)
+    AgeingArchive(spark, args.out).apply(args.source, day_in_path() if args.dated_folders else None, before=before)
+
+
+def statements(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write each phone's itemized monthly statement of the Parquet flow records at IN to OUT."""
+    exports.write_statements(_flow_records(spark, args.source), args.out, args.allowance)
+
+
+def pseudonymise(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the Parquet flow records at IN to OUT without phones, exact times, and rare sites or access points."""
+    secret = args.secret_file.read_bytes().rstrip(b"\r\n")
+    exports.write_pseudonymised(_flow_records(spark, args.source), args.out, secret, args.min_phones)
+
+
 def open_totals(spark: SparkSession, args: argparse.Namespace) -> None:
     """Open the lifetime totals at OUT from the old text reports at IN."""
     LifetimeTotals(spark, args.out).open(read_lines(spark, args.source))
@@ -181,6 +202,8 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
         raise FileNotFoundError(f"nothing is stored at {args.source}")
     if args.name in STREAMS:
         rows = STREAMS[args.name](spark, args.source).result()
+    elif args.name == AGEING_ARCHIVE:
+        rows = AgeingArchive(spark, args.source).totals()
     else:
         stored = STORED_TABLES[args.name]
         rows = stored.read(stored.keeper(spark, args.source))
@@ -253,6 +276,13 @@ def _parser() -> argparse.ArgumentParser:
     add(compact)
     add(listing)
     add(inspect, names=INSPECTIONS)
+    ageing = add(age)
+    ageing.add_argument("--before", type=date.fromisoformat, metavar="DATE", help="leave files from this UTC day on")
+    ageing.add_argument("--dated-folders", action="store_true", help="take days from folder names, not file times")
+    add(statements).add_argument("--allowance", type=int, default=exports.ALLOWANCE, help="default: %(default)s bytes")
+    hiding = add(pseudonymise)
+    hiding.add_argument("--secret-file", type=Path, required=True, help="equal secrets give equal pseudonyms")
+    hiding.add_argument("--min-phones", type=int, default=exports.MIN_PHONES, help="default: %(default)s")
     add(open_totals)
     add(update, names=STORED_TABLES)
     watching = add(stream, names=STREAMS)
@@ -260,7 +290,7 @@ def _parser() -> argparse.ArgumentParser:
     ending.add_argument("--close", action="store_true", help="the feed has ended: also publish what is held back")
     ending.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "1 hour", instead of stopping')
     watching.add_argument("--batch-bytes", type=int, metavar="N", help="work off a backlog in batches of this size")
-    add(export, names=STORED_TABLES | STREAMS)
+    add(export, names=[*STORED_TABLES, *STREAMS, AGEING_ARCHIVE])
     add(retired)
     add(fit, names=MODELS)
     add(score, names=SCORERS).add_argument("--model", required=True, help="the OUT of the fit command")

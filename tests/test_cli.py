@@ -1,3 +1,4 @@
+import hmac
 import os
 import subprocess
 import sys
@@ -185,3 +186,25 @@ def test_the_package_runs_as_a_program(logs, tmp_path):
     environment = os.environ | {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"}
     subprocess.run(command, cwd=Path(cli.__file__).parents[1], env=environment, check=True, timeout=300)
     assert written_lines(tmp_path / "out_sorted") == ["130\t1\t2\t3"]
+
+
+def test_an_archive_ages_by_dated_folders_and_is_exported(spark, run, tmp_path):
+    days = {"day=2024-01-01/a": log_line("p", 1, 2), "2024-01-29/a": log_line("p", 10, 20)}
+    source, archive = write_files(tmp_path / "in", days), tmp_path / "archive"
+    assert run("age", source, archive, "--before", "2000-01-01") == 0 and not archive.exists()
+    assert run("age", source, archive, "--dated-folders") == 0
+    assert run("export", "ageing-archive", archive, tmp_path / "out") == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [("totals", "p", 1, 2, 3), ("fast", "p", 10, 20, 30)])
+
+
+def test_statements_and_the_pseudonymised_export_take_their_options(spark, run, tmp_path):
+    source = f"{tmp_path}/in"
+    flows(spark, *[{"phone": "p", "host": "s", "started_at": MONDAY, "up_flow": 4}] * 2).write.parquet(source)
+    assert run("statements", source, tmp_path / "statements", "--allowance", 5) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/statements").select("item_no", "charged_flow"), [(1, 0), (2, 3)])
+    # The secret is made up for the test.
+    keys, out = write_files(tmp_path / "keys", {"good": "made-up secret\n", "blank": "\n"}), tmp_path / "export"
+    assert run("pseudonymise", source, out, "--secret-file", f"{keys}/blank") == 1
+    assert run("pseudonymise", source, out, "--secret-file", f"{keys}/good", "--min-phones", 1) == 0
+    pseudonym = hmac.digest(b"made-up secret", b"p", "sha256").hex()
+    assert_same_rows(spark.read.parquet(str(out)).select("pseudonym", "site"), [(pseudonym, "s")] * 2)
