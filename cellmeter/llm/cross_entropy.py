@@ -7,11 +7,15 @@ The counts grow with the corpus, so they are neither collected nor broadcast. As
 Language Models in Machine Translation" (2007), they live in shards. Each block of documents sends every
 shard one packed row of its distinct n-grams with their local counts, and gets the totals back in the
 same order. So even the most frequent n-gram crosses the shuffle only once per block.
+
+The vocabulary grows with the corpus too, and is sharded in the same way: a block first sends the 64-bit
+hashes of its distinct words, and gets their ids back.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +27,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellmeter.llm.columns import whole_text
-from cellmeter.llm.tasks import scramble, slices
-from cellmeter.storage import materialize, materialize_with_figures
+from cellmeter.llm.tasks import scramble, slices, word_hashes
+from cellmeter.storage import materialize_with_figures
 
 ORDER = 2
-VOCABULARY_SIZE = 1 << 17
+MAX_ORDER = 3
 MIN_WORD_COUNT = 2
 # How many observations of the target the next shorter context is worth.
 SMOOTHING = 500.0
 BLOCK_TOKENS = 1 << 19
 SHARD_TOKENS = 1 << 21
-# Three ids of this width fill a 64-bit key. None is 0, so keys of different orders differ.
-_ID_BITS = 21
+# No id is 0, so keys of different orders differ.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _ROWS_AT_ONCE = 4096
-_ENCODED = pa.schema({"block": pa.int64(), "doc_id": pa.int64(), "n_tokens": pa.int64(), "tokens": pa.binary()})
+_ENCODED = pa.schema(
+    dict.fromkeys(["block", "doc_id", "n_tokens"], pa.int64())
+    | dict.fromkeys(["tokens", "keys", "counts"], pa.binary())
+)
+_REQUESTS = "block long, shard long, keys binary, counts binary"
 _SCORES = pa.schema(
     {"doc_id": pa.int64(), "n_tokens": pa.int64(), "target_loss": pa.float64(), "background_loss": pa.float64()}
 )
@@ -52,25 +59,6 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(pc.not_equal(words, b"")), split.value_lengths().to_numpy() - is_blank
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in slices(batches, _ROWS_AT_ONCE):
-        yield pa.record_batch(_words(rows["text"])[0].value_counts().flatten(), ["word", "uses"])
-
-
-def _vocabulary(texts: DataFrame, size: int) -> pa.Array:
-    """List the most frequent words. Words that tie at the limit are all left out."""
-    partial_counts = texts.select("text").mapInArrow(_count_words, "word binary, uses long")
-    counts = partial_counts.groupBy("word").agg(F.sum("uses").alias("uses"))
-    common = materialize(counts.where(F.col("uses") >= MIN_WORD_COUNT))
-    too_few, taken = 0, 0
-    for uses, words in common.groupBy("uses").count().orderBy(F.desc("uses")).limit(size + 1).collect():
-        if (taken := taken + words) > size:
-            too_few = uses
-            break
-    chosen = common.where(F.col("uses") > too_few).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
-    return chosen["word"].combine_chunks()
-
-
 def _packed(values: np.ndarray) -> bytes:
     """Store all first bytes of some numbers, then all second ones and so on, which shuffles compress far better."""
     return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
@@ -82,44 +70,116 @@ def _unpacked(column: pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, np
     return np.frombuffer(np.hstack(planes).T.tobytes(), dtype), np.array([own.shape[1] for own in planes])
 
 
-def _encode(batches: Iterable[pa.RecordBatch], vocabulary: pa.Array, block_tokens: int) -> Iterator[pa.RecordBatch]:
-    """Turn texts into tokens, and put consecutive ones in blocks of about `block_tokens`, whatever their ids."""
+def _ranks(uses: np.ndarray) -> np.ndarray:
+    """Number words from 0, the most used first, since small numbers compress best. Ties keep their order."""
+    return np.argsort(np.argsort(-uses, kind="stable"))
+
+
+def _in_blocks(batches: Iterable[pa.RecordBatch], block_tokens: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Split texts into words, and put consecutive ones in blocks of about `block_tokens`, whatever their ids."""
     before = 0
     for rows in slices(batches, _ROWS_AT_ONCE):
         words, counts = _words(rows["text"])
-        ids = pc.index_in(words, vocabulary).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
         sizes = counts.astype(np.int64) + 1
-        starts = sizes.cumsum() - sizes
-        tokens = np.split(np.insert(ids, counts.cumsum(), _BOUNDARY), starts[1:])
-        blocks = (TaskContext.get().partitionId() << 32) + (before + starts) // block_tokens
+        blocks = (TaskContext.get().partitionId() << 32) + (before + sizes.cumsum() - sizes) // block_tokens
         before += int(sizes.sum())
-        yield pa.record_batch([blocks, rows["doc_id"], sizes, list(map(_packed, tokens))], _ENCODED)
+        per_text = pa.LargeListArray.from_arrays(np.append(0, counts.cumsum()), words)
+        split = pa.record_batch([rows["doc_id"], per_text], ["doc_id", "words"])
+        for block, start, length in zip(*np.unique(blocks, return_index=True, return_counts=True)):
+            yield int(block), split.slice(start, length)
+
+
+def _encode(batches: Iterable[pa.RecordBatch], block_tokens: int) -> Iterator[pa.RecordBatch]:
+    """Turn texts into tokens: 0 for the end mark, and from 1 the `_ranks` of the words within their block.
+
+    The first row of a block also has the sorted hashes of those words as `keys`, and their `counts`.
+    """
+    for block, pieces in groupby(_in_blocks(batches, block_tokens), lambda piece: piece[0]):
+        rows = pa.Table.from_batches([piece for _, piece in pieces])
+        doc_ids, texts = (column.combine_chunks() for column in rows.columns)
+        words, counts = texts.flatten().dictionary_encode(), texts.value_lengths().to_numpy()
+        keys, key_of = np.unique(word_hashes(words.dictionary.to_pylist()), return_inverse=True)
+        places = key_of[words.indices.to_numpy()]
+        uses, sizes = np.bincount(places).astype(np.int32), counts + 1
+        tokens = np.insert(_ranks(uses).astype(np.int32)[places] + 1, counts.cumsum(), 0)
+        packed = list(map(_packed, np.split(tokens, sizes.cumsum()[:-1])))
+        listed = [[_packed(values) if len(keys) else None] + [None] * (len(rows) - 1) for values in (keys, uses)]
+        yield pa.record_batch([pa.repeat(block, len(rows)), doc_ids, sizes, packed, *listed], _ENCODED)
+
+
+def _per_shard(block: pa.Scalar, shard_of: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """Pack a block's values, which are in the order of their shards, as one row for each shard."""
+    numbers, cuts = np.unique(shard_of, return_index=True)
+    packed = {name: list(map(_packed, np.split(values, cuts[1:]))) for name, values in columns.items()}
+    return pa.table({"block": pa.repeat(block, len(numbers)), "shard": numbers, **packed})
+
+
+def _word_requests(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Shard words by ranges of their hashes, so that the replies, by shard, are in the order of a block's keys."""
+    for row in slices(batches, 1):
+        keys, _ = _unpacked(row["keys"], np.uint64)
+        counts, _ = _unpacked(row["counts"], np.int32)
+        shard_of = ((keys >> 1) // ((1 << 63) // shards + 1)).astype(np.int64)
+        yield from _per_shard(row["block"][0], shard_of, keys=keys, counts=counts).to_batches()
+
+
+def _word_replies(requests: pa.Table, shards: int) -> pa.Table:
+    """Give a shard's words `ids` that no other shard uses. The first row says how many are `known` words."""
+    keys, sizes = _unpacked(requests["keys"], np.uint64)
+    counts, _ = _unpacked(requests["counts"], np.int32)
+    _, places = np.unique(keys, return_inverse=True)
+    uses = np.bincount(places, counts)
+    is_known = uses >= MIN_WORD_COUNT
+    ids = np.where(is_known, _FIRST_WORD + _ranks(uses) * shards + requests["shard"][0].as_py(), _UNKNOWN)
+    packed = pa.array(map(_packed, np.split(ids[places], sizes.cumsum()[:-1])), pa.binary())
+    known = pa.array([int(is_known.sum())] + [0] * (len(requests) - 1))
+    return requests.select(["block", "shard", "counts"]).append_column("ids", packed).append_column("known", known)
+
+
+def _ids_by_token(replies: pa.Table) -> np.ndarray:
+    """The id in the whole corpus of each token that `_encode` gave a block."""
+    if not len(replies):
+        return np.array([_BOUNDARY], np.int64)
+    replies = replies.sort_by("shard")
+    ids, _ = _unpacked(replies["ids"], np.int64)
+    counts, _ = _unpacked(replies["counts"], np.int32)
+    return np.append(_BOUNDARY, ids[np.argsort(-counts, kind="stable")])
+
+
+def _extended(contexts: np.ndarray, ids: np.ndarray, length: int, id_bits: int) -> np.ndarray:
+    """Key n-grams of `length` ids by those ids side by side or, if they are too wide, by a negative hash."""
+    if length * id_bits < 64:
+        return contexts << id_bits | ids
+    return (scramble(scramble(contexts.view(np.uint64)) + ids.view(np.uint64)) | np.uint64(1 << 63)).view(np.int64)
 
 
 def _stable_order(keys: np.ndarray) -> np.ndarray:
     """Like a stable `argsort`. Where there is room, sorting keys with their places attached is many times faster."""
     bits = len(keys).bit_length()
-    if int(keys.max()).bit_length() + bits > 63:
+    if keys.min() < 0 or int(keys.max()).bit_length() + bits > 63:
         return np.argsort(keys, kind="stable")
     return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
 
 
 class _Block:
-    """The n-grams of a block, whose rows are documents and, without tokens, the ids of those in the target.
+    """The n-grams of a block, whose rows are documents, its words' `ids`, and the bare ids of target documents.
 
     `keys` are the distinct n-grams, by `shards`. For each order and token, `places` points to the key of the
     n-gram that ends there, and `own_counts` says how often that occurs in the token's own document.
     """
 
-    def __init__(self, rows: pa.Table, order: int, shards: int):
-        documents, members = rows.filter(rows["tokens"].is_valid()), rows.filter(rows["tokens"].is_null())
+    def __init__(self, rows: pa.Table, order: int, shards: int, id_bits: int):
+        documents, others = rows.filter(rows["tokens"].is_valid()), rows.filter(rows["tokens"].is_null())
+        words, members = others.filter(others["ids"].is_valid()), others.filter(others["ids"].is_null())
         tokens, self.sizes = _unpacked(documents["tokens"], np.int32)
+        ids = _ids_by_token(words)[tokens]
         self.doc_ids, self.starts = documents["doc_id"], self.sizes.cumsum() - self.sizes
         self.in_target = np.repeat(pc.is_in(self.doc_ids, members["doc_id"]).to_numpy(), self.sizes)
-        grams, padding = [tokens.astype(np.int64)], 0
-        for _ in range(1, order):
-            padding = padding << _ID_BITS | _BOUNDARY
-            grams.append(self.shifted(grams[-1], padding) << _ID_BITS | tokens)
+        boundary = np.array([_BOUNDARY], np.int64)
+        grams, padding = [ids], boundary
+        for length in range(2, order + 1):
+            grams.append(_extended(self.shifted(grams[-1], padding), ids, length, id_bits))
+            padding = _extended(padding, boundary, length, id_bits)
         self._by_key = _stable_order(np.concatenate(grams))
         ordered = np.concatenate(grams)[self._by_key]
         self._opens_key = np.diff(ordered, prepend=0) != 0
@@ -148,16 +208,11 @@ class _Block:
         return earlier
 
 
-def _requests(rows: pa.Table, order: int, shards: int) -> pa.Table:
-    block = _Block(rows, order, shards)
+def _requests(rows: pa.Table, order: int, shards: int, id_bits: int) -> pa.Table:
+    block = _Block(rows, order, shards, id_bits)
     uses = [block.places[:, block.in_target].ravel(), block.places.ravel()]
     counts = np.column_stack([np.bincount(places, minlength=len(block.keys)) for places in uses]).astype(np.int32)
-    numbers, cuts = np.unique(block.shards, return_index=True)
-    packed = {
-        name: list(map(_packed, np.split(values, cuts[1:])))
-        for name, values in {"keys": block.keys, "counts": counts}.items()
-    }
-    return pa.table({"block": pa.repeat(rows["block"][0], len(numbers)), "shard": numbers, **packed})
+    return _per_shard(rows["block"][0], block.shards, keys=block.keys, counts=counts)
 
 
 def _replies(requests: pa.Table) -> pa.Table:
@@ -169,8 +224,10 @@ def _replies(requests: pa.Table) -> pa.Table:
     return requests.select(["block", "shard"]).append_column("totals", pa.array(packed, pa.binary()))
 
 
-def _losses(rows: pa.Table, replies: pa.Table, order: int, shards: int, models: list[dict], words: int) -> pa.Table:
-    block = _Block(rows, order, shards)
+def _losses(
+    rows: pa.Table, replies: pa.Table, order: int, shards: int, id_bits: int, models: list[dict], words: int
+) -> pa.Table:
+    block = _Block(rows, order, shards, id_bits)
     totals, _ = _unpacked(replies.sort_by("shard")["totals"], (np.int64, 2))
     losses = []
     for model, counts, is_member in zip(models, totals.T, (block.in_target, np.ones_like(block.in_target))):
@@ -184,11 +241,22 @@ def _losses(rows: pa.Table, replies: pa.Table, order: int, shards: int, models:
     return pa.table([block.doc_ids, block.sizes, *losses], _SCORES)
 
 
+def _vocabulary(encoded: DataFrame, shards: int) -> tuple[DataFrame, dict]:
+    """Store the ids of each block's words, and count the known `words` and the `most_in_a_shard`."""
+    listed = encoded.where(F.col("keys").isNotNull()).select("block", "keys", "counts")
+    requests = listed.mapInArrow(lambda rows: _word_requests(rows, shards), _REQUESTS)
+    replies = requests.groupBy("shard").applyInArrow(
+        lambda rows: _word_replies(rows, shards), "block long, shard long, counts binary, ids binary, known long"
+    )
+    return materialize_with_figures(
+        replies, words=F.zeroifnull(F.sum("known")), most_in_a_shard=F.zeroifnull(F.max("known"))
+    )
+
+
 def cross_entropy_difference(
     documents: DataFrame,
     target_ids: DataFrame,
     order: int = ORDER,
-    vocabulary_size: int = VOCABULARY_SIZE,
     smoothing: float = SMOOTHING,
     block_tokens: int = BLOCK_TOKENS,
     shard_tokens: int = SHARD_TOKENS,
@@ -199,32 +267,35 @@ def cross_entropy_difference(
     Losses are bits per token, and `score` is the target's less the background's: lower is more like the target.
 
     Tokens are the words of the whole text and one end mark, so a null or empty text has one token. Words
-    beyond the `vocabulary_size` most frequent are one unknown word. Both models interpolate the orders up
+    with fewer than `MIN_WORD_COUNT` uses in all are one unknown word. Both models interpolate the orders up
     to `order`, 3 at most, under a Dirichlet prior; the background's is scaled as if it had the target's
     size. A row is scored without its own counts, so being in the target earns it nothing. Repeated rows
     all count, a null id is never in the target, and an empty target predicts all words as equally likely.
     """
-    if not 1 <= order <= 64 // _ID_BITS or vocabulary_size + _FIRST_WORD > 1 << _ID_BITS:
-        raise ValueError(f"the order must be 1 to {64 // _ID_BITS}, and word ids must fit in {_ID_BITS} bits")
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"the order must be 1 to {MAX_ORDER}")
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    listed = _vocabulary(texts, vocabulary_size)
-    vocabulary = documents.sparkSession.sparkContext.broadcast(listed)
-    encoded = texts.mapInArrow(lambda rows: _encode(rows, vocabulary.value, block_tokens), from_arrow_schema(_ENCODED))
+    encoded = texts.mapInArrow(lambda rows: _encode(rows, block_tokens), from_arrow_schema(_ENCODED))
     sizes = {"documents": F.count("*"), "tokens": F.zeroifnull(F.sum("n_tokens"))}
     encoded, background = materialize_with_figures(encoded, **sizes)
-    in_target = encoded.drop("tokens").join(target_ids.select("doc_id"), "doc_id", "semi")
+    in_target = encoded.select("block", "doc_id", "n_tokens").join(target_ids.select("doc_id"), "doc_id", "semi")
     members, target = materialize_with_figures(in_target, **sizes)
-    blocks = encoded.unionByName(members, allowMissingColumns=True).drop("n_tokens").groupBy("block")
     scale = background["tokens"] / target["tokens"] if target["tokens"] else 1
     models = [target | {"smoothing": smoothing}, background | {"smoothing": smoothing * scale}]
     shards = max(math.ceil(background["tokens"] / shard_tokens), 1)
-    requests = blocks.applyInArrow(
-        lambda rows: _requests(rows, order, shards), "block long, shard long, keys binary, counts binary"
+    word_ids, vocabulary = _vocabulary(encoded, shards)
+    id_bits = (_FIRST_WORD + vocabulary["most_in_a_shard"] * shards).bit_length()
+    blocks = (
+        encoded.select("block", "doc_id", "tokens")
+        .unionByName(members.drop("n_tokens"), allowMissingColumns=True)
+        .unionByName(word_ids.drop("known"), allowMissingColumns=True)
+        .groupBy("block")
     )
+    requests = blocks.applyInArrow(lambda rows: _requests(rows, order, shards, id_bits), _REQUESTS)
     replies = requests.groupBy("shard").applyInArrow(_replies, "block long, shard long, totals binary")
-    words = len(listed) + len({_BOUNDARY, _UNKNOWN})
+    words = vocabulary["words"] + len({_BOUNDARY, _UNKNOWN})
     losses = blocks.cogroup(replies.groupBy("block")).applyInArrow(
-        lambda rows, answers: _losses(rows, answers, order, shards, models, words),
+        lambda rows, answers: _losses(rows, answers, order, shards, id_bits, models, words),
         from_arrow_schema(_SCORES),
     )
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))

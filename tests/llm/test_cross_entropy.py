@@ -5,18 +5,17 @@ import numpy as np
 import pytest
 
 from cellmeter.llm import queries
-from cellmeter.llm.cross_entropy import ORDER, SMOOTHING, VOCABULARY_SIZE, cross_entropy_difference
+from cellmeter.llm.cross_entropy import ORDER, SMOOTHING, cross_entropy_difference
 from tests.llm import brute_force
 from tests.llm.support import frame, odd_rows, prose, read_table, with_clashing_columns
 from tests.support import assert_same_rows
 
 
-def expected_scores(rows, target, order=ORDER, vocabulary_size=VOCABULARY_SIZE):
+def expected_scores(rows, target, order=ORDER):
     uses = Counter(word for _, text in rows for word in brute_force.words(text))
-    too_few = max([1, *sorted(uses.values(), reverse=True)[vocabulary_size:]])
 
     def events(text):
-        tokens = [word if uses[word] > too_few else "<unknown word>" for word in brute_force.words(text)]
+        tokens = [word if uses[word] > 1 else "<unknown word>" for word in brute_force.words(text)]
         return brute_force.runs(["<end mark>"] * (order - 1) + tokens + ["<end mark>"], order)
 
     def counted(texts):
@@ -34,7 +33,7 @@ def expected_scores(rows, target, order=ORDER, vocabulary_size=VOCABULARY_SIZE):
             bits.append(-math.log2(probability))
         return math.fsum(bits) / len(bits)
 
-    words = 2 + sum(count > too_few for count in uses.values())
+    words = 2 + sum(count > 1 for count in uses.values())
     inside, overall = counted([text for doc_id, text in rows if doc_id in target]), counted([text for _, text in rows])
     scale = overall[1][()] / inside[1][()] if inside[1] else 1
     losses = [
@@ -59,8 +58,22 @@ def test_blocks_and_shards_do_not_change_the_scores(spark, many_tasks, order, ta
     rows = odd_rows()[:-1] + [(number, prose(number % 25, 3 * number)) for number in range(10, 60)]
     documents = with_clashing_columns(frame(spark, rows), "score", "n_tokens")
     ids = frame(spark, [(doc_id,) for doc_id in [*target, *target, None]], "doc_id bigint")
-    found = cross_entropy_difference(documents, ids, order, vocabulary_size=150, block_tokens=300, shard_tokens=400)
-    assert_same_scores(found, expected_scores(rows, target, order, vocabulary_size=150))
+    found = cross_entropy_difference(documents, ids, order, block_tokens=300, shard_tokens=400)
+    assert_same_scores(found, expected_scores(rows, target, order))
+
+
+def test_every_repeated_word_of_a_large_vocabulary_is_known(spark):
+    texts = [" ".join(f"w{line}_{place}" for place in range(7000 + line)) for line in range(20)]
+    rows = list(enumerate([*texts, *texts, "used once"]))
+    found = cross_entropy_difference(frame(spark, rows), frame(spark, [(0,)], "doc_id bigint"), shard_tokens=50_000)
+    assert_same_rows(found.collect(), expected_scores(rows, {0}), tolerance=1e-7)
+
+
+def test_ids_too_wide_to_pack_give_the_same_scores(spark):
+    rows = [(number, prose(number % 4, 3 * number)) for number in range(10)]
+    # Ids are spaced by the number of shards, which is over a hundred million here.
+    found = cross_entropy_difference(frame(spark, rows), frame(spark, [(5,)], "doc_id bigint"), 3, shard_tokens=1e-6)
+    assert_same_scores(found, expected_scores(rows, {5}, 3))
 
 
 def test_unseen_good_documents_score_below_bad_ones(spark, sample_corpus):
