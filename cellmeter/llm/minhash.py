@@ -68,6 +68,11 @@ class Banding:
         return scramble(minima).reshape(-1, self.bands, self.rows).sum(axis=2).view(np.int64)
 
 
+def prefix_keys(shingles: set[int], similarity: float) -> list[int]:
+    """The least hashes of a set, so many that two sets of this `similarity` share one (Chaudhuri et al., 2006)."""
+    return sorted(shingles)[: len(shingles) - math.ceil(similarity * len(shingles) - _SLACK) + 1]
+
+
 def _shingles(paragraph: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
     words = paragraph.split()
     return set(zip(*[words[start:] for start in range(shingle_words)]))

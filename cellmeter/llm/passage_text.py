@@ -1,13 +1,15 @@
 """What a task does to one text for passage deduplication: sign it, list its suspect parts, and cut it."""
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, chain, groupby, pairwise
 
 import numpy as np
 from xxhash import xxh3_64_digest
 
-from cellmeter.llm.minhash import Banding
+from cellmeter.llm.minhash import Banding, prefix_keys
 from cellmeter.llm.tasks import odd_multipliers, run_hashes, word_hashes, words_of
 
 SUSPECT_PARTS = (
@@ -26,24 +28,42 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _node(paragraph: bytes) -> int:
+    return int.from_bytes(xxh3_64_digest(paragraph), "big", signed=True)
+
+
 @dataclass(frozen=True)
 class Signer:
     """Gives a text keys that it shares with any text that repeats a part of it.
 
-    Paragraphs give their band keys. Every run of `min_words` gives its anchor, the least hash of the shorter
+    Paragraphs with many shingles give their band keys, and those with few their `prefix_keys`, which are fewer.
+    Those in between give both, so two similar paragraphs always have a kind in common. A line too short for a
+    shingle gives its own hash. Every run of `min_words` gives its anchor, the least hash of the shorter
     runs within it (winnowing: Schleimer et al., 2003), which it shares with most of its neighbours.
     """
 
     min_words: int
     shingle_words: int
+    similarity: float
     banding: Banding
 
     @cached_property
     def _weights(self) -> np.ndarray:
         return odd_multipliers(self.min_words)
 
-    def _parts(self, text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray, dict[range, np.ndarray]]:
-        """The words, their hashes, the anchor of each run, and the band keys of each long paragraph."""
+    def _paragraphs(self, lines: list[list[bytes]]) -> Iterator[range]:
+        """Every line with words, and every passage that adjacent short lines make up together."""
+        spans = [range(start, end) for start, end in pairwise(accumulate(map(len, lines), initial=0)) if start < end]
+        yield from spans
+        for is_short, group in groupby(spans, lambda span: len(span) < self.min_words):
+            adjacent = list(group)
+            whole = range(adjacent[0].start, adjacent[-1].stop)
+            # One short line must not be able to match for the whole, as a repeat below `min_words` stays.
+            if is_short and len(whole) >= self.min_words and max(map(len, adjacent)) < self.similarity * len(whole):
+                yield whole
+
+    def _parts(self, text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray, dict[range, list[int]]]:
+        """The words, their hashes, the anchor of each run, and the keys of each paragraph."""
         lines = [words_of(line) for line in text.split(b"\n")]
         words = list(chain.from_iterable(lines))
         hashes = word_hashes(words)
@@ -52,47 +72,62 @@ class Signer:
         anchor_words = max(self.min_words * 2 // 5, 1)
         anchors = _sliding_minima(run_hashes(hashes, self._weights[:anchor_words]), self.min_words - anchor_words + 1)
         shingles = run_hashes(hashes, self._weights[: self.shingle_words])
-        bounds = pairwise(accumulate(map(len, lines), initial=0))
-        paragraphs = [range(start, end) for start, end in bounds if end - start >= self.min_words]
-        bands = self.banding.keys(shingles[span.start : span.stop - self.shingle_words + 1] for span in paragraphs)
-        return words, hashes, anchors.view(np.int64), dict(zip(paragraphs, bands))
+        many = self.min_words - self.shingle_words + 1
+        keys, banded = {}, {}
+        for span in self._paragraphs(lines):
+            if len(span) < self.shingle_words:
+                keys[span] = [_node(b" ".join(words[span.start : span.stop]))]
+                continue
+            own = shingles[span.start : span.stop - self.shingle_words + 1]
+            distinct = set(own.view(np.int64).tolist())
+            keys[span] = prefix_keys(distinct, self.similarity) if len(distinct) < many else []
+            if len(distinct) >= math.floor(self.similarity * many):
+                banded[span] = own
+        for span, bands in zip(banded, self.banding.keys(banded.values()).tolist()):
+            keys[span] += bands
+        return words, hashes, anchors.view(np.int64), keys
 
     def keys(self, text: bytes) -> np.ndarray:
         """All keys of a text; one of fewer than `min_words` has none."""
-        _, _, anchors, bands = self._parts(text)
-        return np.concatenate([anchors[:1], anchors[1:][anchors[1:] != anchors[:-1]], *bands.values()])
+        _, _, anchors, by_paragraph = self._parts(text)
+        of_paragraphs = np.fromiter(chain.from_iterable(by_paragraph.values()), np.int64)
+        return np.concatenate([anchors[:1], anchors[1:][anchors[1:] != anchors[:-1]], of_paragraphs])
 
     def suspect_parts(self, text: bytes, shared_keys: list[int]) -> dict:
         """The runs and paragraphs that have one of the `shared_keys`."""
-        words, hashes, anchors, bands = self._parts(text)
+        words, hashes, anchors, by_paragraph = self._parts(text)
         shared = set(shared_keys)
         starts = np.flatnonzero(list(map(shared.__contains__, anchors.tolist()))).astype(np.int32)
         paragraphs = []
-        for span, keys in bands.items():
-            if buckets := shared.intersection(keys.tolist()):
+        for span, keys in by_paragraph.items():
+            if buckets := shared.intersection(keys):
                 joined = b" ".join(words[span.start : span.stop])
-                node = int.from_bytes(xxh3_64_digest(joined), "big", signed=True)
-                paragraphs.append((node, span.start, len(span), joined, sorted(buckets)))
+                paragraphs.append((_node(joined), span.start, len(span), joined, sorted(buckets)))
         return {
             "runs": run_hashes(hashes, self._weights).view(np.int64)[starts], "starts": starts, "paragraphs": paragraphs
         }
 
 
-def _covered(starts: np.ndarray, ends: np.ndarray, words: int) -> np.ndarray:
+def _stretches(starts: np.ndarray, ends: np.ndarray, words: int, min_words: int) -> list[tuple[int, int]]:
+    """Join spans that touch or overlap, and keep the stretches of `min_words` or more."""
     opened, closed = (np.bincount(np.minimum(edges, words), minlength=words + 1) for edges in (starts, ends))
-    return (opened - closed).cumsum()[:words] > 0
+    covered = (opened - closed).cumsum()[:words] > 0
+    joined = np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2).tolist()
+    return [(start, end) for start, end in joined if end - start >= min_words]
 
 
-def cut(text: bytes | None, marks: list[int] | None) -> dict:
-    """Remove marked words. A mark packs a span's start, its end, and a bit that is 0 if it repeats but stays."""
+def cut(text: bytes | None, marks: list[int] | None, min_words: int) -> dict:
+    """Remove stretches of `min_words` or more marked words.
+
+    A mark packs a span's start, its end, and a bit that is 0 if it repeats but stays.
+    """
     if marks is None:
         return {"repeated_words": 0, "removed_words": 0, "removed_spans": []}
     # Word n runs from edges[2n] to edges[2n + 1].
     edges = np.flatnonzero(np.diff(_IN_WORD.take(np.frombuffer(text, np.uint8)), prepend=False, append=False))
     words, packed = len(edges) // 2, np.array(marks)
     starts, ends, goes = packed >> 32, (packed & 0xFFFFFFFF) >> 1, packed & 1 == 1
-    removed = _covered(starts[goes], ends[goes], words)
-    spans = np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2).tolist()
+    spans = _stretches(starts[goes], ends[goes], words, min_words)
     kept, resume = [], 0
     for start, end in spans:
         if start > 0:
@@ -104,7 +139,7 @@ def cut(text: bytes | None, marks: list[int] | None) -> dict:
         resume = edges[2 * end] if end < words else len(text)
     return {
         "text": b"".join([*kept, text[resume:]]) if spans else None,
-        "repeated_words": _covered(starts, ends, words).sum(),
-        "removed_words": removed.sum(),
-        "removed_spans": list(map(tuple, spans)),
+        "repeated_words": sum(end - start for start, end in _stretches(starts, ends, words, min_words)),
+        "removed_words": sum(end - start for start, end in spans),
+        "removed_spans": spans,
     }

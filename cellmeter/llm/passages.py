@@ -1,15 +1,16 @@
 """Remove long passages that repeat across documents, keeping each in the first document that has it.
 
-Paragraphs are banded by MinHash, those that collide are verified by exact Jaccard similarity, and each
-connected component stays in one document. Bands cannot see a passage that is set inside a longer
-paragraph or that spans short ones, so verbatim runs are found as well, by anchors that travel with the
-band keys.
+Paragraphs are banded by MinHash, or keyed by their least shingles if they are short. Those that collide are
+verified by exact Jaccard similarity, and each connected component stays in one document. These keys cannot
+see a passage that is set inside a longer paragraph, so verbatim runs are found as well, by anchors that
+travel with them.
 
-The corpus is first reduced to those keys, about one for every six words, and exact copies are set aside.
+The corpus is first reduced to those keys, and exact copies are set aside.
 Only the texts that share a key are read again, and only their suspect parts go any further.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -98,12 +99,15 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut repeated passages out of `text`, and add `repeated_words`, `removed_words` and `removed_spans`.
 
-    Words are split at ASCII white space with A to Z lower-cased, and a paragraph is a line. Two things repeat:
+    Words are split at ASCII white space with A to Z lower-cased, and a paragraph is a line. Three things repeat:
 
-    * a paragraph of `min_words` or more whose component reaches another document. Paragraphs link at a
-      Jaccard `similarity` of their shingles; a link right at that limit is found with chance `recall`;
+    * a paragraph of any length whose component reaches another document. Paragraphs link at a Jaccard
+      `similarity` of their shingles, or if equal; a link right at that limit is found with chance `recall`;
+    * all adjacent lines shorter than `min_words`, taken as one more paragraph, if together they reach
+      `min_words` and no single one makes up `similarity` of their words;
     * a run of `min_words` words, wherever it starts, that another document has too.
 
+    Repeats that touch or overlap are joined, and the stretches of `min_words` or more are the passages.
     They stay in the document with the least id and go from all others. `repeated_words` counts both cases,
     and `removed_spans` are word offsets with exclusive ends. Rows that share an id count as one document, as
     do those without an id, which come last; so a repeated row takes nothing from its twin. Null, empty and
@@ -111,7 +115,7 @@ def remove_repeated_passages(
     """
     if not 0 < shingle_words <= min_words:
         raise ValueError("a shingle must have from 1 to min_words words")
-    signer = Signer(min_words, shingle_words, Banding.tuned(similarity, recall))
+    signer = Signer(min_words, shingle_words, similarity, Banding.tuned(similarity, recall))
     signed = materialize(
         documents.select(
             row_key().alias("key"),
@@ -136,7 +140,8 @@ def remove_repeated_passages(
     )
 
     def outputs(found: Column) -> dict[str, Column]:
-        result = batched(cut, CUT_TEXT, F.when(found.isNotNull(), text_bytes()), found.marks)
+        marked_text = F.when(found.isNotNull(), text_bytes())
+        result = batched(partial(cut, min_words=min_words), CUT_TEXT, marked_text, found.marks)
         figures = {name: result[name] for name in ("repeated_words", "removed_words", "removed_spans")}
         return {"text": F.coalesce(result.text.cast("string"), "text"), **figures}
 

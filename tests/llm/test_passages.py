@@ -1,5 +1,6 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import groupby
 from unittest.mock import patch
 
 import numpy as np
@@ -21,18 +22,34 @@ def similar_paragraphs(paragraphs):
         may_be_similar = 0.8 <= len(one) / len(other) <= 1.25 and not one.isdisjoint(other)
         return may_be_similar and len(one & other) / len(one | other) >= 0.8
 
-    return brute_force.components(shingles, are_similar)
+    # Only a paragraph most of whose shingles occur elsewhere can be similar to another.
+    uses = Counter(shingle for own in shingles.values() for shingle in own)
+    shared = [text for text, own in shingles.items() if sum(uses[shingle] > 1 for shingle in own) > len(own) / 2]
+    return {text: {text} for text in shingles} | brute_force.components(shared, are_similar)
+
+
+def in_long_stretches(places):
+    stretches = [list(group) for _, group in groupby(enumerate(sorted(places)), lambda pair: pair[1] - pair[0])]
+    return {place for stretch in stretches if len(stretch) >= 50 for _, place in stretch}
 
 
 def expected_rows(rows):
     """Per row: the id, the words that stay, and how many repeat and go."""
 
     def parts(text):
-        words, start = brute_force.words(text), 0
+        words, start, short = brute_force.words(text), 0, []
+        if len(words) < 50:
+            return
         yield from ((run, range(place, place + 50)) for place, run in enumerate(map(hash, brute_force.runs(words, 50))))
-        for line in map(brute_force.words, (text or "").split("\n")):
-            if len(line) >= 50:
+        for line in [*filter(None, map(brute_force.words, text.split("\n"))), []]:
+            if line:
                 yield " ".join(line), range(start, start + len(line))
+            if 0 < len(line) < 50:
+                short.append(len(line))
+            else:
+                if sum(short) >= 50 and max(short) < 0.8 * sum(short):
+                    yield " ".join(words[start - sum(short) : start]), range(start - sum(short), start)
+                short = []
             start += len(line)
 
     ranked = [(float("inf") if doc_id is None else doc_id, list(parts(text))) for doc_id, text in rows]
@@ -43,8 +60,8 @@ def expected_rows(rows):
     clusters = similar_paragraphs([part for part in holders if isinstance(part, str)])
     holders.update({part: set().union(*map(holders.get, cluster)) for part, cluster in clusters.items()})
     for (doc_id, text), (rank, own) in zip(rows, ranked):
-        repeated = {place for part, span in own if len(holders[part]) > 1 for place in span}
-        removed = {place for part, span in own if min(holders[part]) < rank for place in span}
+        repeated = in_long_stretches({place for part, span in own if len(holders[part]) > 1 for place in span})
+        removed = in_long_stretches({place for part, span in own if min(holders[part]) < rank for place in span})
         kept = [word for place, word in enumerate(brute_force.words(text)) if place not in removed]
         yield doc_id, " ".join(kept), len(repeated), len(removed)
 
@@ -88,6 +105,24 @@ def test_cases_worked_out_by_hand(spark, many_tasks):
     assert_others_kept(result)
 
 
+def test_edited_passages_of_short_lines_are_found(spark):
+    lines = [prose(f"line {size}", size) for size in (25, 48, 2, 21)]
+    words = lines[1].split()
+    reworded = " ".join([*words[:20], "two", "others", *words[22:]])
+    before, after = prose("before", 30), prose("after", 30)
+    cases = {
+        1: (lines, 96, []),
+        # The edited line is not similar to its original, but the four lines together are.
+        2: ([lines[0], reworded, *lines[2:]], 96, [(0, 96)]),
+        # Reordered, lengthened and set among other lines, they match only one by one.
+        3: ([before, f"{lines[3]} more", lines[2], f"{lines[0]} still", after], 50, [(30, 80)]),
+        4: ([prose(4, 30), lines[0], lines[2], f"{lines[3]} again", prose(5, 30)], 0, []),
+    }
+    result = remove_repeated_passages(frame(spark, [(doc_id, "\n".join(case[0])) for doc_id, case in cases.items()]))
+    found = {row.doc_id: (row.repeated_words, list(map(tuple, row.removed_spans))) for row in result.collect()}
+    assert found == {doc_id: case[1:] for doc_id, case in cases.items()}
+
+
 def in_one_bucket(spark, texts):
     """Paragraphs that all collide; the first is the most used."""
     rows = [(node, text.encode(), len(text.split()), [7], 1 + (node == 0)) for node, text in enumerate(texts)]
