@@ -18,16 +18,20 @@ CONTEXT_CHARS = 32
 
 
 class Generator(NamedTuple):
-    """Proposes the leftmost non-overlapping matches of `pattern`, in texts that hold one of the `signs`."""
+    """Proposes the leftmost non-overlapping matches of `pattern`, in texts that hold one of the `signs`.
+
+    The signs only save time, so every match must hold one. Without signs, all texts are searched.
+    """
 
     kind: str
     pattern: str
-    signs: tuple[str, ...]
+    signs: tuple[str, ...] = ()
     base: bool = False
 
 
 _DIGITS = tuple("0123456789")
 _AT = r"(?: ?[\[({]at[\])}] ?| at )"
+_AT_SIGNS = ("at]", "at)", "at}", " at ")
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
 
 GENERATORS = (
@@ -38,7 +42,7 @@ GENERATORS = (
     Generator("phone", r"\+\d[ ().\d-]+\d", ("+",), base=True),
     # Loose forms, which also match order numbers, versions, hashes and plain prose.
     Generator("email", r"(?<![\p{L}\w.%+-])[\p{L}\w.%+-]++ ?@ ?[\p{L}\d-]++(?:\.[\p{L}\d-]++)*+", ("@",)),
-    Generator("email", rf"(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:{_DOT}[A-Za-z]{{2,}}+)++", ("at]", "at)", "at}", "dot")),
+    Generator("email", rf"(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:{_DOT}[A-Za-z]{{2,}}+)++", _AT_SIGNS),
     Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?+\p{XDigit}{1,4}+){2,7}+", (":",)),
     Generator("card", r"\d(?<!\d\d)(?:\d{12,18}+|\d{3}(?:[ .-]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{5})(?!\d)", _DIGITS),
     Generator(
@@ -48,7 +52,7 @@ GENERATORS = (
     ),
     Generator("phone", r"0(?<!\d0)\d(?:[ .-]\d\d){4}(?!\d)", ("0",)),
     Generator("national_id", r"\d(?<!\d\d)\d\d[ -]?\d\d[ -]?\d{4}(?!\d)", _DIGITS),
-    Generator("secret", r"(?<![\w+-])(?![A-Z]?[a-z-]++(?![\w+]))[\w+-]{20,}+", (*_DIGITS, "_", "AKIA")),
+    Generator("secret", r"(?<![\w+-])(?![A-Z]?[a-z-]++(?![\w+]))[\w+-]{20,}+"),
     Generator("secret", r"(?<=[:=][ \"']{0,2})[^\s\"':=/][^\s\"']{7,}+", (":", "=")),
 )
 
@@ -100,7 +104,7 @@ def is_valid_base(span: Column) -> Column:
 def _matches(text: Column, has_digit: Column, generator: Generator) -> Column:
     may_match = has_digit if generator.signs == _DIGITS else F.exists(F.lit(list(generator.signs)), text.contains)
     return F.when(
-        may_match,
+        may_match if generator.signs else F.lit(True),
         F.struct(
             F.lit(generator.kind).alias("kind"),
             F.lit(generator.base).alias("base"),
