@@ -13,10 +13,9 @@ from cellmeter.operators.parsing import extract_records
 from cellmeter.operators.totals import sum_by_phone
 from cellmeter.sinks.store import PART, Store, Table, by_value
 from cellmeter.sources import landing
+from cellmeter.sources.listing import list_files
 from cellmeter.sources.text import read_lines
 
-_MODIFIED_AT = "_metadata.file_modification_time"
-
 
 def day_in_path() -> Column:
     """The day of a file's innermost folder that is named like `2024-03-01` or `day=2024-03-01`, else null."""
@@ -57,7 +56,7 @@ class AgeingArchive:
 
         A file belongs to the UTC day on which it was modified, unless `day` derives another from its
         `file_path`. `today` lets time pass without new files, and `before` leaves files that were modified
-        from then on to a later batch. Only files as old as the new ones are opened.
+        from then on to a later batch. Only the new files are opened.
 
         A damaged file gives nothing, and is tried again once it changes. A file that was taken and
         now has another size raises `ReconciliationError`; one without a day raises `RejectedInputError`.
@@ -72,8 +71,7 @@ class AgeingArchive:
             for tier, (_, ages) in self.TIERS.items()
         }
         moving = self._lines([path for parts in aged.values() for paths in parts.values() for path in paths])
-        in_span = F.unix_micros(_MODIFIED_AT).between(figures["since"], figures["until"])
-        arriving = landing.read_lines_and_gaps(self.store.spark, source, of_files=in_span).join(files, "file_path")
+        arriving = landing.listed_lines_and_gaps(files, also=["day"])
         damaged_path = F.when(F.col("file_state") == "damaged", F.col("file_path")).alias("file_path")
         rows = storage.materialize(moving.unionByName(arriving.select("day", "line", damaged_path), True))
         lines = rows.where(F.col("line").isNotNull()).drop("file_path")
@@ -92,21 +90,21 @@ class AgeingArchive:
             reduced = change.hold(sum_by_phone(extract_records(oldest)))
             change.merge(self.TOTALS, reduced)
             self._check(lines, self._lines(written), reduced)
-            change.append(self.FILES, files.join(damaged, "file_path", "left").fillna(False, "damaged"))
+            change.append(self.FILES, files.join(damaged.hint("merge"), "file_path", "left").fillna(False, "damaged"))
             change.progress["today"] = today
 
     def _new_files(self, source: str, day: Column, before: datetime | None) -> tuple[DataFrame, dict]:
-        """List the files to take, with their `latest` day and the span of their times, `since` to `until`."""
+        """List the files to take, with their `latest` day. Tables with a row per file are never broadcast."""
         identity = ["file_path", "stored_bytes", "modified_at"]
-        listed = landing.read_files(self.store.spark, source, True if before is None else F.col(_MODIFIED_AT) < before)
+        listed = landing.to_be_read(list_files(self.store.spark, source))
+        if before is not None:
+            listed = listed.where(F.col("modified_at") < before)
         seen = self.store.read(self.FILES)
         taken = seen.where("NOT damaged").select("file_path", F.col("stored_bytes").alias("taken_bytes"))
-        unseen = listed.select(*identity, day.alias("day")).join(seen, identity, "anti")
+        unseen = listed.withColumn("day", day).join(seen.hint("merge"), identity, "anti")
         files, figures = storage.materialize_with_figures(
-            unseen.join(taken, "file_path", "left").where("taken_bytes IS DISTINCT FROM stored_bytes"),
+            unseen.join(taken.hint("merge"), "file_path", "left").where("taken_bytes IS DISTINCT FROM stored_bytes"),
             latest=F.max("day"),
-            since=F.min(F.unix_micros("modified_at")),
-            until=F.max(F.unix_micros("modified_at")),
             changed=F.min(F.when(F.col("taken_bytes").isNotNull(), F.col("file_path"))),
             undated=F.min(F.when(F.col("day").isNull(), F.col("file_path"))),
         )

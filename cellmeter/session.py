@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 KIB = 1024
 MIB = 1024 * KIB
 
+# Spark charges each file 4 MiB by default, which leaves tasks over tiny files nearly empty.
+OPEN_COST_BYTES = 64 * KIB
+# How much of small files one task reads.
+UNIT_BYTES = 256 * MIB
+
 JOB_SETTINGS = {
-    # Spark charges each file 4 MiB by default, which leaves tasks over tiny files nearly empty.
-    "spark.sql.files.openCostInBytes": str(64 * KIB),
-    "spark.sql.files.maxPartitionBytes": str(256 * MIB),
+    "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
+    "spark.sql.files.maxPartitionBytes": str(UNIT_BYTES),
     # A sum beyond 64 bits must fail the job rather than wrap into a wrong bill.
     "spark.sql.ansi.enabled": "true",
 }

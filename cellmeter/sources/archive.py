@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cellmeter import storage
 from cellmeter.functions.text import BYTE_ORDER_MARK, as_file_opening, folder_name, unescape_field
 from cellmeter.functions.times import utc_day
-from cellmeter.sources.landing import HIDDEN_NAME, SPARK_ONLY_SUFFIX
+from cellmeter.sources.landing import SPARK_ONLY_SUFFIX
+from cellmeter.sources.listing import HIDDEN_NAME
 from cellmeter.task_files import file_system, writing_whole
 
 # An encoded name longer than this goes on in a subfolder, since file systems limit the length of one name.

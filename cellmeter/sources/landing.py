@@ -1,38 +1,36 @@
 """Landing areas: masses of log files, plain or compressed, some of them damaged.
 
-Plain files are read by Spark, which packs small ones and splits large ones. Archives of any size are
-streamed by Python tasks, which give no line of one that turns out to be damaged. So are the rows of an
-archive table, with their `file_name` and `file_bytes`. Those tasks return blocks of whole lines, and all
-work per line is left to the JVM.
+Tasks list the files. Spark reads the large plain ones, which it splits, and the small ones while they are
+few. Masses of small files, and archives of any size, are streamed by Python tasks, which give no line of one
+that turns out to be damaged. So are the rows of an archive table, with their `file_name` and `file_bytes`.
+Those tasks return blocks of whole lines, and all work per line is left to the JVM.
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from cellmeter import storage
-from cellmeter.functions.text import unescape_field, without_byte_order_mark
+from cellmeter.functions.text import without_byte_order_mark
 from cellmeter.session import MIB
 from cellmeter.sources import unpack
-from cellmeter.sources.text import MARK_BYTES, as_lines, read_offset_lines, scan_text
-from cellmeter.task_files import file_system
+from cellmeter.sources.listing import HIDDEN_NAME, in_units, list_files, name_in
+from cellmeter.sources.text import MARK_BYTES, as_lines, read_offset_lines, scan_listed_text
 
 # File name suffixes and the codecs they stand for.
 CODECS = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate"}
 CODEC_SUFFIX = "(?:" + "|".join(map(re.escape, CODECS)) + r")\z"
 # The dot of a suffix that only Spark's reader takes for a codec. Any other file is plain text.
 SPARK_ONLY_SUFFIX = rf"(?!{CODEC_SUFFIX})\.(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z)"
-HIDDEN_NAME = r"\A[_.]"
-# The blocks of an archive above this size are dealt out to other tasks. This changes cost and nothing else.
-LARGE_ARCHIVE_BYTES = 4 * MIB
+# Several tasks share the work on a file above this size. This changes cost and nothing else.
+LARGE_FILE_BYTES = 4 * MIB
+# Spark's reader keeps its files on the driver, so beyond this many it gets only the large ones. The rows are the same.
+FEW_FILES = 200
 
 _BLOCK = pa.schema({"file_state": pa.string(), "offsets": pa.list_(pa.int64()), "text": pa.string()})
 _SUMMARY = pa.schema(
@@ -41,79 +39,25 @@ _SUMMARY = pa.schema(
 _CONSUMED = ("file_bytes", "task_path", "listed_state")
 
 
-def _task_path(spark: SparkSession, source: str, uri: Column) -> Column:
-    """The URI under which tasks open a file. Fails at once if PyArrow has no access to that storage."""
-    mounts = sorted(storage.mount_targets(spark, source).items(), reverse=True)
-    root = f"{storage.uri_of(spark, source)}/"
-    used = [target for point, target in mounts if root.startswith(f"{point}/") or point.startswith(root)]
-    for target in used if mounts else [root]:
-        file_system(target)
-    behind_mounts = [
-        F.when(F.concat(uri, F.lit("/")).startswith(f"{point}/"), F.overlay(uri, F.lit(target), 1, len(point)))
-        for point, target in mounts
-    ]
-    return F.coalesce(*behind_mounts, uri)
+def to_be_read(files: DataFrame) -> DataFrame:
+    """Keep the visible, non-empty files of a listing."""
+    return files.where(F.col("listed_state").isNull()).drop("listed_state")
 
 
-def _name_in(path: str) -> Column:
-    return unescape_field(F.substring_index(path, "/", -1))
-
-
-def read_files(spark: SparkSession, source: str, of_files: Column | bool = True) -> DataFrame:
-    """List the visible, non-empty files under a path or glob, or those whose `_metadata` meets a condition.
-
-    A file that only Spark can unpack fails the job that opens it, rather than pass for plain text.
-    """
-    listed = spark.read.load(storage.visible_matches(spark, source), "binaryFile", recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    refusal = F.raise_error(F.concat(F.lit("this job cannot unpack the codec of "), path))
-    return listed.where(F.lit(of_files)).select(
-        path,
-        _name_in("_metadata.file_path").alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("_metadata.file_size").alias("stored_bytes"),
-        F.when(path.rlike(SPARK_ONLY_SUFFIX), refusal).otherwise(_task_path(spark, source, path)).alias("task_path"),
-    )
+def read_files(spark: SparkSession, source: str) -> DataFrame:
+    """List the visible, non-empty files under a path or glob, dealt out to the tasks that are to open them."""
+    return in_units(to_be_read(list_files(spark, source)))
 
 
 def unread_files(spark: SparkSession, source: str) -> DataFrame:
     """List what `read_files` passes over, as `file_path`, `file_state` (hidden or empty) and `stored_bytes`."""
-
-    def descend(batches: Iterable[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for parent in batch.to_pylist():
-                files, path = file_system(parent["task_root"] + parent["below"])
-                found = [files.get_file_info(path)]
-                if not found[0].is_file:
-                    found = files.get_file_info(fs.FileSelector(path, recursive=recursive))
-                rows = [
-                    parent | {"below": parent["below"] + quote(entry.path[len(path) :]), "size": entry.size}
-                    for entry in found
-                ]
-                yield pa.RecordBatch.from_pylist(rows, batch.schema)
-
-    matches = storage.expand_glob(spark, source)
-    roots = spark.createDataFrame(pa.table({"root": list(matches), "visible": list(matches.values())}))
-    task_root = _task_path(spark, source, F.col("root"))
-    roots = roots.withColumns({"task_root": task_root, "below": F.lit(""), "size": F.lit(None).cast("long")})
-    entries = (
-        roots.mapInArrow(partial(descend, recursive=False), roots.schema)
-        .repartition(spark.sparkContext.defaultParallelism, "root", "below")
-        .mapInArrow(partial(descend, recursive=True), roots.schema)
-    )
-    hidden = ~F.col("visible") | F.col("below").rlike(r"/[_.]|\._COPYING_\z")
-    return entries.where(F.col("size").isNotNull() & (hidden | (F.col("size") == 0))).select(
-        F.concat("root", "below").alias("file_path"),
-        F.when(hidden, "hidden").otherwise("empty").alias("file_state"),
-        F.col("size").alias("stored_bytes"),
-    )
+    unread = list_files(spark, source, with_hidden=True).where(F.col("listed_state").isNotNull())
+    return unread.select("file_path", F.col("listed_state").alias("file_state"), "stored_bytes")
 
 
 def read_all_files(spark: SparkSession, source: str) -> DataFrame:
     """Like `read_files`, but also list the hidden and empty files, for an inventory. They are not opened."""
-    listed = read_files(spark, source)
-    unread = unread_files(spark, source).withColumnRenamed("file_state", "listed_state")
-    return listed.unionByName(unread.withColumn("file_name", _name_in("file_path")), allowMissingColumns=True)
+    return in_units(list_files(spark, source, with_hidden=True))
 
 
 def _codec() -> Column:
@@ -122,7 +66,10 @@ def _codec() -> Column:
 
 
 def _described(files: DataFrame) -> DataFrame:
-    """Add what name and size tell about a file before it is opened."""
+    """Add what name and size tell about a file before it is opened.
+
+    A stored file that only Spark can unpack fails the job that opens it, rather than pass for plain text.
+    """
     if "stored_bytes" not in files.columns:
         files = files.withColumn("stored_bytes", F.octet_length("file_bytes").cast("long"))
     listed_state = (
@@ -132,6 +79,11 @@ def _described(files: DataFrame) -> DataFrame:
     )
     if "listed_state" in files.columns:
         listed_state = F.coalesce("listed_state", listed_state)
+    if "task_path" in files.columns:
+        path = F.col("task_path")
+        refusal = F.raise_error(F.concat(F.lit("this job cannot unpack the codec of "), path))
+        is_refused = listed_state.isNull() & path.rlike(SPARK_ONLY_SUFFIX)
+        files = files.withColumn("task_path", F.when(is_refused, refusal).otherwise(path))
     return files.withColumns({"codec": _codec(), "listed_state": listed_state})
 
 
@@ -188,33 +140,40 @@ def located_lines(blocks: DataFrame) -> DataFrame:
     return with_line_ids(blocks.select("*", located), F.col("file_name")).drop(*_BLOCK.names)
 
 
-def _left_to_spark() -> Column:
+def _plain_for_spark(files: DataFrame, large_bytes: int) -> Column:
+    """True for those plain files of a listing that go to Spark's reader."""
+    path, size = F.col("file_path"), F.col("stored_bytes")
     # Spark's reader finds no line in a file that holds just a byte-order mark, though it has one.
-    return ~F.col("_metadata.file_name").rlike(CODEC_SUFFIX) & (F.col("_metadata.file_size") != MARK_BYTES)
+    is_plain = ~path.rlike(CODEC_SUFFIX) & ~path.rlike(SPARK_ONLY_SUFFIX) & (size != MARK_BYTES)
+    return is_plain if files.where(is_plain).count() <= FEW_FILES else is_plain & (size > large_bytes)
 
 
-def _archive_blocks(archives: DataFrame, with_offsets: bool, large_bytes: int) -> DataFrame:
+def _streamed_blocks(files: DataFrame, with_offsets: bool, large_bytes: int) -> DataFrame:
     """An archive can only be unpacked from its start, but the work on a large one's lines can be shared."""
     is_large = F.col("stored_bytes") > large_bytes
-    small, large = (unpack_blocks(archives.where(size), with_offsets) for size in (~is_large, is_large))
+    small, large = (unpack_blocks(in_units(files.where(size)), with_offsets) for size in (~is_large, is_large))
     return small.unionByName(large.repartition("file_path", F.get("offsets", 0)))
 
 
-def read_lines_and_gaps(
-    spark: SparkSession, source: str, large_bytes: int = LARGE_ARCHIVE_BYTES, of_files: Column | bool = True
-) -> DataFrame:
-    """Read the files under a path or glob as `lines_and_gaps` does: `file_path`, `file_state` and `line`.
+def listed_lines_and_gaps(files: DataFrame, large_bytes: int = LARGE_FILE_BYTES, also: Sequence[str] = ()) -> DataFrame:
+    """Like `read_lines_and_gaps`, for files that are `to_be_read`. Lines get their file's columns named in `also`."""
+    for_spark = _plain_for_spark(files, large_bytes) | F.col("file_path").rlike(SPARK_ONLY_SUFFIX)
+    scanned = as_lines(scan_listed_text(files.where(for_spark))).withColumn("file_state", F.lit("ok"))
+    if also:
+        scanned = scanned.join(F.broadcast(files.where(for_spark).select("file_path", *also)), "file_path", "left")
+    blocks = _streamed_blocks(files.where(~for_spark), False, large_bytes)
+    return scanned.unionByName(lines_and_gaps(blocks).select(*scanned.columns))
 
-    Files whose `_metadata` does not meet the condition `of_files` are not opened.
-    """
-    plain = as_lines(scan_text(spark, source).where(_left_to_spark() & of_files)).withColumn("file_state", F.lit("ok"))
-    blocks = _archive_blocks(read_files(spark, source, ~_left_to_spark() & of_files), False, large_bytes)
-    return plain.unionByName(lines_and_gaps(blocks).select(*plain.columns))
+
+def read_lines_and_gaps(spark: SparkSession, source: str, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """Read the files under a path or glob as `lines_and_gaps` does: `file_path`, `file_state` and `line`."""
+    return listed_lines_and_gaps(to_be_read(list_files(spark, source)), large_bytes)
 
 
-def read_located_lines(spark: SparkSession, source: str, large_bytes: int = LARGE_ARCHIVE_BYTES) -> DataFrame:
+def read_located_lines(spark: SparkSession, source: str, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """Read the files under a path or glob as `located_lines` does, each line with its `file_path`."""
-    is_plain = _left_to_spark() & ~F.col("_metadata.file_name").rlike(SPARK_ONLY_SUFFIX)
-    plain = with_line_ids(read_offset_lines(spark, source, is_plain), _name_in("file_path"))
-    blocks = _archive_blocks(read_files(spark, source, ~is_plain), True, large_bytes)
-    return plain.unionByName(located_lines(blocks).select(*plain.columns))
+    files = to_be_read(list_files(spark, source))
+    for_spark = _plain_for_spark(files, large_bytes)
+    scanned = with_line_ids(read_offset_lines(files.where(for_spark)), name_in("file_path"))
+    blocks = _streamed_blocks(files.where(~for_spark), True, large_bytes)
+    return scanned.unionByName(located_lines(blocks).select(*scanned.columns))

@@ -13,6 +13,7 @@ from cellmeter.functions.text import BYTE_ORDER_MARK, TAB
 from cellmeter.operators.parsing import extract_totals
 from cellmeter.operators.ranking import sliced_running_sums
 from cellmeter.operators.totals import TOTALS_COLUMNS, with_total
+from cellmeter.session import settings
 
 MARK_BYTES = len(BYTE_ORDER_MARK.encode())
 # How a bzip2 file begins.
@@ -27,6 +28,16 @@ def scan_text(spark: SparkSession, source: str | Sequence[str], **options) -> Da
     return spark.read.text(storage.visible_matches(spark, source), recursiveFileLookup=True, **options)
 
 
+def scan_listed_text(files: DataFrame, **options) -> DataFrame:
+    """Spark's text source over the files of a listing. Their `file_path` values pass through the driver."""
+    spark = files.sparkSession
+    paths = [storage.literal_path(uri) for (uri,) in files.select("file_path").collect()]
+    # By default Spark looks up many paths with one task each.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        return spark.read.text(paths, recursiveFileLookup=True, **options)
+
+
 def _refuse_false_bzip2(text: DataFrame) -> None:
     """Spark searches a `.bz2` file for blocks, so one that is no archive would silently give no lines."""
     paths = [unquote(uri) for uri in text.inputFiles() if uri.endswith(".bz2")]
@@ -54,23 +65,19 @@ def read_lines(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     return as_lines(text)
 
 
-def read_offset_lines(spark: SparkSession, source: str, of_files: Column) -> DataFrame:
-    """Read the plain files whose `_metadata` meets a condition as `file_path`, `byte_offset` and `line`.
+def read_offset_lines(files: DataFrame) -> DataFrame:
+    """Read the plain files of a listing as `file_path`, `byte_offset` and `line`.
 
     Spark splits and packs the files, and is told to cut at LF alone, so that the size of every line end
     is known. Sizes are summed split by split. A byte-order mark stays in its line.
     """
     value, piece = F.col("value"), F.col("piece")
     bytewise = F.concat(F.decode(value.cast("binary"), _BYTEWISE), F.lit("\n"))
-    pieces = (
-        scan_text(spark, source, lineSep="\n")
-        .where(of_files)
-        .select(
-            "_metadata.file_path",
-            "_metadata.file_size",
-            "_metadata.file_block_start",
-            F.explode(F.regexp_extract_all(bytewise, F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0)).alias("piece"),
-        )
+    pieces = scan_listed_text(files, lineSep="\n").select(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        "_metadata.file_block_start",
+        F.explode(F.regexp_extract_all(bytewise, F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0)).alias("piece"),
     )
     in_order = pieces.withColumn("read_order", F.monotonically_increasing_id())
     summed = sliced_running_sums(

@@ -78,6 +78,11 @@ def expand_glob(spark: SparkSession, pattern: str) -> dict[str, bool]:
     return {uri: spelt.issuperset(re.findall(r"/([_.][^/]*)", unquote(uri))) for uri in uris}
 
 
+def literal_path(uri: str) -> str:
+    """Turn a URI into a path in which Spark's readers find no wildcard."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 def visible_matches(spark: SparkSession, source: str | Sequence[str]) -> list[str]:
     """Expand paths or globs for Spark's readers, which hide names below a folder but not those that a glob matches.
 
@@ -87,7 +92,7 @@ def visible_matches(spark: SparkSession, source: str | Sequence[str]) -> list[st
     for pattern in [source] if isinstance(source, str) else source:
         if not (visible := [uri for uri, is_visible in expand_glob(spark, pattern).items() if is_visible]):
             raise FileNotFoundError(f"no such file or folder: {pattern}")
-        paths += [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in visible]
+        paths += map(literal_path, visible)
     return paths
 
 
@@ -100,6 +105,17 @@ def mount_targets(spark: SparkSession, path: str) -> dict[str, str]:
     return {point.toUri().toString(): files.resolvePath(point).toUri().toString().rstrip("/") for point in points}
 
 
+def locations(spark: SparkSession, uri: str) -> dict[str, str]:
+    """Map a URI, and any `viewfs` mount points below it, to where their content is really stored."""
+    if not uri.startswith("viewfs:"):
+        return {uri: uri}
+    path = f"{unquote(uri)}/"
+    files, location = _resolve(spark, path)
+    own = files.resolvePath(location).toUri().toString().rstrip("/")
+    below = {point: target for point, target in mount_targets(spark, path).items() if point.startswith(f"{uri}/")}
+    return below if own.startswith("viewfs:") else {uri: own} | below
+
+
 def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     """Read the start of a file as it is stored."""
     files, location = _resolve(spark, path)
