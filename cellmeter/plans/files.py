@@ -15,6 +15,7 @@ from cellmeter.functions.text import TAB, as_file_opening, escape_field, opens_t
 from cellmeter.session import JOB_SETTINGS, MIB, settings
 from cellmeter.sinks.reports import write_ordered_lines
 from cellmeter.sources import landing
+from cellmeter.sources.listing import list_files
 from cellmeter.sources.text import read_numbered_lines
 
 MAX_COMPACTED_BYTES = 256 * MIB
@@ -87,11 +88,12 @@ def _dealt_to_outputs(lines: DataFrame, target_bytes: int) -> DataFrame:
     return placed.repartitionById((end - 1) // target_bytes + 1, "output_no")
 
 
-def _manifest(rows: DataFrame, source: str) -> DataFrame:
-    spark = rows.sparkSession
+def _manifest(rows: DataFrame, listed: DataFrame) -> DataFrame:
     counts = rows.groupBy("file_path", "file_state").agg(F.count("line").alias("line_count"))
-    read = landing.read_files(spark, source).select("file_path", "stored_bytes").join(counts, "file_path", "left")
-    files = read.unionByName(landing.unread_files(spark, source), allowMissingColumns=True)
+    # With a row per file, the counts are not to be broadcast.
+    files = listed.join(counts.hint("merge"), "file_path", "left").select(
+        "file_path", "stored_bytes", F.coalesce("listed_state", "file_state").alias("file_state"), "line_count"
+    )
     return files.fillna({"file_state": "ok", "line_count": 0}).withColumn("taken", F.col("file_state") == "ok")
 
 
@@ -122,11 +124,12 @@ def compact_files(spark: SparkSession, source: str, out: str, max_bytes: int = M
     unless the new files hold as many lines as the taken ones.
     """
     with settings(spark, JOB_SETTINGS), storage.publishing(spark, out) as draft:
-        rows = storage.materialize(_with_task_offsets(landing.read_lines_and_gaps(spark, source)))
+        listed = list_files(spark, source, with_hidden=True)
+        rows = storage.materialize(_with_task_offsets(landing.listed_lines_and_gaps(landing.to_be_read(listed))))
         outputs = _dealt_to_outputs(rows.where(F.col("file_state") == "ok"), max_bytes * 3 // 4)
         text = F.when(opens_task(), as_file_opening(F.col("line"))).otherwise(F.col("line"))
         outputs.select(text).write.options(**storage.UNMARKED).text(draft)
-        manifest = storage.save(_manifest(rows, source), f"{draft}/{MANIFEST}")
+        manifest = storage.save(_manifest(rows, listed), f"{draft}/{MANIFEST}")
         _check_compacted(manifest, draft, max_bytes)
     return out
 

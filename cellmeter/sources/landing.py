@@ -49,12 +49,6 @@ def read_files(spark: SparkSession, source: str) -> DataFrame:
     return in_units(to_be_read(list_files(spark, source)))
 
 
-def unread_files(spark: SparkSession, source: str) -> DataFrame:
-    """List what `read_files` passes over, as `file_path`, `file_state` (hidden or empty) and `stored_bytes`."""
-    unread = list_files(spark, source, with_hidden=True).where(F.col("listed_state").isNotNull())
-    return unread.select("file_path", F.col("listed_state").alias("file_state"), "stored_bytes")
-
-
 def read_all_files(spark: SparkSession, source: str) -> DataFrame:
     """Like `read_files`, but also list the hidden and empty files, for an inventory. They are not opened."""
     return in_units(list_files(spark, source, with_hidden=True))

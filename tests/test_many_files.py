@@ -69,3 +69,18 @@ def test_a_source_may_span_several_mounts(spark, tmp_path):
         spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.both.link./in/{name}", (tmp_path / name).as_uri())
     lines = landing.read_lines_and_gaps(spark, "viewfs://both/in")
     assert_same_rows(lines.select("file_path", "line"), [(f"viewfs://both/in/{name}/x.gz", name) for name in "ab"])
+
+
+def test_compaction_accounts_for_many_files_as_it_found_them(spark, tmp_path, mass, on_driver, monkeypatch):
+    deal = files._dealt_to_outputs
+
+    def deal_as_a_file_lands(*args):
+        write_files(tmp_path / "in", {"late": LINE})
+        return deal(*args)
+
+    monkeypatch.setattr(files, "_dealt_to_outputs", deal_as_a_file_lands)
+    out = files.compact_files(spark, mass, f"{tmp_path}/out")
+    states = spark.read.parquet(f"{out}/{files.MANIFEST}").groupBy("file_state").count()
+    assert_same_rows(states, [("ok", MANY * len(PACKERS)), ("damaged", 1), ("empty", 1), ("hidden", 1)])
+    assert_same_rows(files.read_compacted(spark, out), [(0, LINE)] * MANY * len(PACKERS))
+    assert not on_driver
