@@ -1,13 +1,18 @@
 """The driver holds no entry for each of a mass of small files. The damaged files are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from cellmeter.plans import files
 from cellmeter.plans.ageing import AgeingArchive
+from cellmeter.session import KIB, MIB
 from cellmeter.sources import landing, listing
 from cellmeter.sources.text import scan_text
-from tests.odd_tables import PACKERS
+from tests import brute_force
+from tests.odd_tables import BOM, PACKERS
 from tests.support import assert_same_rows, log_line, write_files
 
 MANY = 300
@@ -84,3 +89,14 @@ def test_compaction_accounts_for_many_files_as_it_found_them(spark, tmp_path, ma
     assert_same_rows(states, [("ok", MANY * len(PACKERS)), ("damaged", 1), ("empty", 1), ("hidden", 1)])
     assert_same_rows(files.read_compacted(spark, out), [(0, LINE)] * MANY * len(PACKERS))
     assert not on_driver
+
+
+def test_lines_of_many_files_are_located_in_few_tasks(spark, tmp_path, on_driver):
+    draw, pieces = random.Random(1), [b"\n", b"\r", b"\r\n", b"a", b"\xff", b"\xed\xa0\x80", BOM.encode()]
+    plain = {str(no): b"".join(draw.choices(pieces, k=draw.randint(4, 12))) for no in range(MANY)}
+    plain["large"] = b"".join(draw.choices(pieces, k=2 * KIB))
+    lines = landing.read_located_lines(spark, write_files(tmp_path / "in", plain), large_bytes=KIB)
+    expected = [(name, *line) for name, content in plain.items() for line in brute_force.split_lines(content)]
+    assert_same_rows(lines.select("file_name", "byte_offset", "line"), expected)
+    assert lines.select(F.spark_partition_id()).distinct().count() <= spark.sparkContext.defaultParallelism + 1
+    assert on_driver == ["large"]
