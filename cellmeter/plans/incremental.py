@@ -6,7 +6,7 @@ the batches again from the start.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmeter import storage
@@ -27,7 +27,7 @@ from cellmeter.operators.totals import (
     tally,
     with_total,
 )
-from cellmeter.operators.versions import touched_and_others, within_keys_of
+from cellmeter.operators.versions import within_keys_of
 from cellmeter.session import cached
 from cellmeter.sinks.reports import write_totals
 from cellmeter.sinks.store import PART, Change, Store, Table, by_value, by_week, day_and_bucket
@@ -195,23 +195,46 @@ class CurrentFlows:
         return self.store.read(self.FLOWS)
 
     def apply(self, records: DataFrame) -> None:
-        """Merge flow records, in any order. Only the days and buckets that hold an affected flow are rewritten."""
+        """Merge flow records, in any order. Only the days and buckets that hold an affected flow are rewritten.
+
+        Versions are compared by their ids and times alone. Whole records are shuffled once, straight to their
+        partitions, where a notice of a later version displaces them.
+        """
+        arrivals = records.select(*FLOW_COLUMNS, F.col("received_at").alias("first_received_at"))
         with self.store.change() as change:
-            flow_ids = change.hold(records.select("flow_id").distinct())
-            parts = self._parts_holding(flow_ids)
-            touched, others = touched_and_others(self.store.read(self.FLOWS, parts), flow_ids)
-            arrivals = records.select(*FLOW_COLUMNS, F.col("received_at").alias("first_received_at"))
-            merged = touched.unionByName(arrivals).groupBy("flow_id").agg(
-                F.max_by(F.struct(*FLOW_COLUMNS), "received_at").alias("latest"),
-                F.min("first_received_at").alias("first_received_at"),
+            notices = change.hold(self._notices(arrivals, change))
+            parts = [part for (part,) in notices.where("is_stored").select(PART).distinct().collect()]
+            versions = self.store.read(self.FLOWS, parts).unionByName(arrivals)
+            labelled = versions.withColumns({PART: self.FLOWS.part(), "is_notice": F.lit(False)})
+            latest_first = Window.partitionBy(PART, "flow_id").orderBy(F.desc("received_at"), "is_notice")
+            whole_flow = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            first_seen = F.min("first_received_at").over(whole_flow)
+            merged = (
+                labelled.unionByName(notices.withColumn("is_notice", F.lit(True)), allowMissingColumns=True)
+                .repartitionByRange(PART, "flow_id")
+                .withColumns({"version": F.row_number().over(latest_first), "first_received_at": first_seen})
+                .where("version = 1 AND NOT is_notice")
             )
-            change.replace(self.FLOWS, others.unionByName(merged.select("latest.*", "first_received_at")), parts)
-
-    def _parts_holding(self, flow_ids: DataFrame) -> list[str]:
-        if not self.store.folders(self.FLOWS):
-            return []
-        nearby = within_keys_of(self.flows(), flow_ids, "flow_id")
-        return self.FLOWS.parts_of(nearby.join(flow_ids, "flow_id", "semi"))
+            change.replace(self.FLOWS, merged, parts, grouped=True)
+
+    def _notices(self, arrivals: DataFrame, change: Change) -> DataFrame:
+        """For each version of a flow that now has several: its partition, and the flow's latest and first arrival."""
+        keys = ["flow_id", "received_at", "first_received_at"]
+        versions = arrivals.select(*keys, F.lit(False).alias("is_stored"))
+        if self.store.folders(self.FLOWS):
+            flow_ids = change.hold(arrivals.select("flow_id").distinct())
+            touched = within_keys_of(self.flows(), flow_ids, "flow_id").join(flow_ids, "flow_id", "semi")
+            versions = versions.union(touched.select(*keys, F.lit(True)))
+        flow = Window.partitionBy("flow_id")
+        compared = versions.withColumns(
+            {
+                "latest": F.max("received_at").over(flow),
+                "first_received_at": F.min("first_received_at").over(flow),
+                "versions": F.count("*").over(flow),
+            }
+        )
+        rivals = compared.where("versions > 1").withColumn(PART, self.FLOWS.part())
+        return rivals.withColumn("received_at", F.col("latest")).select(PART, *keys, "is_stored")
 
 
 class DailyReports:

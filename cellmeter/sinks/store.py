@@ -191,10 +191,15 @@ class Change:
         """Add rows to the table, and return them as read from their files."""
         return self.replace(table, rows, parts=())
 
-    def replace(self, table: Table, rows: DataFrame, parts: Iterable[str] = (WHOLE_TABLE,)) -> DataFrame:
-        """Like `append`, but first drop the given partitions, or all of an undivided table."""
+    def replace(
+        self, table: Table, rows: DataFrame, parts: Iterable[str] = (WHOLE_TABLE,), grouped: bool = False
+    ) -> DataFrame:
+        """Like `append`, but first drop the given partitions, or all of an undivided table.
+
+        Rows that are `grouped` have been shuffled by their label, in a column `PART`, and are written as they lie.
+        """
         self._drop(table, parts)
-        path = self._write(table, rows)
+        path = self._write(table, rows, grouped=grouped)
         self.gather(table, _many_alike)
         return table.read(self.store.spark, [path])
 
@@ -247,12 +252,14 @@ class Change:
     def _read(self, table: Table, folders: Iterable[str]) -> DataFrame:
         return table.read(self.store.spark, [f"{self.store.root}/{folder}" for folder in folders])
 
-    def _write(self, table: Table, rows: DataFrame, weights: Mapping[str, int] | None = None) -> str:
+    def _write(
+        self, table: Table, rows: DataFrame, weights: Mapping[str, int] | None = None, grouped: bool = False
+    ) -> str:
         columns = StructType.fromDDL(table.schema).names
         if table.partition is None:
             return self._add_folder(table, partial(storage.write_parquet, rows.select(*columns)), weights)
-        labelled = rows.select(*columns, table.part().alias(PART))
-        if table.regroup:
+        labelled = rows.select(*columns, PART if grouped else table.part().alias(PART))
+        if table.regroup and not grouped:
             labelled = labelled.hint("rebalance", PART)
         with settings(rows.sparkSession, _MANY_SMALL_FILES if table.regroup else {}):
             return self._add_folder(table, partial(storage.write_parquet, labelled, split_by=[PART]), weights)

@@ -1,13 +1,16 @@
 """Stored tables under stops, repeats and batches out of order."""
 
+import re
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from cellmeter import storage
 from cellmeter.errors import ReconciliationError
 from cellmeter.plans.incremental import CurrentFlows, DailyReports, DeliveryTotals, LifetimeTotals
 from cellmeter.plans.ingest import LINES, LoadCounts, TypedLog
+from cellmeter.session import settings
 from cellmeter.sources import tables
 from cellmeter.sources.replay import daily_batches
 from tests.support import (
@@ -74,6 +77,28 @@ def test_one_amended_flow_rewrites_only_its_day_and_bucket(spark, tmp_path):
     assert tuple(current.flows().selectExpr("count(*)", "sum(up_flow)").first()) == (90, 5)
 
 
+def test_whole_flow_records_are_shuffled_once_even_without_automatic_broadcasts(spark, many_tasks, tmp_path, capsys):
+    def batch(*rows):
+        return flows(spark, *[{"flow_id": no, "received_at": at(days=day), "host": host} for no, day, host in rows])
+
+    def explain_and_write(rows, *args, **kwargs):
+        rows.explain("formatted")
+        write(rows, *args, **kwargs)
+
+    current, write = CurrentFlows(spark, str(tmp_path)), storage.write_parquet
+    current.apply(batch((1, 0, "old"), (2, 2, "kept"), (3, 0, "untouched"), (4, 1, "repeated")))
+    later = batch((1, 3, None), (1, 1, "between"), (2, 0, "stale"), (4, 1, "repeated"), (5, 3, "new"), (5, 3, "new"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with patch.object(storage, "write_parquet", explain_and_write):
+            current.apply(later)
+    assert len(re.findall(r"\) Exchange\nInput .*\bhost#", capsys.readouterr().out)) == 1
+    expected = [(1, None, 3, 0), (2, "kept", 2, 0), (3, "untouched", 0, 0), (4, "repeated", 1, 1), (5, "new", 3, 3)]
+    assert_same_rows(
+        current.flows().select("flow_id", "host", "received_at", "first_received_at"),
+        [(no, host, at(days=latest), at(days=first)) for no, host, latest, first in expected],
+    )
+
+
 def test_delivery_totals(spark, awkward_dir, tmp_path):
     delivered, log_lines = DeliveryTotals(spark, str(tmp_path)), tables.log_lines(spark, awkward_dir)
     apply_roughly(lambda _, batch: delivered.apply(batch), daily_batches(log_lines, 2))
