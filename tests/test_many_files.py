@@ -100,3 +100,12 @@ def test_lines_of_many_files_are_located_in_few_tasks(spark, tmp_path, on_driver
     assert_same_rows(lines.select("file_name", "byte_offset", "line"), expected)
     assert lines.select(F.spark_partition_id()).distinct().count() <= spark.sparkContext.defaultParallelism + 1
     assert on_driver == ["large"]
+
+
+def test_many_files_are_unpacked_and_the_damaged_ones_listed(spark, tmp_path, mass, on_driver):
+    write_files(tmp_path / "in", {"marked": f"{BOM}a\r\n\r{BOM}b".encode() + b"\xff"})
+    lines = files.unpack_landing_area(spark, mass, f"{tmp_path}/out")
+    expected = [LINE] * MANY * len(PACKERS) + ["a", "", f"{BOM}b\N{REPLACEMENT CHARACTER}"]
+    assert_same_rows(lines.select("line"), [(line,) for line in expected])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/{files.DAMAGED_FILES}"), [(f"file:{mass}/gw0/bad.gz",)])
+    assert not on_driver
