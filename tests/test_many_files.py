@@ -109,3 +109,18 @@ def test_many_files_are_unpacked_and_the_damaged_ones_listed(spark, tmp_path, ma
     assert_same_rows(lines.select("line"), [(line,) for line in expected])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/{files.DAMAGED_FILES}"), [(f"file:{mass}/gw0/bad.gz",)])
     assert not on_driver
+
+
+def test_many_files_of_all_codecs_share_one_task_for_each_core(spark, tmp_path, mass, on_driver):
+    lines = files.unpack_landing_area(spark, mass, f"{tmp_path}/out")
+    assert lines.select("scan_task").distinct().count() == spark.sparkContext.defaultParallelism
+    assert not on_driver
+
+
+def test_units_of_small_files_are_filled_but_never_beyond_256_mib(spark):
+    sizes = (F.pmod(F.xxhash64("id"), F.lit(4 * MIB)) + 1).alias("stored_bytes")
+    count = 400 * spark.sparkContext.defaultParallelism
+    dealt = listing.in_units(spark.range(count).select(F.col("id").cast("string").alias("file_path"), sizes))
+    units = sorted(dealt.groupBy(F.spark_partition_id()).agg(F.sum("stored_bytes"), F.count("*")).collect())
+    assert sum(held for _, _, held in units) == count
+    assert max(size for _, size, _ in units) <= 256 * MIB and min(size for _, size, _ in units[:-1]) > 230 * MIB
