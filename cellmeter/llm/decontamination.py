@@ -14,8 +14,9 @@ from cellmeter.operators.ranking import top_rows
 from cellmeter.session import MIB
 from cellmeter.storage import materialize, materialize_with_figures
 
-# Words are runs of ASCII letters, digits and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of ASCII letters, digits and anything beyond ASCII. The other characters are listed one by one,
+# since Java looks single characters up in a table but tries ranges in turn, which is far slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 # A document is contaminated if at least one in so many of its words is hit.
@@ -27,8 +28,12 @@ BROADCAST_BYTES = 32 * MIB
 _BYTES_BESIDE_WORD = 24
 
 
+def _split_words(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
+
+
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0)
+    return _split_words(ascii_lower(whole_text()))
 
 
 def _shingle(width: int) -> Column:
@@ -162,7 +167,7 @@ def with_contamination(
     judged alike. Columns that have the name of an output are replaced.
     """
     overlaps = materialize(_overlaps(documents, benchmark, window_words, min_containment, broadcast_bytes))
-    counted = documents.withColumn("n_words", F.regexp_count(whole_text(), F.lit(WORD)).cast("long"))
+    counted = documents.withColumn("n_words", F.size(_split_words(whole_text())).cast("long"))
     return with_lookup(
         counted,
         row_key(),

@@ -54,6 +54,21 @@ def test_dense_overlaps_match_brute_force_with_and_without_a_broadcast(spark, ma
         assert sorted(map(tuple, judged.drop("text").collect())) == [expected_row(*row, items, 5) for row in rows]
 
 
+def test_only_ascii_other_than_letters_and_digits_separates_words(spark):
+    between = [*map(chr, range(256)), "\N{EM SPACE}", "\N{KELVIN SIGN}", "\N{GRINNING FACE}"]
+    texts = [f"{character}One{character * 2}two{character}" for character in between] + ["", None]
+    rows, items = list(enumerate(texts)) * 2, [(1, "one two"), (2, None), (3, "")]
+    judged = with_contamination(frame(spark, rows), frame(spark, items, ITEMS)).drop("text")
+    assert sorted(map(tuple, judged.collect())) == sorted(expected_row(*row, items, 13) for row in rows)
+
+
+def test_texts_are_split_at_listed_characters_and_not_by_ranges(spark, capsys):
+    documents = frame(spark, [(1, "one two")]).repartition(1)
+    with_contamination(documents, frame(spark, [(1, "one")], ITEMS)).explain()
+    classes = re.findall(r"split\(.*?\[(.*?)\]", capsys.readouterr().out)
+    assert classes and not any("-" in listed for listed in classes)
+
+
 def test_a_twentieth_of_the_words_is_the_limit(spark):
     window = prose("item", 13)
     rows = [
